@@ -1,0 +1,89 @@
+"""Folders on whichever file system the cluster's Hadoop configuration knows."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A path or URI, with the few operations on names that DataFrames don't offer."""
+
+    spark: SparkSession
+    path: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> Folder:
+        """The folder at a path or URI, made absolute so that it means the same everywhere."""
+        file_system, path = cls(spark, location)._open()
+        return cls(spark, file_system.makeQualified(path).toString())
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
+    def uri(self) -> str:
+        """The full, percent-encoded URI, spelled as Spark spells the paths of scanned files."""
+        _, path = Folder.at(self.spark, self.path)._open()
+        return path.toUri().toString()
+
+    def exists(self) -> bool:
+        file_system, path = self._open()
+        return file_system.exists(path)
+
+    def has_match(self, pattern: str) -> bool:
+        """Whether the name of any entry matches the glob `pattern`."""
+        file_system, path = (self / pattern)._open()
+        return bool(file_system.globStatus(path))
+
+    def entries(self) -> list[str]:
+        """The sorted names in the folder, without those that Spark treats as hidden."""
+        file_system, path = self._open()
+        if not file_system.exists(path):
+            return []
+        names = (status.getPath().getName() for status in file_system.listStatus(path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def numbered_entries(self) -> list[str]:
+        """The subfolders of a write that was partitioned by an integer, in the order of that."""
+        return sorted(self.entries(), key=lambda name: int(name.rpartition("=")[2]))
+
+    def create(self) -> Folder:
+        file_system, path = self._open()
+        file_system.mkdirs(path)
+        return self
+
+    def move_to(self, target: Folder) -> None:
+        """Rename the folder to `target`, which must not exist yet."""
+        file_system, path = self._open()
+        _, new_path = target._open()
+        if file_system.exists(new_path):
+            raise FileExistsError(target.path)
+        file_system.mkdirs(new_path.getParent())
+        if not file_system.rename(path, new_path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
+    def _open(self) -> tuple[JavaObject, JavaObject]:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class OwnFolder(Folder):
+    """A folder that this process created. No other kind can be removed."""
+
+    @classmethod
+    def make(cls, folder: Folder) -> OwnFolder:
+        """Create `folder`, which must not exist yet."""
+        if folder.exists():
+            raise FileExistsError(folder.path)
+        return cls(folder.spark, folder.create().path)
+
+    def remove(self) -> None:
+        file_system, path = self._open()
+        file_system.delete(path, True)

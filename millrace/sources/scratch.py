@@ -1,0 +1,59 @@
+"""Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from millrace.sources.folder import Folder, OwnFolder
+
+_made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A new, empty folder that every executor can reach."""
+    folder = OwnFolder.make(_shared_root(spark) / f"millrace-{purpose}-{uuid4().hex}")
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, store them in scratch space and read them back.
+
+    This cuts the lineage in a way that survives the loss of executors. Unlike `checkpoint()` it
+    also tells Spark the result's true size, so that it is broadcast exactly when it is small.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "rows").path
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving the block, the scratch folders that were made inside it.
+
+    For work that ends in a stored table. DataFrames built inside must not be used afterwards.
+    """
+    made: list[OwnFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def _shared_root(spark: SparkSession) -> Folder:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        root = tempfile.mkdtemp(prefix="millrace-")
+        context.setCheckpointDir(root)
+    return Folder.at(spark, root)

@@ -1,0 +1,104 @@
+"""The command line: run jobs into a warehouse, keep the product merge going, and query it."""
+
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date
+
+from millrace.plans.products.job import ProductJob
+from millrace.plans.recovery.job import IDS_TO_DELETE
+from millrace.plans.warehouse.job import JOB_NAMES, JobInputs, open_all, run_jobs
+from millrace.session import build_session
+from millrace.sources.folder import Folder
+from millrace.sources.formats import JsonFormat
+from millrace.sources.stage import Stage
+from millrace.sources.warehouse import Warehouse
+from millrace.streaming.consumer import EVERY_MINUTE
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    options = parser.parse_args(argv)
+    if options.action is _run and not any(getattr(options, job) for job in JOB_NAMES):
+        parser.error("run needs the input of at least one job")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("millrace").setLevel(logging.INFO)
+    root = Folder.at(build_session(options.master), options.warehouse)
+    options.action(Warehouse(root, options.prefix), options)
+
+
+def _run(warehouse: Warehouse, options: Namespace) -> None:
+    """Run each job whose input is given, once, and print the sizes of its tables."""
+    spark = warehouse.spark
+
+    def stage(location: str | None) -> Stage | None:
+        return None if location is None else Stage(Folder.at(spark, location))
+
+    inputs = JobInputs(
+        workforce=stage(options.workforce),
+        purchases=stage(options.purchases),
+        company_sales=stage(options.company_sales),
+        recovery=None if options.recovery is None else spark.read.parquet(options.recovery),
+        products=stage(options.products),
+        as_of=options.as_of,
+        json_format=JsonFormat(options.whole_file_json),
+        ids_to_delete=options.ids_to_delete,
+    )
+    run_jobs(replace(warehouse, replace=options.replace), inputs).show(truncate=False)
+
+
+def _load_products(warehouse: Warehouse, options: Namespace) -> None:
+    """Append the stage's new loads to the product source, for a running merge to pick up."""
+    ProductJob(warehouse).load_new(Stage(Folder.at(warehouse.spark, options.stage)))
+
+
+def _merge_products(warehouse: Warehouse, options: Namespace) -> None:
+    """Merge new source rows into the product dimension on an interval, until stopped."""
+    ProductJob(warehouse).recurring_merge().resume(options.interval).awaitTermination()
+
+
+def _sql(warehouse: Warehouse, options: Namespace) -> None:
+    """Run a Spark SQL query on the warehouse's tables and views."""
+    open_all(warehouse)
+    result = warehouse.spark.sql(options.query)
+    if options.output is None:
+        result.show(options.show, truncate=False)
+    else:
+        result.write.parquet(options.output)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="millrace", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+
+    def command(name: str, action: Callable[[Warehouse, Namespace], None]) -> Callable:
+        subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        subparser.set_defaults(action=action)
+        subparser.add_argument("--warehouse", required=True, help="folder that holds the tables")
+        subparser.add_argument("--prefix", default="", help="put before all names in the catalog")
+        subparser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+        return subparser.add_argument
+
+    option = command("run", _run)
+    option("--workforce", metavar="STAGE", help="folder of employee CSV files")
+    option("--purchases", metavar="STAGE", help="folder of purchase JSON files")
+    option("--company-sales", metavar="STAGE", help="folder of company sales JSON files")
+    option("--recovery", metavar="PARQUET", help="employees to fill, delete from and restore")
+    option("--products", metavar="STAGE", help="folder with a CSV file or subfolder per load")
+    option("--as-of", type=date.fromisoformat, help="day to reckon tenure to (default: today)")
+    option("--whole-file-json", action="store_true", help="one document per file, not per line")
+    option("--ids-to-delete", nargs="+", default=IDS_TO_DELETE, metavar="ID")
+    option("--replace", action="store_true", help="empty the jobs' tables and load all files again")
+
+    option = command("load-products", _load_products)
+    option("stage", help="folder with a CSV file or subfolder per load")
+
+    option = command("merge-products", _merge_products)
+    option("--interval", default=EVERY_MINUTE, help="time between merges (default: %(default)s)")
+
+    option = command("sql", _sql)
+    option("query")
+    option("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
+    option("--output", help="new folder to write the whole result to, as Parquet")
+    return parser

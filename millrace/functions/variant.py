@@ -9,34 +9,33 @@ from pyspark.sql.types import DataType, NumericType
 from millrace.functions.text import read_text, rounding_type
 
 
-def member(parent: Column, name: str, as_type: str = "variant") -> Column:
-    """The member `name` of a JSON object; null if it is missing or `parent` is no object."""
-    return F.try_variant_get(parent, f'$["{name}"]', as_type)
+def member_path(name: str) -> str:
+    """The path of an object's member `name`."""
+    return f'$["{name}"]'
 
 
-def read_member(parent: Column, name: str, data_type: DataType) -> Column:
-    """The member `name` as a value of `data_type`; null if missing, JSON null or unreadable.
+def read_value(json: Column, data_type: DataType, path: str = "$") -> Column:
+    """The value at `path` as `data_type`; null if it is missing, JSON null or unreadable.
 
     Text takes strings unescaped and any other value as JSON text. Numbers take JSON numbers and
     strings that hold a plain number. Dates take yyyy-MM-dd strings.
     """
-    from_text = read_text(member(parent, name, "string"), data_type)
+    from_text = read_text(F.try_variant_get(json, path, "string"), data_type)
     if not isinstance(data_type, NumericType):
         return from_text
     # Spark would read true as 1 and " 1e3" as 1000, so both kinds go through the strict reader.
-    needs_check = F.schema_of_variant(member(parent, name)).isin("STRING", "BOOLEAN")
-    number = member(parent, name, rounding_type(data_type).simpleString()).try_cast(data_type)
-    return F.when(needs_check, from_text).otherwise(number)
+    kind = F.schema_of_variant(F.try_variant_get(json, path, "variant"))
+    number = F.try_variant_get(json, path, rounding_type(data_type).simpleString())
+    return F.when(kind.isin("STRING", "BOOLEAN"), from_text).otherwise(number.try_cast(data_type))
 
 
-def unreadable_members(parents: Mapping[str, Column]) -> Column:
-    """An array of `field_name` and the text `found`, for members that are filled but unreadable.
+def unreadable_values(texts: Mapping[str, Column]) -> Column:
+    """An array of `field_name` and `found`, for the columns that are null though a value was sent.
 
-    `parents` gives the object of each member, which has been read into a column of its name.
+    `texts` gives, by column name, the same value read as text.
     """
     faults = []
-    for name, parent in parents.items():
-        found = member(parent, name, "string")
+    for name, found in texts.items():
         fault = F.struct(F.lit(name).alias("field_name"), found.alias("found"))
         unreadable = F.col(name).isNull() & found.isNotNull()
         faults.append(F.when(unreadable, F.array(fault)).otherwise(F.array()))

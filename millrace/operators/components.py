@@ -8,7 +8,7 @@ node's neighbours in one place. A link always points from a node to a lesser one
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import look_up
+from millrace.operators.joins import Lookup
 from millrace.sources.scratch import materialize
 
 
@@ -34,7 +34,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     moved = F.col("parent") != F.col("least")
     node = F.when(moved, F.col("parent")).otherwise(F.col("node"))
     return (
-        look_up(links, _least_parents(links), "node")
+        _least_parents(links)
+        .join(links)
         .groupBy(node.alias("node"), F.col("least").alias("parent"))
         .agg(F.bool_or(moved).alias("moved"))
     )
@@ -42,13 +43,13 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each link past its parent, at that parent's least parent."""
-    grandparents = _least_parents(links).withColumnRenamed("node", "parent")
-    return look_up(links, grandparents, "parent").select(
+    with_grandparent = _least_parents(links).join(links, on="parent")
+    return with_grandparent.select(
         "node",
         F.coalesce("least", "parent").alias("parent"),
         (F.col("moved") | F.col("least").isNotNull()).alias("moved"),
     )
 
 
-def _least_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("least"))
+def _least_parents(links: DataFrame) -> Lookup:
+    return Lookup(links.groupBy("node").agg(F.min("parent").alias("least")), "node")

@@ -1,11 +1,13 @@
 """Parse JSON text into variants and flatten arrays and objects into rows, without a shuffle."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from millrace.functions.variant import scalar_type
+from millrace.functions.variant import read_value, scalar_type
 from millrace.sources.scratch import materialize
 
 LEVELS_PER_PASS = 7
@@ -21,10 +23,12 @@ def parse_json(rows: DataFrame, text: str, into: str) -> DataFrame:
     checksum = F.xxhash64(text)
     framed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
     complete = F.try_variant_get("_framed", "$[1]", "bigint") == checksum
+    parsed = rows.withColumn("_framed", F.try_parse_json(framed))
+    # Exploding hands the document over as it is, where a path lookup would encode it again.
     return (
-        rows.withColumn("_framed", F.try_parse_json(framed))
-        .withColumn(into, F.when(complete, F.try_variant_get("_framed", "$[0]", "variant")))
-        .drop("_framed")
+        _children(parsed, F.when(complete, F.col("_framed")), outer=True)
+        .where("_pos IS DISTINCT FROM 1")
+        .select(*(name for name in rows.columns if name != into), F.col("_child").alias(into))
     )
 
 
@@ -36,22 +40,29 @@ def flatten_array(rows: DataFrame, array: Column, index: str, element: str) -> D
     )
 
 
-def flatten_object(
-    rows: DataFrame, members: Column, key: str, value: str, outer: bool = False
+def flatten_keyed(
+    rows: DataFrame,
+    document: Column,
+    levels: Mapping[str, StructType],
+    depth: int | None = None,
+    outer: bool = False,
 ) -> DataFrame:
-    """One row per member of the variant object `members`, with its name as data.
+    """Flatten nested objects whose keys are data: one row per entry, `depth` or all levels down.
 
-    A value that is missing, empty or no object gives no row or, with `outer`, one row of nulls.
+    `levels` lists, outermost first, the member that holds each level and the fields of its entries.
+    A level adds its key, in a column of the member's name, its typed fields, and `<member>_entry`:
+    a struct of the fields as variants and of the next level as a map.
+
+    A level that is missing, empty or no object ends its branch: without a row or, with `outer`,
+    with one that is null from there on.
     """
-    is_member = F.col("_key").isNotNull()
-    wanted = is_member | (F.coalesce("_pos", F.lit(0)) == 0) if outer else is_member
-    return (
-        _children(rows, members, outer)
-        .where(wanted)
-        .select(
-            *rows.columns, F.col("_key").alias(key), F.when(is_member, F.col("_child")).alias(value)
-        )
-    )
+    explode = F.explode_outer if outer else F.explode
+    entry = F.try_variant_get(document, "$", f"struct<{_nested_member(list(levels.items()))}>")
+    for level, fields in list(levels.items())[:depth]:
+        rows = rows.select("*", explode(entry[level]).alias(level, f"{level}_entry"))
+        entry = F.col(f"{level}_entry")
+        rows = rows.withColumns({f.name: read_value(entry[f.name], f.dataType) for f in fields})
+    return rows
 
 
 def count_paths(documents: DataFrame, document_id: str, document: str) -> DataFrame:
@@ -89,6 +100,14 @@ def count_paths(documents: DataFrame, document_id: str, document: str) -> DataFr
     )
 
 
+def _nested_member(levels: list[tuple[str, StructType]]) -> str:
+    (name, fields), *inner = levels
+    members = [f"`{field}`: variant" for field in fields.names]
+    if inner:
+        members.append(_nested_member(inner))
+    return f"`{name}`: map<string, struct<{', '.join(members)}>>"
+
+
 def _descend(values: DataFrame, document_id: str) -> DataFrame:
     """A row with `json_type` per value in reach, and one with JSON text in `deeper` for the rest.
 

@@ -4,6 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def frequent_candidates(rows: DataFrame, key: str, share: float) -> list:
+    """At most 1/`share` values of `key`, among them all that are on over `share` of the rows."""
+    return rows.freqItems([key], share).first()[0]
+
+
 def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     """Each non-null `key` on at least `share` of the rows that have one, with its `row_count`.
 
@@ -11,7 +16,7 @@ def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     counts just those. The counts are exact, yet the long tail of keys is never shuffled.
     """
     keys = rows.select(key).where(F.col(key).isNotNull())
-    candidates = keys.freqItems([key], share / 2).first()[0]
+    candidates = frequent_candidates(keys, key, share / 2)
     candidate_or_null = F.when(F.col(key).isin(candidates), F.col(key)).alias(key)
     counts = keys.groupBy(candidate_or_null).agg(F.count("*").alias("row_count"))
     summary = counts.agg(

@@ -1,29 +1,76 @@
-"""Joins that stay balanced when one key, or null, holds a large share of either side.
+"""Joins that stay balanced when one key, or null, holds a large share of either side."""
 
-The other side is reduced to one row per key and stored. Knowing its true size, Spark broadcasts it
-if it is below `spark.sql.autoBroadcastJoinThreshold`. Otherwise both sides are shuffled and
-adaptive execution splits the hot key's partition, which it cannot do when a join reads straight
-from an aggregation on the same key.
-"""
+import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.sources.scratch import materialize
+from millrace.operators.frequent import frequent_candidates
+from millrace.sources.scratch import materialize_and_measure
 
+# Keys with at least this share of the rows are salted. Adaptive execution evens out the rest.
+HOT_SHARE = 0.005
 
-def look_up(rows: DataFrame, per_key: DataFrame, key: str, match_null: bool = False) -> DataFrame:
-    """Add to `rows` the columns of `per_key`, which has at most one row for each `key`.
 
-    Rows without a partner get nulls. A null key finds one only with `match_null`.
+class Lookup:
+    """Stored `rows`, at most one for each `key`, for other tables to be joined to.
+
+    They are broadcast if their measured size is within `spark.sql.autoBroadcastJoinThreshold`.
+    Otherwise both sides are shuffled, with the other table's hot keys and nulls spread over all
+    partitions and the one row of each hot key copied to them.
     """
-    partners = materialize(per_key).withColumnRenamed(key, "_partner")
-    own, other = F.col(key), F.col("_partner")
-    same_key = own.eqNullSafe(other) if match_null else own == other
-    return rows.join(partners, same_key, "left").drop("_partner")
+
+    def __init__(self, per_key: DataFrame, key: str):
+        self.key = key
+        self.rows, size = materialize_and_measure(per_key)
+        self._small = size <= _broadcast_limit(per_key.sparkSession)
+
+    def join(
+        self, rows: DataFrame, how: str = "left", on: str | None = None, match_null: bool = False
+    ) -> DataFrame:
+        """Join `rows`, as the left side, by their column `on`; by default it has the key's name.
+
+        A null key finds a partner only with `match_null`.
+        """
+        on = on or self.key
+        partners = self.rows.withColumnRenamed(self.key, "_partner")
+        own, other = F.col(on), F.col("_partner")
+        same_key = own.eqNullSafe(other) if match_null else own == other
+        if self._small:
+            return rows.join(F.broadcast(partners), same_key, how).drop("_partner")
+
+        # Hashes stand in for the keys, so that any type will do and null is a key like others.
+        hot = frequent_candidates(rows.select(F.xxhash64(own).alias("hash")), "hash", HOT_SHARE)
+        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+        def salt_count(key: Column) -> Column:
+            return F.when(F.xxhash64(key).isin(hot), salts).otherwise(1)
+
+        # Unlike a random salt, this one is the same when a lost task runs again.
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salt_count(own))
+        copies = partners.withColumn("_copy", F.explode(F.sequence(F.lit(0), salt_count(other) - 1)))
+        return (
+            rows.withColumn("_salt", salt)
+            .join(copies, same_key & (F.col("_salt") == F.col("_copy")), how)
+            .drop("_partner", "_salt", "_copy")
+        )
 
 
 def unmatched(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The `rows` whose `key` equals that of no row in `others`. A null key equals nothing."""
-    known = materialize(others.select(key).dropna().distinct())
-    return rows.join(known, key, "left_anti").select(rows.columns)
+    return _keys_of(others, key).join(rows, "left_anti")
+
+
+def matched(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose `key` equals that of some row in `others`, each once."""
+    return _keys_of(others, key).join(rows, "left_semi")
+
+
+def _keys_of(rows: DataFrame, key: str) -> Lookup:
+    return Lookup(rows.select(key).where(F.col(key).isNotNull()).distinct(), key)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

@@ -1,7 +1,7 @@
 """Type 1 merges: overwrite the rows that changed, insert the new ones, delete nothing.
 
 The source is first reduced to one entry per key. The target is then left-joined to it, so a small
-batch never shuffles the target, and a large one can be split where the target repeats a key. A
+batch never shuffles the target, and a large one can be salted where the target repeats a key. A
 full outer join would allow neither.
 """
 
@@ -11,8 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import look_up, unmatched
-from millrace.operators.merge_rule import MergeRule, conflicts
+from millrace.operators.conflicts import conflicts
+from millrace.operators.joins import Lookup, unmatched
+from millrace.operators.merge_rule import MergeRule
 from millrace.sources.scratch import materialize
 
 # One pass holds a key's entries in an array, with at most one entry per load.
@@ -36,10 +37,10 @@ def merge(
         matched = _match_unordered(target, source, rule)
         inserted = unmatched(source.select(rule.columns), target, rule.key)
     else:
-        incoming = materialize(last_values(source, rule, order_by))
-        matched = target.join(incoming, rule.key, "left")
+        incoming = Lookup(last_values(source, rule, order_by), rule.key)
+        matched = incoming.join(target)
         inserted = (
-            _unseen(incoming, target, rule.key)
+            _unseen(incoming, target)
             .select(rule.key, "incoming.*")
             .unionByName(source.where(F.col(rule.key).isNull()).select(rule.columns))
         )
@@ -116,10 +117,10 @@ def audit_loads(
     return one_row_per_load.withColumn("dimension_rows", size)
 
 
-def _unseen(per_key: DataFrame, target: DataFrame, key: str) -> DataFrame:
-    """The entries of `per_key` that the target lacks; if they are few, only theirs are shuffled."""
-    seen = target.select(key).distinct().join(per_key, key, "left_semi")
-    return per_key.join(seen, key, "left_anti")
+def _unseen(entries: Lookup, target: DataFrame) -> DataFrame:
+    """The entries whose key the target lacks. If they are few, only their keys are shuffled."""
+    seen = target.select(entries.key).distinct().join(entries.rows, entries.key, "left_semi")
+    return entries.rows.join(seen, entries.key, "left_anti")
 
 
 def _match_unordered(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
@@ -136,7 +137,7 @@ def _match_unordered(target: DataFrame, source: DataFrame, rule: MergeRule) -> D
     extremes = [pick(rule.values(), by) for by in compared for pick in (F.min_by, F.max_by)]
     candidates = source.groupBy(rule.key).agg(F.array(*extremes).alias("_candidates"))
     differing = F.filter("_candidates", lambda values: rule.overwrites(rule.values(), values))
-    return look_up(target, candidates, rule.key).withColumn("incoming", F.get(differing, 0))
+    return Lookup(candidates, rule.key).join(target).withColumn("incoming", F.get(differing, 0))
 
 
 def _replay_in_passes(
@@ -171,18 +172,15 @@ def _replay(
     """The merged rows, each with the `_loads` that met it, `_inserted_by` and `_updated_by`."""
     key, entries = rule.key, F.col("_entries")
     entry = F.struct(F.col(load).alias("load"), "incoming")
-    per_key = materialize(
-        last_values(source, rule, order_by, within=[load])
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
-    )
+    by_key = last_values(source, rule, order_by, within=[load]).groupBy(key)
+    per_key = Lookup(by_key.agg(F.sort_array(F.collect_list(entry)).alias("_entries")), key)
     keyless = (
         source.where(F.col(key).isNull())
         .withColumn("incoming", rule.values())
         .select(key, F.array(entry).alias("_entries"))
     )
-    inserted = _unseen(per_key, target, key).unionByName(keyless)
-    rows = target.join(per_key, key, "left").unionByName(
+    inserted = _unseen(per_key, target).unionByName(keyless)
+    rows = per_key.join(target).unionByName(
         inserted.select(
             key,
             entries,

@@ -1,14 +1,12 @@
-"""When a type 1 merge overwrites a row, and when it cannot tell with what."""
+"""When a type 1 merge overwrites a row."""
 
 import operator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millrace.sources.scratch import materialize
-
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -36,69 +34,3 @@ class MergeRule:
             return incoming.isNotNull() & ~stored.eqNullSafe(incoming)
         differs = reduce(operator.or_, (stored[name] != incoming[name] for name in self.attributes))
         return F.coalesce(differs, F.lit(False))
-
-
-def conflicts(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
-    """The keys that have a target row which two or more source rows would overwrite.
-
-    Returns the key, its `target_rows` and `source_rows`, and as `competing_updates` the most
-    source rows that any one of its target rows attracts.
-
-    Rows are never paired. Two rows agree if they are equal in the attributes that both have
-    filled, so for each pattern of filled attributes on the other side, a row is cut down to the
-    shared ones and the agreeing rows are counted by an equi-join. All other source rows compete.
-    """
-    key = rule.key
-    stored, incoming = _with_pattern(target, rule), _with_pattern(source, rule)
-    contested = materialize(
-        _per_key(stored, key, "target")
-        .join(_per_key(incoming, key, "source"), key)
-        .where(F.col("source_rows") >= 2)
-    )
-    meeting = [key, "target_pattern", "source_pattern", "shared"]
-    agreeing = materialize(
-        _against_patterns(incoming.join(contested, key), rule, own="source", other="target")
-        .groupBy(*meeting)
-        .agg(F.count("*").alias("agreeing"))
-    )
-    sizes = [key, "target_rows", "source_rows"]
-    return (
-        _against_patterns(stored.distinct().join(contested, key), rule, own="target", other="source")
-        .join(agreeing, meeting, "left")
-        .groupBy(*sizes, "values")
-        .agg(F.coalesce(F.sum("agreeing"), F.lit(0)).alias("agreeing"))
-        .groupBy(*sizes)
-        .agg((F.col("source_rows") - F.min("agreeing")).alias("competing_updates"))
-        .where(F.col("competing_updates") >= 2)
-    )
-
-
-def _with_pattern(rows: DataFrame, rule: MergeRule) -> DataFrame:
-    """Key, `values`, and as `pattern` one bit for each attribute that takes part in comparisons."""
-    bits = (
-        F.when(F.col(name).isNotNull() | F.lit(rule.null_safe), 1 << bit).otherwise(0)
-        for bit, name in enumerate(rule.attributes)
-    )
-    return rows.where(F.col(rule.key).isNotNull()).select(
-        rule.key, rule.values().alias("values"), reduce(operator.add, bits).alias("pattern")
-    )
-
-
-def _per_key(rows: DataFrame, key: str, side: str) -> DataFrame:
-    """A key's size and its patterns, of which n attributes allow no more than 2^n."""
-    return rows.groupBy(key).agg(
-        F.count("*").alias(f"{side}_rows"), F.collect_set("pattern").alias(f"{side}_patterns")
-    )
-
-
-def _against_patterns(rows: DataFrame, rule: MergeRule, own: str, other: str) -> DataFrame:
-    both = F.col("target_pattern").bitwiseAND(F.col("source_pattern"))
-    shared = (
-        F.when(F.bit_get(both, F.lit(bit)) == 1, F.col("values")[name]).alias(name)
-        for bit, name in enumerate(rule.attributes)
-    )
-    return (
-        rows.withColumnRenamed("pattern", f"{own}_pattern")
-        .withColumn(f"{other}_pattern", F.explode(f"{other}_patterns"))
-        .withColumn("shared", F.struct(*shared))
-    )

@@ -3,15 +3,20 @@
 These take parsed documents that are told apart by `doc_id`.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.amounts import disagree, to_cents, total
-from millrace.plans.company_sales.flatten import descend
+from millrace.functions.amounts import disagree, to_cents
+from millrace.plans.company_sales.flatten import LEVELS, company_reports, product_entries
 
 _REPORT = ["doc_id", "companies"]
 
 
+def stated_totals(documents: DataFrame) -> DataFrame:
+    """Each company entry's period, stated totals and number of regions."""
+    return company_reports(documents).select(*_REPORT, *LEVELS["companies"].names, "region_count")
+
+
 def flatten_gaps(documents: DataFrame) -> DataFrame:
     """The documents, companies and regions that give no flat row, and as `gap` the reason."""
     gap = (
@@ -21,36 +26,25 @@ def flatten_gaps(documents: DataFrame) -> DataFrame:
         .otherwise("no_products")
     )
     judged = documents.withColumn("invalid", F.col("json_data").isNull())
-    dead_ends = descend(judged, "products", outer=True).where(F.col("products").isNull())
+    dead_ends = product_entries(judged, outer=True).where(F.col("products").isNull())
     return dead_ends.select(*_REPORT, "regions", gap.alias("gap"))
 
 
 def reconcile_totals(documents: DataFrame) -> DataFrame:
     """The stated company and region totals that differ from the product entries beneath them."""
-    regions = (
-        descend(documents, "products", outer=True)
-        .groupBy(*_REPORT, "regions")
-        .agg(
-            *(F.first(n).alias(n) for n in ("total_revenue", "total_units_sold", "total_sales")),
-            total("revenue").alias("revenue"),
-            total("units_sold").alias("units_sold"),
-        )
-    )
-    # A report is part of one document, so this window is never larger than one input row.
-    in_report = Window.partitionBy(*_REPORT).orderBy("regions")
-    whole_report = in_report.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    once_per_report = F.row_number().over(in_report) == 1
+
+    def check_region(sums: Column) -> Column:
+        return _check(sums["regions"], "total_sales", sums["total_sales"], sums["revenue"])
+
     no_region = F.lit(None).cast("string")
-    checks = F.array(
-        _check(F.col("regions"), "total_sales", F.col("revenue")),
-        *(
-            F.when(once_per_report, _check(no_region, stated, F.sum(summed).over(whole_report)))
-            for stated, summed in (("total_revenue", "revenue"), ("total_units_sold", "units_sold"))
-        ),
+    of_company = F.array(
+        _check(no_region, "total_revenue", F.col("total_revenue"), F.col("revenue")),
+        _check(no_region, "total_units_sold", F.col("total_units_sold"), F.col("units_sold")),
     )
+    of_regions = F.coalesce(F.transform("region_sums", check_region), F.array())
     return (
-        regions.withColumn("checks", checks)
-        .select(*_REPORT, F.inline("checks"))
+        company_reports(documents)
+        .select(*_REPORT, F.inline(F.concat(of_company, of_regions)))
         .where(disagree(F.col("stated"), F.col("computed")))
     )
 
@@ -60,25 +54,25 @@ def latest_reports(documents: DataFrame) -> DataFrame:
 
     Newest means the greatest `uploaded_at`, then `doc_id`. It stands even if it has no products.
     """
-    reports = (
-        descend(documents, "products", outer=True)
+    figures = F.struct("doc_id", "revenue", "units_sold")
+    newest = F.max_by(figures, F.struct("uploaded_at", "doc_id"))
+    return (
+        company_reports(documents)
         .where(F.col("sales_period").isNotNull())
-        .groupBy(*_REPORT, "sales_period", "uploaded_at")
-        .agg(*(to_cents(total(name)).alias(name) for name in ("revenue", "units_sold")))
-    )
-    newest = F.max_by(F.struct("doc_id", "revenue", "units_sold"), F.struct("uploaded_at", "doc_id"))
-    return reports.groupBy("companies", "sales_period").agg(
-        newest["doc_id"].alias("doc_id"),
-        F.count("*").alias("report_count"),
-        newest["revenue"].alias("revenue"),
-        newest["units_sold"].alias("units_sold"),
+        .groupBy("companies", "sales_period")
+        .agg(
+            newest["doc_id"].alias("doc_id"),
+            F.count("*").alias("report_count"),
+            to_cents(newest["revenue"]).alias("revenue"),
+            to_cents(newest["units_sold"]).alias("units_sold"),
+        )
     )
 
 
-def _check(region: Column, stated: str, summed: Column) -> Column:
+def _check(region: Column, measure: str, stated: Column, summed: Column) -> Column:
     return F.struct(
         region.alias("regions"),
-        F.lit(stated).alias("measure"),
-        F.col(stated).alias("stated"),
+        F.lit(measure).alias("measure"),
+        stated.alias("stated"),
         F.coalesce(to_cents(summed), F.lit(0.0)).alias("computed"),
     )

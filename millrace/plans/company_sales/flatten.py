@@ -5,66 +5,82 @@
             "products": {PRODUCT: {"units_sold": ..., "revenue": ...}}}}}}}
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from millrace.functions.variant import member, member_count, read_member, unreadable_members
-from millrace.operators.flatten import flatten_object
-from millrace.sources.table import as_struct
+from millrace.functions.variant import read_value, unreadable_values
+from millrace.operators.flatten import flatten_keyed
+
+_TEXT, _NUMBER = StringType(), DoubleType()
 
-# Each level's fields. The level's name is both the member that holds it and its key's column.
 LEVELS = {
-    "companies": "sales_period string, total_revenue double, total_units_sold double",
-    "regions": "total_sales double",
-    "products": "units_sold double, revenue double",
+    "companies": StructType()
+    .add("sales_period", _TEXT)
+    .add("total_revenue", _NUMBER)
+    .add("total_units_sold", _NUMBER),
+    "regions": StructType().add("total_sales", _NUMBER),
+    "products": StructType().add("units_sold", _NUMBER).add("revenue", _NUMBER),
 }
-COMPANY_SALE = ", ".join(f"{level} string, {fields}" for level, fields in LEVELS.items())
+COMPANY_SALE = StructType(
+    [column for level, fields in LEVELS.items() for column in (StructField(level, _TEXT), *fields)]
+)
 
 
-def descend(documents: DataFrame, down_to: str, outer: bool = False) -> DataFrame:
-    """One row per entry of the level `down_to`, with the keys and fields of it and those above.
+def product_entries(documents: DataFrame, outer: bool = False) -> DataFrame:
+    """One `COMPANY_SALE` per product entry; with `outer`, also one per branch without any.
 
-    Each entry itself is in `<level>_entry`. A level that is missing, empty or no object ends its
-    branch: without a row or, with `outer`, with one that is null from there on.
+    The totals that companies and regions state are copied to every row beneath them, so they must
+    not be summed here; `company_reports` has them once each.
     """
-    rows, parent = documents, F.col("json_data")
-    for level, fields in LEVELS.items():
-        rows = flatten_object(rows, member(parent, level), level, f"{level}_entry", outer)
-        parent = F.col(f"{level}_entry")
-        rows = rows.withColumns(
-            {field.name: read_member(parent, field.name, field.dataType) for field in as_struct(fields)}
-        )
-        if level == down_to:
-            break
-    return rows
+    return flatten_keyed(documents, F.col("json_data"), LEVELS, outer=outer)
 
 
 def flatten_company_sales(documents: DataFrame) -> DataFrame:
-    """One `COMPANY_SALE` per product entry, beside the documents' other columns.
-
-    The totals that companies and regions state are copied to every row beneath them, so they must
-    not be summed here; `company_headers` has them once each.
-    """
-    fallible = {
-        field.name: F.col(f"{level}_entry")
+    """`product_entries` to be stored: without the JSON, but with the `unreadable` values."""
+    texts = {
+        field.name: read_value(F.col(f"{level}_entry")[field.name], _TEXT)
         for level, fields in LEVELS.items()
-        for field in as_struct(fields)
-        if field.dataType != StringType()
+        for field in fields
+        if field.dataType != _TEXT
     }
     return (
-        descend(documents, "products")
-        .withColumn("unreadable", unreadable_members(fallible))
+        product_entries(documents)
+        .withColumn("unreadable", unreadable_values(texts))
         .drop("json_data", *(f"{level}_entry" for level in LEVELS))
     )
 
 
-def company_headers(documents: DataFrame) -> DataFrame:
-    """One row per company entry, with its stated totals and its number of regions."""
-    regions = member_count(member(F.col("companies_entry"), "regions"))
-    return descend(documents, "companies").select(
-        "doc_id",
-        "companies",
-        *as_struct(LEVELS["companies"]).names,
-        F.coalesce(regions, F.lit(0)).alias("region_count"),
+def company_reports(documents: DataFrame) -> DataFrame:
+    """One row per company entry, with what it states and what its product entries add up to.
+
+    `region_sums` lists each region's key, stated `total_sales`, `revenue` and `units_sold`, and the
+    last two are also given for the whole report. A report lies within one document, so it is added
+    up in place, without a shuffle. A sum is null if there is nothing to add.
+    """
+    measures = LEVELS["products"].names
+
+    def add_up_region(region: Column) -> Column:
+        products = F.map_values(region["value"]["products"])
+        return F.struct(
+            region["key"].alias("regions"),
+            _number(region["value"]["total_sales"]).alias("total_sales"),
+            *(_array_sum(F.transform(products[name], _number)).alias(name) for name in measures),
+        )
+
+    regions = F.map_entries("companies_entry.regions")
+    return (
+        flatten_keyed(documents, F.col("json_data"), LEVELS, depth=1)
+        .withColumn("region_count", F.coalesce(F.array_size(regions), F.lit(0)).cast("bigint"))
+        .withColumn("region_sums", F.transform(regions, add_up_region))
+        .withColumns({name: _array_sum(F.col("region_sums")[name]) for name in measures})
     )
+
+
+def _number(value: Column) -> Column:
+    return read_value(value, _NUMBER)
+
+
+def _array_sum(values: Column) -> Column:
+    nothing = F.lit(None).cast(_NUMBER)
+    return F.aggregate(values, nothing, lambda sum_, value: F.coalesce(sum_ + value, sum_, value))

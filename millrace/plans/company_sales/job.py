@@ -3,20 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.amounts import total
-from millrace.plans.company_sales import reports
-from millrace.plans.company_sales.flatten import COMPANY_SALE, flatten_company_sales
+from millrace.plans.company_sales import flatten, reports
 from millrace.plans.documents import DocumentKind
 from millrace.sources.table import Table
 from millrace.sources.warehouse import View
-from millrace.streaming.sinks import fold_into
+from millrace.streaming.sinks import RunningTable
 
 COMPANY_SALES = DocumentKind(
     job="company_sales",
     raw_table="sales_raw",
     flat_table="sales_flatten",
-    flat_schema=COMPANY_SALE,
-    flatten=flatten_company_sales,
+    flat_schema=flatten.COMPANY_SALE,
+    flatten=flatten.flatten_company_sales,
     views={
         "revenue_by_company": View(reports.revenue_by_company),
         "top_companies": View(reports.top_companies, over="revenue_by_company"),
@@ -31,16 +29,17 @@ COMPANY_SALES = DocumentKind(
 RUNNING_REVENUE = "companies string, leaf_count bigint, company_revenue double"
 
 
-def add_to_running_revenue(flat: Table, revenues: Table, documents: DataFrame, label: str) -> None:
-    """Append a batch of parsed documents to `flat`, and add it to the `RUNNING_REVENUE` table."""
-    flat.append(flatten_company_sales(documents).select(flat.columns), label)
-    entries = flat.read(label).select(
-        "companies", F.lit(1).alias("leaf_count"), F.col("revenue").alias("company_revenue")
-    )
-    fold_into(revenues, ["companies"], _add_up)(entries, label)
+class RunningRevenue:
+    """A flat table that grows with a stream of documents, and its `RUNNING_REVENUE` per company."""
 
+    def __init__(self, flat: Table, totals: Table):
+        self.flat = flat
+        self.totals = RunningTable.of_totals(totals, ["companies"])
 
-def _add_up(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("companies").agg(
-        F.sum("leaf_count").alias("leaf_count"), total("company_revenue").alias("company_revenue")
-    )
+    def add(self, documents: DataFrame, label: str) -> None:
+        """Append the product entries of a batch of parsed documents, then count what was stored."""
+        self.flat.append(flatten.product_entries(documents).select(self.flat.columns), label)
+        entries = self.flat.read_writes(label).select(
+            "companies", F.lit(1).alias("leaf_count"), F.col("revenue").alias("company_revenue")
+        )
+        self.totals.add(entries, label)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans.company_sales import audit, reports
-from millrace.plans.company_sales.flatten import COMPANY_SALE, company_headers, descend
-from millrace.plans.company_sales.job import COMPANY_SALES, RUNNING_REVENUE, add_to_running_revenue
+from millrace.plans.company_sales.flatten import COMPANY_SALE, product_entries
+from millrace.plans.company_sales.job import COMPANY_SALES, RUNNING_REVENUE, RunningRevenue
 from millrace.plans.documents import DocumentJob
 from millrace.plans.inputs import parse_documents, read_documents, read_input
 from millrace.sources.landing import land_documents
@@ -24,11 +24,12 @@ def company_sales_flatten(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_company_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the documents, with restarts, into a flat table and stored revenue per company."""
-    flat, revenues = Table.scratch(spark, COMPANY_SALE), Table.scratch(spark, RUNNING_REVENUE)
+    flat, totals = Table.scratch(spark, COMPANY_SALE), Table.scratch(spark, RUNNING_REVENUE)
+    revenue = RunningRevenue(flat, totals)
     Replay(read_input(spark, sf_dir, "company_docs"), scattered("doc_id")).run(
-        lambda staged, label: add_to_running_revenue(flat, revenues, parse_documents(staged), label)
+        lambda staged, label: revenue.add(parse_documents(staged), label)
     )
-    return revenues.read()
+    return revenue.totals.read()
 
 
 def revenue_by_company(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def bottom_smartphone_markets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def flatten_company_headers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each company report's stated totals, once, so that they can be summed safely."""
-    return company_headers(_documents(spark, sf_dir))
+    return audit.stated_totals(_documents(spark, sf_dir))
 
 
 def company_flatten_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -94,4 +95,4 @@ def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _sales(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return descend(_documents(spark, sf_dir), "products")
+    return product_entries(_documents(spark, sf_dir))

@@ -1,11 +1,11 @@
 """What the company sales queries return, stated for DuckDB."""
 
-from millrace.plans.sql import json_number, parsed_documents, ranked_totals
+from millrace.plans.sql import json_number, parsed_documents, ranked_totals, unreadable_values
 
 
 def _members(rows: str, parent: str, level: str, entry: str) -> str:
     return f"""
-    SELECT * EXCLUDE ({parent}), unnest(json_keys({parent}, '$.{level}')) AS {level},
+    SELECT *, unnest(json_keys({parent}, '$.{level}')) AS {level},
            unnest({parent} -> '$.{level}.*') AS {entry}
     FROM ({rows}) WHERE json_type({parent}, '$.{level}') = 'OBJECT'"""
 
@@ -17,7 +17,7 @@ def _size(parent: str, level: str) -> str:
 _DOCUMENTS = parsed_documents("company_docs")
 
 _COMPANIES = f"""
-SELECT *, company ->> '$.sales_period' AS sales_period,
+SELECT * EXCLUDE (doc), company ->> '$.sales_period' AS sales_period,
        {json_number("company", "total_revenue")} AS total_revenue,
        {json_number("company", "total_units_sold")} AS total_units_sold
 FROM ({_members(_DOCUMENTS, "doc", "companies", "company")})"""
@@ -36,6 +36,17 @@ SELECT companies, sales_period, total_revenue, total_units_sold, regions, total_
        products, units_sold, revenue
 FROM ({_PRODUCTS})"""
 
+UNREADABLE_COMPANY_VALUES = unreadable_values(
+    _PRODUCTS,
+    {
+        "total_revenue": "company",
+        "total_units_sold": "company",
+        "total_sales": "region",
+        "units_sold": "product",
+        "revenue": "product",
+    },
+)
+
 RUNNING_REVENUE = f"""
 SELECT companies, count(*) AS leaf_count, fsum(revenue) AS company_revenue
 FROM ({_PRODUCTS}) GROUP BY ALL"""

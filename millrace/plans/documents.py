@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.sources.formats import JsonFormat
 from millrace.sources.loading import QUARANTINE, load_good_records
@@ -21,13 +22,13 @@ class DocumentKind:
     """The names and logic of one JSON job.
 
     `flatten` turns rows with a variant `json_data` into rows that have their other columns, those
-    of `flat_schema`, and `unreadable` as `millrace.functions.variant.unreadable_members` gives it.
+    of `flat_schema`, and `unreadable` as `millrace.functions.variant.unreadable_values` gives it.
     """
 
     job: str
     raw_table: str
     flat_table: str
-    flat_schema: str
+    flat_schema: StructType | str
     flatten: Callable[[DataFrame], DataFrame]
     views: Mapping[str, View]
 
@@ -56,7 +57,7 @@ class DocumentJob:
         def handle(lines: DataFrame, label: str) -> None:
             load_good_records(lines, file_format, self.raw, self.quarantine, label)
             if not self.flat.holds(label):
-                self._append_flat(self.raw.read(label), label)
+                self._append_flat(self.raw.read_writes(label), label)
 
         return Consumer.of_stage(stage, file_format, self.raw.progress("stage"), handle)
 
@@ -71,3 +72,21 @@ class DocumentJob:
         stored = self.warehouse.spark.read.schema(rows.schema).parquet(written.path)
         self.unreadable.append(stored.select("file_name", "line_no", F.inline("unreadable")), label)
         self.flat.adopt(written, label)
+
+
+def resent(staged: DataFrame) -> DataFrame:
+    """Each non-empty text that was staged repeatedly: its first and last `doc_id`, and how often.
+
+    Texts are told apart by their SHA-256 digest, so only that is shuffled.
+    """
+    return (
+        staged.where(F.col("json_data") != "")
+        .groupBy(F.sha2("json_data", 256).alias("digest"))
+        .agg(
+            F.min("doc_id").alias("first_doc_id"),
+            F.max("doc_id").alias("last_doc_id"),
+            F.count("*").alias("times_sent"),
+        )
+        .where(F.col("times_sent") > 1)
+        .drop("digest")
+    )

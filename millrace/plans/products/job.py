@@ -32,8 +32,9 @@ _MERGE = "dimension"
 class ProductJob:
     """The product source and dimension of a warehouse, and the steps that fill them.
 
-    Each file or subfolder at the top of the stage is one load. The source keeps every good line of
-    every load. Within a load only a product's last line counts, by file name and line number.
+    Each file or subfolder at the top of the stage is one load. It must be complete when it appears
+    and is loaded once, going by its name. The source keeps every good line of every load. Within a
+    load only a product's last line counts, by file name and line number.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -47,9 +48,13 @@ class ProductJob:
         `stop()` on the result suspends the merge; the next run resumes it where it was.
         """
         self.load_new(stage)
+        merge = self.recurring_merge()
+        return merge.catch_up() if interval is None else merge.resume(interval)
+
+    def recurring_merge(self) -> Consumer:
+        """The consumer that applies the source's new loads to the dimension, one after another."""
         merge = merge_into(self.dimension, PRODUCT_RULE, "load_seq", ["file_name", "line_no"])
-        consumer = Consumer.of_table(self.source, _MERGE, merge)
-        return consumer.catch_up() if interval is None else consumer.resume(interval)
+        return Consumer.of_table(self.source, _MERGE, merge)
 
     def load_new(self, stage: Stage) -> None:
         """List the stage and `load` its entries: the full extract first, the others by name."""
@@ -62,7 +67,7 @@ class ProductJob:
             return
         with scratch_scope():
             lines = stage.within(entry).lines(PRODUCT_CSV)
-            numbered = lines.withColumn("load_seq", F.lit(self.source.write_count() + 1))
+            numbered = lines.withColumn("load_seq", F.lit(len(self.source.labels()) + 1))
             load_good_records(numbered, PRODUCT_CSV, self.source, self.quarantine, entry)
 
     def pending(self) -> DataFrame:

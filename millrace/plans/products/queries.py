@@ -5,16 +5,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.conflicts import conflicts
 from millrace.operators.frequent import frequent_keys
 from millrace.operators.joins import unmatched
 from millrace.operators.merge import audit_loads, merge
-from millrace.operators.merge_rule import MergeRule, conflicts
-from millrace.operators.ranking import latest
+from millrace.operators.merge_rule import MergeRule
 from millrace.operators.versions import version_history
-from millrace.plans.inputs import PRODUCT, read_input
+from millrace.plans.inputs import PRODUCT, read_documents, read_input
 from millrace.plans.products import reports
 from millrace.plans.products.job import FULL_EXTRACT, PRODUCT_CSV, PRODUCT_RULE, ProductJob
-from millrace.plans.purchases.queries import read_purchases
+from millrace.plans.purchases.flatten import flatten_purchases
 from millrace.sources.landing import land_lines
 from millrace.sources.loading import QUARANTINE, load_good_records
 from millrace.sources.scratch import scratch_folder
@@ -22,7 +22,7 @@ from millrace.sources.table import Table
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming.consumer import Consumer, pending_changes
 from millrace.streaming.replay import Replay, catch_up_and_fail, scattered
-from millrace.streaming.sinks import fold_into, merge_into
+from millrace.streaming.sinks import RunningTable, merge_into
 
 _SOURCE_ORDER = ["load_seq", "row_id"]
 
@@ -37,11 +37,11 @@ def product_dimension_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
     return job.dimension.read()
 
 
-def load_named_file(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load only the full extracts from a stage that also holds changes; return the source table."""
+def load_named_file(spark: SparkSession, sf_dir: str, name: str = FULL_EXTRACT) -> DataFrame:
+    """Load only the stage's files called `name`, and return the source table as stored."""
     stage = land_lines(read_input(spark, sf_dir, "product_stage"), scratch_folder(spark, "stage"))
     source, quarantine = Table.scratch(spark, PRODUCT), Table.scratch(spark, QUARANTINE)
-    load_good_records(stage.named(FULL_EXTRACT).lines(PRODUCT_CSV), PRODUCT_CSV, source, quarantine)
+    load_good_records(stage.named(name).lines(PRODUCT_CSV), PRODUCT_CSV, source, quarantine)
     return source.read()
 
 
@@ -55,13 +55,25 @@ def scd1_merge_null_safe(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _stored(_merged(spark, sf_dir, replace(PRODUCT_RULE, null_safe=True)))
 
 
+def scd1_merge_unambiguous(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge without a row order, holding back the products for which that would be ambiguous."""
+    target, source = _target_and_source(spark, sf_dir)
+    unambiguous = unmatched(source, conflicts(target, source, PRODUCT_RULE), "productid")
+    return _stored(merge(target, unambiguous, PRODUCT_RULE))
+
+
+def merge_update(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The merge's update branch alone: refresh the known products, admit no new ones, and store."""
+    return _stored(_merged(spark, sf_dir).where(F.col("merge_action") != "inserted"))
+
+
 def merge_insert_unmatched(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append every source row with an unseen id to the stored dimension; return those rows."""
     target, source = _target_and_source(spark, sf_dir)
     dimension = Table.scratch(spark, f"row_id bigint, {PRODUCT}")
     dimension.append(target)
     dimension.append(unmatched(source.drop("load_seq"), dimension.read(), "productid"), "unseen")
-    return dimension.read("unseen")
+    return dimension.read_writes("unseen")
 
 
 def merge_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,7 +110,8 @@ def stock_value_by_supplier(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sales_against_stock(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each product's units sold beside its stock on the freshly merged dimension."""
-    return reports.sales_against_stock(read_purchases(spark, sf_dir), _merged(spark, sf_dir))
+    purchases = flatten_purchases(read_documents(spark, sf_dir, "purchase_docs"))
+    return reports.sales_against_stock(purchases, _merged(spark, sf_dir))
 
 
 def stream_scd1(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -123,6 +136,8 @@ def stream_scd1_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     recurring_merge.catch_up()
     loads.deliver_rest()
     catch_up_and_fail(recurring_merge)
+    # The first restart repeats the merge that was already stored; the second finds nothing new.
+    recurring_merge.catch_up()
     recurring_merge.catch_up()
     return dimension.read()
 
@@ -135,20 +150,18 @@ def stream_consume_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     loads.deliver_next()
     catch_up_and_fail(consumer)
     loads.deliver_rest()
-    while not pending_changes(loads.source, "copy").isEmpty():
+    if not pending_changes(loads.source, "copy").isEmpty():
         consumer.catch_up()
     return reports.changes_per_load(consumed.read())
 
 
 def stream_latest_product(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the source, out of order and with restarts, into each product's newest version."""
-    newest = Table.scratch(spark, f"{PRODUCT}, load_seq bigint, row_id bigint")
-
-    def keep_newest(rows: DataFrame) -> DataFrame:
-        return latest(rows.where(F.col("productid").isNotNull()), ["productid"], _SOURCE_ORDER)
-
-    replay = Replay(read_input(spark, sf_dir, "product_src"), scattered("row_id"))
-    replay.run(fold_into(newest, ["productid"], keep_newest))
+    table = Table.scratch(spark, f"{PRODUCT}, load_seq bigint, row_id bigint")
+    newest = RunningTable.of_latest(table, ["productid"], _SOURCE_ORDER)
+    Replay(read_input(spark, sf_dir, "product_src"), scattered("row_id")).run(
+        lambda changes, label: newest.add(changes.where(F.col("productid").isNotNull()), label)
+    )
     return newest.read()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from millrace.functions.amounts import to_cents, total
-from millrace.operators.joins import look_up
+from millrace.operators.joins import Lookup
 from millrace.operators.merge import last_values
 from millrace.operators.merge_rule import MergeRule
 
@@ -34,8 +34,8 @@ def change_preview(
         return F.when(~old.eqNullSafe(new), entry)
 
     return (
-        look_up(target, last_values(source, rule, order_by), rule.key)
-        .where(incoming.isNotNull())
+        Lookup(last_values(source, rule, order_by), rule.key)
+        .join(target, "inner")
         .withColumn("applied", rule.overwrites(rule.values(), incoming))
         .select(rule.key, F.inline(F.array(*map(difference, rule.attributes))), "applied")
         .where(F.col("attribute").isNotNull())

@@ -48,6 +48,8 @@ MERGED_DIMENSION = _merged(_FILLED_VALUE_DIFFERS)
 
 MERGED_DIMENSION_NULL_SAFE = _merged("row_id IS NOT NULL AND old.v IS DISTINCT FROM new.v")
 
+UPDATED_DIMENSION = f"FROM ({MERGED_DIMENSION}) WHERE merge_action <> 'inserted'"
+
 
 def _load_by_load(target: str, source: str, last_first: str) -> str:
     """`states` holds the whole dimension after each `step`, that is, after each load's merge."""
@@ -107,6 +109,16 @@ FROM (SELECT productid, count(*) AS partners, count(*) FILTER ({_FILLED_VALUE_DI
       FROM {_TARGET} old JOIN {_SOURCE} new USING (productid) GROUP BY productid, place)
 GROUP BY productid HAVING max(updates) >= 2"""
 
+DIMENSION_MERGED_WHERE_UNAMBIGUOUS = f"""
+WITH accepted AS (FROM {_SOURCE} ANTI JOIN ({MERGE_CONFLICTS}) USING (productid))
+SELECT productid, v.*, merge_action FROM (
+    SELECT old.productid, coalesce(new.v, old.v) AS v,
+           if(row_id IS NULL, 'kept', 'updated') AS merge_action
+    FROM {_TARGET} old
+    LEFT JOIN accepted new ON old.productid = new.productid AND {_FILLED_VALUE_DIFFERS}
+    UNION ALL
+    SELECT productid, v, 'inserted' FROM accepted ANTI JOIN product_tgt USING (productid))"""
+
 
 def _difference(name: str) -> str:
     values, no_text = f"old.v.{name}, new.v.{name}", "NULL::VARCHAR, NULL::VARCHAR"

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from millrace.functions.amounts import to_cents, total
 from millrace.operators.components import connected_components
-from millrace.operators.joins import look_up
+from millrace.operators.joins import Lookup
 from millrace.operators.ranking import latest, top
 from millrace.sources.scratch import materialize
-from millrace.sources.table import Table
-from millrace.streaming.sinks import fold_into
+from millrace.sources.table import Table, as_struct
+from millrace.streaming.sinks import RunningTable
 
 CUSTOMER = (
     "customerid bigint, name string, email string, region string, country string, "
@@ -40,18 +40,22 @@ def customers_by_country(purchases: DataFrame) -> DataFrame:
     )
 
 
-def upsert_customers(dimension: Table, purchases: DataFrame, label: str) -> None:
-    """Give each customer the details of their latest purchase, in whatever order purchases load."""
+def customer_dimension(table: Table) -> RunningTable:
+    """Keep in `table` the `customer_details` of each customer's latest purchase.
+
+    Latest goes by purchase date and not by arrival, so a late purchase overwrites nothing newer.
+    """
+    order = ["last_purchase_date", "doc_id", "element_index"]
+    return RunningTable.of_latest(table, ["customerid"], order)
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return latest(rows, ["customerid"], ["last_purchase_date", "doc_id", "element_index"])
 
-    details = (
+def customer_details(purchases: DataFrame) -> DataFrame:
+    """The `CUSTOMER_DIMENSION` row that each purchase would give its customer."""
+    return (
         purchases.where(F.col("customerid").isNotNull())
         .withColumnRenamed("purchasedate", "last_purchase_date")
-        .select(dimension.columns)
+        .select(as_struct(CUSTOMER_DIMENSION).names)
     )
-    fold_into(dimension, ["customerid"], newest)(details, label)
 
 
 def identity_groups(purchases: DataFrame) -> DataFrame:
@@ -64,7 +68,7 @@ def identity_groups(purchases: DataFrame) -> DataFrame:
     uses = materialize(purchases.select("customerid", email).dropna(subset="customerid").distinct())
     with_email = uses.dropna()
     first_users = with_email.groupBy("email").agg(F.min("customerid").alias("first_user"))
-    links = look_up(with_email, first_users, "email").select("customerid", "first_user")
+    links = Lookup(first_users, "email").join(with_email).select("customerid", "first_user")
     members = connected_components(links).toDF("customerid", "group_id")
 
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
@@ -74,4 +78,4 @@ def identity_groups(purchases: DataFrame) -> DataFrame:
         .join(members, "customerid", "left")
         .withColumn("group_id", F.coalesce("group_id", "customerid"))
     )
-    return look_up(customers, sizes, "group_id").fillna({"group_size": 1})
+    return Lookup(sizes, "group_id").join(customers).fillna({"group_size": 1})

@@ -1,10 +1,10 @@
 """Flatten arrays of purchases, and measure what gets lost on the way."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, StringType, StructField
 
-from millrace.functions.variant import member, read_member, unreadable_members
+from millrace.functions.variant import member_path, read_value, unreadable_values
 from millrace.operators.flatten import flatten_array
 from millrace.sources.table import as_struct
 
@@ -15,6 +15,8 @@ PURCHASE = (
     "purchasedate date"
 )
 
+_FIELD_STATES = ("missing", "null", "unreadable", "readable")
+
 
 def flatten_purchases(documents: DataFrame) -> DataFrame:
     """One row per element of each `json_data` that is an array, at its `element_index`.
@@ -22,34 +24,44 @@ def flatten_purchases(documents: DataFrame) -> DataFrame:
     Each `PURCHASE` column is the element's member of that name, or null if that is missing, null or
     `unreadable`. The documents' other columns are carried along.
     """
-    element, fields = F.col("element"), as_struct(PURCHASE)
-    fallible = {field.name: element for field in fields if field.dataType != StringType()}
+    fields = as_struct(PURCHASE)
+    texts = {f.name: _read(f.name, StringType()) for f in fields if f.dataType != StringType()}
     return (
         _elements(documents)
-        .withColumns({f.name: read_member(element, f.name, f.dataType) for f in fields})
-        .withColumn("unreadable", unreadable_members(fallible))
+        .withColumns({field.name: _read(field.name, field.dataType) for field in fields})
+        .withColumn("unreadable", unreadable_values(texts))
         .drop("json_data", "element")
     )
 
 
 def field_quality(documents: DataFrame) -> DataFrame:
     """For each purchase field, on how many elements it is missing, null, unreadable or readable."""
-    element = F.col("element")
-    per_field = []
-    for field in as_struct(PURCHASE):
-        value = member(element, field.name)
-        present, nulls = F.count(value), F.count_if(F.is_variant_null(value))
-        readable = F.count(read_member(element, field.name, field.dataType))
-        per_field.append(
-            F.struct(
-                F.lit(field.name).alias("field_name"),
-                (F.count("*") - present).alias("missing_count"),
-                nulls.alias("null_count"),
-                (present - nulls - readable).alias("unreadable_count"),
-                readable.alias("readable_count"),
-            )
+    fields = as_struct(PURCHASE)
+
+    def state(field: StructField) -> Column:
+        value = F.try_variant_get("element", member_path(field.name), "variant")
+        return (
+            F.when(_read(field.name, field.dataType).isNotNull(), "readable")
+            .when(value.isNull(), "missing")
+            .when(F.is_variant_null(value), "null")
+            .otherwise("unreadable")
+            .alias(field.name)
         )
-    return _elements(documents).agg(F.array(*per_field).alias("fields")).select(F.inline("fields"))
+
+    def counts(name: str) -> Column:
+        per_state = (F.count_if(F.col(name) == s).alias(f"{s}_count") for s in _FIELD_STATES)
+        return F.struct(F.lit(name).alias("field_name"), *per_state)
+
+    return (
+        _elements(documents)
+        .select(*map(state, fields))
+        .agg(F.array(*map(counts, fields.names)).alias("fields"))
+        .select(F.inline("fields"))
+    )
+
+
+def _read(name: str, data_type: DataType) -> Column:
+    return read_value(F.col("element"), data_type, member_path(name))
 
 
 def _elements(documents: DataFrame) -> DataFrame:

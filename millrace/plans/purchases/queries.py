@@ -26,7 +26,7 @@ def purchases_flatten(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sales_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Total sales per region."""
-    return reports.sales_by_region(read_purchases(spark, sf_dir))
+    return reports.sales_by_region(_purchases(spark, sf_dir))
 
 
 def top_region(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def top_region(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quantity_by_brand(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Total quantity sold per brand."""
-    return reports.quantity_by_brand(read_purchases(spark, sf_dir))
+    return reports.quantity_by_brand(_purchases(spark, sf_dir))
 
 
 def least_sold_brand(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -46,37 +46,37 @@ def least_sold_brand(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def least_sold_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The products that sold least."""
-    return reports.least_sold(reports.quantity_by_product(read_purchases(spark, sf_dir)))
+    return reports.least_sold(reports.quantity_by_product(_purchases(spark, sf_dir)))
 
 
 def largest_purchase(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The single largest purchase and who made it."""
-    return reports.largest_purchase(read_purchases(spark, sf_dir))
+    return reports.largest_purchase(_purchases(spark, sf_dir))
 
 
 def lowest_unit_price(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every purchase made at the lowest unit price."""
-    return reports.lowest_unit_price(read_purchases(spark, sf_dir))
+    return reports.lowest_unit_price(_purchases(spark, sf_dir))
 
 
 def top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five products with the highest sales."""
-    return reports.top_products(read_purchases(spark, sf_dir))
+    return reports.top_products(_purchases(spark, sf_dir))
 
 
 def top_products_per_region(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five products with the highest sales in each region."""
-    return reports.top_products_per_region(read_purchases(spark, sf_dir))
+    return reports.top_products_per_region(_purchases(spark, sf_dir))
 
 
 def bottom_countries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five countries with the lowest sales."""
-    return reports.bottom_countries(read_purchases(spark, sf_dir))
+    return reports.bottom_countries(_purchases(spark, sf_dir))
 
 
 def purchase_amount_mismatches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Purchases whose total isn't quantity times price, with their place in the documents."""
-    return reports.amount_mismatches(read_purchases(spark, sf_dir), ["doc_id", "element_index"])
+    return reports.amount_mismatches(_purchases(spark, sf_dir), ["doc_id", "element_index"])
 
 
 def purchase_field_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -91,40 +91,40 @@ def json_path_census(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def top_customers_by_spend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten customers who spent most."""
-    return customers.top_customers(read_purchases(spark, sf_dir))
+    return customers.top_customers(_purchases(spark, sf_dir))
 
 
 def approx_customers_by_country(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The estimated number of different customers in each country."""
-    return customers.customers_by_country(read_purchases(spark, sf_dir))
+    return customers.customers_by_country(_purchases(spark, sf_dir))
 
 
 def customer_identity_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The customer ids that belong to one person, going by shared emails."""
-    return customers.identity_groups(read_purchases(spark, sf_dir))
+    return customers.identity_groups(_purchases(spark, sf_dir))
 
 
 def customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's recency, frequency and spending, and the segment learned from them."""
-    return segments.segment_customers(segments.customer_profiles(read_purchases(spark, sf_dir)))
+    return segments.segment_customers(segments.customer_profiles(_purchases(spark, sf_dir)))
 
 
 def customer_dimension_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert the documents into a customer dimension in several loads, and return it as stored."""
-    dimension = Table.scratch(spark, customers.CUSTOMER_DIMENSION)
+    dimension = customers.customer_dimension(Table.scratch(spark, customers.CUSTOMER_DIMENSION))
     Replay(read_input(spark, sf_dir, "purchase_docs"), scattered("doc_id")).run(
-        lambda staged, label: customers.upsert_customers(dimension, _flatten(staged), label)
+        lambda staged, label: dimension.add(customers.customer_details(_flatten(staged)), label)
     )
     return dimension.read().select(as_struct(customers.CUSTOMER).names)
 
 
 def stream_daily_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the documents, with restarts, into stored daily sales per region and return those."""
-    summary = Table.scratch(spark, trends.DAILY_SALES)
+    summary = trends.DailySales(Table.scratch(spark, trends.DAILY_SALES))
     Replay(read_input(spark, sf_dir, "purchase_docs"), scattered("doc_id")).run(
-        lambda staged, label: trends.add_daily_sales(summary, _flatten(staged), label)
+        lambda staged, label: summary.add(_flatten(staged), label)
     )
-    return trends.read_daily_sales(summary)
+    return summary.read()
 
 
 def monthly_sales_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -132,20 +132,18 @@ def monthly_sales_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     staged = read_input(spark, sf_dir, "purchase_docs")
     last_day = staged.agg(F.max("uploaded_at").cast("date")).first()[0]
     is_new = F.col("uploaded_at") >= F.lit(last_day).cast("timestamp_ntz")
-    summary = Table.scratch(spark, trends.MONTHLY_SALES)
-    trends.refresh_monthly_sales(summary, _flatten(staged.where(~is_new)), "earlier")
-    trends.refresh_monthly_sales(summary, _flatten(staged.where(is_new)), "latest")
-    refreshed = F.col("upload") == "latest"
-    return trends.read_monthly_sales(summary).withColumn("refreshed", refreshed).drop("upload")
+    summary = trends.MonthlySales(Table.scratch(spark, trends.MONTHLY_SALES))
+    summary.refresh(_flatten(staged.where(~is_new)), "earlier")
+    summary.refresh(_flatten(staged.where(is_new)), "latest")
+    return summary.read().withColumn("refreshed", F.col("upload") == "latest").drop("upload")
 
 
 def regional_sales_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each region's sales for the next three months, going by its linear trend."""
-    return trends.forecast_by_region(read_purchases(spark, sf_dir))
+    return trends.forecast_by_region(_purchases(spark, sf_dir))
 
 
-def read_purchases(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The flat purchases, straight from the staged documents."""
+def _purchases(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _flatten(read_input(spark, sf_dir, "purchase_docs"))
 
 
@@ -154,5 +152,5 @@ def _flatten(staged: DataFrame) -> DataFrame:
 
 
 def _view(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    rows = read_purchases(spark, sf_dir)
+    rows = _purchases(spark, sf_dir)
     return Warehouse.scratch(spark).define_views(PURCHASES.job, PURCHASES.views, rows, name)[name]

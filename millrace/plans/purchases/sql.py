@@ -1,6 +1,13 @@
 """What the purchase queries return, stated for DuckDB."""
 
-from millrace.plans.sql import iso_date, json_kind, json_number, parsed_documents, ranked_totals
+from millrace.plans.sql import (
+    iso_date,
+    json_kind,
+    json_number,
+    parsed_documents,
+    ranked_totals,
+    unreadable_values,
+)
 
 _FIELDS = (
     "customerid name email region country productname productbrand category quantity "
@@ -18,7 +25,7 @@ def _field(name: str) -> str:
 
 
 _ELEMENTS = f"""
-SELECT doc_id, uploaded_at, unnest(doc -> '$[*]') AS element,
+SELECT doc_id, file_name, uploaded_at, unnest(doc -> '$[*]') AS element,
        unnest(range(json_array_length(doc)::BIGINT)) AS element_index
 FROM ({parsed_documents("purchase_docs")}) WHERE json_type(doc) = 'ARRAY'"""
 
@@ -85,6 +92,8 @@ _QUALITY_PER_FIELD = " UNION ALL ".join(
 
 FIELD_QUALITY = f"WITH purchases AS MATERIALIZED ({_PURCHASES}) {_QUALITY_PER_FIELD}"
 
+UNREADABLE_PURCHASE_VALUES = unreadable_values(_PURCHASES, dict.fromkeys(_FIELDS, "element"))
+
 PATH_CENSUS = f"""
 WITH RECURSIVE nodes AS (
     SELECT doc_id, '$' AS json_path, doc AS node

@@ -1,13 +1,14 @@
 """Sales over time: stored daily and monthly summaries, and a forecast."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.amounts import to_cents, total
 from millrace.functions.dates import month_number, month_start
+from millrace.operators.totals import add_up
 from millrace.sources.scratch import materialize, scratch_scope
 from millrace.sources.table import Table
-from millrace.streaming.sinks import fold_into
+from millrace.streaming.sinks import RunningTable
 
 # Both summaries store unrounded totals, so that the split into uploads cannot move a cent.
 DAILY_SALES = "purchasedate date, region string, purchase_count bigint, total_sales double"
@@ -17,43 +18,55 @@ MONTHLY_SALES = (
 )
 
 
-def add_daily_sales(summary: Table, purchases: DataFrame, label: str) -> None:
-    """Add `purchases` to the `DAILY_SALES` of their own date, however late they come."""
-    keys = ["purchasedate", "region"]
-    entries = _entries(purchases, F.col("purchasedate"))
-    fold_into(summary, keys, lambda rows: _add_up(rows, keys))(entries, label)
+class DailySales:
+    """Sales per day and region in a `DAILY_SALES` table."""
 
+    def __init__(self, table: Table):
+        self._totals = RunningTable.of_totals(table, ["purchasedate", "region"])
 
-def read_daily_sales(summary: Table) -> DataFrame:
-    return summary.read().withColumn("total_sales", to_cents("total_sales"))
+    def add(self, purchases: DataFrame, label: str) -> None:
+        """Count a batch of purchases on their own dates, however late they come."""
+        self._totals.add(_entries(purchases, F.col("purchasedate")), label)
 
+    def read(self) -> DataFrame:
+        return self._totals.read().withColumn("total_sales", to_cents("total_sales"))
 
-def refresh_monthly_sales(summary: Table, purchases: DataFrame, upload: str) -> None:
-    """Add the dated purchases of one `upload` to `MONTHLY_SALES`; repeating it changes nothing.
 
-    Each month that the upload touches is written anew in a folder of its own, and all of them take
-    effect together. The folders of other months stay as they are, and no older purchase is read.
-    """
-    if summary.holds(upload):
-        return
-    keys = ["sales_month", "region"]
-    entries = _entries(purchases, F.trunc("purchasedate", "month").alias("sales_month"))
-    with scratch_scope():
-        added = materialize(_add_up(entries, keys)).dropna(subset="sales_month")
-        before = _newest_months(summary).join(added, "sales_month", "left_semi")
-        months = _add_up(before.select(added.columns).unionByName(added), keys).withColumns(
-            {
-                "upload": F.lit(upload),
-                "refresh_no": F.lit(summary.write_count()),
-                "month": F.date_format("sales_month", "yyyy-MM"),
-            }
-        )
-        summary.adopt(summary.write_aside(months.repartition("month"), "month"), upload)
+class MonthlySales:
+    """Sales per month and region in a `MONTHLY_SALES` table, stored month by month."""
+
+    def __init__(self, table: Table):
+        self._table = table
+
+    def refresh(self, purchases: DataFrame, upload: str) -> None:
+        """Add the dated purchases of one `upload`; repeating that changes nothing.
+
+        Each month that the upload touches is written anew in a folder of its own, and all of them
+        take effect together. Other months' folders stay as they are; no older purchase is read.
+        """
+        if self._table.holds(upload):
+            return
+        keys = ["sales_month", "region"]
+        entries = _entries(purchases, F.trunc("purchasedate", "month").alias("sales_month"))
+        origin = {"upload": F.lit(upload), "refresh_no": F.lit(len(self._table.labels()))}
+        with scratch_scope():
+            added = materialize(add_up(entries, keys)).dropna(subset="sales_month")
+            before = self._newest_months().join(added, "sales_month", "left_semi")
+            months = (
+                add_up(before.select(added.columns).unionByName(added), keys)
+                .withColumns({**origin, "month": F.date_format("sales_month", "yyyy-MM")})
+                .hint("rebalance", "month")
+            )
+            self._table.adopt(self._table.write_aside(months, partition_by="month"), upload)
 
+    def read(self) -> DataFrame:
+        """The summary, each row with the `upload` that last touched its month."""
+        return self._newest_months().withColumn("total_sales", to_cents("total_sales"))
 
-def read_monthly_sales(summary: Table) -> DataFrame:
-    """The current summary, each row with the `upload` that last touched its month."""
-    return _newest_months(summary).withColumn("total_sales", to_cents("total_sales"))
+    def _newest_months(self) -> DataFrame:
+        stored = self._table.read()
+        newest = stored.groupBy("sales_month").agg(F.max("refresh_no").alias("refresh_no"))
+        return stored.join(newest, newest.columns, "left_semi").drop("refresh_no")
 
 
 def forecast_by_region(purchases: DataFrame, months_ahead: int = 3) -> DataFrame:
@@ -88,15 +101,3 @@ def _entries(purchases: DataFrame, period: Column) -> DataFrame:
     return purchases.select(
         period, "region", F.lit(1).alias("purchase_count"), F.col("totalsales").alias("total_sales")
     )
-
-
-def _add_up(entries: DataFrame, keys: list[str]) -> DataFrame:
-    return entries.groupBy(*keys).agg(
-        F.sum("purchase_count").alias("purchase_count"), total("total_sales").alias("total_sales")
-    )
-
-
-def _newest_months(summary: Table) -> DataFrame:
-    newest = F.max("refresh_no").over(Window.partitionBy("sales_month"))
-    marked = summary.read().withColumn("current", F.col("refresh_no") == newest)
-    return marked.where("current").drop("current", "refresh_no")

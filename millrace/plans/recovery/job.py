@@ -1,6 +1,7 @@
 """The recovery job: fill a table, delete employees, and bring them back from its own history."""
 
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from millrace.sources.warehouse import Warehouse
 
 IDS_TO_DELETE = ("E2", "E7")
 
-FILL, DELETE, RESTORE = "fill-employees", "delete-employees", "restore-employees"
+RECOVERED_EMPLOYEE = f"{EMPLOYEE}, restored boolean"
 
 
 class RecoveryFailed(RuntimeError):
@@ -28,24 +29,27 @@ class RecoveryJob:
             warehouse.table("recovery_log", "employee_changes", f"{CHANGE_COLUMNS}, {EMPLOYEE}"),
             warehouse.table("recovery_log", "statement_log", STATEMENTS),
         )
-        self.employee = warehouse.table("recovery_data", "employee", f"{EMPLOYEE}, restored boolean")
+        self.employee = warehouse.table("recovery_data", "employee", RECOVERED_EMPLOYEE)
 
     def run(self, employees: DataFrame, ids: Sequence[str] = IDS_TO_DELETE) -> None:
         """Insert `employees`, delete the `ids`, restore them, and check the outcome of each step.
 
         `employees` may be any query or `literal_rows`. A restore goes by id, so it also adds a
-        second copy of every row without one. An interrupted run continues where it stopped.
+        second copy of every row without one. The table is filled once, and each list of ids is
+        deleted and restored once, so an interrupted run continues where it stopped.
         """
         chosen = F.col("employee_id").isin(list(ids))
+        tag = sha256(repr(sorted(ids)).encode()).hexdigest()[:12]
+        delete, restore = f"delete-{tag}", f"restore-{tag}"
         with scratch_scope():
-            self.log.insert(employees.select(as_struct(EMPLOYEE).names), FILL)
-            self.log.delete(chosen, DELETE)
-            if not self.log.changes.holds(RESTORE):
+            self.log.insert(employees.select(as_struct(EMPLOYEE).names), "fill")
+            self.log.delete(chosen, delete)
+            if not self.log.changes.holds(restore):
                 _expect(self.log.read(), chosen, 0, "after the delete")
-            held_before = self.log.read_before(DELETE).where(chosen).count()
-            self.log.restore(before=DELETE, key="employee_id", statement_id=RESTORE)
-        restored = F.col("seq") == self.log.seq_of(RESTORE)
-        self.employee.replace(self.log.read().withColumn("restored", restored).drop("row_id", "seq"))
+            held_before = self.log.read_before(delete).where(chosen).count()
+            self.log.restore(before=delete, key="employee_id", statement_id=restore)
+        final = self.log.read().withColumn("restored", F.col("seq") == self.log.seq_of(restore))
+        self.employee.replace(final.select(self.employee.columns))
         _expect(self.employee.read(), chosen, held_before, "after the restore")
 
 

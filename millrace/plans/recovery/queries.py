@@ -14,9 +14,9 @@ from millrace.sources.scratch import scratch_folder
 from millrace.sources.table import Table, as_struct
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming.replay import Replay, scattered
-from millrace.streaming.sinks import replicate_into
+from millrace.streaming.sinks import RunningTable
 
-CLOSED_DEPARTMENTS = ("Field Operations", "Print Shop")
+CLOSED_DEPARTMENT = "department IN ('Field Operations', 'Print Shop')"
 
 _BEFORE_ANY_STATEMENT = -(2**63)
 
@@ -28,12 +28,14 @@ def employee_delete_and_recover(spark: SparkSession, sf_dir: str) -> DataFrame:
     return job.employee.read()
 
 
-def delete_where(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Delete the closed departments from a stored table, recoverably, and return what is left."""
-    table = LoggedTable.at(scratch_folder(spark, "table"), EMPLOYEE_RAW)
-    table.insert(read_input(spark, sf_dir, "employee_raw"), "fill")
-    table.delete(F.col("department").isin(*CLOSED_DEPARTMENTS), "close-departments")
-    return table.read().drop("row_id", "seq")
+def delete_where(spark: SparkSession, sf_dir: str, condition: str = CLOSED_DEPARTMENT) -> DataFrame:
+    """Delete the raw employees who meet the SQL `condition`, recoverably; return the new state."""
+    folder = scratch_folder(spark, "table")
+    log, table = LoggedTable.at(folder, EMPLOYEE_RAW), Table(folder / "rows", EMPLOYEE_RAW)
+    log.insert(read_input(spark, sf_dir, "employee_raw"), "fill")
+    log.delete(F.expr(condition), "delete")
+    table.replace(log.read().select(table.columns))
+    return table.read()
 
 
 def read_before_statement(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -93,8 +95,8 @@ def employee_row_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_employee_replica(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the changes, out of order and with restarts, into a replica and return it."""
     changes = read_input(spark, sf_dir, "employee_changes")
-    replica = Table.scratch(spark, changes.schema)
-    Replay(changes, scattered("row_id", "change_type")).run(replicate_into(replica))
+    replica = RunningTable.of_changes(Table.scratch(spark, changes.schema))
+    Replay(changes, scattered("row_id", "change_type")).run(replica.add)
     return history.of_type(replica.read(), history.INSERT).drop("seq")
 
 

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators import history
-from millrace.operators.joins import look_up
-from millrace.sources.scratch import materialize
+from millrace.operators.joins import Lookup, matched
 
 _DETAILS = ["first_name", "last_name", "department", "salary", "hire_date"]
 
@@ -60,16 +59,11 @@ def headcount_by_statement(changes: DataFrame, statements: DataFrame) -> DataFra
 
 def row_history(changes: DataFrame, statements: DataFrame) -> DataFrame:
     """Every row version with the time from which it held and, if it was deleted, until which."""
-
-    def times(seq: str, name: str) -> DataFrame:
-        return statements.select(F.col("seq").alias(seq), F.col("executed_at").alias(name))
-
-    return (
-        history.row_versions(changes)
-        .join(times("seq", "valid_from"), "seq", "left")
-        .join(times("deleted_seq", "valid_to"), "deleted_seq", "left")
-        .select("row_id", "employee_id", *_DETAILS, "valid_from", "valid_to")
-    )
+    times = Lookup(statements.select("seq", "executed_at"), "seq")
+    versions = history.row_versions(changes)
+    for seq, name in (("seq", "valid_from"), ("deleted_seq", "valid_to")):
+        versions = times.join(versions, on=seq).withColumnRenamed("executed_at", name)
+    return versions.select("row_id", "employee_id", *_DETAILS, "valid_from", "valid_to")
 
 
 def snapshot_diff(changes: DataFrame, seq: int) -> DataFrame:
@@ -114,18 +108,10 @@ def restore_conflicts(changes: DataFrame, seq: int) -> DataFrame:
         .where((F.col("seq") == seq) & F.col("employee_id").isNotNull())
         .select("row_id", "employee_id", whole_row)
     )
-    versions_in_use = materialize(
-        history.live_rows(changes)
-        .join(materialize(deleted.select("employee_id").distinct()), "employee_id", "left_semi")
-        .groupBy(whole_row)
-        .agg(F.count("*").alias("copies"))
-    )
-    ids_in_use = versions_in_use.groupBy("whole_row.employee_id").agg(
-        F.sum("copies").alias("current_rows")
-    )
-    return (
-        look_up(deleted, ids_in_use, "employee_id")
-        .where(F.col("current_rows").isNotNull())
-        .join(versions_in_use, "whole_row", "left")
-        .select("row_id", "employee_id", "current_rows", F.isnotnull("copies").alias("identical"))
+    in_use = matched(history.live_rows(changes), deleted, "employee_id")
+    per_version = Lookup(in_use.groupBy(whole_row).agg(F.count("*").alias("copies")), "whole_row")
+    by_id = per_version.rows.groupBy("whole_row.employee_id")
+    per_id = Lookup(by_id.agg(F.sum("copies").alias("current_rows")), "employee_id")
+    return per_version.join(per_id.join(deleted, "inner")).select(
+        "row_id", "employee_id", "current_rows", F.col("copies").isNotNull().alias("identical")
     )

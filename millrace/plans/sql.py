@@ -48,6 +48,18 @@ def parsed_documents(table: str) -> str:
           FROM {table})"""
 
 
+def unreadable_values(rows: str, parents: dict[str, str]) -> str:
+    """Per file and field, the `rows` that are null in it though its JSON object has a value."""
+    faults = ", ".join(
+        f"if({name} IS NULL AND json_type({parent}, '$.{name}') <> 'NULL', '{name}', NULL)"
+        for name, parent in parents.items()
+    )
+    return f"""
+    SELECT *, count(*) AS row_count
+    FROM (SELECT file_name, unnest([{faults}]) AS field_name FROM ({rows}))
+    WHERE field_name IS NOT NULL GROUP BY ALL"""
+
+
 def split_lines(table: str, names: list[str]) -> str:
     """The lines after each header, with their `field_count` and each field as `<name>_text`."""
     fields = ", ".join(f"nullif(f[{n}], '') AS {name}_text" for n, name in enumerate(names, 1))

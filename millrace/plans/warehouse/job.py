@@ -56,6 +56,15 @@ def run_jobs(warehouse: Warehouse, inputs: JobInputs) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def open_all(warehouse: Warehouse) -> None:
+    """Make all jobs' tables and views known to the session, for use with `spark.sql`."""
+    WorkforceJob(warehouse).tables()
+    for kind in (PURCHASES, COMPANY_SALES):
+        DocumentJob(warehouse, kind).define_views()
+    RecoveryJob(warehouse)
+    ProductJob(warehouse)
+
+
 def _workforce(warehouse: Warehouse, inputs: JobInputs) -> list[Table]:
     job = WorkforceJob(warehouse, inputs.as_of)
     job.run(inputs.workforce)
@@ -87,3 +96,4 @@ _JOBS: dict[str, Callable[[Warehouse, JobInputs], list[Table]]] = {
     "recovery": _recovery,
     "products": _products,
 }
+JOB_NAMES = tuple(_JOBS)

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.variant import element_count, json_type, member_count
-from millrace.plans.inputs import read_input
+from millrace.plans.company_sales.job import COMPANY_SALES
+from millrace.plans.documents import resent
+from millrace.plans.inputs import read_documents, read_input
 from millrace.plans.products.job import PRODUCT_CSV
+from millrace.plans.purchases.job import PURCHASES
 from millrace.plans.warehouse.job import JobInputs, run_jobs
 from millrace.plans.workforce.job import EMPLOYEE_CSV
 from millrace.plans.workforce.queries import AS_OF
@@ -21,7 +24,7 @@ from millrace.sources.table import Table
 from millrace.sources.warehouse import Warehouse
 
 _CSV_STAGES = {"employee_stage": EMPLOYEE_CSV, "product_stage": PRODUCT_CSV}
-_JSON_STAGES = ("purchase_docs", "company_docs")
+_JSON_STAGES = {"purchase_docs": PURCHASES, "company_docs": COMPANY_SALES}
 
 
 def run_all_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,6 +70,24 @@ def load_json_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _by_stage(dict(zip(_JSON_STAGES, side_by_side(spark, loads))))
 
 
+def unreadable_json_values(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per stage, file and field, the flat rows that lose a value because it cannot be read."""
+    return _by_stage(
+        {
+            name: kind.flatten(read_documents(spark, sf_dir, name))
+            .select("file_name", F.explode("unreadable.field_name").alias("field_name"))
+            .groupBy("file_name", "field_name")
+            .agg(F.count("*").alias("row_count"))
+            for name, kind in _JSON_STAGES.items()
+        }
+    )
+
+
+def resent_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that were staged more than once, and so count more than once in every total."""
+    return _by_stage({name: resent(read_input(spark, sf_dir, name)) for name in _JSON_STAGES})
+
+
 def _load_documents(records: DataFrame) -> DataFrame:
     raw = Table.scratch(records.sparkSession, "doc_id bigint, json_data variant")
     quarantine = Table.scratch(records.sparkSession, "doc_id bigint, line_text string")

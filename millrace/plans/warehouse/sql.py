@@ -1,8 +1,8 @@
 """What the queries across jobs and stages return, stated for DuckDB."""
 
-from millrace.plans.company_sales.sql import FLAT_COMPANY_SALES
+from millrace.plans.company_sales.sql import FLAT_COMPANY_SALES, UNREADABLE_COMPANY_VALUES
 from millrace.plans.products.sql import DIMENSION_FROM_STAGE, JUDGED_PRODUCT_LINES
-from millrace.plans.purchases.sql import FLAT_PURCHASES
+from millrace.plans.purchases.sql import FLAT_PURCHASES, UNREADABLE_PURCHASE_VALUES
 from millrace.plans.recovery.sql import RECOVERED_EMPLOYEES
 from millrace.plans.sql import json_kind, parsed_documents
 from millrace.plans.workforce.sql import JUDGED_EMPLOYEE_LINES, LOADED_EMPLOYEES
@@ -38,6 +38,17 @@ DOCUMENT_TYPES = " UNION ALL ".join(
     for stage in ("purchase_docs", "company_docs")
 )
 
+UNREADABLE_VALUES = f"""
+SELECT 'purchase_docs' AS stage, * FROM ({UNREADABLE_PURCHASE_VALUES})
+UNION ALL SELECT 'company_docs', * FROM ({UNREADABLE_COMPANY_VALUES})"""
+
+RESENT_DOCUMENTS = " UNION ALL ".join(
+    f"""SELECT '{stage}' AS stage, min(doc_id) AS first_doc_id, max(doc_id) AS last_doc_id,
+               count(*) AS times_sent
+        FROM {stage} WHERE json_data <> '' GROUP BY json_data HAVING count(*) > 1"""
+    for stage in ("purchase_docs", "company_docs")
+)
+
 
 def _valid(stage: str) -> str:
     return f"FROM ({parsed_documents(stage)}) WHERE doc IS NOT NULL"

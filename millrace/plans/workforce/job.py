@@ -20,7 +20,7 @@ from millrace.sources.stage import Stage
 from millrace.sources.table import Table
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming.consumer import Consumer
-from millrace.streaming.sinks import fold_into
+from millrace.streaming.sinks import RunningTable
 
 EMPLOYEE_CSV = CsvFormat(EMPLOYEE_RAW)
 
@@ -58,8 +58,15 @@ class WorkforceJob:
         return self.warehouse.table("workforce_audit", "salary_overflows", EMPLOYEE_RAW)
 
     @cached_property
-    def payroll(self) -> Table:
-        return self.warehouse.table("workforce_reports", "payroll", PAYROLL)
+    def payroll(self) -> RunningTable:
+        table = self.warehouse.table("workforce_reports", "payroll", PAYROLL)
+        return RunningTable.of_totals(table, _PAYROLL_KEYS)
+
+    def tables(self) -> list[Table]:
+        """Open all of the job's tables; the steps open only those that they use."""
+        stored_reports = [self._report_table(name, rows) for name, rows in self.reports().items()]
+        main = [self.raw, self.quarantine, self.refined, self.overflows, self.payroll.table]
+        return main + stored_reports
 
     def run(self, stage: Stage) -> None:
         """Load the stage's new files, rebuild the refined table and store the reports."""
@@ -77,7 +84,7 @@ class WorkforceJob:
         with scratch_scope():
             candidates = self._check(lines, keep=[])
             self.raw.append(unmatched(candidates, self.raw.read(), "employee_id"), label)
-        return self.raw.read(label)
+        return self.raw.read_writes(label)
 
     def refresh(self, raw: DataFrame) -> None:
         """Replace the refined table's rows, and the list of salaries too large to annualize."""
@@ -117,24 +124,23 @@ class WorkforceJob:
 
         It is the incremental alternative to `run`; use one or the other on a warehouse.
         """
-        update_payroll = fold_into(self.payroll, _PAYROLL_KEYS, _add_up_payroll)
 
         def handle(lines: DataFrame, label: str) -> None:
             self.load(lines, label)
-            self.refined.append(refine(self.raw.read(label), self.as_of), label)
-            entries = self.refined.read(label).select(
+            self.refined.append(refine(self.raw.read_writes(label), self.as_of), label)
+            entries = self.refined.read_writes(label).select(
                 *_PAYROLL_KEYS,
                 F.lit(1).alias("employee_count"),
                 F.col("annual_salary").alias("annual_payroll"),
             )
-            update_payroll(entries, label)
+            self.payroll.add(entries, label)
 
         return Consumer.of_stage(stage, EMPLOYEE_CSV, self.raw.progress("stage"), handle)
 
-    def store_reports(self) -> None:
-        """Store the six standard reports on the refined table in `workforce_reports`."""
+    def reports(self) -> dict[str, DataFrame]:
+        """The six standard reports on the refined table."""
         employees = self.refined.read()
-        results = {
+        return {
             "headcount_by_department": reports.headcount_by_department(employees),
             "headcount_by_country": reports.headcount_by_country(employees),
             "new_hires": reports.new_hires(employees),
@@ -143,11 +149,16 @@ class WorkforceJob:
             "long_tenure_count": reports.long_tenure_count(employees, as_of=self.as_of),
         }
 
-        def store(name: str) -> None:
-            rows = results[name]
-            self.warehouse.table("workforce_reports", name, rows.schema).replace(rows)
+    def store_reports(self) -> None:
+        """Replace the table of each standard report."""
+
+        def store(name: str, rows: DataFrame) -> None:
+            self._report_table(name, rows).replace(rows)
 
-        side_by_side(self.warehouse.spark, [partial(store, name) for name in results])
+        side_by_side(self.warehouse.spark, [partial(store, *it) for it in self.reports().items()])
+
+    def _report_table(self, name: str, rows: DataFrame) -> Table:
+        return self.warehouse.table("workforce_reports", name, rows.schema)
 
     def _check(self, lines: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Quarantine the bad lines and return the good ones typed, with the columns `keep`."""
@@ -155,10 +166,3 @@ class WorkforceJob:
         good = Table.scratch(lines.sparkSession, columns.schema)
         load_good_records(lines, EMPLOYEE_CSV, good, self.quarantine)
         return good.read()
-
-
-def _add_up_payroll(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*_PAYROLL_KEYS).agg(
-        F.sum("employee_count").alias("employee_count"),
-        F.sum("annual_payroll").alias("annual_payroll"),
-    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import look_up
+from millrace.operators.joins import Lookup
 
 CUTOFFS = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -44,12 +44,12 @@ def fit_pay_curves(employees: DataFrame) -> DataFrame:
 def expected_salaries(employees: DataFrame, curves: DataFrame) -> DataFrame:
     """Set each employee's salary beside what their department's curve gives for their tenure."""
     extra_days = F.col("tenure_days").cast("double") - F.col("mean_tenure")
-    return look_up(_paid(employees), curves, "department", match_null=True).select(
-        "employee_id",
-        "department",
-        "hire_date",
-        "annual_salary",
-        F.exp(F.col("mean_log_pay") + F.col("slope") * extra_days).alias("expected_salary"),
+    expected = F.exp(F.col("mean_log_pay") + F.col("slope") * extra_days)
+    shown = ["employee_id", "department", "hire_date", "annual_salary"]
+    return (
+        Lookup(curves, "department")
+        .join(_paid(employees).select(*shown, "tenure_days"), match_null=True)
+        .select(*shown, expected.alias("expected_salary"))
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.plans.inputs import EMPLOYEE_RAW, read_input
 from millrace.plans.workforce import pay, reports
 from millrace.plans.workforce.job import EMPLOYEE_CSV, WorkforceJob
-from millrace.plans.workforce.refine import refine
+from millrace.plans.workforce.refine import refine, salary_overflows
 from millrace.sources.landing import land_lines
 from millrace.sources.loading import load_faultless_files
 from millrace.sources.scratch import scratch_folder
@@ -128,6 +128,11 @@ def duplicate_employee_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.duplicate_ids(read_input(spark, sf_dir, "employee_raw"))
 
 
+def annual_salary_overflows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The raw rows whose salary is too large to annualize, and so is missing from every total."""
+    return salary_overflows(read_input(spark, sf_dir, "employee_raw"))
+
+
 def approx_salary_cutoffs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each department's estimated 50th, 90th and 99th percentile of annual salary."""
     return pay.salary_cutoffs(_employees(spark, sf_dir))

@@ -113,3 +113,5 @@ SELECT employee_id, department, hire_date, annual_salary,
 FROM (SELECT *, ln(annual_salary) AS log_pay, tenure_days::DOUBLE AS days
       FROM ({REFINED_EMPLOYEES}) WHERE annual_salary > 0 AND hire_date IS NOT NULL)
 WINDOW peers AS (PARTITION BY department)"""
+
+SALARY_OVERFLOWS = "FROM employee_raw WHERE abs(salary) * 12 >= 100000000"

@@ -37,6 +37,11 @@ class Folder:
         file_system, path = self._open()
         return file_system.exists(path)
 
+    def size_bytes(self) -> int:
+        """The size of all files in the folder, at any depth."""
+        file_system, path = self._open()
+        return file_system.getContentSummary(path).getLength()
+
     def has_match(self, pattern: str) -> bool:
         """Whether the name of any entry matches the glob `pattern`."""
         file_system, path = (self / pattern)._open()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.joins import unmatched
 from millrace.sources.formats import FileFormat
 from millrace.sources.scratch import materialize
 from millrace.sources.table import Table, as_struct
@@ -16,7 +17,9 @@ class LoadRefused(ValueError):
 
 def rejected_records(lines: DataFrame, file_format: FileFormat) -> DataFrame:
     """The `QUARANTINE` rows that loading `lines` would give."""
-    faulty = file_format.parse(lines).where(F.col("reason").isNotNull())
+    # A filter would be pushed below the parsing and split the line again for every field it tests.
+    reason_if_any = F.explode(F.when(F.col("reason").isNotNull(), F.array("reason")))
+    faulty = file_format.parse(lines).withColumn("reason", reason_if_any)
     return faulty.select(as_struct(QUARANTINE).names)
 
 
@@ -48,11 +51,11 @@ def load_good_records(
 
 def load_faultless_files(lines: DataFrame, file_format: FileFormat, table: Table) -> DataFrame:
     """Append only the files without any unreadable record, and report on every file."""
-    records = file_format.parse(lines)
     # Every file has a line 1, so this brings in the files that hold nothing but a header.
     every_file = lines.where(F.col("line_no") == 1).select("file_name")
     checked = materialize(
-        records.select("file_name", "line_no", "reason")
+        file_format.parse(lines)
+        .select("file_name", "line_no", "reason")
         .unionByName(every_file, allowMissingColumns=True)
         .groupBy("file_name")
         .agg(
@@ -62,8 +65,8 @@ def load_faultless_files(lines: DataFrame, file_format: FileFormat, table: Table
         )
     )
     failed = F.col("error_count") > 0
-    faultless = records.join(checked.where(failed), "file_name", "left_anti")
-    table.append(faultless.select(table.columns))
+    faultless = unmatched(lines, checked.where(failed), "file_name")
+    table.append(file_format.parse(faultless).select(table.columns))
     return checked.select(
         "file_name",
         F.when(failed, "LOAD_FAILED").otherwise("LOADED").alias("status"),

@@ -26,10 +26,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Unlike `checkpoint()` it
     also tells Spark the result's true size, so that it is broadcast exactly when it is small.
     """
+    return materialize_and_measure(rows)[0]
+
+
+def materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize` the rows, and say how many bytes they take up."""
     spark = rows.sparkSession
-    path = scratch_folder(spark, "rows").path
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "rows")
+    # With dictionaries, a small file could stand for any amount of repeated text in memory.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder.path, mode="append")
+    return spark.read.schema(rows.schema).parquet(folder.path), folder.size_bytes()
 
 
 @contextmanager

@@ -37,6 +37,8 @@ class Stage:
 
     def within(self, entry: str) -> Stage:
         """Only the file or subfolder `entry`."""
+        if self._landed():
+            raise ValueError("a file that was landed in parts is selected with `named`")
         return replace(self, entry=entry)
 
     def named(self, base_name: str) -> Stage:

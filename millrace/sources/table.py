@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import re
 from collections import deque
-from collections.abc import Iterable, Sequence
-from urllib.parse import quote
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,12 @@ def literal_rows(
     return conform(spark.createDataFrame(texts, untyped), schema)
 
 
+def labels_of_files(files: DataFrame, uri: str) -> set[str]:
+    """The labels of the writes that the table files named in the column `uri` came from."""
+    write_name = F.regexp_extract(uri, r".*/(write-[^/]*)/", 1)
+    return {_label(unquote(name)) for (name,) in files.select(write_name).distinct().collect()}
+
+
 class Table:
     """A folder of Parquet files with a declared schema; created empty if it isn't there yet.
 
@@ -91,10 +98,14 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.names
 
-    def read(self, label: str | None = None) -> DataFrame:
-        """The rows stored now, or only those of the write `label`. Later writes don't show."""
-        folder = self.current_version() if label is None else self._write_folder(label)
-        return self.spark.read.schema(self.schema).parquet(folder.path, recursiveFileLookup=True)
+    def read(self) -> DataFrame:
+        """The rows stored now. Later writes don't show in the result."""
+        return self._read_folders([self.current_version()])
+
+    def read_writes(self, *labels: str) -> DataFrame:
+        """The rows of those writes only."""
+        version = self.current_version()
+        return self._read_folders([version / _write_name(label) for label in labels])
 
     def read_stream(self) -> DataFrame:
         """The rows of the current version as a stream in which each append arrives whole."""
@@ -105,9 +116,14 @@ class Table:
         """Whether the write `label` is part of the current version."""
         return label is not None and self._write_folder(label).exists()
 
-    def write_count(self) -> int:
-        """The number of writes that make up the current version."""
-        return len(self.current_version().entries())
+    def labels(self) -> list[str]:
+        """The writes that make up the current version. An unlabelled one has a random label."""
+        return [_label(name) for name in self.current_version().entries()]
+
+    def write_sizes(self) -> list[int]:
+        """The bytes that each write of the current version takes up."""
+        version = self.current_version()
+        return [(version / name).size_bytes() for name in version.entries()]
 
     def progress(self, name: str) -> Folder:
         """A checkpoint folder that starts afresh whenever the table is emptied or replaced."""
@@ -125,18 +141,19 @@ class Table:
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
         if not self.holds(label):
-            version = self._pending_folder()
-            conform(rows, self.schema).write.parquet((version / _write_name(label)).path)
-            self._switch_to(version)
+            with self._pending_folder() as version:
+                _write(conform(rows, self.schema), version / _write_name(label))
+                self._switch_to(version)
 
     def truncate(self) -> None:
         """Empty the table, keeping its schema."""
-        self._switch_to(self._pending_folder())
+        with self._pending_folder() as version:
+            self._switch_to(version)
 
     def write_aside(self, rows: DataFrame, partition_by: str | None = None) -> OwnFolder:
         """Write `rows` next to the table, where no reader sees them until they are adopted."""
-        pending = self._pending_folder()
-        rows.write.parquet(pending.path, mode="append", partitionBy=partition_by)
+        with self._pending_folder() as pending:
+            _write(rows, pending, partition_by)
         return pending
 
     def adopt(self, written: Folder, label: str | None = None) -> None:
@@ -152,6 +169,10 @@ class Table:
     def _changed(self) -> None:
         """Called after every write that changed the table."""
 
+    def _read_folders(self, folders: Sequence[Folder]) -> DataFrame:
+        paths = (folder.path for folder in folders)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
     def _switch_to(self, pending: OwnFolder) -> None:
         version = self._version_folder(self._version_number() + 1)
         pending.move_to(version)
@@ -170,9 +191,26 @@ class Table:
     def _write_folder(self, label: str | None) -> Folder:
         return self.current_version() / _write_name(label)
 
-    def _pending_folder(self) -> OwnFolder:
-        return OwnFolder.make(self.folder / "_pending" / uuid4().hex)
+    @contextmanager
+    def _pending_folder(self) -> Iterator[OwnFolder]:
+        """A new hidden folder to write to, which is removed again if the write fails."""
+        pending = OwnFolder.make(self.folder / "_pending" / uuid4().hex)
+        try:
+            yield pending
+        except Exception:
+            pending.remove()
+            raise
+
+
+def _write(rows: DataFrame, folder: Folder, partition_by: str | None = None) -> None:
+    # Documents are always read whole, so splitting them into a column per path would only cost.
+    writer = rows.write.option("spark.sql.variant.inferShreddingSchema", "false")
+    writer.parquet(folder.path, mode="append", partitionBy=partition_by)
 
 
 def _write_name(label: str | None) -> str:
     return f"write-{uuid4().hex if label is None else quote(label, safe='')}"
+
+
+def _label(write_name: str) -> str:
+    return unquote(write_name.removeprefix("write-"))

@@ -77,7 +77,7 @@ class Warehouse:
         database, folder = _checked(self.prefix + namespace), self.root / namespace
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {database} LOCATION {_quoted(folder.path)}")
         table = CatalogTable(folder / _checked(name), schema, f"{database}.{name}")
-        if self.replace and table.write_count():
+        if self.replace and table.labels():
             table.truncate()
         return table
 

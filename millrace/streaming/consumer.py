@@ -13,7 +13,7 @@ from millrace.sources.folder import Folder
 from millrace.sources.formats import FileFormat
 from millrace.sources.scratch import scratch_scope
 from millrace.sources.stage import Stage
-from millrace.sources.table import Table
+from millrace.sources.table import Table, labels_of_files
 
 EVERY_MINUTE = "1 minute"
 
@@ -75,10 +75,5 @@ def pending_changes(source: Table, name: str) -> DataFrame:
         return source.read()
     file_log = progress / "sources" / "0"
     delivered = source.spark.read.schema("path string, batchId long").json(file_log.path)
-    consumed = delivered.where(F.col("batchId") <= max(finished))
-    return (
-        source.read()
-        .withColumn("_file", F.substring_index("_metadata.file_path", "/", -2))
-        .join(consumed.select(F.substring_index("path", "/", -2).alias("_file")), "_file", "anti")
-        .drop("_file")
-    )
+    consumed = labels_of_files(delivered.where(F.col("batchId") <= max(finished)), "path")
+    return source.read_writes(*(label for label in source.labels() if label not in consumed))

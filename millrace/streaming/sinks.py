@@ -1,51 +1,80 @@
-"""Batch handlers that keep a stored table current. The table is the stream's only state."""
+"""Ways to keep a stored table current batch by batch. The table is the stream's only state."""
+
+from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from millrace.operators.history import net_changes
 from millrace.operators.merge import merge_loads
 from millrace.operators.merge_rule import MergeRule
-from millrace.sources.scratch import materialize
-from millrace.sources.table import Table
+from millrace.operators.ranking import latest
+from millrace.operators.totals import add_up
+from millrace.sources.table import Table, conform
 from millrace.streaming.consumer import BatchHandler
 
+# A large table is rewritten once the batches beside it reach this share of its size, or number.
+REWRITE_AT_SHARE = 0.25
+REWRITE_AT_BATCHES = 256
 
-def fold_into(
-    table: Table, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
-) -> BatchHandler:
-    """Fold each batch, which has the table's columns, into the stored rows with the same `keys`.
 
-    `combine` reduces rows to at most one per key and must not care how they are ordered or grouped
-    into calls, as with sums or "newest wins". Nothing can then be late, so there is no watermark.
-    Stored rows whose key the batch doesn't mention are copied without being aggregated again.
+@dataclass(frozen=True)
+class RunningTable:
+    """The result of `combine` over all rows added so far, which have the table's columns.
+
+    `combine` must not care how rows are ordered or split between calls, as with sums or "newest
+    wins". Nothing can then be late, so no watermark has to drop anything.
+
+    A table of up to `small_bytes` is rewritten with every batch. Beyond that, batches are combined
+    on their own and appended, and folded in only now and then, so that over time the work follows
+    the size of the batches and not that of the table. `read` is complete either way.
     """
 
-    def handle(batch: DataFrame, label: str) -> None:
-        if table.holds(label):
-            return
-        if table.write_count() == 0:
-            table.replace(combine(batch), label)
-            return
-        changes = materialize(combine(batch))
-        stored = table.read()
-        mentioned = changes.select(F.struct(*keys).alias("_key"))
-        same_key = F.struct(*keys) == F.col("_key")
-        touched = combine(stored.join(mentioned, same_key, "left_semi").unionByName(changes))
-        table.replace(stored.join(mentioned, same_key, "left_anti").unionByName(touched), label)
+    table: Table
+    combine: Callable[[DataFrame], DataFrame]
+    small_bytes: int = 32 * 2**20
 
-    return handle
+    @classmethod
+    def of_totals(cls, table: Table, keys: Sequence[str]) -> RunningTable:
+        """Keep the sums of all other columns per `keys`."""
+        return cls(table, partial(add_up, keys=keys))
 
+    @classmethod
+    def of_latest(cls, table: Table, keys: Sequence[str], order_by: Sequence[str]) -> RunningTable:
+        """Keep the last row per `keys`; one that arrives later but sorts earlier changes nothing."""
+        return cls(table, partial(latest, keys=keys, order_by=order_by))
 
-def replicate_into(replica: Table) -> BatchHandler:
-    """Apply batches of a change log, in any order, to a table with the log's columns.
+    @classmethod
+    def of_changes(cls, table: Table) -> RunningTable:
+        """Keep the net changes of a change log, whose INSERT rows are a replica of its table.
 
-    The INSERT rows of that table are the replica. A DELETE that overtook its INSERT is stored only
-    until the INSERT arrives and the two cancel out.
-    """
-    return fold_into(replica, ["row_id"], net_changes)
+        A DELETE that overtook its INSERT stays only until that arrives and the two cancel out.
+        """
+        return cls(table, net_changes)
+
+    def add(self, rows: DataFrame, label: str) -> None:
+        """Take in a batch. Repeating the most recent one has no effect."""
+        if self._rewrite_is_due():
+            self.table.replace(self.combine(self.table.read().unionByName(rows)), label)
+        else:
+            self.table.append(self.combine(rows), label)
+
+    def read(self) -> DataFrame:
+        labels = self.table.labels()
+        if len(labels) > 1:
+            return conform(self.combine(self.table.read()), self.table.schema)
+        return self.table.read_writes(*labels)
+
+    def _rewrite_is_due(self) -> bool:
+        *batches, main = sorted(self.table.write_sizes()) or [0]
+        return (
+            main <= self.small_bytes
+            or sum(batches) >= main * REWRITE_AT_SHARE
+            or len(batches) >= REWRITE_AT_BATCHES
+        )
 
 
 def merge_into(
@@ -54,7 +83,7 @@ def merge_into(
     """Apply the loads in each batch by `merge_loads`. A backlog costs one rewrite of the table."""
 
     def handle(batch: DataFrame, label: str) -> None:
-        if not table.holds(label):
+        if not table.holds(label) and not batch.isEmpty():
             table.replace(merge_loads(table.read(), batch, rule, load, order_by, stamp), label)
 
     return handle

@@ -35,6 +35,7 @@ STATED = [
     (workforce.salary_expense_by_year, workforce_sql.SALARY_EXPENSE_BY_YEAR),
     (workforce.salary_expense_days_worked, workforce_sql.SALARY_EXPENSE_DAYS_WORKED),
     (workforce.duplicate_employee_ids, workforce_sql.DUPLICATE_EMPLOYEE_IDS),
+    (workforce.annual_salary_overflows, workforce_sql.SALARY_OVERFLOWS),
     (workforce.salary_tenure_model, workforce_sql.EXPECTED_SALARIES),
     (purchases.purchases_flatten, purchases_sql.FLAT_PURCHASES),
     (purchases.sales_by_region, purchases_sql.SALES_BY_REGION),
@@ -84,6 +85,8 @@ STATED = [
     (products.load_named_file, products_sql.FULL_EXTRACT_ROWS),
     (products.scd1_merge, products_sql.MERGED_DIMENSION),
     (products.scd1_merge_null_safe, products_sql.MERGED_DIMENSION_NULL_SAFE),
+    (products.scd1_merge_unambiguous, products_sql.DIMENSION_MERGED_WHERE_UNAMBIGUOUS),
+    (products.merge_update, products_sql.UPDATED_DIMENSION),
     (products.merge_insert_unmatched, products_sql.UNSEEN_SOURCE_ROWS),
     (products.merge_conflicts, products_sql.MERGE_CONFLICTS),
     (products.merge_change_preview, products_sql.CHANGE_PREVIEW),
@@ -100,6 +103,8 @@ STATED = [
     (warehouse.stage_inventory, warehouse_sql.STAGE_INVENTORY),
     (warehouse.csv_reject_report, warehouse_sql.REJECTED_LINES),
     (warehouse.load_json_documents, warehouse_sql.DOCUMENT_TYPES),
+    (warehouse.unreadable_json_values, warehouse_sql.UNREADABLE_VALUES),
+    (warehouse.resent_documents, warehouse_sql.RESENT_DOCUMENTS),
 ]
 
 

@@ -20,7 +20,7 @@ ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def rounding_type(data_type: NumericType) -> NumericType:
-    """The type to read a number as first: a cast to an integer truncates, to a decimal it rounds."""
+    """What to cast a number to first: a decimal takes the nearest value, an integer truncates."""
     return DecimalType(38, 0) if isinstance(data_type, IntegralType) else data_type
 
 

@@ -48,7 +48,8 @@ class Lookup:
 
         # Unlike a random salt, this one is the same when a lost task runs again.
         salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salt_count(own))
-        copies = partners.withColumn("_copy", F.explode(F.sequence(F.lit(0), salt_count(other) - 1)))
+        every_salt = F.explode(F.sequence(F.lit(0), salt_count(other) - 1))
+        copies = partners.withColumn("_copy", every_salt)
         return (
             rows.withColumn("_salt", salt)
             .join(copies, same_key & (F.col("_salt") == F.col("_copy")), how)

@@ -105,9 +105,10 @@ _REPORT = "doc_id, companies"
 
 WRONG_TOTALS = f"""
 WITH leaves AS MATERIALIZED ({_PRODUCTS})
-FROM ({_stated_and_computed(_REGIONS, f"{_REPORT}, regions", "regions", "total_sales", "revenue")}
-      UNION ALL {_stated_and_computed(_COMPANIES, _REPORT, "NULL", "total_revenue", "revenue")}
-      UNION ALL {_stated_and_computed(_COMPANIES, _REPORT, "NULL", "total_units_sold", "units_sold")}
+FROM (
+    {_stated_and_computed(_REGIONS, f"{_REPORT}, regions", "regions", "total_sales", "revenue")}
+    UNION ALL {_stated_and_computed(_COMPANIES, _REPORT, "NULL", "total_revenue", "revenue")}
+    UNION ALL {_stated_and_computed(_COMPANIES, _REPORT, "NULL", "total_units_sold", "units_sold")}
 ) WHERE abs(stated - computed) > 0.005"""
 
 LATEST_REPORTS = f"""

@@ -66,7 +66,7 @@ class DocumentJob:
         return self.warehouse.define_views(self.kind.job, self.kind.views, self.flat.read())
 
     def _append_flat(self, documents: DataFrame, label: str) -> None:
-        """Flatten once. The report comes from extra columns in the files, which readers don't see."""
+        """Flatten once; the report comes from columns that the table doesn't declare."""
         rows = self.kind.flatten(documents)
         written = self.flat.write_aside(rows)
         stored = self.warehouse.spark.read.schema(rows.schema).parquet(written.path)

@@ -106,7 +106,8 @@ def customer_identity_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's recency, frequency and spending, and the segment learned from them."""
-    return segments.segment_customers(segments.customer_profiles(_purchases(spark, sf_dir)))
+    profiles = segments.customer_profiles(_purchases(spark, sf_dir))
+    return segments.Segments.learn(profiles).assign(profiles)
 
 
 def customer_dimension_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,5 +1,10 @@
 """Customer segments learned from recency, frequency and spending."""
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
@@ -18,13 +23,13 @@ def customer_profiles(purchases: DataFrame) -> DataFrame:
     `recency_days` is null without any dated purchase, and `total_spend` without any amount.
     """
     customers = materialize(
-        purchases.where(F.col("customerid").isNotNull())
-        .groupBy("customerid")
+        purchases.groupBy("customerid")
         .agg(
             F.max("purchasedate").alias("last_purchase"),
             F.count("*").alias("purchase_count"),
             to_cents(total("totalsales")).alias("total_spend"),
         )
+        .where(F.col("customerid").isNotNull())
         .sortWithinPartitions("customerid")
     )
     last_day = customers.agg(F.max("last_purchase")).first()[0]
@@ -32,27 +37,47 @@ def customer_profiles(purchases: DataFrame) -> DataFrame:
     return customers.withColumn("recency_days", recency).select(_PROFILE)
 
 
-def segment_customers(profiles: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
-    """Add each profile's `segment`, found by k-means: 1 buys most recently, most often and most.
+@dataclass(frozen=True)
+class Segments:
+    """k-means clusters of customer profiles; segment 1 buys most recently, most often and most.
 
     The measures are taken as logarithms and standardized, so that neither one measure nor one huge
     customer decides everything. An unknown recency counts as the longest, unknown spending as none.
     """
-    customers, longest = profiles.agg(F.count("*"), F.max("recency_days")).first()
-    if customers < 2:
-        return profiles.withColumn("segment", F.lit(1))
-    spend = F.coalesce("total_spend", F.lit(0.0))
-    measures = F.array(
-        -F.log1p(F.coalesce("recency_days", F.lit(longest or 0))),
+
+    model: PipelineModel | None
+    best_first: list[int]
+    longest_recency: int
+
+    @classmethod
+    def learn(cls, profiles: DataFrame, count: int = 5, seed: int = 1) -> Segments:
+        """Find `count` segments, or fewer if there aren't that many different profiles."""
+        longest = profiles.agg(F.max("recency_days")).first()[0] or 0
+        count = profiles.select(_measures(longest)).distinct().limit(count).count()
+        if count < 2:
+            return cls(None, [], longest)
+        points = profiles.select(array_to_vector(_measures(longest)).alias("measures"))
+        scaling = StandardScaler(inputCol="measures", outputCol="features", withMean=True)
+        scaler = scaling.fit(points)
+        k_means = KMeans(k=count, seed=seed, tol=0.01, predictionCol="cluster")
+        clusters = k_means.fit(scaler.transform(points))
+        worth = [centre.sum() for centre in clusters.clusterCenters()]
+        best_first = sorted(range(len(worth)), key=worth.__getitem__, reverse=True)
+        return cls(PipelineModel([scaler, clusters]), best_first, longest)
+
+    def assign(self, profiles: DataFrame) -> DataFrame:
+        """Add each profile's `segment`. They need not be the profiles that were learned from."""
+        if self.model is None:
+            return profiles.withColumn("segment", F.lit(1))
+        segment = F.array_position(F.lit(self.best_first), F.col("cluster")).cast("int")
+        points = profiles.withColumn("measures", array_to_vector(_measures(self.longest_recency)))
+        return self.model.transform(points).select(*profiles.columns, segment.alias("segment"))
+
+
+def _measures(longest_recency: int) -> Column:
+    spend = F.when(F.abs("total_spend") < float("inf"), F.col("total_spend")).otherwise(0.0)
+    return F.array(
+        -F.log1p(F.coalesce("recency_days", F.lit(longest_recency))),
         F.ln("purchase_count"),
-        F.signum(spend) * F.log1p(F.least(F.abs(spend), F.lit(1e300))),
+        F.signum(spend) * F.log1p(F.abs(spend)),
     )
-    points = profiles.withColumn("measures", array_to_vector(measures))
-    scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True)
-    points = scaler.fit(points).transform(points)
-    model = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="cluster").fit(points)
-
-    worth = [float(centre.sum()) for centre in model.clusterCenters()]
-    best_first = sorted(range(len(worth)), key=worth.__getitem__, reverse=True)
-    segment = F.array_position(F.lit(best_first), F.col("cluster")).cast("int")
-    return model.transform(points).select(*profiles.columns, segment.alias("segment"))

@@ -71,7 +71,7 @@ BOTTOM_COUNTRIES = ranked_totals(_PURCHASES, "country", "totalsales", "country_s
 
 TOP_PRODUCTS_PER_REGION = f"""
 SELECT region,
-       (row_number() OVER (PARTITION BY region ORDER BY product_sale DESC, productname, productbrand)
+       row_number() OVER (PARTITION BY region ORDER BY product_sale DESC, productname, productbrand
        )::INTEGER AS sales_rank, productname, productbrand, product_sale
 FROM (SELECT region, productname, productbrand, round(fsum(totalsales), 2) AS product_sale
       FROM ({_PURCHASES}) WHERE totalsales IS NOT NULL GROUP BY ALL)
@@ -124,9 +124,9 @@ SELECT customerid, min(reached) AS group_id, count(*) AS group_size FROM reach G
 CUSTOMER_DIMENSION = f"""
 SELECT customerid, name, email, region, country, purchasedate AS last_purchase_date
 FROM ({_PURCHASES}) WHERE customerid IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY customerid
-                           ORDER BY purchasedate DESC NULLS LAST, doc_id DESC, element_index DESC) = 1
-"""
+QUALIFY row_number() OVER (
+    PARTITION BY customerid ORDER BY purchasedate DESC NULLS LAST, doc_id DESC, element_index DESC
+) = 1"""
 
 DAILY_SALES = f"""
 SELECT purchasedate, region, count(*) AS purchase_count, round(fsum(totalsales), 2) AS total_sales

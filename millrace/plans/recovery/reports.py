@@ -51,7 +51,8 @@ def headcount_by_statement(changes: DataFrame, statements: DataFrame) -> DataFra
         .join(steps, "seq")
         .withColumns({"employee_count": F.sum("growth").over(over_time), "until": holds_until})
         .where(F.col("employee_count") > 0)
-        .select("department", "employee_count", F.explode(F.sequence("step", "until")).alias("step"))
+        .withColumn("step", F.explode(F.sequence("step", "until")))
+        .select("step", "department", "employee_count")
         .join(steps, "step")
         .select("seq", "department", "employee_count")
     )

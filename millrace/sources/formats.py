@@ -44,7 +44,7 @@ class CsvFormat:
         """
         schema = as_struct(self.schema)
         fields = F.col("_fields")
-        texts = {field.name: F.nullif(F.get(fields, i), F.lit("")) for i, field in enumerate(schema)}
+        texts = {name: F.nullif(F.get(fields, i), F.lit("")) for i, name in enumerate(schema.names)}
         reason = F.when(F.size(fields) != len(schema), "field_count")
         for field in schema:
             if not isinstance(field.dataType, StringType):

@@ -2,14 +2,15 @@
 
 A file is written in parts by as many tasks as its size calls for::
 
-    <stage>/file_name=<escaped name>/first_line=<n>/part-....txt
+    <stage>/file_name=<escaped name>~/first_line=<n>/part-....txt
 
-Spark escapes the name, so nothing in the data can reach outside the stage.
+Spark escapes the name, so nothing in the data can reach outside the stage, and the closing `~`
+keeps it from being taken for null or for an unfinished upload. It has to fit in one folder name.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.sources.folder import Folder
@@ -17,6 +18,9 @@ from millrace.sources.stage import Stage
 
 LINES_PER_PART = 500_000
 
+# Readers drop this character from the start of a part, where it may well be data.
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def land_lines(
     lines: DataFrame,
@@ -29,9 +33,13 @@ def land_lines(
     Each value of the columns `subfolders` gets a folder of its own, named `<column>=<value>`.
     """
     part = [*subfolders, "file_name", "first_line"]
-    line_no = F.col("line_no")
+    line_no, text = F.col("line_no"), F.col("line_text")
+    first_line = line_no - F.pmod(line_no - 1, lines_per_part)
+    at_risk = (line_no == first_line) & text.startswith(_BYTE_ORDER_MARK)
+    guarded = F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text)
     (
-        lines.withColumn("first_line", line_no - F.pmod(line_no - 1, lines_per_part))
+        lines.withColumns({"file_name": _closed_name(), "first_line": first_line})
+        .withColumn("line_text", guarded)
         .repartition(*part)
         .sortWithinPartitions(*part, line_no)
         .select(*part, "line_text")
@@ -46,8 +54,10 @@ def land_documents(documents: DataFrame, folder: Folder) -> Stage:
     """Write rows of `file_name` and `json_data` as files with one document per line."""
     # In JSON a tab is allowed exactly where a line break is, so validity and meaning stay.
     one_line = F.replace(F.coalesce("json_data", F.lit("")), F.lit("\n"), F.lit("\t"))
+    padding = F.when(F.col("json_data").startswith(_BYTE_ORDER_MARK), " ").otherwise("")
     (
-        documents.select("file_name", F.lit(1).alias("first_line"), one_line.alias("line_text"))
+        documents.select(_closed_name(), F.lit(1), F.concat(padding, one_line))
+        .toDF("file_name", "first_line", "line_text")
         .hint("rebalance", "file_name")
         .write.mode("append")
         .partitionBy("file_name", "first_line")
@@ -63,3 +73,7 @@ def file_sizes(lines: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.octet_length("line_text"), F.lit(0)) + 1).alias("size_bytes"),
         F.max("uploaded_at").alias("last_modified"),
     )
+
+
+def _closed_name() -> Column:
+    return F.concat("file_name", F.lit("~"))

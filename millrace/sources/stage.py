@@ -18,6 +18,7 @@ from millrace.sources.table import ANY_FILE_AGE
 # A backlog is loaded in steps of this size, so that a failure costs one step at most.
 BYTES_PER_BATCH = 4 * 2**40
 
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 _SPLIT_COUNT = "spark.sql.files.minPartitionNum"
 
 _log = logging.getLogger(__name__)
@@ -49,7 +50,7 @@ class Stage:
         """`file_name`, `size_bytes` and `last_modified` of each file that isn't empty."""
         reader = self.folder.spark.read.format("binaryFile")
         return (
-            self._scan(reader, "path string, modificationTime timestamp, length long, content binary")
+            self._scan(reader, _FILE_LISTING)
             .groupBy(self._decoded(F.col("file_name")).alias("file_name"))
             .agg(
                 F.sum("length").alias("size_bytes"),
@@ -118,7 +119,8 @@ class Stage:
         }
         if self._landed():
             reader = reader.schema(f"{columns}, file_name string, first_line long")
-            files = reader.load(location).withColumns(origin)
+            name = F.left("file_name", F.length("file_name") - 1)
+            files = reader.load(location).withColumns({**origin, "file_name": name})
             if self.base_name is None:
                 return files
             return files.where(F.substring_index("file_name", "/", -1) == self.base_name)

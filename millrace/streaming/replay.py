@@ -50,7 +50,7 @@ def scattered(*columns: str, instalments: int = 3) -> Column:
 
 
 def land_in_turns(lines: DataFrame, turns: int) -> Iterator[Stage]:
-    """Land all staged `lines`, whole files at a time, yielding the growing stage after each turn."""
+    """Land all `lines`, whole files at a time, yielding the growing stage after each turn."""
     folder = scratch_folder(lines.sparkSession, "stage")
     for turn in range(turns):
         yield land_lines(lines.where(scattered("file_name", instalments=turns) == turn), folder)

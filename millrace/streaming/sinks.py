@@ -44,7 +44,7 @@ class RunningTable:
 
     @classmethod
     def of_latest(cls, table: Table, keys: Sequence[str], order_by: Sequence[str]) -> RunningTable:
-        """Keep the last row per `keys`; one that arrives later but sorts earlier changes nothing."""
+        """Keep the last row per `keys`, going by `order_by` and not by arrival."""
         return cls(table, partial(latest, keys=keys, order_by=order_by))
 
     @classmethod

@@ -18,7 +18,7 @@ from millrace.sources.table import as_struct
 NAN = float("nan")
 
 EMPLOYEE_IDS = [None, "E1", "E1", "E1", "E2", "e2", "E2 ", "E7", *(f"E{n}" for n in range(10, 22))]
-NAMES = [None, "Ada", " ada", "Zoë", "Zoë", '"Q"', "\\N", "😀", "￮"]
+NAMES = [None, "Ada", " ada", "Zoë", "Zoe\u0308", '"Q"', "\\N", "😀", "\uffee"]
 DEPARTMENTS = [None, "Print Shop", "print shop", "Field Operations", "Lab", "Lab", "Lab "]
 SALARIES = [None, "0", "-12.5", "9999.99", "10000", "10000", "8333333.33", "8333333.34", "420.07"]
 HIRE_DATES = [
@@ -27,7 +27,7 @@ HIRE_DATES = [
     *"2022-01-01 2022-01-02 2022-12-31 2023-01-01 2023-12-31 2024-02-29 2025-01-01".split(),
 ]
 LOCATIONS = [None, "A-B", "A-B-C", "A", "-", "A-", "-B", "A–B", "a - b"]
-BAD_NUMBERS = ["n/a", " 1", "1 ", "1e3", ".5", "5.", "NaN", "1d", "٣", "--1", "1 "]
+BAD_NUMBERS = ["n/a", " 1", "1 ", "1e3", ".5", "5.", "NaN", "1d", "٣", "--1", "1\u2028"]
 BAD_DATES = ["2023-02-29", "2024-1-1", "2024", "0000-01-01", "2024-01-01T00:00", " 2024-01-01"]
 FILE_NAMES = ["a b.csv", "_a.csv", ".b.gz", "../c.csv", "d/é%2F+=.csv", "e[1]{*}?:#.csv", "007"]
 
@@ -150,8 +150,8 @@ def _history(random):
             for row_id in random.sample(sorted(live), min(size, len(live))):
                 changes.append((row_id, seq, "DELETE", *live.pop(row_id)))
         for _ in range(0 if kind == "DELETE" else size):
-            details = ("Ada", None, random.choice(DEPARTMENTS[:3]), random.choice([NAN, None]), None)
-            row_id, row = next(row_ids), (random.choice(EMPLOYEE_IDS), *details)
+            choices = [EMPLOYEE_IDS, ["Ada"], [None], DEPARTMENTS[:3], [NAN, None], [None]]
+            row_id, row = next(row_ids), tuple(map(random.choice, choices))
             live[row_id] = row
             changes.append((row_id, seq, "INSERT", *row))
     return changes, statements
@@ -187,7 +187,7 @@ def _purchase_document(random):
         "customerid": [*range(40), *[7] * 20, None, "guest", "8.5", -0.5, 2**63 - 1, 2**63],
         "name": [*NAMES, 12, False, "line\nbreak"],
         "email": [*emails, *(f"{n}@x.example" for n in range(90))],
-        "region": [None, "North", "North", "north", "", "😀", "￮"],
+        "region": [None, "North", "North", "north", "", "😀", "\uffee"],
         "country": [None, *"ABCDEFG"],
         "productname": [None, "Kettle", "kettle", 'Pan 12"'],
         "productbrand": [None, "Acme", "Bolt"],
@@ -223,7 +223,7 @@ def _company_document(random):
             "sales_period": ["2024-Q1", "2024-Q1", "2024-q1", 2024, None],
             "total_revenue": JSON_NUMBERS,
             "total_units_sold": JSON_NUMBERS,
-            "regions": [level(["north", "north ", "süd", "😀", "￮"], region_entry)],
+            "regions": [level(["north", "north ", "süd", "😀", "\uffee"], region_entry)],
         }
         return _json_object(random, choices)
 

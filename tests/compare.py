@@ -1,6 +1,8 @@
 """Compare results as bags of rows, allowing doubles to differ in their last digits."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -35,6 +37,13 @@ def assert_matches_sql(frame, sql, folder):
         assert_rows(frame, stated.fetchall())
 
 
+def plan_of(frame):
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def _same(one, other):
     if isinstance(one, float) and isinstance(other, float):
         both_nan = math.isnan(one) and math.isnan(other)

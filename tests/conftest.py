@@ -7,6 +7,7 @@ import pytest
 
 from millrace.session import build_session
 from millrace.sources.folder import Folder
+from millrace.sources.stage import Stage
 from millrace.sources.warehouse import Warehouse
 from tests import awkward
 
@@ -48,6 +49,21 @@ def warehouse(spark):
     return Warehouse.scratch(spark)
 
 
+@pytest.fixture
+def upload(spark, tmp_path):
+    """Put files, given by name and text, into the test's stage, and return the stage."""
+    root = tmp_path / "stage"
+    root.mkdir()
+
+    def put(files):
+        for name, text in files.items():
+            (root / name).parent.mkdir(parents=True, exist_ok=True)
+            (root / name).write_bytes(text.encode())
+        return Stage(Folder.at(spark, str(root)))
+
+    return put
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of a `with` block."""

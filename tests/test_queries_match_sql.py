@@ -1,5 +1,7 @@
 """Every query with a fixed result returns what its DuckDB statement does."""
 
+import re
+
 import pytest
 
 from millrace.plans.company_sales import queries as company_sales
@@ -14,7 +16,7 @@ from millrace.plans.warehouse import queries as warehouse
 from millrace.plans.warehouse import sql as warehouse_sql
 from millrace.plans.workforce import queries as workforce
 from millrace.plans.workforce import sql as workforce_sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 
 STATED = [
     (workforce.workforce_load_and_report, workforce_sql.REFINED_STAGED_EMPLOYEES),
@@ -112,4 +114,6 @@ STATED = [
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
 def test_query_matches_its_sql(spark, request, tables, query, sql):
     folder = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, folder), sql, folder)
+    result = query(spark, folder)
+    assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan_of(result))
+    assert_matches_sql(result, sql, folder)

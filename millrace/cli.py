@@ -3,14 +3,12 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date
 
 from millrace.plans.products.job import ProductJob
 from millrace.plans.recovery.job import IDS_TO_DELETE
 from millrace.plans.warehouse.job import JOB_NAMES, JobInputs, open_all, run_jobs
 from millrace.session import build_session
-from millrace.sources.folder import Folder
 from millrace.sources.formats import JsonFormat
 from millrace.sources.stage import Stage
 from millrace.sources.warehouse import Warehouse
@@ -24,8 +22,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("run needs the input of at least one job")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
-    root = Folder.at(build_session(options.master), options.warehouse)
-    options.action(Warehouse(root, options.prefix), options)
+    spark = build_session(options.master)
+    options.action(Warehouse.at(spark, options.warehouse, options.prefix, options.replace), options)
 
 
 def _run(warehouse: Warehouse, options: Namespace) -> None:
@@ -33,7 +31,7 @@ def _run(warehouse: Warehouse, options: Namespace) -> None:
     spark = warehouse.spark
 
     def stage(location: str | None) -> Stage | None:
-        return None if location is None else Stage(Folder.at(spark, location))
+        return None if location is None else Stage.at(spark, location)
 
     inputs = JobInputs(
         workforce=stage(options.workforce),
@@ -45,12 +43,12 @@ def _run(warehouse: Warehouse, options: Namespace) -> None:
         json_format=JsonFormat(options.whole_file_json),
         ids_to_delete=options.ids_to_delete,
     )
-    run_jobs(replace(warehouse, replace=options.replace), inputs).show(truncate=False)
+    run_jobs(warehouse, inputs).show(truncate=False)
 
 
 def _load_products(warehouse: Warehouse, options: Namespace) -> None:
     """Append the stage's new loads to the product source, for a running merge to pick up."""
-    ProductJob(warehouse).load_new(Stage(Folder.at(warehouse.spark, options.stage)))
+    ProductJob(warehouse).load_new(Stage.at(warehouse.spark, options.stage))
 
 
 def _merge_products(warehouse: Warehouse, options: Namespace) -> None:
@@ -74,7 +72,7 @@ def _parser() -> ArgumentParser:
 
     def command(name: str, action: Callable[[Warehouse, Namespace], None]) -> Callable:
         subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        subparser.set_defaults(action=action)
+        subparser.set_defaults(action=action, replace=False)
         subparser.add_argument("--warehouse", required=True, help="folder that holds the tables")
         subparser.add_argument("--prefix", default="", help="put before all names in the catalog")
         subparser.add_argument("--master", help="Spark master, unless spark-submit sets it")

@@ -23,6 +23,10 @@ LOADS_PER_PASS = 64
 class MergeConflict(ValueError):
     """Several source rows would overwrite one target row, and no order says which is last."""
 
+    def __init__(self, message: str, found: DataFrame):
+        super().__init__(message)
+        self.conflicts = found
+
 
 def merge(
     target: DataFrame, source: DataFrame, rule: MergeRule, order_by: Sequence[str] | None = None
@@ -125,11 +129,13 @@ def _unseen(entries: Lookup, target: DataFrame) -> DataFrame:
 
 def _match_unordered(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
     """Give each target row, as `incoming`, the one source row that overwrites it, if any."""
-    conflict = conflicts(target, source, rule).first()
-    if conflict is not None:
+    found = materialize(conflicts(target, source, rule))
+    example = found.first()
+    if example is not None:
         raise MergeConflict(
-            f"{conflict.competing_updates} source rows would overwrite a row with "
-            f"{rule.key} {conflict[rule.key]!r}; name the columns that order the source"
+            f"{example.competing_updates} source rows would overwrite a row with "
+            f"{rule.key} {example[rule.key]!r}; name the columns that order the source",
+            found,
         )
     # The only source row to differ from a target row holds the least or the greatest value in what
     # it differs by, so those few rows can stand in for all rows of the key.

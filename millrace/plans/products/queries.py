@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.operators.conflicts import conflicts
 from millrace.operators.frequent import frequent_keys
 from millrace.operators.joins import unmatched
-from millrace.operators.merge import audit_loads, merge
+from millrace.operators.merge import MergeConflict, audit_loads, merge
 from millrace.operators.merge_rule import MergeRule
 from millrace.operators.versions import version_history
 from millrace.plans.inputs import PRODUCT, read_documents, read_input
@@ -21,7 +21,7 @@ from millrace.sources.scratch import scratch_folder
 from millrace.sources.table import Table
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming.consumer import Consumer, pending_changes
-from millrace.streaming.replay import Replay, catch_up_and_fail, scattered
+from millrace.streaming.replay import Replay, catch_up_and_fail, first_and_rest, scattered
 from millrace.streaming.sinks import RunningTable, merge_into
 
 _SOURCE_ORDER = ["load_seq", "row_id"]
@@ -29,10 +29,8 @@ _SOURCE_ORDER = ["load_seq", "row_id"]
 
 def product_dimension_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the whole job, suspended while all loads but the first arrive; return the dimension."""
-    lines = read_input(spark, sf_dir, "product_stage")
-    is_first = F.col("load_seq") == F.lit(lines.agg(F.min("load_seq")).first()[0])
     job, folder = ProductJob(Warehouse.scratch(spark)), scratch_folder(spark, "stage")
-    for arrived in (lines.where(is_first), lines.where(~is_first)):
+    for arrived in first_and_rest(read_input(spark, sf_dir, "product_stage"), "load_seq"):
         job.run(land_lines(arrived, folder, subfolders=["load_seq"]), interval=None)
     return job.dimension.read()
 
@@ -77,8 +75,14 @@ def merge_insert_unmatched(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def merge_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The products over which a merge without a row order would refuse the source."""
-    return conflicts(*_target_and_source(spark, sf_dir), PRODUCT_RULE)
+    """Try a merge without a row order; return the products over which it refuses the source."""
+    target, source = _target_and_source(spark, sf_dir)
+    dimension = Table.scratch_copy(target)
+    try:
+        dimension.replace(merge(dimension.read(), source, PRODUCT_RULE).drop("merge_action"))
+    except MergeConflict as refusal:
+        return refusal.conflicts
+    return conflicts(target, source, PRODUCT_RULE)
 
 
 def merge_change_preview(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -111,11 +111,10 @@ def customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def customer_dimension_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Upsert the documents into a customer dimension in several loads, and return it as stored."""
+    """Upsert the earlier and then the latest uploads into a customer dimension, and return it."""
     dimension = customers.customer_dimension(Table.scratch(spark, customers.CUSTOMER_DIMENSION))
-    Replay(read_input(spark, sf_dir, "purchase_docs"), scattered("doc_id")).run(
-        lambda staged, label: dimension.add(customers.customer_details(_flatten(staged)), label)
-    )
+    for upload, purchases in _purchases_by_upload(spark, sf_dir).items():
+        dimension.add(customers.customer_details(purchases), upload)
     return dimension.read().select(as_struct(customers.CUSTOMER).names)
 
 
@@ -130,12 +129,9 @@ def stream_daily_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def monthly_sales_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Summarize the earlier uploads by month, then refresh the months that the last day touches."""
-    staged = read_input(spark, sf_dir, "purchase_docs")
-    last_day = staged.agg(F.max("uploaded_at").cast("date")).first()[0]
-    is_new = F.col("uploaded_at") >= F.lit(last_day).cast("timestamp_ntz")
     summary = trends.MonthlySales(Table.scratch(spark, trends.MONTHLY_SALES))
-    summary.refresh(_flatten(staged.where(~is_new)), "earlier")
-    summary.refresh(_flatten(staged.where(is_new)), "latest")
+    for upload, purchases in _purchases_by_upload(spark, sf_dir).items():
+        summary.refresh(purchases, upload)
     return summary.read().withColumn("refreshed", F.col("upload") == "latest").drop("upload")
 
 
@@ -148,6 +144,14 @@ def _purchases(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _flatten(read_input(spark, sf_dir, "purchase_docs"))
 
 
+def _purchases_by_upload(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
+    """The purchases from before the last day with an upload, and those uploaded on it."""
+    staged = read_input(spark, sf_dir, "purchase_docs")
+    last_day = staged.agg(F.max("uploaded_at").cast("date")).first()[0]
+    is_new = F.col("uploaded_at") >= F.lit(last_day).cast("timestamp_ntz")
+    return {"earlier": _flatten(staged.where(~is_new)), "latest": _flatten(staged.where(is_new))}
+
+
 def _flatten(staged: DataFrame) -> DataFrame:
     return flatten_purchases(parse_documents(staged))
 

@@ -38,13 +38,17 @@ def delete_where(spark: SparkSession, sf_dir: str, condition: str = CLOSED_DEPAR
     return table.read()
 
 
-def read_before_statement(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The employee table as it was just before its last delete."""
+def read_before_statement(
+    spark: SparkSession, sf_dir: str, statement_id: str | None = None
+) -> DataFrame:
+    """The employee table as it was just before a statement, by default its last delete."""
     changes, statements = _logs(spark, sf_dir)
-    delete = _last_delete(statements)
-    if delete is None:
-        return history.live_rows(changes).drop("seq").where(F.lit(False))
-    return history.rows_before_statement(changes, statements, delete.statement_id).drop("seq")
+    if statement_id is None:
+        delete = _last_delete(statements)
+        if delete is None:
+            return history.rows_before(changes, _BEFORE_ANY_STATEMENT).drop("seq")
+        statement_id = delete.statement_id
+    return history.rows_before_statement(changes, statements, statement_id).drop("seq")
 
 
 def restore_deleted(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -70,10 +74,11 @@ def employee_snapshot_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _about_last_delete(spark, sf_dir, reports.snapshot_diff)
 
 
-def change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The net changes since the table's first delete."""
+def change_feed(spark: SparkSession, sf_dir: str, offset: int | None = None) -> DataFrame:
+    """The net changes since the statement with the seq `offset`, by default the first delete."""
     changes, statements = _logs(spark, sf_dir)
-    offset = _deletes(statements).agg(F.min("seq")).first()[0]
+    if offset is None:
+        offset = _deletes(statements).agg(F.min("seq")).first()[0]
     return history.changes_since(changes, offset)
 
 

@@ -14,7 +14,7 @@ from millrace.sources.scratch import scratch_folder
 from millrace.sources.stage import Stage
 from millrace.sources.table import Table
 from millrace.sources.warehouse import Warehouse
-from millrace.streaming.replay import land_in_turns
+from millrace.streaming.replay import first_and_rest
 
 # The day on which the input tables were extracted.
 AS_OF = date(2024, 12, 31)
@@ -72,9 +72,9 @@ def employee_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_workforce_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest the files as they land, with a restart in between, and return the payroll summary."""
-    job = _new_job(spark)
-    for stage in land_in_turns(read_input(spark, sf_dir, "employee_stage"), turns=2):
-        job.ingest(stage).catch_up()
+    job, folder = _new_job(spark), scratch_folder(spark, "stage")
+    for arrived in first_and_rest(read_input(spark, sf_dir, "employee_stage"), "file_name"):
+        job.ingest(land_lines(arrived, folder)).catch_up()
     return job.payroll.read()
 
 

@@ -6,7 +6,7 @@ import logging
 import re
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -36,6 +36,11 @@ class Stage:
     entry: str | None = None
     base_name: str | None = None
 
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> Stage:
+        """The stage in the folder at a path or URI."""
+        return cls(Folder.at(spark, location))
+
     def within(self, entry: str) -> Stage:
         """Only the file or subfolder `entry`."""
         if self._landed():

@@ -63,6 +63,13 @@ class Warehouse:
     prefix: str = ""
     replace: bool = False
 
+    @classmethod
+    def at(
+        cls, spark: SparkSession, location: str, prefix: str = "", replace: bool = False
+    ) -> Warehouse:
+        """The warehouse in the folder at a path or URI."""
+        return cls(Folder.at(spark, location), prefix, replace)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in scratch space, under names that no other one uses."""

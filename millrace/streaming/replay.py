@@ -1,16 +1,12 @@
 """Feed stored rows through a consumer: for backfills, and to rehearse restarts and failures."""
 
 from collections import deque
-from collections.abc import Iterator
 from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.sources.landing import land_lines
-from millrace.sources.scratch import scratch_folder
-from millrace.sources.stage import Stage
 from millrace.sources.table import Table
 from millrace.streaming.consumer import BatchHandler, Consumer
 
@@ -49,11 +45,10 @@ def scattered(*columns: str, instalments: int = 3) -> Column:
     return F.pmod(F.xxhash64(*columns), instalments)
 
 
-def land_in_turns(lines: DataFrame, turns: int) -> Iterator[Stage]:
-    """Land all `lines`, whole files at a time, yielding the growing stage after each turn."""
-    folder = scratch_folder(lines.sparkSession, "stage")
-    for turn in range(turns):
-        yield land_lines(lines.where(scattered("file_name", instalments=turns) == turn), folder)
+def first_and_rest(rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Two deliveries: the rows with the least value in `column`, and all the others."""
+    is_first = F.col(column).eqNullSafe(rows.agg(F.min(column)).first()[0])
+    return rows.where(is_first), rows.where(~is_first)
 
 
 class RehearsedFailure(RuntimeError):

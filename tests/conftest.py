@@ -59,7 +59,7 @@ def upload(spark, tmp_path):
         for name, text in files.items():
             (root / name).parent.mkdir(parents=True, exist_ok=True)
             (root / name).write_bytes(text.encode())
-        return Stage(Folder.at(spark, str(root)))
+        return Stage.at(spark, str(root))
 
     return put
 

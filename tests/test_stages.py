@@ -6,7 +6,6 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.sources.folder import Folder
 from millrace.sources.formats import CsvFormat, JsonFormat
 from millrace.sources.landing import land_documents, land_lines
 from millrace.sources.loading import (
@@ -44,7 +43,7 @@ def test_compressed_files_in_an_oddly_named_stage_are_read(spark, tmp_path):
     folder = tmp_path / "in [box] é"
     folder.mkdir()
     (folder / "a.csv.gz").write_bytes(gzip.compress(b"h\nx,1"))
-    lines = Stage(Folder.at(spark, str(folder))).lines(CSV)
+    lines = Stage.at(spark, str(folder)).lines(CSV)
     assert_rows(lines, [("a.csv.gz", 1, "h"), ("a.csv.gz", 2, "x,1")])
 
 

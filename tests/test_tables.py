@@ -82,7 +82,7 @@ def test_only_versions_written_in_this_run_are_cleared_away(spark, folder):
 
 
 def test_sql_sees_every_write_and_names_repeat_across_namespaces(spark, tmp_path):
-    warehouse = Warehouse(Folder.at(spark, str(tmp_path / "it's here")), prefix="layers_")
+    warehouse = Warehouse.at(spark, str(tmp_path / "it's here"), prefix="layers_")
     raw, refined = (warehouse.table(layer, "numbers", "id long") for layer in ("raw", "refined"))
     for expected in (2, 4):
         raw.append(spark.range(2))

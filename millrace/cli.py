@@ -23,7 +23,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
     spark = build_session(options.master)
-    options.action(Warehouse.at(spark, options.warehouse, options.prefix, options.replace), options)
+    warehouse = Warehouse.at(spark, options.warehouse, options.prefix, options.replace)
+    try:
+        options.action(warehouse, options)
+    except FileNotFoundError as missing:
+        parser.error(str(missing))
 
 
 def _run(warehouse: Warehouse, options: Namespace) -> None:
@@ -58,6 +62,7 @@ def _merge_products(warehouse: Warehouse, options: Namespace) -> None:
 
 def _sql(warehouse: Warehouse, options: Namespace) -> None:
     """Run a Spark SQL query on the warehouse's tables and views."""
+    warehouse.root.must_exist()
     open_all(warehouse)
     result = warehouse.spark.sql(options.query)
     if options.output is None:

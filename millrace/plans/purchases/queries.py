@@ -10,7 +10,7 @@ from millrace.plans.purchases import customers, reports, segments, trends
 from millrace.plans.purchases.flatten import field_quality, flatten_purchases
 from millrace.plans.purchases.job import PURCHASES
 from millrace.sources.landing import land_documents
-from millrace.sources.scratch import scratch_folder
+from millrace.sources.scratch import materialize, scratch_folder
 from millrace.sources.table import Table, as_struct
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming.replay import Replay, scattered
@@ -56,7 +56,9 @@ def largest_purchase(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def lowest_unit_price(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every purchase made at the lowest unit price."""
-    return reports.lowest_unit_price(_purchases(spark, sf_dir))
+    # The report reads its input twice, and three columns cost less to store than to parse again.
+    prices = _purchases(spark, sf_dir).select("productname", "productbrand", "priceperunit")
+    return reports.lowest_unit_price(materialize(prices))
 
 
 def top_products(spark: SparkSession, sf_dir: str) -> DataFrame:

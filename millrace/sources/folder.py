@@ -37,6 +37,12 @@ class Folder:
         file_system, path = self._open()
         return file_system.exists(path)
 
+    def must_exist(self) -> Folder:
+        """The folder itself; raises `FileNotFoundError` if it isn't there."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} does not exist")
+        return self
+
     def size_bytes(self) -> int:
         """The size of all files in the folder, at any depth."""
         file_system, path = self._open()

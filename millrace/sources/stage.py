@@ -38,8 +38,8 @@ class Stage:
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> Stage:
-        """The stage in the folder at a path or URI."""
-        return cls(Folder.at(spark, location))
+        """The stage in the existing folder at a path or URI."""
+        return cls(Folder.at(spark, location).must_exist())
 
     def within(self, entry: str) -> Stage:
         """Only the file or subfolder `entry`."""
@@ -96,17 +96,17 @@ class Stage:
         )
         in_file = Window.partitionBy("file_name", "first_line").orderBy("_path", "_split")
         first_line = F.col("first_line") + F.sum("_records").over(in_file) - F.col("_records")
-        index = splits.select(
-            "_path",
-            "_split",
-            self._decoded(F.col("file_name")).alias("file_name"),
-            (first_line - F.col("_first_read")).alias("_shift"),
+        index = splits.withColumns(
+            {"file_name": self._decoded(F.col("file_name")), "first_line": first_line}
         )
-        line_no = (F.col("_read_order") + F.col("_shift")).alias("line_no")
+        in_split = F.col("_read_order") - F.col("_first_read")
+        line_no = F.when(
+            in_split.between(0, F.col("_records") - 1), F.col("first_line") + in_split
+        ).otherwise(F.raise_error("the files or their splits changed while they were being read"))
         return (
-            records.drop("file_name")
-            .join(materialize(index), ["_path", "_split"])
-            .select("file_name", line_no, F.col("value").alias("line_text"))
+            records.drop("file_name", "first_line")
+            .join(materialize(index), ["_path", "_split"], "left")
+            .select("file_name", line_no.alias("line_no"), F.col("value").alias("line_text"))
         )
 
     def _scan_text(

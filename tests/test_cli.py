@@ -40,7 +40,18 @@ def test_all_jobs_run_again_are_replaced_and_can_be_queried(
     assert "Ada Lind" in capsys.readouterr().out
 
 
-def test_a_run_needs_some_input(tmp_path, capsys):
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [
+        (["run"], "at least one job"),
+        (["run", "--replace", "--products", "no-such-stage"], "no-such-stage does not exist"),
+        (["sql", "SELECT 1"], "warehouse does not exist"),
+    ],
+)
+def test_wrong_arguments_stop_before_anything_is_written(
+    spark, tmp_path, capsys, arguments, message
+):
     with pytest.raises(SystemExit):
-        main(["run", "--warehouse", str(tmp_path)])
-    assert "at least one job" in capsys.readouterr().err
+        main([*arguments, "--warehouse", str(tmp_path / "warehouse")])
+    assert message in capsys.readouterr().err
+    assert not any(tmp_path.iterdir())

@@ -4,6 +4,7 @@ import gzip
 import json
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from millrace.sources.formats import CsvFormat, JsonFormat
@@ -39,6 +40,13 @@ def test_lines_are_numbered_across_splits(upload, settings):
         assert_rows(stage.lines(CSV), expected)
 
 
+def test_lines_are_never_numbered_by_other_splits_than_were_counted(upload, settings):
+    lines = upload({"a": "line\n" * 400}).lines(CSV)
+    with settings({"spark.sql.files.maxPartitionBytes": "500"}):
+        with pytest.raises(PySparkException, match="splits changed"):
+            lines.collect()
+
+
 def test_compressed_files_in_an_oddly_named_stage_are_read(spark, tmp_path):
     folder = tmp_path / "in [box] é"
     folder.mkdir()

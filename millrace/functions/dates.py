@@ -11,17 +11,13 @@ def day_or_today(day: date | None) -> Column:
     return F.current_date() if day is None else F.lit(day)
 
 
-def calendar_years(start: Column, end: Column) -> Column:
-    """New Year's Days crossed from `start` to `end`: 31 December to 1 January is one year."""
-    return F.year(end) - F.year(start)
+def within_calendar_years(start: Column, end: Column, years: int) -> Column:
+    """Whether at most `years` New Year's Days lie after `start` and up to `end`.
 
-
-def start_of_year(day: Column, years_back: int = 0) -> Column:
-    """1 January, `years_back` years before the year of `day`.
-
-    Comparing a date column with this tests `calendar_years` in a form that Parquet can filter by.
+    From 31 December to 1 January is one calendar year. The test compares `start` with a date, and
+    not its year with a number, so that Parquet can filter by it.
     """
-    return F.make_date(F.year(day) - years_back, F.lit(1), F.lit(1))
+    return start >= F.make_date(F.year(end) - years, F.lit(1), F.lit(1))
 
 
 def month_number(day: Column) -> Column:

@@ -66,9 +66,12 @@ def identity_groups(purchases: DataFrame) -> DataFrame:
     """
     email = F.nullif(F.lower(F.trim("email")), F.lit("")).alias("email")
     uses = materialize(purchases.select("customerid", email).dropna(subset="customerid").distinct())
-    with_email = uses.dropna()
-    first_users = with_email.groupBy("email").agg(F.min("customerid").alias("first_user"))
-    links = Lookup(first_users, "email").join(with_email).select("customerid", "first_user")
+    shared = (
+        uses.groupBy("email")
+        .agg(F.min("customerid").alias("first_user"), F.count("email").alias("users"))
+        .where(F.col("users") > 1)
+    )
+    links = Lookup(shared, "email").join(uses, "inner").select("customerid", "first_user")
     members = connected_components(links).toDF("customerid", "group_id")
 
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))

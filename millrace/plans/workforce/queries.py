@@ -3,11 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.plans.inputs import EMPLOYEE_RAW, read_input
 from millrace.plans.workforce import pay, reports
 from millrace.plans.workforce.job import EMPLOYEE_CSV, WorkforceJob
-from millrace.plans.workforce.refine import refine, salary_overflows
+from millrace.plans.workforce.refine import Thresholds, refine, salary_overflows
 from millrace.sources.landing import land_lines
 from millrace.sources.loading import load_faultless_files
 from millrace.sources.scratch import scratch_folder
@@ -90,7 +91,9 @@ def headcount_by_country(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def new_hires(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Employees hired since the start of last year, by hire date."""
-    return reports.new_hires(_employees(spark, sf_dir))
+    # The level is derived on the fly here, so only a date range can reach the Parquet scan.
+    since = date(AS_OF.year - Thresholds().new_hire_years, 1, 1)
+    return reports.new_hires(_employees(spark, sf_dir).where(F.col("hire_date") >= since))
 
 
 def hired_within_12_months(spark: SparkSession, sf_dir: str) -> DataFrame:

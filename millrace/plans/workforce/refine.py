@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.dates import calendar_years, day_or_today
+from millrace.functions.dates import day_or_today, within_calendar_years
 
 EMPLOYEE_REFINED = (
     "employee_id string, full_name string, department string, annual_salary decimal(10,2), "
@@ -17,6 +18,9 @@ EMPLOYEE_REFINED = (
 # The experience levels, from the shortest service to the longest.
 NEW_HIRE, MID_LEVEL, SENIOR = "New Hire", "Mid-level", "Senior"
 
+# The greatest monthly salary of which twelve fit in decimal(10,2).
+_GREATEST_SALARY = Decimal("8333333.33")
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -37,18 +41,15 @@ def refine(
     first and last piece of `location`, split at hyphens. Text is neither trimmed nor recased.
     """
     today = day_or_today(as_of)
-    years = calendar_years(F.col("hire_date"), today)
     days = F.datediff(today, "hire_date")
-    level = (
-        F.when(years <= thresholds.new_hire_years, NEW_HIRE)
-        .when(years <= thresholds.mid_level_years, MID_LEVEL)
-        .otherwise(SENIOR)
-    )
+    is_new = within_calendar_years(F.col("hire_date"), today, thresholds.new_hire_years)
+    is_mid = within_calendar_years(F.col("hire_date"), today, thresholds.mid_level_years)
+    level = F.when(is_new, NEW_HIRE).when(is_mid, MID_LEVEL).otherwise(SENIOR)
     return raw.select(
         "employee_id",
         F.concat("first_name", F.lit(" "), "last_name").alias("full_name"),
         "department",
-        _annual_salary().alias("annual_salary"),
+        (F.col("salary") * 12).try_cast("decimal(10,2)").alias("annual_salary"),
         "hire_date",
         level.alias("experience_level"),
         days.cast("string").alias("tenure_days"),
@@ -61,11 +62,7 @@ def refine(
 
 def salary_overflows(raw: DataFrame) -> DataFrame:
     """The raw rows that `refine` leaves without an annual salary because it is too large."""
-    return raw.where(F.col("salary").isNotNull() & _annual_salary().isNull())
-
-
-def _annual_salary() -> Column:
-    return (F.col("salary") * 12).try_cast("decimal(10,2)")
+    return raw.where(~F.col("salary").between(-_GREATEST_SALARY, _GREATEST_SALARY))
 
 
 def _flag(condition: Column) -> Column:

@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.dates import day_or_today, start_of_year
+from millrace.functions.dates import day_or_today, within_calendar_years
 from millrace.operators.ranking import top, top_share
 from millrace.plans.workforce.refine import NEW_HIRE
 
@@ -44,8 +44,8 @@ def hired_within(employees: DataFrame, months: int = 12, as_of: date | None = No
 
 def long_tenure_count(employees: DataFrame, years: int = 5, as_of: date | None = None) -> DataFrame:
     """How many employees were hired `years` or more calendar years before `as_of`."""
-    veterans = employees.where(F.col("hire_date") < start_of_year(day_or_today(as_of), years - 1))
-    return veterans.agg(F.count("*").alias(f"more_than_{years}_years"))
+    too_recent = within_calendar_years(F.col("hire_date"), day_or_today(as_of), years - 1)
+    return employees.where(~too_recent).agg(F.count("*").alias(f"more_than_{years}_years"))
 
 
 def top_earners(employees: DataFrame, count: int = 10) -> DataFrame:

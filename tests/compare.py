@@ -17,11 +17,11 @@ def rows_of(frame):
     return sorted((tuple(row) for row in frame.collect()), key=_sort_key)
 
 
-def assert_rows(frame, expected):
+def assert_rows(frame, expected, where=""):
     found, expected = rows_of(frame), sorted(map(tuple, expected), key=_sort_key)
     for one, other in zip(found, expected):
-        assert len(one) == len(other) and all(map(_same, one, other)), f"{one} is not {other}"
-    assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
+        assert len(one) == len(other) and all(map(_same, one, other)), (one, other, where)
+    assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)} {where}"
 
 
 def assert_matches_sql(frame, sql, folder):
@@ -34,7 +34,7 @@ def assert_matches_sql(frame, sql, folder):
         stated = database.sql(sql)
         types = [_SPARK_TYPES.get(name, name) for name in map(str.lower, map(str, stated.types))]
         assert frame.dtypes == list(zip(stated.columns, types)), (frame.dtypes, types)
-        assert_rows(frame, stated.fetchall())
+        assert_rows(frame, stated.fetchall(), f"in {folder}")
 
 
 def plan_of(frame):

@@ -74,9 +74,9 @@ def test_json_types_and_sizes(spark):
 
 
 def test_a_calendar_year_passes_overnight(spark):
-    years = dates.calendar_years(F.to_date("text"), F.lit(date(2024, 1, 1)))
-    expected = {"2023-12-31": 1, "2023-01-01": 1, "2024-12-31": 0, "2025-01-01": -1}
-    assert evaluate(spark, years, expected) == expected
+    same_year = dates.within_calendar_years(F.to_date("text"), F.lit(date(2024, 1, 1)), years=0)
+    expected = {"2023-12-31": False, "2024-01-01": True, "2025-01-01": True, None: None}
+    assert evaluate(spark, same_year, expected) == expected
 
 
 def test_month_numbers_lead_back_to_their_month(spark):

@@ -64,6 +64,8 @@ def test_rejected_lines_are_split_once_per_stage(spark, sample_tables):
     [
         (workforce.headcount_by_country, "ReadSchema: struct<location:string>"),
         (workforce.long_tenure_count, "LessThan(hire_date,2020-01-01)"),
+        (workforce.new_hires, "GreaterThanOrEqual(hire_date,2023-01-01)"),
+        (workforce.annual_salary_overflows, "GreaterThan(salary,8333333.33)"),
         (workforce.hired_within_12_months, "GreaterThan(hire_date,2023-12-31)"),
         (recovery.read_before_statement, "LessThan(seq,"),
         (recovery.change_feed, "GreaterThan(seq,"),

@@ -1,6 +1,7 @@
 """Every query with a fixed result returns what its DuckDB statement does."""
 
 import re
+from functools import partial
 
 import pytest
 
@@ -16,6 +17,7 @@ from millrace.plans.warehouse import queries as warehouse
 from millrace.plans.warehouse import sql as warehouse_sql
 from millrace.plans.workforce import queries as workforce
 from millrace.plans.workforce import sql as workforce_sql
+from millrace.session import side_by_side
 from tests.compare import assert_matches_sql, plan_of
 
 STATED = [
@@ -111,9 +113,12 @@ STATED = [
 
 
 @pytest.mark.parametrize(("query", "sql"), STATED, ids=[query.__name__ for query, _ in STATED])
-@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
-def test_query_matches_its_sql(spark, request, tables, query, sql):
-    folder = request.getfixturevalue(tables)
-    result = query(spark, folder)
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan_of(result))
-    assert_matches_sql(result, sql, folder)
+def test_query_matches_its_sql(spark, sample_tables, awkward_tables, empty_tables, query, sql):
+    def check(folder):
+        result = query(spark, folder)
+        assert_matches_sql(result, sql, folder)
+        return result
+
+    folders = (sample_tables, awkward_tables, empty_tables)
+    for result in side_by_side(spark, [partial(check, folder) for folder in folders]):
+        assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan_of(result))

@@ -7,7 +7,7 @@ from datetime import date
 
 from millrace.plans.products.job import ProductJob
 from millrace.plans.recovery.job import IDS_TO_DELETE
-from millrace.plans.warehouse.job import JOB_NAMES, JobInputs, open_all, run_jobs
+from millrace.plans.warehouse.job import JOB_NAMES, JobSettings, open_all, run_jobs
 from millrace.session import build_session
 from millrace.sources.formats import JsonFormat
 from millrace.sources.stage import Stage
@@ -23,7 +23,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
     spark = build_session(options.master)
-    warehouse = Warehouse.at(spark, options.warehouse, options.prefix, options.replace)
+    warehouse = Warehouse.at(spark, options.warehouse, options.prefix)
     try:
         options.action(warehouse, options)
     except FileNotFoundError as missing:
@@ -33,21 +33,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run(warehouse: Warehouse, options: Namespace) -> None:
     """Run each job whose input is given, once, and print the sizes of its tables."""
     spark = warehouse.spark
-
-    def stage(location: str | None) -> Stage | None:
-        return None if location is None else Stage.at(spark, location)
-
-    inputs = JobInputs(
-        workforce=stage(options.workforce),
-        purchases=stage(options.purchases),
-        company_sales=stage(options.company_sales),
-        recovery=None if options.recovery is None else spark.read.parquet(options.recovery),
-        products=stage(options.products),
-        as_of=options.as_of,
-        json_format=JsonFormat(options.whole_file_json),
-        ids_to_delete=options.ids_to_delete,
-    )
-    run_jobs(warehouse, inputs).show(truncate=False)
+    inputs = {
+        job: spark.read.parquet(location) if job == "recovery" else Stage.at(spark, location)
+        for job in JOB_NAMES
+        if (location := getattr(options, job))
+    }
+    settings = JobSettings(options.as_of, JsonFormat(options.whole_file_json), options.ids)
+    run_jobs(warehouse, inputs, settings, options.replace).show(truncate=False)
 
 
 def _load_products(warehouse: Warehouse, options: Namespace) -> None:
@@ -77,7 +69,7 @@ def _parser() -> ArgumentParser:
 
     def command(name: str, action: Callable[[Warehouse, Namespace], None]) -> Callable:
         subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        subparser.set_defaults(action=action, replace=False)
+        subparser.set_defaults(action=action)
         subparser.add_argument("--warehouse", required=True, help="folder that holds the tables")
         subparser.add_argument("--prefix", default="", help="put before all names in the catalog")
         subparser.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -91,7 +83,7 @@ def _parser() -> ArgumentParser:
     option("--products", metavar="STAGE", help="folder with a CSV file or subfolder per load")
     option("--as-of", type=date.fromisoformat, help="day to reckon tenure to (default: today)")
     option("--whole-file-json", action="store_true", help="one document per file, not per line")
-    option("--ids-to-delete", nargs="+", default=IDS_TO_DELETE, metavar="ID")
+    option("--ids", nargs="+", default=IDS_TO_DELETE, help="the employees that recovery deletes")
     option("--replace", action="store_true", help="empty the jobs' tables and load all files again")
 
     option = command("load-products", _load_products)

@@ -30,9 +30,12 @@ class Lookup:
     ) -> DataFrame:
         """Join `rows`, as the left side, by their column `on`; by default it has the key's name.
 
-        A null key finds a partner only with `match_null`.
+        It must have the key's type. A null key finds a partner only with `match_null`.
         """
-        on = on or self.key
+        on, types = on or self.key, dict(rows.dtypes)
+        key_type = dict(self.rows.dtypes)[self.key]
+        if types[on] != key_type:
+            raise TypeError(f"{on} is {types[on]}, but the key it is joined to is {key_type}")
         partners = self.rows.withColumnRenamed(self.key, "_partner")
         own, other = F.col(on), F.col("_partner")
         same_key = own.eqNullSafe(other) if match_null else own == other
@@ -46,8 +49,9 @@ class Lookup:
         def salt_count(key: Column) -> Column:
             return F.when(F.xxhash64(key).isin(hot), salts).otherwise(1)
 
+        hashable = [name for name, kind in types.items() if not re.search("map<|variant", kind)]
         # Unlike a random salt, this one is the same when a lost task runs again.
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salt_count(own))
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salt_count(own))
         every_salt = F.explode(F.sequence(F.lit(0), salt_count(other) - 1))
         copies = partners.withColumn("_copy", every_salt)
         return (

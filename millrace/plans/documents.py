@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from millrace.sources.formats import JsonFormat
 from millrace.sources.loading import QUARANTINE, load_good_records
 from millrace.sources.stage import Stage
+from millrace.sources.table import Table
 from millrace.sources.warehouse import View, Warehouse
 from millrace.streaming.consumer import Consumer
 
@@ -36,30 +37,39 @@ class DocumentKind:
 class DocumentJob:
     """The tables of one kind of document in a warehouse, and the steps that fill them."""
 
-    def __init__(self, warehouse: Warehouse, kind: DocumentKind):
+    def __init__(
+        self, warehouse: Warehouse, kind: DocumentKind, file_format: JsonFormat = JsonFormat()
+    ):
         self.warehouse = warehouse
         self.kind = kind
+        self.file_format = file_format
         audit = f"{kind.job}_audit"
         self.raw = warehouse.table(f"{kind.job}_raw", kind.raw_table, RAW_DOCUMENTS)
         self.flat = warehouse.table(f"{kind.job}_flat", kind.flat_table, kind.flat_schema)
         self.quarantine = warehouse.table(audit, "rejected_documents", QUARANTINE)
         self.unreadable = warehouse.table(audit, "unreadable_values", UNREADABLE_VALUES)
 
-    def run(self, stage: Stage, file_format: JsonFormat = JsonFormat()) -> None:
+    def main_tables(self) -> list[Table]:
+        return [self.raw, self.flat]
+
+    def tables(self) -> list[Table]:
+        return [*self.main_tables(), self.quarantine, self.unreadable]
+
+    def run(self, stage: Stage) -> None:
         """Load and flatten the stage's new files, then define the views."""
         stage.log_contents()
-        self.ingest(stage, file_format).catch_up()
+        self.ingest(stage).catch_up()
         self.define_views()
 
-    def ingest(self, stage: Stage, file_format: JsonFormat = JsonFormat()) -> Consumer:
+    def ingest(self, stage: Stage) -> Consumer:
         """A consumer that appends each new file's documents to the raw and the flat table."""
 
         def handle(lines: DataFrame, label: str) -> None:
-            load_good_records(lines, file_format, self.raw, self.quarantine, label)
+            load_good_records(lines, self.file_format, self.raw, self.quarantine, label)
             if not self.flat.holds(label):
                 self._append_flat(self.raw.read_writes(label), label)
 
-        return Consumer.of_stage(stage, file_format, self.raw.progress("stage"), handle)
+        return Consumer.of_stage(stage, self.file_format, self.raw.progress("stage"), handle)
 
     def define_views(self) -> dict[str, DataFrame]:
         """Define the job's views over the flat table as it is now."""

@@ -12,6 +12,7 @@ from millrace.sources.formats import CsvFormat
 from millrace.sources.loading import QUARANTINE, load_good_records
 from millrace.sources.scratch import scratch_scope
 from millrace.sources.stage import Stage
+from millrace.sources.table import Table
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming.consumer import EVERY_MINUTE, Consumer, pending_changes
 from millrace.streaming.sinks import merge_into
@@ -37,19 +38,26 @@ class ProductJob:
     load only a product's last line counts, by file name and line number.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, interval: str | None = EVERY_MINUTE):
+        self.interval = interval
         self.source = warehouse.table("products_source", "product_src", _SOURCE)
         self.dimension = warehouse.table("products_dimension", "product_tgt", PRODUCT)
         self.quarantine = warehouse.table("products_audit", "rejected_lines", QUARANTINE)
 
-    def run(self, stage: Stage, interval: str | None = EVERY_MINUTE) -> StreamingQuery | None:
-        """Load what is new in the stage, then merge on an `interval` or, without one, just once.
+    def main_tables(self) -> list[Table]:
+        return [self.source, self.dimension]
+
+    def tables(self) -> list[Table]:
+        return [*self.main_tables(), self.quarantine]
+
+    def run(self, stage: Stage) -> StreamingQuery | None:
+        """Load what is new in the stage, then merge on the `interval` or, without one, just once.
 
         `stop()` on the result suspends the merge; the next run resumes it where it was.
         """
         self.load_new(stage)
         merge = self.recurring_merge()
-        return merge.catch_up() if interval is None else merge.resume(interval)
+        return merge.catch_up() if self.interval is None else merge.resume(self.interval)
 
     def recurring_merge(self) -> Consumer:
         """The consumer that applies the source's new loads to the dimension, one after another."""

@@ -29,9 +29,10 @@ _SOURCE_ORDER = ["load_seq", "row_id"]
 
 def product_dimension_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the whole job, suspended while all loads but the first arrive; return the dimension."""
-    job, folder = ProductJob(Warehouse.scratch(spark)), scratch_folder(spark, "stage")
+    job = ProductJob(Warehouse.scratch(spark), interval=None)
+    folder = scratch_folder(spark, "stage")
     for arrived in first_and_rest(read_input(spark, sf_dir, "product_stage"), "load_seq"):
-        job.run(land_lines(arrived, folder, subfolders=["load_seq"]), interval=None)
+        job.run(land_lines(arrived, folder, subfolders=["load_seq"]))
     return job.dimension.read()
 
 

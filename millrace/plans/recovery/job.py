@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from millrace.plans.inputs import EMPLOYEE
 from millrace.sources.logged_table import CHANGE_COLUMNS, STATEMENTS, LoggedTable
 from millrace.sources.scratch import scratch_scope
-from millrace.sources.table import as_struct
+from millrace.sources.table import Table, as_struct
 from millrace.sources.warehouse import Warehouse
 
 IDS_TO_DELETE = ("E2", "E7")
@@ -24,27 +24,34 @@ class RecoveryFailed(RuntimeError):
 class RecoveryJob:
     """The `employee` table of a warehouse, with the `log` of the writes that led to it."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, ids: Sequence[str] = IDS_TO_DELETE):
+        self.ids = sorted(ids)
         self.log = LoggedTable(
             warehouse.table("recovery_log", "employee_changes", f"{CHANGE_COLUMNS}, {EMPLOYEE}"),
             warehouse.table("recovery_log", "statement_log", STATEMENTS),
         )
         self.employee = warehouse.table("recovery_data", "employee", RECOVERED_EMPLOYEE)
 
-    def run(self, employees: DataFrame, ids: Sequence[str] = IDS_TO_DELETE) -> None:
+    def main_tables(self) -> list[Table]:
+        return [self.employee]
+
+    def tables(self) -> list[Table]:
+        return [self.employee, self.log.changes, self.log.statements]
+
+    def run(self, employees: DataFrame) -> None:
         """Insert `employees`, delete the `ids`, restore them, and check the outcome of each step.
 
         `employees` may be any query or `literal_rows`. A restore goes by id, so it also adds a
         second copy of every row without one. The table is filled once, and each list of ids is
         deleted and restored once, so an interrupted run continues where it stopped.
         """
-        chosen = F.col("employee_id").isin(list(ids))
-        tag = sha256(repr(sorted(ids)).encode()).hexdigest()[:12]
+        chosen = F.col("employee_id").isin(self.ids)
+        tag = sha256(repr(self.ids).encode()).hexdigest()[:12]
         delete, restore = f"delete-{tag}", f"restore-{tag}"
         with scratch_scope():
             self.log.insert(employees.select(as_struct(EMPLOYEE).names), "fill")
             self.log.delete(chosen, delete)
-            if not self.log.changes.holds(restore):
+            if not self.log.has_run(restore):
                 _expect(self.log.read(), chosen, 0, "after the delete")
             held_before = self.log.read_before(delete).where(chosen).count()
             self.log.restore(before=delete, key="employee_id", statement_id=restore)

@@ -1,6 +1,6 @@
 """Run any or all of the five jobs into one warehouse."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.plans.company_sales.job import COMPANY_SALES
-from millrace.plans.documents import DocumentJob, DocumentKind
+from millrace.plans.documents import DocumentJob
 from millrace.plans.products.job import ProductJob
 from millrace.plans.purchases.job import PURCHASES
 from millrace.plans.recovery.job import IDS_TO_DELETE, RecoveryJob
@@ -17,83 +17,76 @@ from millrace.plans.workforce.job import WorkforceJob
 from millrace.session import side_by_side
 from millrace.sources.formats import JsonFormat
 from millrace.sources.stage import Stage
-from millrace.sources.table import Table
 from millrace.sources.warehouse import Warehouse
 
+JOB_NAMES = ("workforce", "purchases", "company_sales", "recovery", "products")
+
+Job = WorkforceJob | DocumentJob | RecoveryJob | ProductJob
+
 
 @dataclass(frozen=True)
-class JobInputs:
-    """What each job reads, and the jobs' settings. A job without input is not run."""
-
-    workforce: Stage | None = None
-    purchases: Stage | None = None
-    company_sales: Stage | None = None
-    recovery: DataFrame | None = None
-    products: Stage | None = None
+class JobSettings:
+    """The settings of the individual jobs, for running them together."""
+
     as_of: date | None = None
     json_format: JsonFormat = JsonFormat()
     ids_to_delete: Sequence[str] = IDS_TO_DELETE
 
 
-def run_jobs(warehouse: Warehouse, inputs: JobInputs) -> DataFrame:
-    """Run the jobs side by side; return `job`, `table_name` and `row_count` of their main tables.
-
-    They share no table, so one job's failure leaves the work of the others complete.
+def open_job(warehouse: Warehouse, name: str, settings: JobSettings = JobSettings()) -> Job:
+    """The job called `name`, set up to do what is pending and then return."""
+    match name:
+        case "workforce":
+            return WorkforceJob(warehouse, settings.as_of)
+        case "purchases":
+            return DocumentJob(warehouse, PURCHASES, settings.json_format)
+        case "company_sales":
+            return DocumentJob(warehouse, COMPANY_SALES, settings.json_format)
+        case "recovery":
+            return RecoveryJob(warehouse, settings.ids_to_delete)
+        case "products":
+            return ProductJob(warehouse, interval=None)
+    raise ValueError(f"{name!r} is none of the jobs {', '.join(JOB_NAMES)}")
+
+
+def run_jobs(
+    warehouse: Warehouse,
+    inputs: Mapping[str, Stage | DataFrame],
+    settings: JobSettings = JobSettings(),
+    replace: bool = False,
+) -> DataFrame:
+    """Run the jobs named in `inputs`; return `job`, `table_name` and `row_count` of their tables.
+
+    Recovery takes a DataFrame of employees and the others a stage. They run side by side and share
+    no table, so one job's failure leaves the work of the others complete.
+
+    With `replace`, each job first empties all its tables, which also makes it forget the files it
+    has loaded. If such a run is interrupted, repeat it with `replace`.
     """
-    jobs = [job for job in _JOBS if getattr(inputs, job) is not None]
-    if not jobs:
-        raise ValueError("no job has been given any input")
-    stored = side_by_side(warehouse.spark, [partial(_JOBS[job], warehouse, inputs) for job in jobs])
-    counts = (
-        table.read().select(
-            F.lit(job).alias("job"),
-            F.lit(table.folder.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-        )
-        for job, tables in zip(jobs, stored)
-        for table in tables
-    )
-    return reduce(DataFrame.unionByName, counts)
+
+    def run(name: str) -> list[DataFrame]:
+        job = open_job(warehouse, name, settings)
+        if replace:
+            for table in job.tables():
+                table.truncate()
+        job.run(inputs[name])
+        return [
+            table.read().select(
+                F.lit(name).alias("job"),
+                F.lit(table.folder.name).alias("table_name"),
+                F.count("*").alias("row_count"),
+            )
+            for table in job.main_tables()
+        ]
+
+    counts = side_by_side(warehouse.spark, [partial(run, name) for name in inputs])
+    return reduce(DataFrame.unionByName, (count for of_job in counts for count in of_job))
 
 
 def open_all(warehouse: Warehouse) -> None:
     """Make all jobs' tables and views known to the session, for use with `spark.sql`."""
-    WorkforceJob(warehouse).tables()
-    for kind in (PURCHASES, COMPANY_SALES):
-        DocumentJob(warehouse, kind).define_views()
-    RecoveryJob(warehouse)
-    ProductJob(warehouse)
-
-
-def _workforce(warehouse: Warehouse, inputs: JobInputs) -> list[Table]:
-    job = WorkforceJob(warehouse, inputs.as_of)
-    job.run(inputs.workforce)
-    return [job.raw, job.refined]
-
-
-def _documents(kind: DocumentKind, warehouse: Warehouse, inputs: JobInputs) -> list[Table]:
-    job = DocumentJob(warehouse, kind)
-    job.run(getattr(inputs, kind.job), inputs.json_format)
-    return [job.raw, job.flat]
-
-
-def _recovery(warehouse: Warehouse, inputs: JobInputs) -> list[Table]:
-    job = RecoveryJob(warehouse)
-    job.run(inputs.recovery, inputs.ids_to_delete)
-    return [job.employee]
-
-
-def _products(warehouse: Warehouse, inputs: JobInputs) -> list[Table]:
-    job = ProductJob(warehouse)
-    job.run(inputs.products, interval=None)
-    return [job.source, job.dimension]
-
-
-_JOBS: dict[str, Callable[[Warehouse, JobInputs], list[Table]]] = {
-    "workforce": _workforce,
-    "purchases": partial(_documents, PURCHASES),
-    "company_sales": partial(_documents, COMPANY_SALES),
-    "recovery": _recovery,
-    "products": _products,
-}
-JOB_NAMES = tuple(_JOBS)
+    for name in JOB_NAMES:
+        job = open_job(warehouse, name)
+        job.tables()
+        if isinstance(job, DocumentJob):
+            job.define_views()

@@ -12,7 +12,7 @@ from millrace.plans.documents import resent
 from millrace.plans.inputs import read_documents, read_input
 from millrace.plans.products.job import PRODUCT_CSV
 from millrace.plans.purchases.job import PURCHASES
-from millrace.plans.warehouse.job import JobInputs, run_jobs
+from millrace.plans.warehouse.job import JobSettings, run_jobs
 from millrace.plans.workforce.job import EMPLOYEE_CSV
 from millrace.plans.workforce.queries import AS_OF
 from millrace.session import side_by_side
@@ -30,22 +30,18 @@ _JSON_STAGES = {"purchase_docs": PURCHASES, "company_docs": COMPANY_SALES}
 def run_all_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run all five jobs into a fresh warehouse and count the rows of the nine main tables."""
     landings = {
-        "employee_stage": land_lines,
-        "purchase_docs": land_documents,
-        "company_docs": land_documents,
-        "product_stage": partial(land_lines, subfolders=["load_seq"]),
+        "workforce": ("employee_stage", land_lines),
+        "purchases": ("purchase_docs", land_documents),
+        "company_sales": ("company_docs", land_documents),
+        "products": ("product_stage", partial(land_lines, subfolders=["load_seq"])),
     }
-    stages = scratch_folder(spark, "stages")
-    workforce, purchases, company_sales, products = side_by_side(
-        spark,
-        [
-            partial(land, read_input(spark, sf_dir, name), stages / name)
-            for name, land in landings.items()
-        ],
-    )
-    employees = read_input(spark, sf_dir, "employee_raw")
-    inputs = JobInputs(workforce, purchases, company_sales, employees, products, as_of=AS_OF)
-    return run_jobs(Warehouse.scratch(spark), inputs)
+    steps = [
+        partial(land, read_input(spark, sf_dir, table), scratch_folder(spark, "stage"))
+        for table, land in landings.values()
+    ]
+    inputs = dict(zip(landings, side_by_side(spark, steps)))
+    inputs["recovery"] = read_input(spark, sf_dir, "employee_raw")
+    return run_jobs(Warehouse.scratch(spark), inputs, JobSettings(AS_OF), replace=True)
 
 
 def stage_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -62,11 +62,20 @@ class WorkforceJob:
         table = self.warehouse.table("workforce_reports", "payroll", PAYROLL)
         return RunningTable.of_totals(table, _PAYROLL_KEYS)
 
+    @cached_property
+    def report_tables(self) -> dict[str, Table]:
+        return {
+            name: self.warehouse.table("workforce_reports", name, rows.schema)
+            for name, rows in self.reports().items()
+        }
+
+    def main_tables(self) -> list[Table]:
+        return [self.raw, self.refined]
+
     def tables(self) -> list[Table]:
         """Open all of the job's tables; the steps open only those that they use."""
-        stored_reports = [self._report_table(name, rows) for name, rows in self.reports().items()]
-        main = [self.raw, self.quarantine, self.refined, self.overflows, self.payroll.table]
-        return main + stored_reports
+        others = [self.quarantine, self.overflows, self.payroll.table]
+        return [*self.main_tables(), *others, *self.report_tables.values()]
 
     def run(self, stage: Stage) -> None:
         """Load the stage's new files, rebuild the refined table and store the reports."""
@@ -82,7 +91,7 @@ class WorkforceJob:
     def load_new_only(self, lines: DataFrame, label: str) -> DataFrame:
         """Like `load`, but only rows whose id the raw table doesn't hold yet. Returns those."""
         with scratch_scope():
-            candidates = self._check(lines, keep=[])
+            candidates = self._check(lines, label)
             self.raw.append(unmatched(candidates, self.raw.read(), "employee_id"), label)
         return self.raw.read_writes(label)
 
@@ -106,18 +115,20 @@ class WorkforceJob:
         derived = refine(raw, self.as_of)
         self.refined.append_by_position(derived.join(self.refined.read(), "employee_id", "anti"))
 
-    def upsert(self, lines: DataFrame, order_by: Sequence[str] = ("file_name", "line_no")) -> None:
+    def upsert(
+        self, lines: DataFrame, label: str, order_by: Sequence[str] = ("file_name", "line_no")
+    ) -> None:
         """Let each id's last good line replace that id's refined rows, in one atomic step.
 
         Lines without an id are all added. Refined rows of other ids stay as they are.
         """
         with scratch_scope():
-            staged = self._check(lines, keep=order_by)
+            staged = self._check(lines, label, keep=order_by)
             has_id = F.col("employee_id").isNotNull()
             newest = latest(staged.where(has_id), ["employee_id"], order_by)
             incoming = refine(newest.unionByName(staged.where(~has_id)), self.as_of)
             untouched = unmatched(self.refined.read(), staged, "employee_id")
-            self.refined.replace(untouched.unionByName(incoming))
+            self.refined.replace(untouched.unionByName(incoming), label)
 
     def ingest(self, stage: Stage) -> Consumer:
         """A consumer that loads and refines files as they land and keeps `payroll` current.
@@ -151,18 +162,13 @@ class WorkforceJob:
 
     def store_reports(self) -> None:
         """Replace the table of each standard report."""
+        tables = self.report_tables
+        steps = [partial(tables[name].replace, rows) for name, rows in self.reports().items()]
+        side_by_side(self.warehouse.spark, steps)
 
-        def store(name: str, rows: DataFrame) -> None:
-            self._report_table(name, rows).replace(rows)
-
-        side_by_side(self.warehouse.spark, [partial(store, *it) for it in self.reports().items()])
-
-    def _report_table(self, name: str, rows: DataFrame) -> Table:
-        return self.warehouse.table("workforce_reports", name, rows.schema)
-
-    def _check(self, lines: DataFrame, keep: Sequence[str]) -> DataFrame:
+    def _check(self, lines: DataFrame, label: str, keep: Sequence[str] = ()) -> DataFrame:
         """Quarantine the bad lines and return the good ones typed, with the columns `keep`."""
         columns = EMPLOYEE_CSV.parse(lines).select(*EMPLOYEE_CSV.columns, *keep)
         good = Table.scratch(lines.sparkSession, columns.schema)
-        load_good_records(lines, EMPLOYEE_CSV, good, self.quarantine)
+        load_good_records(lines, EMPLOYEE_CSV, good, self.quarantine, label)
         return good.read()

@@ -67,7 +67,8 @@ def employee_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert the staged files into the refined table, later uploads winning, and return it."""
     job = _new_job(spark)
     job.refined.append(_employees(spark, sf_dir))
-    job.upsert(read_input(spark, sf_dir, "employee_stage"), ["uploaded_at", "file_name", "line_no"])
+    lines = read_input(spark, sf_dir, "employee_stage")
+    job.upsert(lines, "staged-files", order_by=["uploaded_at", "file_name", "line_no"])
     return job.refined.read()
 
 

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """`path` for Spark's readers, which take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path or URI, with the few operations on names that DataFrames don't offer."""
@@ -50,7 +56,7 @@ class Folder:
 
     def has_match(self, pattern: str) -> bool:
         """Whether the name of any entry matches the glob `pattern`."""
-        file_system, path = (self / pattern)._open()
+        file_system, path = (Folder(self.spark, escape_glob(self.path)) / pattern)._open()
         return bool(file_system.globStatus(path))
 
     def entries(self) -> list[str]:

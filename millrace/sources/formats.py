@@ -21,13 +21,15 @@ class CsvFormat:
     """Delimited text whose fields bind to `schema` by position.
 
     Quotes and backslashes are ordinary characters, an empty field is null and nothing is trimmed.
+    Without a `record_delimiter`, Unix and Windows line ends both end a record.
+
     Lines are split here rather than by Spark's CSV reader, which drops blank lines silently and
     cannot say which field of a line was unreadable.
     """
 
     schema: StructType | str
     field_delimiter: str = ","
-    record_delimiter: str = "\n"
+    record_delimiter: str | None = None
     header_lines: int = 1
 
     @property
@@ -35,7 +37,7 @@ class CsvFormat:
         return as_struct(self.schema).names
 
     def reader_options(self) -> dict[str, str]:
-        return {"lineSep": self.record_delimiter}
+        return {} if self.record_delimiter is None else {"lineSep": self.record_delimiter}
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Type the lines after the header.

@@ -37,6 +37,11 @@ class LoggedTable:
         """The position of a statement among the writes; raises `UnknownStatement`."""
         return history.seq_of(self.statements.read(), statement_id)
 
+    def has_run(self, statement_id: str) -> bool:
+        """Whether a statement with that id has been carried out here."""
+        kinds = (history.INSERT, history.DELETE)
+        return any(self.changes.holds(_label(kind, statement_id)) for kind in kinds)
+
     def read(self) -> DataFrame:
         """The table now, each row with its `row_id` and the `seq` that inserted it."""
         return history.live_rows(self.changes.read())
@@ -69,7 +74,8 @@ class LoggedTable:
 
     def _record(self, rows: DataFrame, change_type: str, statement_id: str) -> None:
         """Log the statement, then its changes. In between it is one that changed nothing."""
-        if self.changes.holds(statement_id):
+        label = _label(change_type, statement_id)
+        if self.changes.holds(label):
             return
         own_seq = F.when(F.col("statement_id") == statement_id, F.col("seq"))
         last, seq = self.statements.read().agg(F.max("seq"), F.max(own_seq)).first()
@@ -78,8 +84,12 @@ class LoggedTable:
             statement = self.statements.spark.range(1, numPartitions=1).select(
                 F.lit(seq), F.lit(statement_id), F.lit(change_type), F.localtimestamp()
             )
-            self.statements.append_by_position(statement, statement_id)
-        elif seq != last or not self.statements.holds(statement_id):
+            self.statements.append_by_position(statement, label)
+        elif seq != last or not self.statements.holds(label):
             raise ValueError(f"the statement id {statement_id!r} has been used before")
         stamped = rows.withColumns({"seq": F.lit(seq), "change_type": F.lit(change_type)})
-        self.changes.append(stamped, statement_id)
+        self.changes.append(stamped, label)
+
+
+def _label(change_type: str, statement_id: str) -> str:
+    return f"{change_type.lower()}-{statement_id}"

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import logging
-import re
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from millrace.sources.folder import Folder
+from millrace.sources.folder import Folder, escape_glob
 from millrace.sources.formats import FileFormat
 from millrace.sources.scratch import materialize
 from millrace.sources.table import ANY_FILE_AGE
@@ -112,12 +111,12 @@ class Stage:
     def _scan_text(
         self, reader: DataFrameReader | DataStreamReader, file_format: FileFormat
     ) -> DataFrame:
-        reader = reader.format("text").options(**file_format.reader_options())
-        return self._scan(reader, "value string")
+        options = {"lineSep": "\n"} if self._landed() else file_format.reader_options()
+        return self._scan(reader.format("text").options(**options), "value string")
 
     def _scan(self, reader: DataFrameReader | DataStreamReader, columns: str) -> DataFrame:
         """`columns` plus `file_name`, `first_line`, and the `_path` and `_split` that were read."""
-        location = _literal_glob(self._selected().path)
+        location = escape_glob(self._selected().path)
         origin = {
             "_path": F.col("_metadata.file_path"),
             "_split": F.col("_metadata.file_block_start"),
@@ -130,7 +129,7 @@ class Stage:
                 return files
             return files.where(F.substring_index("file_name", "/", -1) == self.base_name)
         if self.base_name is not None:
-            reader = reader.option("pathGlobFilter", _literal_glob(self.base_name))
+            reader = reader.option("pathGlobFilter", escape_glob(self.base_name))
         files = reader.schema(columns).load(location, recursiveFileLookup=True).withColumns(origin)
         below_stage = F.substr("_path", F.lit(len(self.folder.uri().rstrip("/")) + 2))
         return files.withColumns({"file_name": below_stage, "first_line": F.lit(1)})
@@ -145,7 +144,3 @@ class Stage:
 
     def _landed(self) -> bool:
         return self._selected().has_match("file_name=*")
-
-
-def _literal_glob(name: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from millrace.sources.folder import Folder, OwnFolder
+from millrace.sources.folder import Folder, OwnFolder, escape_glob
 from millrace.sources.scratch import scratch_folder
 
 # A file stream ignores files this much older than the newest one; Spark's default is a week.
@@ -76,6 +76,8 @@ class Table:
     """
 
     def __init__(self, folder: Folder, schema: StructType | str):
+        if escape_glob(folder.path) != folder.path:
+            raise ValueError(f"Spark would read the table folder {folder.path} as a pattern")
         self.spark = folder.spark
         self.folder = folder
         self.schema = as_struct(schema)

@@ -55,20 +55,16 @@ class Warehouse:
     """Tables at `<root>/<namespace>/<table>`, queryable as `<prefix><namespace>.<table>`.
 
     The folders are the truth; opening a table enters it in the catalog again, so no metastore is
-    needed. `prefix` keeps the names of several warehouses apart in one catalog. With `replace`,
-    tables are emptied as they are opened, which also makes them forget the files they loaded.
+    needed. `prefix` keeps the names of several warehouses apart in one catalog.
     """
 
     root: Folder
     prefix: str = ""
-    replace: bool = False
 
     @classmethod
-    def at(
-        cls, spark: SparkSession, location: str, prefix: str = "", replace: bool = False
-    ) -> Warehouse:
+    def at(cls, spark: SparkSession, location: str, prefix: str = "") -> Warehouse:
         """The warehouse in the folder at a path or URI."""
-        return cls(Folder.at(spark, location), prefix, replace)
+        return cls(Folder.at(spark, location), prefix)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -83,10 +79,7 @@ class Warehouse:
         """Open a table, creating it and its namespace if they are missing."""
         database, folder = _checked(self.prefix + namespace), self.root / namespace
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {database} LOCATION {_quoted(folder.path)}")
-        table = CatalogTable(folder / _checked(name), schema, f"{database}.{name}")
-        if self.replace and table.labels():
-            table.truncate()
-        return table
+        return CatalogTable(folder / _checked(name), schema, f"{database}.{name}")
 
     def define_views(
         self, job: str, views: Mapping[str, View], rows: DataFrame, only: str | None = None

@@ -32,6 +32,10 @@ def test_all_jobs_run_again_are_replaced_and_can_be_queried(
     for line in ("purchases|customer_flatten|3", "product_src|2", "product_tgt|1"):
         assert f"|{line}|" in printed[0]
 
+    upload({"products/product_fulldata.csv": "header\n"})
+    main([*run, "--replace"])
+    assert "|product_tgt|0|" in capsys.readouterr().out.replace(" ", "")
+
     place[-1] = "reader_"
     main(["sql", *place, "SELECT * FROM reader_purchases_top_region", f"--output={tmp_path}/top"])
     assert_rows(spark.read.parquet(f"{tmp_path}/top"), [("North", 6.0)])

@@ -76,6 +76,11 @@ def test_an_interrupted_statement_cannot_be_completed_behind_a_later_one(spark,
         table.insert(literal_rows(spark, [("y", 1)], COLUMNS), "add")
 
 
+def test_a_delete_cannot_pass_for_the_repeat_of_an_insert(table):
+    with pytest.raises(ValueError, match="used before"):
+        table.delete(F.lit(True), "fill")
+
+
 def test_the_change_feed_leads_from_a_past_state_to_the_present(spark, table):
     table.insert(literal_rows(spark, [("e", 5), ("f", 6)], COLUMNS), "later")
     table.delete(F.col("id").isin("a", "e"), "last")
@@ -100,7 +105,7 @@ def test_the_recovery_job_goes_from_ten_rows_to_eight_and_back(spark, warehouse)
     ]
     assert_rows(spark.table(job.employee.name), expected)
 
-    job.run(ten_employees(spark), ids=["E1"])
+    RecoveryJob(warehouse, ids=["E1"]).run(ten_employees(spark))
     assert_rows(job.employee.read().groupBy("restored").count(), [(True, 1), (False, 9)])
 
 

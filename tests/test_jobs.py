@@ -17,7 +17,7 @@ from millrace.plans.products.job import ProductJob
 from millrace.plans.purchases.job import PURCHASES
 from millrace.plans.purchases.trends import MONTHLY_SALES, MonthlySales
 from millrace.plans.workforce import queries as workforce
-from millrace.plans.workforce.job import WorkforceJob
+from millrace.plans.workforce.job import EMPLOYEE_CSV, WorkforceJob
 from millrace.plans.workforce.refine import Thresholds, refine
 from millrace.sources.table import Table, literal_rows
 from millrace.streaming.replay import catch_up_and_fail
@@ -65,6 +65,26 @@ def test_ingest_survives_a_failure_and_takes_files_with_old_timestamps(warehouse
     assert [table.read().count() for table in (job.raw, job.refined, job.quarantine)] == [3, 3, 1]
 
 
+def test_a_file_that_breaks_the_load_can_be_withdrawn(warehouse, upload, tmp_path):
+    job = WorkforceJob(warehouse, AS_OF)
+    ingest = job.ingest(upload({"a.csv": csv(ADA), "b.csv.gz": "no gzip"}))
+    with pytest.raises(StreamingQueryException):
+        ingest.catch_up()
+    (tmp_path / "stage" / "b.csv.gz").unlink()
+    ingest.catch_up()
+    assert job.refined.read().count() == 1
+
+
+@pytest.mark.parametrize("step", [WorkforceJob.load_new_only, WorkforceJob.upsert])
+def test_a_repeated_step_neither_loads_nor_rejects_twice(warehouse, upload, step):
+    job = WorkforceJob(warehouse, AS_OF)
+    lines = upload({"a.csv": csv(",,,,,,", "too,short")}).lines(EMPLOYEE_CSV)
+    for _ in range(2):
+        step(job, lines, "monday")
+    assert job.raw.read().count() + job.refined.read().count() == 1
+    assert job.quarantine.read().count() == 1
+
+
 def test_tenure_runs_to_today_and_thresholds_can_be_changed(spark):
     raw = literal_rows(spark, [ADA.split(",")], EMPLOYEE_RAW)
     recent = raw.withColumn("hire_date", F.date_sub(F.current_date(), 30))
@@ -120,19 +140,19 @@ def test_the_company_sales_job_defines_its_views(warehouse, upload):
 def test_the_full_extract_is_merged_first_and_changes_by_number(warehouse, upload):
     files = {
         "product_fulldata.csv": csv(product("P1", "full"), product("P2", "full")),
-        "change_9.csv": csv(product("P1", "nine"), product("P2", "nine")),
+        "change_9 [draft.csv": csv(product("P1", "nine"), product("P2", "nine")),
         "change_10/b.csv": csv(product("P1", "early"), product("P1", "last")),
         "change_10/a.csv": csv("bad line", product("P3", "new"), product("P1", "other file")),
     }
-    job = ProductJob(warehouse)
-    job.run(upload(files), interval=None)
+    job = ProductJob(warehouse, interval=None)
+    job.run(upload(files))
     names = job.dimension.read().select("productid", "productname")
     assert_rows(names, [("P1", "last"), ("P2", "nine"), ("P3", "new")])
     assert [job.source.read().count(), job.quarantine.read().count()] == [8, 1]
 
 
 def test_the_recurring_merge_runs_on_its_interval_until_suspended(warehouse, upload):
-    job = ProductJob(warehouse)
+    job = ProductJob(warehouse, interval="200 milliseconds")
 
     def wait_for_price(price):
         deadline = time.monotonic() + 120
@@ -140,7 +160,7 @@ def test_the_recurring_merge_runs_on_its_interval_until_suspended(warehouse, upl
             assert time.monotonic() < deadline and running.isActive
             time.sleep(0.2)
 
-    running = job.run(upload({"1.csv": csv(product("P1", "a", 1))}), interval="200 milliseconds")
+    running = job.run(upload({"1.csv": csv(product("P1", "a", 1))}))
     try:
         wait_for_price(1)
         job.load_new(upload({"2.csv": csv(product("P1", "a", 2))}))
@@ -153,7 +173,7 @@ def test_the_recurring_merge_runs_on_its_interval_until_suspended(warehouse, upl
     job.load_new(stage)
     assert_rows(job.dimension.read().select("price"), [(2.0,)])
     assert_rows(job.pending().select("price"), [(3.0,)])
-    ProductJob(warehouse).run(stage, interval=None)
+    ProductJob(warehouse, interval=None).run(stage)
     assert_rows(job.dimension.read().select("price"), [(3.0,)])
     assert job.pending().isEmpty()
 

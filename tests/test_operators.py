@@ -46,6 +46,14 @@ def test_a_hot_key_is_spread_over_the_partitions(spark, settings, hot_key):
     assert max(sizes.values()) < 6000
 
 
+def test_salting_copes_with_maps_and_variants_but_not_with_keys_of_two_types(spark, settings):
+    rows = spark.range(3).selectExpr("id", "map(1, 2) AS pairs", "parse_json('1') AS json")
+    with settings(NO_BROADCAST):
+        assert_rows(unmatched(rows, spark.range(2), "id").select("id"), [(2,)])
+    with pytest.raises(TypeError, match="bigint"):
+        unmatched(rows, spark.range(2).selectExpr("int(id) AS id"), "id")
+
+
 def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, settings):
     with settings({"spark.sql.autoBroadcastJoinThreshold": "64k"}):
         for size, is_broadcast in ((100, True), (100_000, False)):

@@ -89,6 +89,11 @@ def test_a_format_sets_delimiters_and_header_length(upload):
     assert_rows(piped.parse(lines).select("name", "n", "reason"), expected)
 
 
+def test_windows_line_ends_are_no_part_of_the_last_field(upload):
+    lines = upload({"a": "name,n\r\nx,1\r\ny,2\n"}).lines(CSV)
+    assert_rows(CSV.parse(lines).select("name", "n"), [("x", 1), ("y", 2)])
+
+
 def test_every_line_after_the_header_is_loaded_or_quarantined(spark, upload):
     lines = upload({"a": "x,1\nx,1\n\ny,two\nz,1,\nz,\n", "b": "\nb,2\n"}).lines(CSV)
     table, quarantine = Table.scratch(spark, PAIR), Table.scratch(spark, QUARANTINE)

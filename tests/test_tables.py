@@ -1,6 +1,5 @@
 """Stored tables, the catalog and scratch space."""
 
-from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -93,14 +92,20 @@ def test_sql_sees_every_write_and_names_repeat_across_namespaces(spark, tmp_path
     assert_rows(spark.table("layers_refined.numbers"), [])
 
 
-def test_opening_keeps_a_table_and_replacing_starts_it_anew(spark, warehouse):
+def test_opening_keeps_a_table_and_it_can_start_anew_with_other_columns(spark, warehouse):
     warehouse.table("raw", "numbers", "id long").append(spark.range(2))
     assert warehouse.table("raw", "numbers", "id long").read().count() == 2
-    replaced = replace(warehouse, replace=True).table("raw", "numbers", PEOPLE)
+    replaced = warehouse.table("raw", "numbers", PEOPLE)
+    replaced.truncate()
     assert spark.table(replaced.name).columns == ["name", "pay", "hired"]
     assert spark.table(replaced.name).isEmpty()
 
 
+def test_a_folder_that_reads_as_a_pattern_cannot_hold_a_table(folder):
+    with pytest.raises(ValueError, match="pattern"):
+        Table(folder / "tables[1]", "id long")
+
+
 def test_someone_elses_managed_table_is_left_alone(spark, warehouse):
     name = warehouse.table("raw", "own", "id long").name.replace(".own", ".theirs")
     spark.range(2).write.saveAsTable(name)

@@ -5,58 +5,95 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
+from millrace.folder import Folder
+from millrace.plans.catalogue import ready_made_queries
 from millrace.plans.products.job import ProductJob
 from millrace.plans.recovery.job import IDS_TO_DELETE
 from millrace.plans.warehouse.job import JOB_NAMES, JobSettings, open_all, run_jobs
+from millrace.scratch import scratch_scope
 from millrace.session import build_session
 from millrace.sources.formats import JsonFormat
 from millrace.sources.stage import Stage
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming.consumer import EVERY_MINUTE
 
+Action = Callable[[Namespace], None]
+
+
+class UsageError(Exception):
+    """The arguments are well-formed but make no sense together."""
+
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Carry out the command in `argv`, by default the one that started this process."""
     parser = _parser()
     options = parser.parse_args(argv)
-    if options.action is _run and not any(getattr(options, job) for job in JOB_NAMES):
-        parser.error("run needs the input of at least one job")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
-    spark = build_session(options.master)
-    warehouse = Warehouse.at(spark, options.warehouse, options.prefix)
     try:
-        options.action(warehouse, options)
-    except FileNotFoundError as missing:
-        parser.error(str(missing))
+        options.action(options)
+    except (UsageError, FileNotFoundError) as mistake:
+        parser.error(str(mistake))
 
 
-def _run(warehouse: Warehouse, options: Namespace) -> None:
+def _run(options: Namespace) -> None:
     """Run each job whose input is given, once, and print the sizes of its tables."""
+    locations = {job: getattr(options, job) for job in JOB_NAMES if getattr(options, job)}
+    if not locations:
+        raise UsageError("run needs the input of at least one job")
+    warehouse = _warehouse(options)
     spark = warehouse.spark
     inputs = {
         job: spark.read.parquet(location) if job == "recovery" else Stage.at(spark, location)
-        for job in JOB_NAMES
-        if (location := getattr(options, job))
+        for job, location in locations.items()
     }
     settings = JobSettings(options.as_of, JsonFormat(options.whole_file_json), options.ids)
     run_jobs(warehouse, inputs, settings, options.replace).show(truncate=False)
 
 
-def _load_products(warehouse: Warehouse, options: Namespace) -> None:
+def _load_products(options: Namespace) -> None:
     """Append the stage's new loads to the product source, for a running merge to pick up."""
-    ProductJob(warehouse).load_new(Stage.at(warehouse.spark, options.stage))
+    warehouse = _warehouse(options)
+    stage = Stage.at(warehouse.spark, options.stage)
+    ProductJob(warehouse).load_new(stage)
 
 
-def _merge_products(warehouse: Warehouse, options: Namespace) -> None:
+def _merge_products(options: Namespace) -> None:
     """Merge new source rows into the product dimension on an interval, until stopped."""
-    ProductJob(warehouse).recurring_merge().resume(options.interval).awaitTermination()
+    ProductJob(_warehouse(options)).recurring_merge().resume(options.interval).awaitTermination()
 
 
-def _sql(warehouse: Warehouse, options: Namespace) -> None:
+def _sql(options: Namespace) -> None:
     """Run a Spark SQL query on the warehouse's tables and views."""
+    warehouse = _warehouse(options)
     warehouse.root.must_exist()
     open_all(warehouse)
-    result = warehouse.spark.sql(options.query)
+    _deliver(warehouse.spark.sql(options.query), options)
+
+
+def _query(options: Namespace) -> None:
+    """Run a ready-made query on a folder of input tables."""
+    query = ready_made_queries().get(options.name)
+    if query is None:
+        raise UsageError(f"there is no query {options.name!r}; list-queries shows them all")
+    spark = build_session(options.master)
+    with scratch_scope():
+        _deliver(query(spark, Folder.at(spark, options.tables).must_exist().path), options)
+
+
+def _list_queries(_: Namespace) -> None:
+    """List the ready-made queries and what each returns."""
+    for name, query in ready_made_queries().items():
+        print(f"{name:30}{query.__doc__}")
+
+
+def _warehouse(options: Namespace) -> Warehouse:
+    return Warehouse.at(build_session(options.master), options.warehouse, options.prefix)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output is None:
         result.show(options.show, truncate=False)
     else:
@@ -64,18 +101,25 @@ def _sql(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
+    session = ArgumentParser(add_help=False)
+    session.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    place = ArgumentParser(add_help=False, parents=[session])
+    place.add_argument("--warehouse", required=True, help="folder that holds the tables")
+    place.add_argument("--prefix", default="", help="put before all names in the catalog")
+    result = ArgumentParser(add_help=False)
+    result.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+    result.add_argument("--output", help="new folder to write the whole result to, as Parquet")
+
     parser = ArgumentParser(prog="millrace", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, action: Callable[[Warehouse, Namespace], None]) -> Callable:
-        subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+    def command(name: str, action: Action, *shared: ArgumentParser) -> Callable:
+        about = action.__doc__
+        subparser = commands.add_parser(name, help=about, description=about, parents=shared)
         subparser.set_defaults(action=action)
-        subparser.add_argument("--warehouse", required=True, help="folder that holds the tables")
-        subparser.add_argument("--prefix", default="", help="put before all names in the catalog")
-        subparser.add_argument("--master", help="Spark master, unless spark-submit sets it")
         return subparser.add_argument
 
-    option = command("run", _run)
+    option = command("run", _run, place)
     option("--workforce", metavar="STAGE", help="folder of employee CSV files")
     option("--purchases", metavar="STAGE", help="folder of purchase JSON files")
     option("--company-sales", metavar="STAGE", help="folder of company sales JSON files")
@@ -86,14 +130,18 @@ def _parser() -> ArgumentParser:
     option("--ids", nargs="+", default=IDS_TO_DELETE, help="the employees that recovery deletes")
     option("--replace", action="store_true", help="empty the jobs' tables and load all files again")
 
-    option = command("load-products", _load_products)
+    option = command("load-products", _load_products, place)
     option("stage", help="folder with a CSV file or subfolder per load")
 
-    option = command("merge-products", _merge_products)
+    option = command("merge-products", _merge_products, place)
     option("--interval", default=EVERY_MINUTE, help="time between merges (default: %(default)s)")
 
-    option = command("sql", _sql)
+    option = command("sql", _sql, place, result)
     option("query")
-    option("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
-    option("--output", help="new folder to write the whole result to, as Parquet")
+
+    option = command("query", _query, session, result)
+    option("name")
+    option("tables", help="folder with a <name>.parquet for each input table")
+
+    command("list-queries", _list_queries)
     return parser

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import Lookup
-from millrace.sources.scratch import materialize
+from millrace.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.joins import Lookup
 from millrace.operators.merge_rule import MergeRule
-from millrace.sources.scratch import materialize
+from millrace.scratch import materialize
 
 
 def conflicts(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:

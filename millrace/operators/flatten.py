@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.variant import read_value, scalar_type
-from millrace.sources.scratch import materialize
+from millrace.scratch import materialize
 
 LEVELS_PER_PASS = 7
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.frequent import frequent_candidates
-from millrace.sources.scratch import materialize_and_measure
+from millrace.scratch import materialize_and_measure
 
 # Keys with at least this share of the rows are salted. Adaptive execution evens out the rest.
 HOT_SHARE = 0.005

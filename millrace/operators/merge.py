@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from millrace.operators.conflicts import conflicts
 from millrace.operators.joins import Lookup, unmatched
 from millrace.operators.merge_rule import MergeRule
-from millrace.sources.scratch import materialize
+from millrace.scratch import materialize
 
 # One pass holds a key's entries in an array, with at most one entry per load.
 LOADS_PER_PASS = 64

@@ -7,7 +7,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.sources.scratch import materialize
+from millrace.scratch import materialize
 
 _QUANTILE_ACCURACY = 10_000
 

@@ -6,7 +6,7 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.sources.scratch import materialize
+from millrace.scratch import materialize
 
 ROWS_PER_SLICE = 100_000
 

@@ -7,8 +7,8 @@ from millrace.plans.company_sales.flatten import COMPANY_SALE, product_entries
 from millrace.plans.company_sales.job import COMPANY_SALES, RUNNING_REVENUE, RunningRevenue
 from millrace.plans.documents import DocumentJob
 from millrace.plans.inputs import parse_documents, read_documents, read_input
+from millrace.scratch import scratch_folder
 from millrace.sources.landing import land_documents
-from millrace.sources.scratch import scratch_folder
 from millrace.sources.table import Table
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming.replay import Replay, scattered

@@ -12,7 +12,7 @@ from millrace.sources.loading import QUARANTINE, load_good_records
 from millrace.sources.stage import Stage
 from millrace.sources.table import Table
 from millrace.sources.warehouse import View, Warehouse
-from millrace.streaming.consumer import Consumer
+from millrace.streaming.consumer import BatchHandler, Consumer
 
 RAW_DOCUMENTS = "file_name string, line_no bigint, json_data variant"
 UNREADABLE_VALUES = "file_name string, line_no bigint, field_name string, found string"
@@ -58,23 +58,31 @@ class DocumentJob:
     def run(self, stage: Stage) -> None:
         """Load and flatten the stage's new files, then define the views."""
         stage.log_contents()
-        self.ingest(stage).catch_up()
+        self._consumer(stage, self.load).catch_up()
         self.define_views()
 
     def ingest(self, stage: Stage) -> Consumer:
-        """A consumer that appends each new file's documents to the raw and the flat table."""
+        """A consumer that does the same for files as they land, keeping the views current."""
 
         def handle(lines: DataFrame, label: str) -> None:
-            load_good_records(lines, self.file_format, self.raw, self.quarantine, label)
-            if not self.flat.holds(label):
-                self._append_flat(self.raw.read_writes(label), label)
+            self.load(lines, label)
+            self.define_views()
 
-        return Consumer.of_stage(stage, self.file_format, self.raw.progress("stage"), handle)
+        return self._consumer(stage, handle)
+
+    def load(self, lines: DataFrame, label: str) -> None:
+        """Append the valid documents to the raw and the flat table, and quarantine the others."""
+        load_good_records(lines, self.file_format, self.raw, self.quarantine, label)
+        if not self.flat.holds(label):
+            self._append_flat(self.raw.read_writes(label), label)
 
     def define_views(self) -> dict[str, DataFrame]:
         """Define the job's views over the flat table as it is now."""
         return self.warehouse.define_views(self.kind.job, self.kind.views, self.flat.read())
 
+    def _consumer(self, stage: Stage, handle: BatchHandler) -> Consumer:
+        return Consumer.of_stage(stage, self.file_format, self.raw.progress("stage"), handle)
+
     def _append_flat(self, documents: DataFrame, label: str) -> None:
         """Flatten once; the report comes from columns that the table doesn't declare."""
         rows = self.kind.flatten(documents)

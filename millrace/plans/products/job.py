@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.merge_rule import MergeRule
 from millrace.plans.inputs import PRODUCT
+from millrace.scratch import scratch_scope
 from millrace.sources.formats import CsvFormat
 from millrace.sources.loading import QUARANTINE, load_good_records
-from millrace.sources.scratch import scratch_scope
 from millrace.sources.stage import Stage
 from millrace.sources.table import Table
 from millrace.sources.warehouse import Warehouse
@@ -66,7 +66,8 @@ class ProductJob:
 
     def load_new(self, stage: Stage) -> None:
         """List the stage and `load` its entries: the full extract first, the others by name."""
-        for entry in sorted(stage.folder.entries(), key=_load_order):
+        new_entries = set(stage.folder.entries()) - set(self.source.labels())
+        for entry in sorted(new_entries, key=_load_order):
             self.load(stage, entry)
 
     def load(self, stage: Stage, entry: str) -> None:
@@ -83,7 +84,11 @@ class ProductJob:
         return pending_changes(self.source, _MERGE)
 
 
-def _load_order(entry: str) -> tuple[bool, list[int | str]]:
-    """Numbers in names compare by value, so that load_9 comes before load_10."""
+def _load_order(entry: str) -> tuple[bool, list[int | str], str]:
+    """Numbers in names compare by value, so that load_9 comes before load_10.
+
+    A hyphen is a sign only after '=', as in the folders of a write partitioned by load.
+    """
     pieces = re.split(r"((?:(?<==)-)?[0-9]+)", entry)
-    return entry != FULL_EXTRACT, [int(p) if place % 2 else p for place, p in enumerate(pieces)]
+    natural = [int(piece) if place % 2 else piece for place, piece in enumerate(pieces)]
+    return entry != FULL_EXTRACT, natural, entry

@@ -15,9 +15,9 @@ from millrace.plans.inputs import PRODUCT, read_documents, read_input
 from millrace.plans.products import reports
 from millrace.plans.products.job import FULL_EXTRACT, PRODUCT_CSV, PRODUCT_RULE, ProductJob
 from millrace.plans.purchases.flatten import flatten_purchases
+from millrace.scratch import scratch_folder
 from millrace.sources.landing import land_lines
 from millrace.sources.loading import QUARANTINE, load_good_records
-from millrace.sources.scratch import scratch_folder
 from millrace.sources.table import Table
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming.consumer import Consumer, pending_changes

@@ -7,7 +7,7 @@ from millrace.functions.amounts import to_cents, total
 from millrace.operators.components import connected_components
 from millrace.operators.joins import Lookup
 from millrace.operators.ranking import top
-from millrace.sources.scratch import materialize
+from millrace.scratch import materialize
 from millrace.sources.table import Table, as_struct
 from millrace.streaming.sinks import RunningTable
 

@@ -9,8 +9,8 @@ from millrace.plans.inputs import parse_documents, read_documents, read_input
 from millrace.plans.purchases import customers, reports, segments, trends
 from millrace.plans.purchases.flatten import field_quality, flatten_purchases
 from millrace.plans.purchases.job import PURCHASES
+from millrace.scratch import materialize, scratch_folder
 from millrace.sources.landing import land_documents
-from millrace.sources.scratch import materialize, scratch_folder
 from millrace.sources.table import Table, as_struct
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming.replay import Replay, scattered

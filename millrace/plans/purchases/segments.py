@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.amounts import to_cents, total
-from millrace.sources.scratch import materialize
+from millrace.scratch import materialize
 
 _PROFILE = ["customerid", "recency_days", "purchase_count", "total_spend"]
 

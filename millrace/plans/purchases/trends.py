@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millrace.functions.amounts import to_cents, total
 from millrace.functions.dates import month_number, month_start
 from millrace.operators.totals import add_up
-from millrace.sources.scratch import materialize, scratch_scope
+from millrace.scratch import materialize, scratch_scope
 from millrace.sources.table import Table
 from millrace.streaming.sinks import RunningTable
 

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.plans.inputs import EMPLOYEE
+from millrace.scratch import scratch_scope
 from millrace.sources.logged_table import CHANGE_COLUMNS, STATEMENTS, LoggedTable
-from millrace.sources.scratch import scratch_scope
 from millrace.sources.table import Table, as_struct
 from millrace.sources.warehouse import Warehouse
 

@@ -9,8 +9,8 @@ from millrace.operators import history
 from millrace.plans.inputs import EMPLOYEE, EMPLOYEE_RAW, read_input
 from millrace.plans.recovery import reports
 from millrace.plans.recovery.job import RecoveryJob
+from millrace.scratch import scratch_folder
 from millrace.sources.logged_table import LoggedTable
-from millrace.sources.scratch import scratch_folder
 from millrace.sources.table import Table, as_struct
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming.replay import Replay, scattered

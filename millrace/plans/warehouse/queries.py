@@ -15,11 +15,11 @@ from millrace.plans.purchases.job import PURCHASES
 from millrace.plans.warehouse.job import JobSettings, run_jobs
 from millrace.plans.workforce.job import EMPLOYEE_CSV
 from millrace.plans.workforce.queries import AS_OF
+from millrace.scratch import scratch_folder
 from millrace.session import side_by_side
 from millrace.sources.formats import JsonFormat
 from millrace.sources.landing import file_sizes, land_documents, land_lines
 from millrace.sources.loading import load_good_records, rejected_records
-from millrace.sources.scratch import scratch_folder
 from millrace.sources.table import Table
 from millrace.sources.warehouse import Warehouse
 

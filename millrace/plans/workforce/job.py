@@ -12,10 +12,10 @@ from millrace.operators.ranking import latest
 from millrace.plans.inputs import EMPLOYEE_RAW
 from millrace.plans.workforce import reports
 from millrace.plans.workforce.refine import EMPLOYEE_REFINED, refine, salary_overflows
+from millrace.scratch import scratch_scope
 from millrace.session import side_by_side
 from millrace.sources.formats import CsvFormat
 from millrace.sources.loading import QUARANTINE, load_good_records
-from millrace.sources.scratch import scratch_scope
 from millrace.sources.stage import Stage
 from millrace.sources.table import Table
 from millrace.sources.warehouse import Warehouse

@@ -9,9 +9,9 @@ from millrace.plans.inputs import EMPLOYEE_RAW, read_input
 from millrace.plans.workforce import pay, reports
 from millrace.plans.workforce.job import EMPLOYEE_CSV, WorkforceJob
 from millrace.plans.workforce.refine import Thresholds, refine, salary_overflows
+from millrace.scratch import scratch_folder
 from millrace.sources.landing import land_lines
 from millrace.sources.loading import load_faultless_files
-from millrace.sources.scratch import scratch_folder
 from millrace.sources.stage import Stage
 from millrace.sources.table import Table
 from millrace.sources.warehouse import Warehouse

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.sources.folder import Folder, OwnFolder
+from millrace.folder import Folder, OwnFolder
 
 _made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
 

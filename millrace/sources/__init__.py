@@ -1 +1 @@
-"""Where rows come from and go to: stages, file formats, loaders, tables and scratch space."""
+"""Where rows come from and go to: stages, file formats, loaders and tables."""

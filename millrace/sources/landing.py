@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.sources.folder import Folder
+from millrace.folder import Folder
 from millrace.sources.stage import Stage
 
 LINES_PER_PART = 500_000

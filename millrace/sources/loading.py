@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import unmatched
+from millrace.scratch import materialize
 from millrace.sources.formats import FileFormat
-from millrace.sources.scratch import materialize
 from millrace.sources.table import Table, as_struct
 
 QUARANTINE = "file_name string, line_no bigint, reason string, line_text string"

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.folder import Folder
 from millrace.operators import history
-from millrace.sources.folder import Folder
 from millrace.sources.table import Table, as_struct
 
 CHANGE_COLUMNS = "row_id bigint, seq bigint, change_type string"

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from millrace.sources.folder import Folder, escape_glob
+from millrace.folder import Folder, escape_glob
+from millrace.scratch import materialize
 from millrace.sources.formats import FileFormat
-from millrace.sources.scratch import materialize
 from millrace.sources.table import ANY_FILE_AGE
 
 # A backlog is loaded in steps of this size, so that a failure costs one step at most.
@@ -52,9 +52,11 @@ class Stage:
 
     def files(self) -> DataFrame:
         """`file_name`, `size_bytes` and `last_modified` of each file that isn't empty."""
-        reader = self.folder.spark.read.format("binaryFile")
+        spark = self.folder.spark
+        # No content is read, so the listing needs far fewer tasks than the files' sizes suggest.
         return (
-            self._scan(reader, _FILE_LISTING)
+            self._scan(spark.read.format("binaryFile"), _FILE_LISTING)
+            .coalesce(spark.sparkContext.defaultParallelism)
             .groupBy(self._decoded(F.col("file_name")).alias("file_name"))
             .agg(
                 F.sum("length").alias("size_bytes"),

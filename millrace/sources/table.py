@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from millrace.sources.folder import Folder, OwnFolder, escape_glob
-from millrace.sources.scratch import scratch_folder
+from millrace.folder import Folder, OwnFolder, escape_glob
+from millrace.scratch import scratch_folder
 
 # A file stream ignores files this much older than the newest one; Spark's default is a week.
 ANY_FILE_AGE = "36500d"

@@ -10,8 +10,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from millrace.sources.folder import Folder
-from millrace.sources.scratch import scratch_folder
+from millrace.folder import Folder
+from millrace.scratch import scratch_folder
 from millrace.sources.table import Table
 
 _IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_]*")

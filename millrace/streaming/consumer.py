@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millrace.sources.folder import Folder
+from millrace.folder import Folder
+from millrace.scratch import scratch_scope
 from millrace.sources.formats import FileFormat
-from millrace.sources.scratch import scratch_scope
 from millrace.sources.stage import Stage
 from millrace.sources.table import Table, labels_of_files
 

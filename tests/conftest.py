@@ -5,8 +5,8 @@ from contextlib import contextmanager
 
 import pytest
 
+from millrace.folder import Folder
 from millrace.session import build_session
-from millrace.sources.folder import Folder
 from millrace.sources.stage import Stage
 from millrace.sources.warehouse import Warehouse
 from tests import awkward

@@ -1,6 +1,7 @@
 """The command line, on made-up files."""
 
 import json
+import re
 
 import pytest
 
@@ -44,6 +45,15 @@ def test_all_jobs_run_again_are_replaced_and_can_be_queried(
     assert "Ada Lind" in capsys.readouterr().out
 
 
+def test_ready_made_queries_are_listed_and_run_by_name(spark, empty_tables, tmp_path, capsys):
+    main(["list-queries"])
+    assert re.search(r"^long_tenure_count +The number of", capsys.readouterr().out, re.MULTILINE)
+    main(["query", "long_tenure_count", empty_tables, f"--output={tmp_path}/count"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/count"), [(0,)])
+    with pytest.raises(SystemExit):
+        main(["query", "short_tenure_count", empty_tables])
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [

@@ -119,6 +119,9 @@ def test_the_purchases_job_finishes_a_batch_that_failed_halfway(
     tied = spark.table(f"{warehouse.prefix}purchases_top_region")
     assert_rows(tied, [("North", 5.0), (None, 5.0)])
 
+    job.ingest(upload({"c.json": '[{"region": "North", "totalsales": 1}]'})).catch_up()
+    assert_rows(spark.table(f"{warehouse.prefix}purchases_top_region"), [("North", 6.0)])
+
 
 def test_the_company_sales_job_defines_its_views(warehouse, upload):
     products = {"laptop": {"units_sold": 3, "revenue": 30}, "smartphone": {"revenue": "n/a"}}

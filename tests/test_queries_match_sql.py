@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 
+from millrace.plans.catalogue import ready_made_queries
 from millrace.plans.company_sales import queries as company_sales
 from millrace.plans.company_sales import sql as company_sales_sql
 from millrace.plans.products import queries as products
@@ -122,3 +123,8 @@ def test_query_matches_its_sql(spark, sample_tables, awkward_tables, empty_table
     folders = (sample_tables, awkward_tables, empty_tables)
     for result in side_by_side(spark, [partial(check, folder) for folder in folders]):
         assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan_of(result))
+
+
+def test_only_the_estimates_have_no_sql():
+    unstated = ready_made_queries().keys() - {query.__name__ for query, _ in STATED}
+    assert unstated == {"approx_salary_cutoffs", "approx_customers_by_country", "customer_segments"}

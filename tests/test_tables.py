@@ -6,9 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from millrace.folder import Folder
+from millrace.scratch import materialize, scratch_folder, scratch_scope
 from millrace.session import side_by_side
-from millrace.sources.folder import Folder
-from millrace.sources.scratch import materialize, scratch_folder, scratch_scope
 from millrace.sources.table import VERSIONS_KEPT, Table, literal_rows
 from millrace.sources.warehouse import View, Warehouse
 from tests.compare import assert_rows

@@ -32,6 +32,7 @@ class Folder:
 
     @property
     def name(self) -> str:
+        """The last piece of the path."""
         return self.path.rstrip("/").rpartition("/")[2]
 
     def uri(self) -> str:
@@ -40,6 +41,7 @@ class Folder:
         return path.toUri().toString()
 
     def exists(self) -> bool:
+        """Whether anything is at the path."""
         file_system, path = self._open()
         return file_system.exists(path)
 
@@ -72,6 +74,7 @@ class Folder:
         return sorted(self.entries(), key=lambda name: int(name.rpartition("=")[2]))
 
     def create(self) -> Folder:
+        """Make the folder and its parents, if they are missing."""
         file_system, path = self._open()
         file_system.mkdirs(path)
         return self
@@ -102,5 +105,6 @@ class OwnFolder(Folder):
         return cls(folder.spark, folder.create().path)
 
     def remove(self) -> None:
+        """Delete the folder with all that is in it."""
         file_system, path = self._open()
         file_system.delete(path, True)

@@ -1,16 +1,12 @@
 """Parse JSON text into variants and flatten arrays and objects into rows, without a shuffle."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions.variant import read_value, scalar_type
-from millrace.scratch import materialize
-
-LEVELS_PER_PASS = 7
+from millrace.functions.variant import read_value
 
 
 def parse_json(rows: DataFrame, text: str, into: str) -> DataFrame:
@@ -19,14 +15,14 @@ def parse_json(rows: DataFrame, text: str, into: str) -> DataFrame:
     It is null unless the text is exactly one standard JSON value without a repeated key.
     """
     # Spark's parser stops after the first value and ignores what follows it. Inside an array, the
-    # text has to end where its own checksum begins, and no text can contain that.
+    # text has to end where its own checksum begins, which no text contains by accident.
     checksum = F.xxhash64(text)
     framed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
     complete = F.try_variant_get("_framed", "$[1]", "bigint") == checksum
     parsed = rows.withColumn("_framed", F.try_parse_json(framed))
     # Exploding hands the document over as it is, where a path lookup would encode it again.
     return (
-        _children(parsed, F.when(complete, F.col("_framed")), outer=True)
+        with_children(parsed, F.when(complete, F.col("_framed")), outer=True)
         .where("_pos IS DISTINCT FROM 1")
         .select(*(name for name in rows.columns if name != into), F.col("_child").alias(into))
     )
@@ -34,7 +30,7 @@ def parse_json(rows: DataFrame, text: str, into: str) -> DataFrame:
 
 def flatten_array(rows: DataFrame, array: Column, index: str, element: str) -> DataFrame:
     """One row per element of the variant `array`, numbered from 0. Other values give no row."""
-    children = _children(rows, array, outer=False).where(F.col("_key").isNull())
+    children = with_children(rows, array, outer=False).where(F.col("_key").isNull())
     return children.select(
         *rows.columns, F.col("_pos").cast("bigint").alias(index), F.col("_child").alias(element)
     )
@@ -65,38 +61,14 @@ def flatten_keyed(
     return rows
 
 
-def count_paths(documents: DataFrame, document_id: str, document: str) -> DataFrame:
-    """Count the values, and the documents that have any, per `json_path` and `json_type`.
-
-    The top-level value is at '$'; an element adds '[]' to the path and a member '.<name>'. One
-    pass descends `LEVELS_PER_PASS` levels, and only what lies deeper goes into the next.
-    """
-    values = documents.select(
-        document_id,
-        F.lit("$").alias("json_path"),
-        F.col(document).alias("value"),
-        F.lit(1).alias("value_count"),
-    )
-    counted = []
-    while True:
-        found = materialize(
-            _descend(values, document_id)
-            .groupBy(document_id, "json_path", "json_type", "deeper")
-            .agg(F.sum("value_count").alias("value_count"))
-        )
-        counted.append(found.where(F.col("deeper").isNull()))
-        deeper = found.where(F.col("deeper").isNotNull())
-        if deeper.isEmpty():
-            break
-        value = F.parse_json("deeper").alias("value")
-        values = deeper.select(document_id, "json_path", value, "value_count")
+def with_children(rows: DataFrame, parent: Column, outer: bool) -> DataFrame:
+    """Add `_pos`, `_key` and `_child` for each child of `parent`; array elements have no key."""
+    functions = rows.sparkSession.tvf
+    explode = functions.variant_explode_outer if outer else functions.variant_explode
     return (
-        reduce(DataFrame.unionByName, counted)
-        .groupBy("json_path", "json_type")
-        .agg(
-            F.sum("value_count").alias("value_count"),
-            F.count_distinct(document_id).alias("doc_count"),
-        )
+        rows.withColumn("_parent", parent)
+        .lateralJoin(explode(F.col("_parent").outer()))
+        .toDF(*rows.columns, "_parent", "_pos", "_key", "_child")
     )
 
 
@@ -106,45 +78,3 @@ def _nested_member(levels: list[tuple[str, StructType]]) -> str:
     if inner:
         members.append(_nested_member(inner))
     return f"`{name}`: map<string, struct<{', '.join(members)}>>"
-
-
-def _descend(values: DataFrame, document_id: str) -> DataFrame:
-    """A row with `json_type` per value in reach, and one with JSON text in `deeper` for the rest.
-
-    Flattening level by level repeats a parent for each child, so only the first child carries
-    the parent's entry on.
-    """
-    path, value, entries = F.col("json_path"), F.col("value"), F.col("entries")
-    no_text = F.lit(None).cast("string")
-
-    def with_entry(json_type: Column, deeper: Column) -> Column:
-        entry = F.struct(path, json_type.alias("json_type"), deeper.alias("deeper"))
-        return F.when(value.isNull(), entries).otherwise(F.array_append(entries, entry))
-
-    none = F.array().cast("array<struct<json_path:string,json_type:string,deeper:string>>")
-    own_type = (
-        F.when(F.col("_key").isNotNull(), "object")
-        .when(F.col("_pos").isNotNull(), "array")
-        .otherwise(scalar_type(value))
-    )
-    step = F.coalesce(F.concat(F.lit("."), "_key"), F.lit("[]"))
-    next_level = [
-        F.when(F.col("_pos") > 0, none).otherwise(with_entry(own_type, no_text)).alias("entries"),
-        F.when(F.col("_pos").isNotNull(), F.concat(path, step)).alias("json_path"),
-        F.col("_child").alias("value"),
-    ]
-    rows = values.withColumn("entries", none)
-    for _ in range(LEVELS_PER_PASS):
-        rows = _children(rows, value, outer=True).select(document_id, "value_count", *next_level)
-    return rows.select(document_id, "value_count", F.inline(with_entry(no_text, F.to_json(value))))
-
-
-def _children(rows: DataFrame, parent: Column, outer: bool) -> DataFrame:
-    """Add `_pos`, `_key` and `_child` for each child of `parent`; array elements have no key."""
-    functions = rows.sparkSession.tvf
-    explode = functions.variant_explode_outer if outer else functions.variant_explode
-    return (
-        rows.withColumn("_parent", parent)
-        .lateralJoin(explode(F.col("_parent").outer()))
-        .toDF(*rows.columns, "_parent", "_pos", "_key", "_child")
-    )

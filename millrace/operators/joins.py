@@ -32,33 +32,24 @@ class Lookup:
 
         It must have the key's type. A null key finds a partner only with `match_null`.
         """
-        on, types = on or self.key, dict(rows.dtypes)
-        key_type = dict(self.rows.dtypes)[self.key]
-        if types[on] != key_type:
-            raise TypeError(f"{on} is {types[on]}, but the key it is joined to is {key_type}")
-        partners = self.rows.withColumnRenamed(self.key, "_partner")
+        on = on or self.key
+        own_type, key_type = dict(rows.dtypes)[on], dict(self.rows.dtypes)[self.key]
+        if own_type != key_type:
+            raise TypeError(f"{on} is {own_type}, but the key it is joined to is {key_type}")
         own, other = F.col(on), F.col("_partner")
-        same_key = own.eqNullSafe(other) if match_null else own == other
+        condition = own.eqNullSafe(other) if match_null else own == other
+        partners = self.rows.withColumnRenamed(self.key, "_partner")
         if self._small:
-            return rows.join(F.broadcast(partners), same_key, how).drop("_partner")
-
-        # Hashes stand in for the keys, so that any type will do and null is a key like others.
-        hot = frequent_candidates(rows.select(F.xxhash64(own).alias("hash")), "hash", HOT_SHARE)
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-        def salt_count(key: Column) -> Column:
-            return F.when(F.xxhash64(key).isin(hot), salts).otherwise(1)
+            partners = F.broadcast(partners)
+        else:
+            rows, partners = _salted(rows, own, partners, other)
+            condition &= F.col("_salt") == F.col("_copy")
+        return rows.join(partners, condition, how).drop("_partner", "_salt", "_copy")
 
-        hashable = [name for name, kind in types.items() if not re.search("map<|variant", kind)]
-        # Unlike a random salt, this one is the same when a lost task runs again.
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salt_count(own))
-        every_salt = F.explode(F.sequence(F.lit(0), salt_count(other) - 1))
-        copies = partners.withColumn("_copy", every_salt)
-        return (
-            rows.withColumn("_salt", salt)
-            .join(copies, same_key & (F.col("_salt") == F.col("_copy")), how)
-            .drop("_partner", "_salt", "_copy")
-        )
+    def absent_from(self, table: DataFrame) -> DataFrame:
+        """The stored rows whose key `table` lacks. If they are few, no other key is shuffled."""
+        present = table.select(self.key).distinct().join(self.rows, self.key, "left_semi")
+        return self.rows.join(present, self.key, "left_anti")
 
 
 def unmatched(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -75,6 +66,24 @@ def _keys_of(rows: DataFrame, key: str) -> Lookup:
     return Lookup(rows.select(key).where(F.col(key).isNotNull()).distinct(), key)
 
 
+def _salted(
+    rows: DataFrame, key: Column, partners: DataFrame, partner_key: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row a `_salt`, 0 unless its key is hot, and each partner a `_copy` per salt."""
+    # Hashes stand in for the keys, so that any type will do and null is a key like others.
+    hot = frequent_candidates(rows.select(F.xxhash64(key).alias("hash")), "hash", HOT_SHARE)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def salt_count(of_key: Column) -> Column:
+        return F.when(F.xxhash64(of_key).isin(hot), partitions).otherwise(1)
+
+    hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    # Unlike a random salt, this one is the same when a lost task runs again.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salt_count(key))
+    every_salt = F.explode(F.sequence(F.lit(0), salt_count(partner_key) - 1))
+    return rows.withColumn("_salt", salt), partners.withColumn("_copy", every_salt)
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()

@@ -5,10 +5,9 @@ batch never shuffles the target, and a large one can be salted where the target
 full outer join would allow neither.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.conflicts import conflicts
@@ -16,9 +15,6 @@ from millrace.operators.joins import Lookup, unmatched
 from millrace.operators.merge_rule import MergeRule
 from millrace.scratch import materialize
 
-# One pass holds a key's entries in an array, with at most one entry per load.
-LOADS_PER_PASS = 64
-
 
 class MergeConflict(ValueError):
     """Several source rows would overwrite one target row, and no order says which is last."""
@@ -44,7 +40,7 @@ def merge(
         incoming = Lookup(last_values(source, rule, order_by), rule.key)
         matched = incoming.join(target)
         inserted = (
-            _unseen(incoming, target)
+            incoming.absent_from(target)
             .select(rule.key, "incoming.*")
             .unionByName(source.where(F.col(rule.key).isNull()).select(rule.columns))
         )
@@ -74,59 +70,6 @@ def last_values(
     )
 
 
-def merge_loads(
-    target: DataFrame,
-    source: DataFrame,
-    rule: MergeRule,
-    load: str,
-    order_by: Sequence[str],
-    stamp: str | None = None,
-) -> DataFrame:
-    """The target after one `merge` per value of the source's column `load`, in ascending order.
-
-    Each load is judged against the state that the one before left, yet the target is read once per
-    `LOADS_PER_PASS` loads. Its column `stamp`, if named, gets the load that last wrote each row.
-    """
-    merged = target
-    for replayed in _replay_in_passes(target, source, rule, load, order_by, stamp):
-        merged = replayed.select(target.columns)
-    return merged
-
-
-def audit_loads(
-    target: DataFrame, source: DataFrame, rule: MergeRule, load: str, order_by: Sequence[str]
-) -> DataFrame:
-    """What each merge of `merge_loads` does, and the target's size after it."""
-    this_load = F.col(load)
-    outcome = (
-        F.when(this_load == F.col("_inserted_by"), "inserted")
-        .when(F.array_contains("_updated_by", this_load), "updated")
-        .otherwise("unchanged")
-    )
-    outcomes = [source.select(load, F.lit("source").alias("outcome"))] + [
-        replayed.withColumn(load, F.explode("_loads")).select(load, outcome.alias("outcome"))
-        for replayed in _replay_in_passes(target, source, rule, load, order_by, stamp=None)
-    ]
-    one_row_per_load = (
-        reduce(DataFrame.unionByName, outcomes)
-        .groupBy(load)
-        .agg(
-            *(
-                F.count_if(F.col("outcome") == name).alias(f"{name}_rows")
-                for name in ("source", "inserted", "updated", "unchanged")
-            )
-        )
-    )
-    size = target.select(F.count("*")).scalar() + F.sum("inserted_rows").over(Window.orderBy(load))
-    return one_row_per_load.withColumn("dimension_rows", size)
-
-
-def _unseen(entries: Lookup, target: DataFrame) -> DataFrame:
-    """The entries whose key the target lacks. If they are few, only their keys are shuffled."""
-    seen = target.select(entries.key).distinct().join(entries.rows, entries.key, "left_semi")
-    return entries.rows.join(seen, entries.key, "left_anti")
-
-
 def _match_unordered(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
     """Give each target row, as `incoming`, the one source row that overwrites it, if any."""
     found = materialize(conflicts(target, source, rule))
@@ -144,78 +87,3 @@ def _match_unordered(target: DataFrame, source: DataFrame, rule: MergeRule) -> D
     candidates = source.groupBy(rule.key).agg(F.array(*extremes).alias("_candidates"))
     differing = F.filter("_candidates", lambda values: rule.overwrites(rule.values(), values))
     return Lookup(candidates, rule.key).join(target).withColumn("incoming", F.get(differing, 0))
-
-
-def _replay_in_passes(
-    target: DataFrame,
-    source: DataFrame,
-    rule: MergeRule,
-    load: str,
-    order_by: Sequence[str],
-    stamp: str | None,
-) -> Iterator[DataFrame]:
-    """`_replay` the first `LOADS_PER_PASS` loads, then the next ones on that result, and so on."""
-    waiting = source
-    while True:
-        beyond = waiting.select(load).distinct().orderBy(load).offset(LOADS_PER_PASS).first()
-        if beyond is None:
-            yield _replay(target, waiting, rule, load, order_by, stamp)
-            return
-        in_pass = waiting.where(F.col(load) < beyond[0])
-        replayed = materialize(_replay(target, in_pass, rule, load, order_by, stamp))
-        yield replayed
-        target, waiting = replayed.select(target.columns), source.where(F.col(load) >= beyond[0])
-
-
-def _replay(
-    target: DataFrame,
-    source: DataFrame,
-    rule: MergeRule,
-    load: str,
-    order_by: Sequence[str],
-    stamp: str | None,
-) -> DataFrame:
-    """The merged rows, each with the `_loads` that met it, `_inserted_by` and `_updated_by`."""
-    key, entries = rule.key, F.col("_entries")
-    entry = F.struct(F.col(load).alias("load"), "incoming")
-    by_key = last_values(source, rule, order_by, within=[load]).groupBy(key)
-    per_key = Lookup(by_key.agg(F.sort_array(F.collect_list(entry)).alias("_entries")), key)
-    keyless = (
-        source.where(F.col(key).isNull())
-        .withColumn("incoming", rule.values())
-        .select(key, F.array(entry).alias("_entries"))
-    )
-    inserted = _unseen(per_key, target).unionByName(keyless)
-    rows = per_key.join(target).unionByName(
-        inserted.select(
-            key,
-            entries,
-            entries[0]["load"].alias("_inserted_by"),
-            *(entries[0]["incoming"][name].alias(name) for name in rule.attributes),
-        ),
-        allowMissingColumns=True,
-    )
-
-    def apply(state: Column, offer: Column) -> Column:
-        overwritten = F.struct(
-            offer["incoming"].alias("values"),
-            F.array_append(state["updated_by"], offer["load"]).alias("updated_by"),
-        )
-        changes = rule.overwrites(state["values"], offer["incoming"])
-        return F.when(changes, overwritten).otherwise(state)
-
-    no_loads = F.slice(entries["load"], 1, 0)
-    start = F.struct(rule.values().alias("values"), no_loads.alias("updated_by"))
-    final = F.col("_final")
-    results = {
-        name: F.when(final.isNull(), F.col(name)).otherwise(final["values"][name])
-        for name in rule.attributes
-    }
-    results |= {"_loads": entries["load"], "_updated_by": final["updated_by"]}
-    if stamp is not None:
-        results[stamp] = F.coalesce(F.array_max(final["updated_by"]), "_inserted_by", stamp)
-    return (
-        rows.withColumn("_final", F.aggregate(entries, start, apply))
-        .withColumns(results)
-        .drop("_entries", "_final")
-    )

@@ -22,6 +22,7 @@ class MergeRule:
 
     @property
     def columns(self) -> list[str]:
+        """The key and the attributes."""
         return [self.key, *self.attributes]
 
     def values(self) -> Column:

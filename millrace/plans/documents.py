@@ -50,9 +50,11 @@ class DocumentJob:
         self.unreadable = warehouse.table(audit, "unreadable_values", UNREADABLE_VALUES)
 
     def main_tables(self) -> list[Table]:
+        """The tables that the job exists to fill."""
         return [self.raw, self.flat]
 
     def tables(self) -> list[Table]:
+        """All tables that the job writes to."""
         return [*self.main_tables(), self.quarantine, self.unreadable]
 
     def run(self, stage: Stage) -> None:

@@ -44,4 +44,5 @@ def read_documents(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def parse_documents(staged: DataFrame) -> DataFrame:
+    """Turn the text in `json_data` into a variant, which is null for an invalid document."""
     return parse_json(staged, "json_data", into="json_data")

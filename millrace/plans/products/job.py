@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.operators.backlog import LoadByLoad
 from millrace.operators.merge_rule import MergeRule
 from millrace.plans.inputs import PRODUCT
 from millrace.scratch import scratch_scope
@@ -45,9 +46,11 @@ class ProductJob:
         self.quarantine = warehouse.table("products_audit", "rejected_lines", QUARANTINE)
 
     def main_tables(self) -> list[Table]:
+        """The tables that the job exists to fill."""
         return [self.source, self.dimension]
 
     def tables(self) -> list[Table]:
+        """All tables that the job writes to."""
         return [*self.main_tables(), self.quarantine]
 
     def run(self, stage: Stage) -> StreamingQuery | None:
@@ -61,8 +64,8 @@ class ProductJob:
 
     def recurring_merge(self) -> Consumer:
         """The consumer that applies the source's new loads to the dimension, one after another."""
-        merge = merge_into(self.dimension, PRODUCT_RULE, "load_seq", ["file_name", "line_no"])
-        return Consumer.of_table(self.source, _MERGE, merge)
+        loads = LoadByLoad(PRODUCT_RULE, "load_seq", order_by=["file_name", "line_no"])
+        return Consumer.of_table(self.source, _MERGE, merge_into(self.dimension, loads))
 
     def load_new(self, stage: Stage) -> None:
         """List the stage and `load` its entries: the full extract first, the others by name."""

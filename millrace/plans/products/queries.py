@@ -5,10 +5,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.backlog import LoadByLoad
 from millrace.operators.conflicts import conflicts
 from millrace.operators.frequent import frequent_keys
 from millrace.operators.joins import unmatched
-from millrace.operators.merge import MergeConflict, audit_loads, merge
+from millrace.operators.merge import MergeConflict, merge
 from millrace.operators.merge_rule import MergeRule
 from millrace.operators.versions import version_history
 from millrace.plans.inputs import PRODUCT, read_documents, read_input
@@ -25,6 +26,7 @@ from millrace.streaming.replay import Replay, catch_up_and_fail, first_and_rest,
 from millrace.streaming.sinks import RunningTable, merge_into
 
 _SOURCE_ORDER = ["load_seq", "row_id"]
+_LOAD_BY_LOAD = LoadByLoad(PRODUCT_RULE, "load_seq", order_by=["row_id"])
 
 
 def product_dimension_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -93,7 +95,7 @@ def merge_change_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def merge_audit_by_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What merging the source load by load inserts, updates and leaves unchanged."""
-    return audit_loads(*_target_and_source(spark, sf_dir), PRODUCT_RULE, "load_seq", ["row_id"])
+    return _LOAD_BY_LOAD.audit(*_target_and_source(spark, sf_dir))
 
 
 def product_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -123,7 +125,7 @@ def stream_scd1(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Let the recurring merge apply the loads as they arrive, and return the stored dimension."""
     target, source = _target_and_source(spark, sf_dir)
     dimension, loads = Table.scratch_copy(target), Replay(source, F.col("load_seq"))
-    handler = merge_into(dimension, PRODUCT_RULE, "load_seq", ["row_id"])
+    handler = merge_into(dimension, _LOAD_BY_LOAD)
     recurring_merge = Consumer.of_table(loads.source, "dimension", handler)
     for deliver in (loads.deliver_next, loads.deliver_rest):
         deliver()
@@ -135,7 +137,7 @@ def stream_scd1_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Suspend the merge after one load, resume it through a failure, and return the dimension."""
     dimension = Table.scratch(spark, f"{PRODUCT}, last_load bigint")
     loads = Replay(read_input(spark, sf_dir, "product_src"), F.col("load_seq"))
-    handler = merge_into(dimension, PRODUCT_RULE, "load_seq", ["row_id"], stamp="last_load")
+    handler = merge_into(dimension, replace(_LOAD_BY_LOAD, stamp="last_load"))
     recurring_merge = Consumer.of_table(loads.source, "dimension", handler)
     loads.deliver_next()
     recurring_merge.catch_up()

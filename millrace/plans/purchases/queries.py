@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.flatten import count_paths
+from millrace.operators.paths import count_paths
 from millrace.plans.documents import DocumentJob
 from millrace.plans.inputs import parse_documents, read_documents, read_input
 from millrace.plans.purchases import customers, reports, segments, trends

@@ -29,6 +29,7 @@ class DailySales:
         self._totals.add(_entries(purchases, F.col("purchasedate")), label)
 
     def read(self) -> DataFrame:
+        """The summary, with totals to the cent."""
         return self._totals.read().withColumn("total_sales", to_cents("total_sales"))
 
 

@@ -33,9 +33,11 @@ class RecoveryJob:
         self.employee = warehouse.table("recovery_data", "employee", RECOVERED_EMPLOYEE)
 
     def main_tables(self) -> list[Table]:
+        """The tables that the job exists to fill."""
         return [self.employee]
 
     def tables(self) -> list[Table]:
+        """All tables that the job writes to."""
         return [self.employee, self.log.changes, self.log.statements]
 
     def run(self, employees: DataFrame) -> None:

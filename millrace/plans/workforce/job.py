@@ -43,33 +43,40 @@ class WorkforceJob:
 
     @cached_property
     def raw(self) -> Table:
+        """One typed row per good CSV line."""
         return self.warehouse.table("workforce_raw", "employee_raw", EMPLOYEE_RAW)
 
     @cached_property
     def quarantine(self) -> Table:
+        """The CSV lines that could not be loaded."""
         return self.warehouse.table("workforce_audit", "rejected_lines", QUARANTINE)
 
     @cached_property
     def refined(self) -> Table:
+        """The employees with their derived columns."""
         return self.warehouse.table("workforce_refined", "employee_transformed", EMPLOYEE_REFINED)
 
     @cached_property
     def overflows(self) -> Table:
+        """The raw rows whose salary is too large to annualize."""
         return self.warehouse.table("workforce_audit", "salary_overflows", EMPLOYEE_RAW)
 
     @cached_property
     def payroll(self) -> RunningTable:
+        """Headcount and annual pay per department and level, which `ingest` keeps current."""
         table = self.warehouse.table("workforce_reports", "payroll", PAYROLL)
         return RunningTable.of_totals(table, _PAYROLL_KEYS)
 
     @cached_property
     def report_tables(self) -> dict[str, Table]:
+        """The table of each of the `reports`."""
         return {
             name: self.warehouse.table("workforce_reports", name, rows.schema)
             for name, rows in self.reports().items()
         }
 
     def main_tables(self) -> list[Table]:
+        """The tables that the job exists to fill."""
         return [self.raw, self.refined]
 
     def tables(self) -> list[Table]:

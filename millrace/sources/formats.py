@@ -34,9 +34,11 @@ class CsvFormat:
 
     @property
     def columns(self) -> list[str]:
+        """The names of the fields, in file order."""
         return as_struct(self.schema).names
 
     def reader_options(self) -> dict[str, str]:
+        """The options by which Spark's text reader gives one row per record."""
         return {} if self.record_delimiter is None else {"lineSep": self.record_delimiter}
 
     def parse(self, lines: DataFrame) -> DataFrame:
@@ -71,6 +73,7 @@ class JsonFormat:
     whole_file: bool = False
 
     def reader_options(self) -> dict[str, str]:
+        """The options by which Spark's text reader gives one row per record."""
         return {"wholetext": "true"} if self.whole_file else {"lineSep": "\n"}
 
     def parse(self, lines: DataFrame) -> DataFrame:

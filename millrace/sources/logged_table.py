@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from millrace.folder import Folder
 from millrace.operators import history
+from millrace.scratch import materialize
 from millrace.sources.table import Table, as_struct
 
 CHANGE_COLUMNS = "row_id bigint, seq bigint, change_type string"
@@ -68,7 +69,7 @@ class LoggedTable:
 
         This is no rollback: later inserts and edits stay. Returns the rows under their old ids.
         """
-        lost = history.lost_rows(self.changes.read(), self.seq_of(before), key)
+        lost = materialize(history.lost_rows(self.changes.read(), self.seq_of(before), key))
         self.insert(lost.drop("row_id", "seq"), statement_id)
         return lost
 

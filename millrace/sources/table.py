@@ -98,6 +98,7 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
+        """The declared column names, in order."""
         return self.schema.names
 
     def read(self) -> DataFrame:

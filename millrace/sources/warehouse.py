@@ -73,6 +73,7 @@ class Warehouse:
 
     @property
     def spark(self) -> SparkSession:
+        """The session in whose catalog the tables are entered."""
         return self.root.spark
 
     def table(self, namespace: str, name: str, schema: StructType | str) -> CatalogTable:

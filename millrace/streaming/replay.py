@@ -29,6 +29,7 @@ class Replay:
             self.source.adopt(self._waiting.popleft())
 
     def deliver_rest(self) -> None:
+        """Let all remaining instalments arrive."""
         while self._waiting:
             self.deliver_next()
 

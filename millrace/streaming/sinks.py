@@ -8,9 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from millrace.operators.backlog import LoadByLoad
 from millrace.operators.history import net_changes
-from millrace.operators.merge import merge_loads
-from millrace.operators.merge_rule import MergeRule
 from millrace.operators.ranking import latest
 from millrace.operators.totals import add_up
 from millrace.sources.table import Table, conform
@@ -63,6 +62,7 @@ class RunningTable:
             self.table.append(self.combine(rows), label)
 
     def read(self) -> DataFrame:
+        """The result so far, including the batches that have not been folded in yet."""
         labels = self.table.labels()
         if len(labels) > 1:
             return conform(self.combine(self.table.read()), self.table.schema)
@@ -77,13 +77,11 @@ class RunningTable:
         )
 
 
-def merge_into(
-    table: Table, rule: MergeRule, load: str, order_by: Sequence[str], stamp: str | None = None
-) -> BatchHandler:
-    """Apply the loads in each batch by `merge_loads`. A backlog costs one rewrite of the table."""
+def merge_into(table: Table, loads: LoadByLoad) -> BatchHandler:
+    """Merge the loads of each batch into `table`. A backlog of them costs one rewrite."""
 
     def handle(batch: DataFrame, label: str) -> None:
         if not table.holds(label) and not batch.isEmpty():
-            table.replace(merge_loads(table.read(), batch, rule, load, order_by, stamp), label)
+            table.replace(loads.merge(table.read(), batch), label)
 
     return handle

@@ -6,13 +6,8 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from millrace.operators.flatten import (
-    LEVELS_PER_PASS,
-    count_paths,
-    flatten_array,
-    flatten_keyed,
-    parse_json,
-)
+from millrace.operators.flatten import flatten_array, flatten_keyed, parse_json
+from millrace.operators.paths import LEVELS_PER_PASS, count_paths
 from millrace.sources.table import as_struct
 from tests.awkward import BARE_DOCUMENTS, INVALID_DOCUMENTS
 from tests.compare import assert_rows

@@ -6,9 +6,9 @@ from random import Random
 
 import pytest
 
-from millrace.operators import merge as merging
+from millrace.operators.backlog import LoadByLoad
 from millrace.operators.conflicts import conflicts
-from millrace.operators.merge import MergeConflict, audit_loads, merge, merge_loads
+from millrace.operators.merge import MergeConflict, merge
 from millrace.operators.merge_rule import MergeRule
 from millrace.sources.table import Table
 from tests.compare import assert_rows, rows_of
@@ -57,8 +57,7 @@ def test_merging_again_changes_no_row_with_a_key(spark, rule):
 
 @both_rules
 @pytest.mark.parametrize("loads_per_pass", [2, 64])
-def test_loads_merge_one_after_another(spark, monkeypatch, rule, loads_per_pass):
-    monkeypatch.setattr(merging, "LOADS_PER_PASS", loads_per_pass)
+def test_loads_merge_one_after_another(spark, rule, loads_per_pass):
     random = Random(2)
     start = [(*random_row(random, [None, *"abcdef"]), None) for _ in range(12)]
     ids = [None, *"cdefghijklmn"]
@@ -79,8 +78,9 @@ def test_loads_merge_one_after_another(spark, monkeypatch, rule, loads_per_pass)
 
     target = spark.createDataFrame(start, f"{TARGET}, written_by long")
     source = spark.createDataFrame(sent, SOURCE)
-    assert_rows(merge_loads(target, source, rule, "load", ["line"], stamp="written_by"), state)
-    assert_rows(audit_loads(target, source, rule, "load", ["line"]), audit)
+    loads = LoadByLoad(rule, "load", ["line"], "written_by", loads_per_pass)
+    assert_rows(loads.merge(target, source), state)
+    assert_rows(loads.audit(target, source), audit)
 
 
 @both_rules

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from millrace.operators.backlog import LoadByLoad
 from millrace.operators.merge_rule import MergeRule
 from millrace.sources.table import Table
 from millrace.streaming import sinks
@@ -61,7 +62,7 @@ def test_a_repeated_merge_and_an_idle_run_leave_the_dimension_alone(spark):
     columns = "id string, name string, load long"
     source = Table.scratch_copy(spark.createDataFrame([("p", "a", 1), (None, "b", 1)], columns))
     dimension = Table.scratch(spark, "id string, name string")
-    handler = merge_into(dimension, MergeRule("id", ("name",)), "load", ["name"])
+    handler = merge_into(dimension, LoadByLoad(MergeRule("id", ("name",)), "load", ["name"]))
     merge = Consumer.of_table(source, "merge", handler)
     catch_up_and_fail(merge)
     version = dimension.current_version()

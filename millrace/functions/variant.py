@@ -18,7 +18,8 @@ def read_value(json: Column, data_type: DataType, path: str = "$") -> Column:
     """The value at `path` as `data_type`; null if it is missing, JSON null or unreadable.
 
     Text takes strings unescaped and any other value as JSON text. Numbers take JSON numbers and
-    strings that hold a plain number. Dates take yyyy-MM-dd strings.
+    strings that hold a plain number. Dates take yyyy-MM-dd strings. A JSON number with an exponent
+    or more than 38 digits has only the precision of a double.
     """
     from_text = read_text(F.try_variant_get(json, path, "string"), data_type)
     if not isinstance(data_type, NumericType):

@@ -6,7 +6,7 @@ These take parsed documents that are told apart by `doc_id`.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.amounts import disagree, to_cents
+from millrace.functions.amounts import disagree, to_cents, total
 from millrace.plans.company_sales.flatten import LEVELS, company_reports, product_entries
 
 _REPORT = ["doc_id", "companies"]
@@ -54,17 +54,36 @@ def latest_reports(documents: DataFrame) -> DataFrame:
 
     Newest means the greatest `uploaded_at`, then `doc_id`. It stands even if it has no products.
     """
+    return _per_period(documents).select(
+        "companies",
+        "sales_period",
+        "newest.doc_id",
+        "report_count",
+        to_cents("newest.revenue").alias("revenue"),
+        to_cents("newest.units_sold").alias("units_sold"),
+    )
+
+
+def restated_revenue(documents: DataFrame) -> DataFrame:
+    """Per company, the revenue of all its reports with a period, and of the newest ones only."""
+    per_company = _per_period(documents).groupBy("companies")
+    return per_company.agg(
+        F.sum(F.col("report_count") - 1).alias("superseded_reports"),
+        total("all_revenue").alias("all_revenue"),
+        total("newest.revenue").alias("latest_revenue"),
+    )
+
+
+def _per_period(documents: DataFrame) -> DataFrame:
     figures = F.struct("doc_id", "revenue", "units_sold")
-    newest = F.max_by(figures, F.struct("uploaded_at", "doc_id"))
     return (
         company_reports(documents)
         .where(F.col("sales_period").isNotNull())
         .groupBy("companies", "sales_period")
         .agg(
-            newest["doc_id"].alias("doc_id"),
+            F.max_by(figures, F.struct("uploaded_at", "doc_id")).alias("newest"),
             F.count("*").alias("report_count"),
-            to_cents(newest["revenue"]).alias("revenue"),
-            to_cents(newest["units_sold"]).alias("units_sold"),
+            total("revenue").alias("all_revenue"),
         )
     )
 

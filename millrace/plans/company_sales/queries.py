@@ -90,6 +90,11 @@ def company_latest_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audit.latest_reports(_documents(spark, sf_dir))
 
 
+def company_restated_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each company's revenue with and without the reports that newer ones have replaced."""
+    return audit.restated_revenue(_documents(spark, sf_dir))
+
+
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_documents(spark, sf_dir, "company_docs")
 

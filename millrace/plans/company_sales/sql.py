@@ -121,3 +121,13 @@ WITH newest AS (
 SELECT companies, newest.sales_period, doc_id, report_count,
        round(fsum(revenue), 2) AS revenue, round(fsum(units_sold), 2) AS units_sold
 FROM newest LEFT JOIN ({_PRODUCTS}) USING (doc_id, companies) GROUP BY ALL"""
+
+RESTATED_REVENUE = f"""
+SELECT companies, count(DISTINCT doc_id || '/' || sales_period) FILTER (report_count IS NULL)
+           AS superseded_reports,
+       fsum(leaf.revenue) AS all_revenue,
+       fsum(leaf.revenue) FILTER (report_count IS NOT NULL) AS latest_revenue
+FROM ({_COMPANIES})
+LEFT JOIN ({LATEST_REPORTS}) USING (doc_id, companies, sales_period)
+LEFT JOIN ({_PRODUCTS}) leaf USING (doc_id, companies, sales_period)
+WHERE sales_period IS NOT NULL GROUP BY companies"""

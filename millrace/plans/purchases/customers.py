@@ -7,6 +7,7 @@ from millrace.functions.amounts import to_cents, total
 from millrace.operators.components import connected_components
 from millrace.operators.joins import Lookup
 from millrace.operators.ranking import top
+from millrace.operators.totals import add_up
 from millrace.scratch import materialize
 from millrace.sources.table import Table, as_struct
 from millrace.streaming.sinks import RunningTable
@@ -82,3 +83,15 @@ def identity_groups(purchases: DataFrame) -> DataFrame:
         .withColumn("group_id", F.coalesce("group_id", "customerid"))
     )
     return Lookup(sizes, "group_id").join(customers).fillna({"group_size": 1})
+
+
+def spend_by_person(purchases: DataFrame) -> DataFrame:
+    """Purchases and spending per group of `identity_groups`, with its number of customer ids."""
+    per_email = materialize(
+        purchases.groupBy("customerid", "email").agg(
+            F.count("*").alias("purchase_count"), total("totalsales").alias("total_spend")
+        )
+    )
+    per_id = add_up(per_email.drop("email"), ["customerid"])
+    grouped = per_id.join(identity_groups(per_email), "customerid").drop("customerid")
+    return add_up(grouped, ["group_id", "group_size"])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.paths import count_paths
+from millrace.operators.spelling import unusual_spellings
 from millrace.plans.documents import DocumentJob
 from millrace.plans.inputs import parse_documents, read_documents, read_input
 from millrace.plans.purchases import customers, reports, segments, trends
@@ -86,6 +87,11 @@ def purchase_field_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return field_quality(read_documents(spark, sf_dir, "purchase_docs"))
 
 
+def purchase_spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The variants in case or padding that split a region, country or brand in the reports."""
+    return unusual_spellings(_purchases(spark, sf_dir), ["region", "country", "productbrand"])
+
+
 def json_path_census(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every path and type in the documents, which shows the fields that the flat table misses."""
     return count_paths(read_documents(spark, sf_dir, "purchase_docs"), "doc_id", "json_data")
@@ -106,6 +112,11 @@ def customer_identity_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return customers.identity_groups(_purchases(spark, sf_dir))
 
 
+def spend_by_person(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Spending per person, over all the customer ids that their emails connect."""
+    return customers.spend_by_person(_purchases(spark, sf_dir))
+
+
 def customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's recency, frequency and spending, and the segment learned from them."""
     profiles = segments.customer_profiles(_purchases(spark, sf_dir))

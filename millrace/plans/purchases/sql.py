@@ -94,6 +94,15 @@ FIELD_QUALITY = f"WITH purchases AS MATERIALIZED ({_PURCHASES}) {_QUALITY_PER_FI
 
 UNREADABLE_PURCHASE_VALUES = unreadable_values(_PURCHASES, dict.fromkeys(_FIELDS, "element"))
 
+SPELLING_VARIANTS = f"""
+SELECT column_name, spelling,
+       first_value(spelling) OVER (PARTITION BY column_name, lower(trim(spelling, ' '))
+                                   ORDER BY count(*) DESC, spelling) AS usual,
+       count(*) AS row_count
+FROM (SELECT unnest(['region', 'country', 'productbrand']) AS column_name,
+             unnest([region, country, productbrand]) AS spelling FROM ({_PURCHASES}))
+GROUP BY column_name, spelling QUALIFY spelling <> usual"""
+
 PATH_CENSUS = f"""
 WITH RECURSIVE nodes AS (
     SELECT doc_id, '$' AS json_path, doc AS node
@@ -121,6 +130,10 @@ reach AS (
     UNION SELECT customerid, other FROM reach JOIN links ON one = reached)
 SELECT customerid, min(reached) AS group_id, count(*) AS group_size FROM reach GROUP BY ALL"""
 
+SPEND_BY_PERSON = f"""
+SELECT group_id, group_size, count(*) AS purchase_count, fsum(totalsales) AS total_spend
+FROM ({_PURCHASES}) JOIN ({IDENTITY_GROUPS}) USING (customerid) GROUP BY ALL"""
+
 CUSTOMER_DIMENSION = f"""
 SELECT customerid, name, email, region, country, purchasedate AS last_purchase_date
 FROM ({_PURCHASES}) WHERE customerid IS NOT NULL

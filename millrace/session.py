@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # The jobs run the same plans for every load, so their generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line behind every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

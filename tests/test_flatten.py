@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from datetime import date
+from random import Random
 
 from pyspark.sql import functions as F
 
@@ -24,6 +25,32 @@ def test_only_one_complete_standard_value_is_valid(spark):
     assert_rows(verdicts, [(t, False) for t in invalid] + [(t, True) for t in BARE_DOCUMENTS])
 
 
+def test_damaged_documents_are_judged_as_pythons_strict_parser_judges_them(spark):
+    def refuse(_):
+        raise ValueError
+
+    def unique(pairs):
+        return pairs if len(dict(pairs)) == len(pairs) else refuse(pairs)
+
+    def is_valid(text):
+        try:
+            json.loads(text, parse_constant=refuse, object_pairs_hook=unique)
+        except ValueError:
+            return False
+        return True
+
+    random, texts = Random(1), set()
+    for _ in range(20_000):
+        text = random.choice(['[{"a": -10.5e2, "ab": "\\u00e9\\n"}, null, true]', '{"a":{}}', "10"])
+        for _ in range(random.randrange(1, 4)):
+            at = random.randrange(len(text) + 1)
+            damage = random.choice(["", "", *'[]{}",:.-+01eEab/\\ \t\r\n\f\x00\x7f\xa0'])
+            text = text[:at] + damage + text[at + random.randrange(2) :]
+        texts.add(text)
+    verdicts = parsed(spark, sorted(texts)).select("text", F.isnotnull("doc"))
+    assert_rows(verdicts, [(text, is_valid(text)) for text in texts])
+
+
 def test_a_document_survives_parsing_unchanged(spark):
     document = {"b": [1, 2.5, None, {"é\n": True}], "a": "x", "A": {}}
     stored = parsed(spark, [json.dumps(document)]).select(F.to_json("doc")).first()[0]

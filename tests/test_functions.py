@@ -2,7 +2,7 @@
 
 import math
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 from random import Random
 
 import pytest
@@ -55,6 +55,28 @@ def test_json_values_are_typed_or_null(spark, data_type, expected):
     assert evaluate(spark, read_value(F.parse_json("text"), data_type), expected) == expected
 
 
+def test_long_numbers_are_read_as_python_reads_them(spark):
+    random = Random(2)
+
+    def digits():
+        return str(random.randrange(10 ** random.randrange(1, 21)))
+
+    def as_python_reads(json_text):
+        text = json_text.strip('"')
+        # A variant keeps an unquoted number of more than 38 digits as a double.
+        as_double = text == json_text and len(Decimal(text).as_tuple().digits) > 38
+        nearest = int(Decimal(text).to_integral_value(ROUND_HALF_UP))
+        if abs(nearest) >= 2**63:
+            return float(text), None
+        return float(text), pytest.approx(nearest, rel=1e-15) if as_double else nearest
+
+    numbers = [f"{random.choice(['', '-'])}{digits()}.{digits()[::-1]}" for _ in range(2000)]
+    texts = numbers + [f'"{number}"' for number in numbers]
+    value = F.parse_json("text")
+    both = F.struct(read_value(value, DoubleType()), read_value(value, LongType()))
+    assert evaluate(spark, both, texts) == {text: as_python_reads(text) for text in texts}
+
+
 def test_json_types_and_sizes(spark):
     value = F.parse_json("text")
     expected = {

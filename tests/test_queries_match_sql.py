@@ -55,9 +55,11 @@ STATED = [
     (purchases.bottom_countries, purchases_sql.BOTTOM_COUNTRIES),
     (purchases.purchase_amount_mismatches, purchases_sql.AMOUNT_MISMATCHES),
     (purchases.purchase_field_quality, purchases_sql.FIELD_QUALITY),
+    (purchases.purchase_spelling_variants, purchases_sql.SPELLING_VARIANTS),
     (purchases.json_path_census, purchases_sql.PATH_CENSUS),
     (purchases.top_customers_by_spend, purchases_sql.TOP_CUSTOMERS),
     (purchases.customer_identity_groups, purchases_sql.IDENTITY_GROUPS),
+    (purchases.spend_by_person, purchases_sql.SPEND_BY_PERSON),
     (purchases.customer_dimension_upsert, purchases_sql.CUSTOMER_DIMENSION),
     (purchases.stream_daily_sales, purchases_sql.DAILY_SALES),
     (purchases.monthly_sales_refresh, purchases_sql.MONTHLY_SALES),
@@ -75,6 +77,7 @@ STATED = [
     (company_sales.company_flatten_gaps, company_sales_sql.FLATTEN_GAPS),
     (company_sales.company_totals_reconcile, company_sales_sql.WRONG_TOTALS),
     (company_sales.company_latest_reports, company_sales_sql.LATEST_REPORTS),
+    (company_sales.company_restated_revenue, company_sales_sql.RESTATED_REVENUE),
     (recovery.employee_delete_and_recover, recovery_sql.RECOVERED_EMPLOYEES),
     (recovery.delete_where, recovery_sql.EMPLOYEES_OF_OPEN_DEPARTMENTS),
     (recovery.read_before_statement, recovery_sql.ROWS_BEFORE_LAST_DELETE),

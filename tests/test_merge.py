@@ -108,6 +108,11 @@ def test_conflicts_and_the_unordered_merge_agree_with_trying_all_pairs(spark, ru
     assert_rows(merge(target, spark.createDataFrame(sent, TARGET), rule), merged)
 
 
+def test_the_most_contested_target_row_may_be_neither_the_least_nor_the_greatest(spark):
+    target = spark.createDataFrame([("p", name, 1.0) for name in "abc"], TARGET)
+    assert_rows(conflicts(target, target.where("name <> 'b'"), RULE), [("p", 3, 2, 2)])
+
+
 def test_an_ambiguous_batch_is_refused_and_the_dimension_stays(spark):
     dimension = Table.scratch_copy(spark.createDataFrame([("p", "a", 1.0)], TARGET))
     source = spark.createDataFrame([("p", "b", 1.0), ("p", "b", 1.0), ("q", "c", 2.0)], TARGET)

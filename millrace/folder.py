@@ -56,6 +56,11 @@ class Folder:
         file_system, path = self._open()
         return file_system.getContentSummary(path).getLength()
 
+    def file_count(self) -> int:
+        """The number of files in the folder, at any depth."""
+        file_system, path = self._open()
+        return file_system.getContentSummary(path).getFileCount()
+
     def has_match(self, pattern: str) -> bool:
         """Whether the name of any entry matches the glob `pattern`."""
         file_system, path = (Folder(self.spark, escape_glob(self.path)) / pattern)._open()
@@ -69,10 +74,6 @@ class Folder:
         names = (status.getPath().getName() for status in file_system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def numbered_entries(self) -> list[str]:
-        """The subfolders of a write that was partitioned by an integer, in the order of that."""
-        return sorted(self.entries(), key=lambda name: int(name.rpartition("=")[2]))
-
     def create(self) -> Folder:
         """Make the folder and its parents, if they are missing."""
         file_system, path = self._open()

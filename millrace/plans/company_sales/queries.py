@@ -6,29 +6,31 @@ from millrace.plans.company_sales import audit, reports
 from millrace.plans.company_sales.flatten import COMPANY_SALE, product_entries
 from millrace.plans.company_sales.job import COMPANY_SALES, RUNNING_REVENUE, RunningRevenue
 from millrace.plans.documents import DocumentJob
-from millrace.plans.inputs import parse_documents, read_documents, read_input
-from millrace.scratch import scratch_folder
+from millrace.plans.inputs import parse_documents, read_documents, read_input, stream_input
+from millrace.scratch import scratch_folder, scratch_scope
 from millrace.sources.landing import land_documents
 from millrace.sources.table import Table
 from millrace.sources.warehouse import Warehouse
-from millrace.streaming.replay import Replay, scattered
 
 
 def company_sales_flatten(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the whole job on the staged documents and return the flat table as stored."""
     staged = read_input(spark, sf_dir, "company_docs")
     job = DocumentJob(Warehouse.scratch(spark), COMPANY_SALES)
-    job.run(land_documents(staged, scratch_folder(spark, "stage")))
+    with scratch_scope():
+        job.run(land_documents(staged, scratch_folder(spark, "stage")))
     return job.flat.read()
 
 
 def stream_company_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the documents, with restarts, into a flat table and stored revenue per company."""
+    """Stream the documents, with a restart, into a flat table and stored revenue per company."""
     flat, totals = Table.scratch(spark, COMPANY_SALE), Table.scratch(spark, RUNNING_REVENUE)
     revenue = RunningRevenue(flat, totals)
-    Replay(read_input(spark, sf_dir, "company_docs"), scattered("doc_id")).run(
-        lambda staged, label: revenue.add(parse_documents(staged), label)
-    )
+
+    def handle(staged: DataFrame, label: str) -> None:
+        revenue.add(parse_documents(staged), label)
+
+    stream_input(spark, sf_dir, "company_docs", handle)
     return revenue.totals.read()
 
 

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.folder import Folder
 from millrace.operators.flatten import parse_json
 from millrace.sources.logged_table import CHANGE_COLUMNS, STATEMENTS
+from millrace.streaming.consumer import BatchHandler
+from millrace.streaming.replay import backfill
 
 EMPLOYEE_RAW = (
     "employee_id string, first_name string, last_name string, department string, "
@@ -38,6 +41,11 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def stream_input(spark: SparkSession, folder: str, name: str, handle: BatchHandler) -> None:
+    """Stream one input table through `handle`, in several batches and with a restart."""
+    backfill(Folder.at(spark, f"{folder}/{name}.parquet"), SCHEMAS[name], handle)
+
+
 def read_documents(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of staged documents with `json_data` parsed; it is null for an invalid one."""
     return parse_documents(read_input(spark, folder, name))

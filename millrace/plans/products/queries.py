@@ -12,17 +12,16 @@ from millrace.operators.joins import unmatched
 from millrace.operators.merge import MergeConflict, merge
 from millrace.operators.merge_rule import MergeRule
 from millrace.operators.versions import version_history
-from millrace.plans.inputs import PRODUCT, read_documents, read_input
+from millrace.plans.inputs import PRODUCT, read_documents, read_input, stream_input
 from millrace.plans.products import reports
 from millrace.plans.products.job import FULL_EXTRACT, PRODUCT_CSV, PRODUCT_RULE, ProductJob
 from millrace.plans.purchases.flatten import flatten_purchases
-from millrace.scratch import scratch_folder
+from millrace.scratch import scratch_folder, scratch_scope
 from millrace.sources.landing import land_lines
 from millrace.sources.loading import QUARANTINE, load_good_records
 from millrace.sources.table import Table
 from millrace.sources.warehouse import Warehouse
-from millrace.streaming.consumer import Consumer, pending_changes
-from millrace.streaming.replay import Replay, catch_up_and_fail, first_and_rest, scattered
+from millrace.streaming.replay import catch_up_and_fail, first_and_rest, replay
 from millrace.streaming.sinks import RunningTable, merge_into
 
 _SOURCE_ORDER = ["load_seq", "row_id"]
@@ -32,17 +31,20 @@ _LOAD_BY_LOAD = LoadByLoad(PRODUCT_RULE, "load_seq", order_by=["row_id"])
 def product_dimension_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the whole job, suspended while all loads but the first arrive; return the dimension."""
     job = ProductJob(Warehouse.scratch(spark), interval=None)
-    folder = scratch_folder(spark, "stage")
-    for arrived in first_and_rest(read_input(spark, sf_dir, "product_stage"), "load_seq"):
-        job.run(land_lines(arrived, folder, subfolders=["load_seq"]))
+    with scratch_scope():
+        folder = scratch_folder(spark, "stage")
+        for arrived in first_and_rest(read_input(spark, sf_dir, "product_stage"), "load_seq"):
+            job.run(land_lines(arrived, folder, subfolders=["load_seq"]))
     return job.dimension.read()
 
 
 def load_named_file(spark: SparkSession, sf_dir: str, name: str = FULL_EXTRACT) -> DataFrame:
     """Load only the stage's files called `name`, and return the source table as stored."""
-    stage = land_lines(read_input(spark, sf_dir, "product_stage"), scratch_folder(spark, "stage"))
+    lines = read_input(spark, sf_dir, "product_stage")
     source, quarantine = Table.scratch(spark, PRODUCT), Table.scratch(spark, QUARANTINE)
-    load_good_records(stage.named(name).lines(PRODUCT_CSV), PRODUCT_CSV, source, quarantine)
+    with scratch_scope():
+        named_files = land_lines(lines, scratch_folder(spark, "stage")).named(name)
+        load_good_records(named_files.lines(PRODUCT_CSV), PRODUCT_CSV, source, quarantine)
     return source.read()
 
 
@@ -124,51 +126,54 @@ def sales_against_stock(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_scd1(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Let the recurring merge apply the loads as they arrive, and return the stored dimension."""
     target, source = _target_and_source(spark, sf_dir)
-    dimension, loads = Table.scratch_copy(target), Replay(source, F.col("load_seq"))
-    handler = merge_into(dimension, _LOAD_BY_LOAD)
-    recurring_merge = Consumer.of_table(loads.source, "dimension", handler)
-    for deliver in (loads.deliver_next, loads.deliver_rest):
-        deliver()
-        recurring_merge.catch_up()
+    dimension = Table.scratch_copy(target)
+    with replay(source, "load_seq") as loads:
+        recurring_merge = loads.consumer(merge_into(dimension, _LOAD_BY_LOAD))
+        for deliver in (loads.deliver_next, loads.deliver_rest):
+            deliver()
+            recurring_merge.catch_up()
     return dimension.read()
 
 
 def stream_scd1_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Suspend the merge after one load, resume it through a failure, and return the dimension."""
     dimension = Table.scratch(spark, f"{PRODUCT}, last_load bigint")
-    loads = Replay(read_input(spark, sf_dir, "product_src"), F.col("load_seq"))
-    handler = merge_into(dimension, replace(_LOAD_BY_LOAD, stamp="last_load"))
-    recurring_merge = Consumer.of_table(loads.source, "dimension", handler)
-    loads.deliver_next()
-    recurring_merge.catch_up()
-    loads.deliver_rest()
-    catch_up_and_fail(recurring_merge)
-    # The first restart repeats the merge that was already stored; the second finds nothing new.
-    recurring_merge.catch_up()
-    recurring_merge.catch_up()
+    stamping = replace(_LOAD_BY_LOAD, stamp="last_load")
+    with replay(read_input(spark, sf_dir, "product_src"), "load_seq") as loads:
+        recurring_merge = loads.consumer(merge_into(dimension, stamping))
+        loads.deliver_next()
+        recurring_merge.catch_up()
+        loads.deliver_rest()
+        catch_up_and_fail(recurring_merge)
+        # The first restart repeats the merge that was already stored; the second finds nothing new.
+        recurring_merge.catch_up()
+        recurring_merge.catch_up()
     return dimension.read()
 
 
 def stream_consume_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Copy the source's changes to a table in runs of which one fails, and count what arrived."""
-    loads = Replay(read_input(spark, sf_dir, "product_src"), F.col("load_seq"))
-    consumed = Table.scratch(spark, loads.source.schema)
-    consumer = Consumer.of_table(loads.source, "copy", consumed.append)
-    loads.deliver_next()
-    catch_up_and_fail(consumer)
-    loads.deliver_rest()
-    if not pending_changes(loads.source, "copy").isEmpty():
-        consumer.catch_up()
+    changes = read_input(spark, sf_dir, "product_src")
+    consumed = Table.scratch(spark, changes.schema)
+    with replay(changes, "load_seq") as loads:
+        consumer = loads.consumer(consumed.append)
+        loads.deliver_next()
+        catch_up_and_fail(consumer)
+        loads.deliver_rest()
+        if not loads.pending().isEmpty():
+            consumer.catch_up()
     return reports.changes_per_load(consumed.read())
 
 
 def stream_latest_product(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the source, out of order and with restarts, into each product's newest version."""
+    """Stream the source, in any order and with a restart, into each product's newest version."""
     table = Table.scratch(spark, f"{PRODUCT}, load_seq bigint, row_id bigint")
     newest = RunningTable.of_latest(table, ["productid"], _SOURCE_ORDER)
-    Replay(read_input(spark, sf_dir, "product_src"), scattered("row_id")).run(
-        lambda changes, label: newest.add(changes.where(F.col("productid").isNotNull()), label)
-    )
+
+    def handle(changes: DataFrame, label: str) -> None:
+        newest.add(changes.where(F.col("productid").isNotNull()), label)
+
+    stream_input(spark, sf_dir, "product_src", handle)
     return newest.read()
 
 

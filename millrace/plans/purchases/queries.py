@@ -6,22 +6,22 @@ from pyspark.sql import functions as F
 from millrace.operators.paths import count_paths
 from millrace.operators.spelling import unusual_spellings
 from millrace.plans.documents import DocumentJob
-from millrace.plans.inputs import parse_documents, read_documents, read_input
+from millrace.plans.inputs import parse_documents, read_documents, read_input, stream_input
 from millrace.plans.purchases import customers, reports, segments, trends
 from millrace.plans.purchases.flatten import field_quality, flatten_purchases
 from millrace.plans.purchases.job import PURCHASES
-from millrace.scratch import materialize, scratch_folder
+from millrace.scratch import materialize, scratch_folder, scratch_scope
 from millrace.sources.landing import land_documents
 from millrace.sources.table import Table, as_struct
 from millrace.sources.warehouse import Warehouse
-from millrace.streaming.replay import Replay, scattered
 
 
 def purchases_flatten(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the whole job on the staged documents and return the flat table as stored."""
     staged = read_input(spark, sf_dir, "purchase_docs")
     job = DocumentJob(Warehouse.scratch(spark), PURCHASES)
-    job.run(land_documents(staged, scratch_folder(spark, "stage")))
+    with scratch_scope():
+        job.run(land_documents(staged, scratch_folder(spark, "stage")))
     return job.flat.read()
 
 
@@ -132,10 +132,10 @@ def customer_dimension_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_daily_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the documents, with restarts, into stored daily sales per region and return those."""
+    """Stream the documents, with a restart, into stored daily sales per region and return those."""
     summary = trends.DailySales(Table.scratch(spark, trends.DAILY_SALES))
-    Replay(read_input(spark, sf_dir, "purchase_docs"), scattered("doc_id")).run(
-        lambda staged, label: summary.add(_flatten(staged), label)
+    stream_input(
+        spark, sf_dir, "purchase_docs", lambda staged, label: summary.add(_flatten(staged), label)
     )
     return summary.read()
 

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import history
-from millrace.plans.inputs import EMPLOYEE, EMPLOYEE_RAW, read_input
+from millrace.plans.inputs import EMPLOYEE, EMPLOYEE_RAW, SCHEMAS, read_input, stream_input
 from millrace.plans.recovery import reports
 from millrace.plans.recovery.job import RecoveryJob
 from millrace.scratch import scratch_folder
 from millrace.sources.logged_table import LoggedTable
 from millrace.sources.table import Table, as_struct
 from millrace.sources.warehouse import Warehouse
-from millrace.streaming.replay import Replay, scattered
 from millrace.streaming.sinks import RunningTable
 
 CLOSED_DEPARTMENT = "department IN ('Field Operations', 'Print Shop')"
@@ -98,10 +97,9 @@ def employee_row_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_employee_replica(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the changes, out of order and with restarts, into a replica and return it."""
-    changes = read_input(spark, sf_dir, "employee_changes")
-    replica = RunningTable.of_changes(Table.scratch(spark, changes.schema))
-    Replay(changes, scattered("row_id", "change_type")).run(replica.add)
+    """Stream the changes, in any order and with a restart, into a replica and return it."""
+    replica = RunningTable.of_changes(Table.scratch(spark, SCHEMAS["employee_changes"]))
+    stream_input(spark, sf_dir, "employee_changes", replica.add)
     return history.of_type(replica.read(), history.INSERT).drop("seq")
 
 

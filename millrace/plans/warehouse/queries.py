@@ -15,7 +15,7 @@ from millrace.plans.purchases.job import PURCHASES
 from millrace.plans.warehouse.job import JobSettings, run_jobs
 from millrace.plans.workforce.job import EMPLOYEE_CSV
 from millrace.plans.workforce.queries import AS_OF
-from millrace.scratch import scratch_folder
+from millrace.scratch import scratch_folder, scratch_scope
 from millrace.session import side_by_side
 from millrace.sources.formats import JsonFormat
 from millrace.sources.landing import file_sizes, land_documents, land_lines
@@ -35,13 +35,15 @@ def run_all_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
         "company_sales": ("company_docs", land_documents),
         "products": ("product_stage", partial(land_lines, subfolders=["load_seq"])),
     }
-    steps = [
-        partial(land, read_input(spark, sf_dir, table), scratch_folder(spark, "stage"))
-        for table, land in landings.values()
-    ]
-    inputs = dict(zip(landings, side_by_side(spark, steps)))
-    inputs["recovery"] = read_input(spark, sf_dir, "employee_raw")
-    return run_jobs(Warehouse.scratch(spark), inputs, JobSettings(AS_OF), replace=True)
+    warehouse = Warehouse.scratch(spark)
+    with scratch_scope():
+        steps = [
+            partial(land, read_input(spark, sf_dir, table), scratch_folder(spark, "stage"))
+            for table, land in landings.values()
+        ]
+        inputs = dict(zip(landings, side_by_side(spark, steps)))
+        inputs["recovery"] = read_input(spark, sf_dir, "employee_raw")
+        return run_jobs(warehouse, inputs, JobSettings(AS_OF), replace=True)
 
 
 def stage_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:

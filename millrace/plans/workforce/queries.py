@@ -9,7 +9,7 @@ from millrace.plans.inputs import EMPLOYEE_RAW, read_input
 from millrace.plans.workforce import pay, reports
 from millrace.plans.workforce.job import EMPLOYEE_CSV, WorkforceJob
 from millrace.plans.workforce.refine import Thresholds, refine, salary_overflows
-from millrace.scratch import scratch_folder
+from millrace.scratch import scratch_folder, scratch_scope
 from millrace.sources.landing import land_lines
 from millrace.sources.loading import load_faultless_files
 from millrace.sources.stage import Stage
@@ -24,14 +24,16 @@ AS_OF = date(2024, 12, 31)
 def workforce_load_and_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the whole job on the staged files and return the refined table as stored."""
     job = _new_job(spark)
-    job.run(_landed_stage(spark, sf_dir))
+    with scratch_scope():
+        job.run(_landed_stage(spark, sf_dir))
     return job.refined.read()
 
 
 def load_employee_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the staged files, quarantining bad lines, and return the raw table as stored."""
     job = _new_job(spark)
-    job.load(_landed_stage(spark, sf_dir).lines(EMPLOYEE_CSV))
+    with scratch_scope():
+        job.load(_landed_stage(spark, sf_dir).lines(EMPLOYEE_CSV))
     return job.raw.read()
 
 
@@ -74,9 +76,11 @@ def employee_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_workforce_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest the files as they land, with a restart in between, and return the payroll summary."""
-    job, folder = _new_job(spark), scratch_folder(spark, "stage")
-    for arrived in first_and_rest(read_input(spark, sf_dir, "employee_stage"), "file_name"):
-        job.ingest(land_lines(arrived, folder)).catch_up()
+    job = _new_job(spark)
+    with scratch_scope():
+        folder = scratch_folder(spark, "stage")
+        for arrived in first_and_rest(read_input(spark, sf_dir, "employee_stage"), "file_name"):
+            job.ingest(land_lines(arrived, folder)).catch_up()
     return job.payroll.read()
 
 

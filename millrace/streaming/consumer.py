@@ -56,6 +56,16 @@ class Consumer:
         """Consume what is pending now, and return."""
         self._writer().trigger(availableNow=True).start().awaitTermination()
 
+    def step(self) -> None:
+        """Consume the next batch, if there is one, and return."""
+        query = self.resume(interval="3650 days")
+        try:
+            while query.isActive and query.lastProgress is None:
+                query.awaitTermination(0.02)
+        finally:
+            query.stop()
+        query.awaitTermination()
+
     def _writer(self) -> DataStreamWriter:
         writer = self.stream.writeStream.foreachBatch(self._run_batch)
         return writer.option("checkpointLocation", self.progress.path)

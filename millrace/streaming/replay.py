@@ -1,49 +1,80 @@
 """Feed stored rows through a consumer: for backfills, and to rehearse restarts and failures."""
 
 from collections import deque
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.sources.table import Table
-from millrace.streaming.consumer import BatchHandler, Consumer
+from millrace.folder import Folder
+from millrace.scratch import scratch_folder, scratch_scope
+from millrace.sources.table import ANY_FILE_AGE, Table
+from millrace.streaming.consumer import BatchHandler, Consumer, pending_changes
+
+_CONSUMER = "replay"
 
 
 class Replay:
-    """An empty `source` table, and `rows` waiting to be appended to it in instalments.
+    """An empty `source` table, and `rows` waiting to be appended to it load by load.
 
-    Rows with the same value of the integer `instalment` arrive together, lowest value first. All
-    are written in one pass; delivering an instalment only renames its folder.
+    Rows with the same value in the integer column `load` arrive together, lowest value first. All
+    are written in one pass; delivering a load only renames its folder.
     """
 
-    def __init__(self, rows: DataFrame, instalment: Column):
+    def __init__(self, rows: DataFrame, load: str):
         self.source = Table.scratch(rows.sparkSession, rows.schema)
-        written = self.source.write_aside(rows.withColumn("instalment", instalment), "instalment")
-        self._waiting = deque(written / name for name in written.numbered_entries())
+        written = self.source.write_aside(rows.withColumn("delivery", F.col(load)), "delivery")
+        names = sorted(written.entries(), key=lambda name: int(name.removeprefix("delivery=")))
+        self._waiting = deque(written / name for name in names)
+
+    def consumer(self, handle: BatchHandler) -> Consumer:
+        """The consumer that hands the delivered rows to `handle`."""
+        return Consumer.of_table(self.source, _CONSUMER, handle)
+
+    def pending(self) -> DataFrame:
+        """The delivered rows that the consumer has yet to finish. Looking consumes nothing."""
+        return pending_changes(self.source, _CONSUMER)
 
     def deliver_next(self) -> None:
-        """Let one more instalment arrive, if there is one."""
+        """Let one more load arrive, if there is one."""
         if self._waiting:
             self.source.adopt(self._waiting.popleft())
 
     def deliver_rest(self) -> None:
-        """Let all remaining instalments arrive."""
+        """Let all remaining loads arrive."""
         while self._waiting:
             self.deliver_next()
 
-    def run(self, handle: BatchHandler) -> None:
-        """Deliver everything, restarting a consumer from its offset after each instalment."""
-        consumer = Consumer.of_table(self.source, "replay", handle)
-        while self._waiting:
-            self.deliver_next()
-            consumer.catch_up()
+
+@contextmanager
+def replay(rows: DataFrame, load: str) -> Iterator[Replay]:
+    """A `Replay` whose copy of the rows is removed on leaving the block."""
+    with scratch_scope():
+        yield Replay(rows, load)
 
 
-def scattered(*columns: str, instalments: int = 3) -> Column:
-    """Instalments by hash, so that rows arrive in no particular order."""
-    return F.pmod(F.xxhash64(*columns), instalments)
+@scratch_scope()
+def backfill(table: Folder, schema: str, handle: BatchHandler, batches: int = 3) -> None:
+    """Stream a stored Parquet table through `handle` in about `batches` batches, with a restart.
+
+    The table is streamed where it lies. Only if it has too few files for that many batches are
+    its rows first dealt out by hash, which also brings them out of order.
+    """
+    spark = table.spark
+    if table.file_count() <= batches:
+        rows, table = spark.read.schema(schema).parquet(table.path), scratch_folder(spark, "rows")
+        dealt = rows.withColumn("pile", F.pmod(F.xxhash64(*rows.columns), batches))
+        dealt.write.parquet(table.path, mode="append", partitionBy="pile")
+    reader = spark.readStream.schema(schema).options(
+        maxFilesPerTrigger=max(1, table.file_count() // batches), maxFileAge=ANY_FILE_AGE
+    )
+    stream = reader.parquet(table.path, recursiveFileLookup=True)
+    consumer = Consumer(stream, scratch_folder(spark, "progress"), handle)
+    consumer.step()
+    consumer.catch_up()
 
 
 def first_and_rest(rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:

@@ -12,7 +12,7 @@ from millrace.operators.merge_rule import MergeRule
 from millrace.sources.table import Table
 from millrace.streaming import sinks
 from millrace.streaming.consumer import Consumer, pending_changes
-from millrace.streaming.replay import Replay, catch_up_and_fail, scattered
+from millrace.streaming.replay import Replay, backfill, catch_up_and_fail
 from millrace.streaming.sinks import RunningTable, merge_into
 from tests.compare import assert_rows
 
@@ -51,11 +51,30 @@ def test_a_real_failure_is_not_mistaken_for_a_rehearsed_one(spark):
         catch_up_and_fail(Consumer.of_table(source, "broken", lambda batch, label: 1 / 0))
 
 
-def test_a_replay_delivers_every_row_once_in_several_batches(spark):
+def test_a_replay_delivers_its_loads_lowest_first(spark):
+    replay = Replay(spark.range(8, 12), "id")
+    replay.deliver_next()
+    assert_rows(replay.source.read(), [(8,)])
+    replay.deliver_rest()
+    assert_rows(replay.source.read(), [(n,) for n in range(8, 12)])
+
+
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_backfill_delivers_every_row_once_in_several_batches(spark, folder, files):
+    spark.range(60, numPartitions=files).write.parquet((folder / "table").path)
     copy = Table.scratch(spark, "id long")
-    Replay(spark.range(50), scattered("id", instalments=4)).run(copy.append)
-    assert len(copy.labels()) == 4
-    assert_rows(copy.read(), [(n,) for n in range(50)])
+    backfill(folder / "table", "id long", copy.append)
+    assert len(copy.labels()) == 3
+    assert_rows(copy.read(), [(n,) for n in range(60)])
+
+
+def test_a_step_returns_without_input_and_reports_a_failure(spark):
+    source = Table.scratch(spark, "id long")
+    broken = Consumer.of_table(source, "broken", lambda batch, label: 1 / 0)
+    broken.step()
+    source.append(spark.range(1))
+    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        broken.step()
 
 
 def test_a_repeated_merge_and_an_idle_run_leave_the_dimension_alone(spark):

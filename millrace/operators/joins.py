@@ -54,15 +54,16 @@ class Lookup:
 
 def unmatched(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The `rows` whose `key` equals that of no row in `others`. A null key equals nothing."""
-    return _keys_of(others, key).join(rows, "left_anti")
+    return keys_of(others, key).join(rows, "left_anti")
 
 
 def matched(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The `rows` whose `key` equals that of some row in `others`, each once."""
-    return _keys_of(others, key).join(rows, "left_semi")
+    return keys_of(others, key).join(rows, "left_semi")
 
 
-def _keys_of(rows: DataFrame, key: str) -> Lookup:
+def keys_of(rows: DataFrame, key: str) -> Lookup:
+    """The different non-null values of `key`."""
     return Lookup(rows.select(key).where(F.col(key).isNotNull()).distinct(), key)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.conflicts import conflicts
-from millrace.operators.joins import Lookup, unmatched
+from millrace.operators.joins import Lookup, keys_of
 from millrace.operators.merge_rule import MergeRule
 from millrace.scratch import materialize
 
@@ -34,29 +34,19 @@ def merge(
     always inserted.
     """
     if order_by is None:
-        matched = _match_unordered(target, source, rule)
-        inserted = unmatched(source.select(rule.columns), target, rule.key)
-    else:
-        incoming = Lookup(last_values(source, rule, order_by), rule.key)
-        matched = incoming.join(target)
-        inserted = (
-            incoming.absent_from(target)
-            .select(rule.key, "incoming.*")
-            .unionByName(source.where(F.col(rule.key).isNull()).select(rule.columns))
-        )
-    updated = F.col("_updated")
-    return (
-        matched.withColumn("_updated", rule.overwrites(rule.values(), F.col("incoming")))
-        .select(
-            rule.key,
-            *(
-                F.when(updated, F.col("incoming")[name]).otherwise(F.col(name)).alias(name)
-                for name in rule.attributes
-            ),
-            F.when(updated, "updated").otherwise("kept").alias("merge_action"),
-        )
-        .unionByName(inserted.withColumn("merge_action", F.lit("inserted")))
-    )
+        _refuse_conflicts(target, source, rule)
+        return _merge_unordered(target, source, rule)
+    incoming = Lookup(last_values(source, rule, order_by), rule.key)
+    unseen = incoming.absent_from(target).select(rule.key, "incoming.*")
+    keyless = source.where(F.col(rule.key).isNull()).select(rule.columns)
+    return _outcome(incoming.join(target), unseen.unionByName(keyless), rule)
+
+
+def merge_unambiguous(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+    """`merge` without a row order, leaving out the keys with `conflicts` instead of refusing."""
+    ambiguous = Lookup(conflicts(target, source, rule).select(rule.key), rule.key)
+    accepted = materialize(ambiguous.join(source.select(rule.columns), "left_anti"))
+    return _merge_unordered(target, accepted, rule)
 
 
 def last_values(
@@ -70,8 +60,7 @@ def last_values(
     )
 
 
-def _match_unordered(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
-    """Give each target row, as `incoming`, the one source row that overwrites it, if any."""
+def _refuse_conflicts(target: DataFrame, source: DataFrame, rule: MergeRule) -> None:
     found = materialize(conflicts(target, source, rule))
     example = found.first()
     if example is not None:
@@ -80,10 +69,29 @@ def _match_unordered(target: DataFrame, source: DataFrame, rule: MergeRule) -> D
             f"{rule.key} {example[rule.key]!r}; name the columns that order the source",
             found,
         )
+
+
+def _merge_unordered(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+    """Merge a source in which at most one row would overwrite any target row."""
+    source, known = source.select(rule.columns), keys_of(target, rule.key)
     # The only source row to differ from a target row holds the least or the greatest value in what
     # it differs by, so those few rows can stand in for all rows of the key.
     compared = [rule.values()] if rule.null_safe else rule.attributes
     extremes = [pick(rule.values(), by) for by in compared for pick in (F.min_by, F.max_by)]
-    candidates = source.groupBy(rule.key).agg(F.array(*extremes).alias("_candidates"))
+    of_known_keys = known.join(source, "left_semi").groupBy(rule.key)
+    candidates = of_known_keys.agg(F.array(*extremes).alias("_candidates"))
     differing = F.filter("_candidates", lambda values: rule.overwrites(rule.values(), values))
-    return Lookup(candidates, rule.key).join(target).withColumn("incoming", F.get(differing, 0))
+    offered = Lookup(candidates, rule.key).join(target).withColumn("incoming", F.get(differing, 0))
+    return _outcome(offered, known.join(source, "left_anti"), rule)
+
+
+def _outcome(offered: DataFrame, inserted: DataFrame, rule: MergeRule) -> DataFrame:
+    """Overwrite the target rows whose `incoming` values differ, and add the `inserted` rows."""
+    updated, incoming = F.col("_updated"), F.col("incoming")
+    values = (F.when(updated, incoming[n]).otherwise(F.col(n)).alias(n) for n in rule.attributes)
+    action = F.when(updated, "updated").otherwise("kept").alias("merge_action")
+    return (
+        offered.withColumn("_updated", rule.overwrites(rule.values(), incoming))
+        .select(rule.key, *values, action)
+        .unionByName(inserted.withColumn("merge_action", F.lit("inserted")))
+    )

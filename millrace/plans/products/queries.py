@@ -9,7 +9,7 @@ from millrace.operators.backlog import LoadByLoad
 from millrace.operators.conflicts import conflicts
 from millrace.operators.frequent import frequent_keys
 from millrace.operators.joins import unmatched
-from millrace.operators.merge import MergeConflict, merge
+from millrace.operators.merge import MergeConflict, merge, merge_unambiguous
 from millrace.operators.merge_rule import MergeRule
 from millrace.operators.versions import version_history
 from millrace.plans.inputs import PRODUCT, read_documents, read_input, stream_input
@@ -60,9 +60,7 @@ def scd1_merge_null_safe(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def scd1_merge_unambiguous(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge without a row order, holding back the products for which that would be ambiguous."""
-    target, source = _target_and_source(spark, sf_dir)
-    unambiguous = unmatched(source, conflicts(target, source, PRODUCT_RULE), "productid")
-    return _stored(merge(target, unambiguous, PRODUCT_RULE))
+    return _stored(merge_unambiguous(*_target_and_source(spark, sf_dir), PRODUCT_RULE))
 
 
 def merge_update(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -44,6 +44,7 @@ def version_history(
         versions = _runs(sent, [key])
     else:
         slices = min(hot_rows // rows_per_slice + 1, _MOST_SLICES)
+        # By the limit above there are fewer than _MOST_HOT_KEYS, whatever the table's size.
         ordinary = sent.join(F.broadcast(hot_keys), key, "left_anti")
         hot = sent.join(F.broadcast(hot_keys), key, "left_semi")
         versions = _runs(ordinary, [key]).unionByName(_runs_in_slices(hot, key, slices))

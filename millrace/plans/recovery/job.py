@@ -12,6 +12,7 @@ from millrace.sources.logged_table import CHANGE_COLUMNS, STATEMENTS, LoggedTabl
 from millrace.sources.table import Table, as_struct
 from millrace.sources.warehouse import Warehouse
 
+# The employees that the job deletes and brings back unless it is given others.
 IDS_TO_DELETE = ("E2", "E7")
 
 RECOVERED_EMPLOYEE = f"{EMPLOYEE}, restored boolean"

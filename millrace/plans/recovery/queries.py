@@ -15,6 +15,7 @@ from millrace.sources.table import Table, as_struct
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming.sinks import RunningTable
 
+# The condition by which `delete_where` deletes unless it is given another.
 CLOSED_DEPARTMENT = "department IN ('Field Operations', 'Print Shop')"
 
 _BEFORE_ANY_STATEMENT = -(2**63)

@@ -12,6 +12,7 @@ from millrace.functions.dates import day_or_today, within_calendar_years
 from millrace.operators.ranking import top, top_share
 from millrace.plans.workforce.refine import NEW_HIRE
 
+# The years that the expense reports cover by default, latest first.
 EXPENSE_YEARS = range(2024, 2017, -1)
 
 _PERSON = ["employee_id", "full_name"]

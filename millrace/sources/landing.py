@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from millrace.folder import Folder
 from millrace.sources.stage import Stage
 
+# No task writes more of one file than this, however large the file is.
 LINES_PER_PART = 500_000
 
 # Readers drop this character from the start of a part, where it may well be data.

@@ -63,7 +63,10 @@ def literal_rows(
 
 
 def labels_of_files(files: DataFrame, uri: str) -> set[str]:
-    """The labels of the writes that the table files named in the column `uri` came from."""
+    """The labels of the writes that the table files named in the column `uri` came from.
+
+    Only the labels are collected, one per write, and not the files.
+    """
     write_name = F.regexp_extract(uri, r".*/(write-[^/]*)/", 1)
     return {_label(unquote(name)) for (name,) in files.select(write_name).distinct().collect()}
 

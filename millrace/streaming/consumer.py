@@ -17,6 +17,7 @@ from millrace.sources.table import Table, labels_of_files
 
 EVERY_MINUTE = "1 minute"
 
+# Takes a batch and the label under which to write it.
 BatchHandler = Callable[[DataFrame, str], None]
 
 

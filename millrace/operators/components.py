@@ -1,55 +1,52 @@
-"""Connected components by alternating small-star and large-star steps.
+"""Connected components by hooking and shortcutting.
 
-The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
-number of links never grows, a chain of n nodes needs about log n passes, and no step gathers a
-node's neighbours in one place. A link always points from a node to a lesser one, its parent.
+The method follows Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components"
+(2019). The number of links never grows, a chain of n nodes needs about log n passes, and no step
+gathers a node's neighbours in one place. A link always points from a node to a lesser one, its
+parent.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import Lookup
-from millrace.scratch import materialize
+from millrace.scratch import store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `root` for the graph whose edges are the rows of a two-column DataFrame.
 
-    The root is the least node of a component. Roots themselves have no row.
+    The root is the least node of a component. Roots themselves have no row. Each pass removes
+    the files of the one before.
     """
+    spark = edges.sparkSession
     one, other = map(F.col, edges.columns)
-    links = materialize(
-        edges.where(one != other).select(
-            F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
-        )
+    oriented = edges.where(one != other).select(
+        F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
     )
+    links = store(spark, lambda: oriented)
     while True:
-        links = materialize(_large_star(materialize(_small_star(links))))
-        if links.where("moved").isEmpty():
-            return links.select("node", F.col("parent").alias("root"))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Keep each node's link to its least parent, and hang its other parents below that one."""
-    moved = F.col("parent") != F.col("least")
-    node = F.when(moved, F.col("parent")).otherwise(F.col("node"))
+        progress = Observation()
+        earlier, links = links, store(spark, partial(_move_towards_roots, links.rows, progress))
+        earlier.folder.remove()
+        if not progress.get.get("moved"):
+            return links.rows.select("node", F.col("parent").alias("root")).distinct()
+
+
+def _move_towards_roots(links: DataFrame, progress: Observation) -> DataFrame:
+    """Point each link past its parent, and hand a node's other links on to its least parent."""
+    least = Lookup(links.groupBy("node").agg(F.min("parent").alias("least")), "node")
+    with_first = least.join(links).withColumnRenamed("least", "first")
+    with_both = least.join(with_first, on="parent", keys_from=links)
+
+    is_first = F.col("parent") == F.col("first")
+    one = F.when(is_first, F.col("node")).otherwise(F.col("first"))
+    other = F.coalesce("least", "parent")
+    moved = F.count_if(~is_first | F.col("least").isNotNull())
     return (
-        _least_parents(links)
-        .join(links)
-        .groupBy(node.alias("node"), F.col("least").alias("parent"))
-        .agg(F.bool_or(moved).alias("moved"))
-    )
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Point each link past its parent, at that parent's least parent."""
-    with_grandparent = _least_parents(links).join(links, on="parent")
-    return with_grandparent.select(
-        "node",
-        F.coalesce("least", "parent").alias("parent"),
-        (F.col("moved") | F.col("least").isNotNull()).alias("moved"),
+        with_both.observe(progress, moved.alias("moved"))
+        .where(one != other)
+        .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
     )
-
-
-def _least_parents(links: DataFrame) -> Lookup:
-    return Lookup(links.groupBy("node").agg(F.min("parent").alias("least")), "node")

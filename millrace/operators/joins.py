@@ -6,31 +6,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.frequent import frequent_candidates
-from millrace.scratch import materialize_and_measure
+from millrace.scratch import store
+from millrace.session import shuffle_partitions
 
 # Keys with at least this share of the rows are salted. Adaptive execution evens out the rest.
 HOT_SHARE = 0.005
 
 
 class Lookup:
-    """Stored `rows`, at most one for each `key`, for other tables to be joined to.
+    """Stored `rows`, one or a few for each `key`, for other tables to be joined to.
 
     They are broadcast if their measured size is within `spark.sql.autoBroadcastJoinThreshold`.
     Otherwise both sides are shuffled, with the other table's hot keys and nulls spread over all
-    partitions and the one row of each hot key copied to them.
+    partitions and the rows of each hot key copied to them.
     """
 
     def __init__(self, per_key: DataFrame, key: str):
         self.key = key
-        self.rows, size = materialize_and_measure(per_key)
-        self._small = size <= _broadcast_limit(per_key.sparkSession)
+        self.rows, folder = store(per_key.sparkSession, lambda: per_key)
+        self._small = folder.size_bytes() <= _broadcast_limit(per_key.sparkSession)
 
     def join(
-        self, rows: DataFrame, how: str = "left", on: str | None = None, match_null: bool = False
+        self,
+        rows: DataFrame,
+        how: str = "left",
+        on: str | None = None,
+        match_null: bool = False,
+        keys_from: DataFrame | None = None,
     ) -> DataFrame:
         """Join `rows`, as the left side, by their column `on`; by default it has the key's name.
 
-        It must have the key's type. A null key finds a partner only with `match_null`.
+        It must have the key's type. A null key finds a partner only with `match_null`. Finding hot
+        keys takes a scan of that column, in `keys_from` if it is cheaper to get there.
         """
         on = on or self.key
         own_type, key_type = dict(rows.dtypes)[on], dict(self.rows.dtypes)[self.key]
@@ -42,7 +49,10 @@ class Lookup:
         if self._small:
             partners = F.broadcast(partners)
         else:
-            rows, partners = _salted(rows, own, partners, other)
+            # Hashes stand in for the keys, so that any type will do and null is a key like others.
+            hashes = (keys_from or rows).select(F.xxhash64(own).alias("hash"))
+            hot = frequent_candidates(hashes, "hash", HOT_SHARE)
+            rows, partners = _salted(rows, own, partners, other, hot)
             condition &= F.col("_salt") == F.col("_copy")
         return rows.join(partners, condition, how).drop("_partner", "_salt", "_copy")
 
@@ -68,12 +78,10 @@ def keys_of(rows: DataFrame, key: str) -> Lookup:
 
 
 def _salted(
-    rows: DataFrame, key: Column, partners: DataFrame, partner_key: Column
+    rows: DataFrame, key: Column, partners: DataFrame, partner_key: Column, hot: list[int]
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row a `_salt`, 0 unless its key is hot, and each partner a `_copy` per salt."""
-    # Hashes stand in for the keys, so that any type will do and null is a key like others.
-    hot = frequent_candidates(rows.select(F.xxhash64(key).alias("hash")), "hash", HOT_SHARE)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
 
     def salt_count(of_key: Column) -> Column:
         return F.when(F.xxhash64(of_key).isin(hot), partitions).otherwise(1)

@@ -1,9 +1,10 @@
 """Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,14 @@ from millrace.folder import Folder, OwnFolder
 _made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+class Stored(NamedTuple):
+    """Rows in scratch space, and the folder to measure or remove them by."""
+
+    rows: DataFrame
+    folder: OwnFolder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new, empty folder that every executor can reach."""
     folder = OwnFolder.make(_shared_root(spark) / f"millrace-{purpose}-{uuid4().hex}")
     _made_in_scope.get([]).append(folder)
@@ -26,16 +34,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Unlike `checkpoint()` it
     also tells Spark the result's true size, so that it is broadcast exactly when it is small.
     """
-    return materialize_and_measure(rows)[0]
+    return store(rows.sparkSession, lambda: rows).rows
 
 
-def materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
-    """`materialize` the rows, and say how many bytes they take up."""
-    spark = rows.sparkSession
+def store(spark: SparkSession, build: Callable[[], DataFrame]) -> Stored:
+    """`materialize` what `build` returns, and remove whatever else it put in scratch space."""
     folder = scratch_folder(spark, "rows")
-    # With dictionaries, a small file could stand for any amount of repeated text in memory.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(folder.path, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder.path), folder.size_bytes()
+    with scratch_scope():
+        rows = build()
+        # With dictionaries, a small file could stand for any amount of repeated text in memory.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(folder.path, mode="append")
+    return Stored(spark.read.schema(rows.schema).parquet(folder.path), folder)
 
 
 @contextmanager

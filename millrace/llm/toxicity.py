@@ -6,8 +6,9 @@ the loss on unlabelled documents less the part that the toxic ones among them ca
 model drives that estimate below zero, so training backs off whenever it does (Kiryo et al.,
 "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017).
 
-The model is linear in the logarithms of the counts of words and word stems. Its weights are never
-negative, so no amount of harmless text around an insult can hide it.
+The model is linear in the logarithms of the counts of words and word stems. A stray term counts for
+less in a long text, but never for nothing, and no weight is negative, so padding a tirade with
+harmless text cannot hide it.
 """
 
 from collections.abc import Iterator
@@ -68,7 +69,7 @@ def fit_toxicity(
     prior: float,
     max_examples: int = 20_000,
     max_terms: int = 5_000,
-    min_evidence: float = 5.0,
+    min_evidence: float = 4.0,
 ) -> ToxicityModel:
     """Learn from the `docs` whose `doc_id` is in `confirmed`, and from all `docs` as unlabelled.
 
@@ -101,9 +102,9 @@ def minimize_risk(
     term_count: int,
     steps: int = 600,
     rate: float = 0.2,
-    sparsity: float = 0.1,
+    sparsity: float = 0.02,
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias with the least non-negative risk under logistic loss, found by Adam.
+    """The weights and bias with the least non-negative risk under sigmoid loss, found by Adam.
 
     A unit of weight costs as much as a loss of `sparsity` on one unlabelled example.
     """
@@ -116,13 +117,9 @@ def minimize_risk(
     parameters = np.append(np.zeros(term_count), logit(prior))
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, steps + 1):
-        margins = parameters[-1] + features.times(parameters, len(confirmed))
-        scores = sigmoid(margins)
-        clean_risk = as_clean @ np.logaddexp(0, margins)
-        if clean_risk >= 0:
-            slopes = as_toxic * (scores - 1) + as_clean * scores
-        else:
-            slopes = -as_clean * scores
+        scores = sigmoid(parameters[-1] + features.times(parameters, len(confirmed)))
+        clean_risk = as_clean @ scores
+        slopes = (as_clean - as_toxic if clean_risk >= 0 else -as_clean) * scores * (1 - scores)
         by_term = np.bincount(features.columns, slopes[features.rows] * features.values, term_count)
         gradient = np.append(by_term + penalty, slopes.sum())
 
@@ -218,13 +215,14 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _features(texts: pa.Array, vocabulary: np.ndarray) -> Features:
-    """For each text and term of the sorted `vocabulary`, the logarithm of 1 plus its count."""
+    """For each text and term of the sorted `vocabulary`, log(1 + its count scaled by length)."""
     slot_mask = (1 << 18) - 1
     occupied = np.zeros(slot_mask + 1, bool)
     occupied[vocabulary.view(np.int64) & slot_mask] = True
 
-    cells = [np.zeros(0, np.int64)]
+    cells, scales = [np.zeros(0, np.int64)], np.zeros(len(texts))
     for words in _words(texts):
+        scales[words.rows] = 0.35 + 330 / (words.counts + 200)
         terms, exists = _terms(words)
         kinds, positions = np.nonzero(occupied[terms.view(np.int64) & slot_mask] & exists)
         likely = terms[kinds, positions]
@@ -233,7 +231,8 @@ def _features(texts: pa.Array, vocabulary: np.ndarray) -> Features:
         rows = words.owners()[positions] + words.first_row
         cells.append((rows * len(vocabulary) + columns)[known])
     filled, counts = np.unique(np.concatenate(cells), return_counts=True)
-    return Features(*np.divmod(filled, len(vocabulary)), np.log1p(counts))
+    rows, columns = np.divmod(filled, len(vocabulary))
+    return Features(rows, columns, np.log1p(counts * scales[rows]))
 
 
 def _words(texts: pa.Array) -> Iterator[Words]:

@@ -126,6 +126,9 @@ def _deal_to_buckets(runs: Arrays, buckets: int) -> Iterator[tuple[int, Arrays]]
     picked, salts = [every_run], [(every_run - np.repeat(firsts, sizes)) // handful]
     for first, size in zip(firsts[sizes > handful], sizes[sizes > handful]):
         holders = runs["doc_id"][first : first + size]
+        if holders.min() == holders.max():
+            salts[0][first : first + size] = 0
+            continue
         handfuls = np.arange(ceil(size / handful))
         for witness in (holders.argmin(), holders.argmax()):
             picked.append(np.full(len(handfuls), first + witness))

@@ -16,15 +16,16 @@ HOT_SHARE = 0.005
 class Lookup:
     """Stored `rows`, one or a few for each `key`, for other tables to be joined to.
 
-    They are broadcast if their measured size is within `spark.sql.autoBroadcastJoinThreshold`.
+    They may be broadcast if their measured size is within `spark.sql.autoBroadcastJoinThreshold`.
     Otherwise both sides are shuffled, with the other table's hot keys and nulls spread over all
     partitions and the rows of each hot key copied to them.
     """
 
-    def __init__(self, per_key: DataFrame, key: str):
+    def __init__(self, per_key: DataFrame, key: str, may_broadcast: bool = True):
         self.key = key
         self.rows, folder = store(per_key.sparkSession, lambda: per_key)
-        self._small = folder.size_bytes() <= _broadcast_limit(per_key.sparkSession)
+        limit = _broadcast_limit(per_key.sparkSession)
+        self._small = may_broadcast and folder.size_bytes() <= limit
 
     def join(
         self,

@@ -26,6 +26,8 @@ from millrace.session import overridden
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
 BLOCKS_PER_TASK = 8
+# Suspects come at least in pairs, so a block sends at most about half of its suffixes.
+BLOCKS_PER_RANGE = 2
 
 # Each sort ends in stored files, so its shuffle can go at once instead of when memory is collected.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -108,7 +110,7 @@ def _repeated_spans(segments: Stored, min_bytes: int, block_bytes: int) -> DataF
     )
     segments.folder.remove()
     return (
-        find_first_holders(blocks, text_bytes, min_bytes, block_bytes)
+        find_first_holders(blocks, text_bytes, min_bytes, BLOCKS_PER_RANGE * block_bytes)
         .rows.mapInArrow(report, "doc_id bigint, tag bigint, start bigint, end bigint")
         .groupBy("doc_id", "tag")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))

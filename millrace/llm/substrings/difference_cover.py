@@ -23,7 +23,7 @@ from math import ceil
 
 import numpy as np
 
-from millrace.llm.substrings.parcels import Arrays
+from millrace.llm.substrings.parcels import Arrays, take
 from millrace.llm.substrings.radix import dense_ranks, sort_records
 from millrace.llm.substrings.sample_sort import LEAST, SortStep
 from millrace.scratch import Stored, store
@@ -124,24 +124,30 @@ class Level:
         Each two classes are sorted together, and neighbours are compared. A suffix takes part in
         two of these sorts, which tell it how many of each class are smaller.
         """
-        members = [np.flatnonzero(suffixes["class"] == number) for number in range(3)]
-        smaller = np.zeros(len(suffixes["class"]), np.int32)
+        places = [np.flatnonzero(suffixes["class"] == number) for number in range(3)]
+        keys = {name: suffixes[name] for name in suffixes.keys() - {"class", LEAST}}
+        classes = [take(keys, where) for where in places]
+        twice_smaller = [np.zeros(len(where), np.int32) for where in places]
         for step, ((one, one_rank), (other, other_rank)) in _MEETINGS.items():
-            both = np.concatenate([members[one], members[other]])
-            rank = np.append(suffixes[one_rank][members[one]], suffixes[other_rank][members[other]])
-            order, differs = sort_records(
-                [*(suffixes[str(offset)][both] for offset in range(step)), rank],
-                [suffixes[str(offset)][both] for offset in self.tail[step:]],
-            )
+            fields = [(str(offset),) * 2 for offset in (*range(step), *self.tail[step:])]
+            fields.insert(step, (one_rank, other_rank))
+            columns = [np.append(classes[one][own], classes[other][theirs]) for own, theirs in fields]
+            order, differs = sort_records(columns[: step + 1], columns[step + 1 :])
+
             run_starts = np.maximum.accumulate(np.arange(len(order), dtype=np.int32) * differs)
-            is_other = order >= len(members[one])
-            others = (np.cumsum(is_other, dtype=np.int32) - is_other)[run_starts]
+            is_other = order >= len(places[one])
+            others = np.maximum.accumulate((np.cumsum(is_other, dtype=np.int32) - is_other) * differs)
             # A suffix meets its own class twice, so the foreign class must count twice too.
-            smaller[both[order]] += run_starts + np.where(is_other, run_starts - others, others)
-        smaller //= 2
+            counts = np.empty(len(order), np.int32)
+            counts[order] = run_starts + others + is_other * (run_starts - 2 * others)
+            twice_smaller[one] += counts[: len(places[one])]
+            twice_smaller[other] += counts[len(places[one]) :]
+
+        smaller = np.empty(len(suffixes["class"]), np.intp)
+        smaller[np.concatenate(places)] = np.concatenate(twice_smaller) >> 1
         starts_run = np.zeros(len(smaller), bool)
         starts_run[smaller] = True
-        return (np.cumsum(starts_run, dtype=np.int32) - 1)[smaller]
+        return (np.cumsum(starts_run, dtype=np.int32) - 1).take(smaller)
 
 
 def sort_steps(level: Level) -> list[tuple[Level, SortStep]]:
@@ -167,7 +173,7 @@ def _all_but(*dropped: str) -> Callable[[str], bool]:
 
 
 def _windows(symbols: np.ndarray, starts: np.ndarray, offsets: range | list[int]) -> Arrays:
-    return {str(offset): symbols[offset:][starts] for offset in offsets}
+    return {str(offset): symbols[offset:].take(starts) for offset in offsets}
 
 
 def _some(starts: np.ndarray, share: float) -> np.ndarray:

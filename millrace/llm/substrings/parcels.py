@@ -3,6 +3,7 @@
 A suffix sort has a record for every byte. As Spark rows, these would take many times their size.
 """
 
+import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -14,7 +15,9 @@ Arrays = dict[str, np.ndarray]
 # A parcel's `address` says which task it goes to, and `sender` where an answer is to go.
 SCHEMA = "address bigint, sender bigint, arrays map<string, binary>"
 _ARRAYS = pa.map_(pa.string(), pa.binary())
-_TYPE_CODE = 3
+# An array's type, its length, and which of the bytes of its numbers are ever other than zero.
+_HEADER = "<3sI8s"
+_HEADER_SIZE = struct.calcsize(_HEADER)
 
 
 def pack(sender: int, addressed: Iterable[tuple[int, Arrays]]) -> pa.RecordBatch:
@@ -22,8 +25,10 @@ def pack(sender: int, addressed: Iterable[tuple[int, Arrays]]) -> pa.RecordBatch
     compress = zstandard.ZstdCompressor(level=1).compress
 
     def encode(array: np.ndarray) -> bytes:
-        planes = np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T
-        return array.dtype.str.encode() + compress(planes.copy())
+        in_use = np.bitwise_or.reduce(array).tobytes()
+        raw = np.ascontiguousarray(array).view(np.uint8)
+        planes = np.array([raw[at :: array.itemsize] for at, used in enumerate(in_use) if used])
+        return struct.pack(_HEADER, array.dtype.str.encode(), len(array), in_use) + compress(planes)
 
     addresses, contents = [], []
     for address, arrays in addressed:
@@ -38,9 +43,13 @@ def unpack(parcels: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, int, Array
     decompress = zstandard.ZstdDecompressor().decompress
 
     def decode(encoded: bytes) -> np.ndarray:
-        kind = np.dtype(encoded[:_TYPE_CODE].decode())
-        planes = np.frombuffer(decompress(encoded[_TYPE_CODE:]), np.uint8)
-        return planes.reshape(kind.itemsize, -1).T.flatten().view(kind)
+        kind, length, in_use = struct.unpack_from(_HEADER, encoded)
+        array = np.zeros(length, kind)
+        raw, planes = array.view(np.uint8), np.frombuffer(decompress(encoded[_HEADER_SIZE:]), "u1")
+        for at, used in enumerate(in_use):
+            if used:
+                raw[at :: array.itemsize], planes = planes[:length], planes[length:]
+        return array
 
     labels = parcels["address"].to_pylist(), parcels["sender"].to_pylist()
     for address, sender, contents in zip(*labels, parcels["arrays"]):
@@ -48,17 +57,15 @@ def unpack(parcels: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, int, Array
 
 
 def by_address(addresses: np.ndarray, records: Arrays) -> Iterator[tuple[int, Arrays]]:
-    """Deal records out by their addresses, keeping their order."""
-    order = np.argsort(addresses, kind="stable")
-    addresses, records = addresses[order], take(records, order)
+    """Divide records that are in the order of their `addresses` by them."""
     starts = np.flatnonzero(changes(addresses)).tolist()
-    for start, end in zip(starts, [*starts[1:], len(order)]):
-        yield int(addresses[start]), take(records, slice(start, end))
+    for start, end in zip(starts, [*starts[1:], len(addresses)]):
+        yield int(addresses[start]), {name: array[start:end] for name, array in records.items()}
 
 
-def take(records: Arrays, which: np.ndarray | slice) -> Arrays:
+def take(records: Arrays, indexes: np.ndarray) -> Arrays:
     """Some of the records whose fields are the given arrays."""
-    return {name: array[which] for name, array in records.items()}
+    return {name: array.take(indexes) for name, array in records.items()}
 
 
 def concatenate(parts: list[Arrays]) -> Arrays:

@@ -18,12 +18,12 @@ def sort_records(
     """
     digits = _digits(columns)
     order = _order_by(digits)
-    differs = np.logical_or.reduce([changes(digit[order]) for digit in digits])
+    differs = np.logical_or.reduce([changes(digit.take(order)) for digit in digits])
     if not tie_breaks:
         return order, differs
 
     def tails_differ(records: np.ndarray) -> np.ndarray:
-        return np.logical_or.reduce([changes(column[records]) for column in tie_breaks])
+        return np.logical_or.reduce([changes(column.take(records)) for column in tie_breaks])
 
     runs = np.cumsum(differs, dtype=np.uint32)
     is_mixed = np.zeros(len(order) + 1, bool)
@@ -68,9 +68,9 @@ def _order_by(digits: list[np.ndarray]) -> np.ndarray:
     index_bits = len(digits[0]).bit_length()
     indexes, order = np.arange(len(digits[0]), dtype=np.uint64), None
     for digit in reversed(digits):
-        keys = (digit if order is None else digit[order]) << index_bits
+        keys = (digit if order is None else digit.take(order)) << index_bits
         keys |= indexes
         keys.sort()
         keys &= (1 << index_bits) - 1
-        order = keys.view(np.int64) if order is None else order[keys.view(np.int64)]
+        order = keys.view(np.int64) if order is None else order.take(keys.view(np.int64))
     return order

@@ -52,7 +52,7 @@ class SortStep:
         def assemble(answers: pa.Table) -> pa.Table:
             (block_no, _, block), *by_range = unpack(answers.sort_by("sender"))
             values = np.concatenate([arrays["answer"] for *_, arrays in by_range] or [[]])
-            block[self.into] = values[block[self.into]]
+            block[self.into] = values.take(block[self.into])
             return pa.table(pack(block_no, [(block_no, block)]))
 
         return (
@@ -81,37 +81,39 @@ class SortStep:
         self, block_no: int, block: Arrays, splitters: Arrays
     ) -> Iterator[tuple[int, Arrays]]:
         """The block's distinct records by range, and its remains, which come straight back."""
-        records = concatenate([splitters, self.records(block, 1)])
-        splitter_count = len(next(iter(splitters.values())))
-        bounds, ranks = np.split(self.rank(records), [splitter_count])
-        records = take(records, slice(splitter_count, None))
+        records = concatenate([self.records(block, 1), splitters])
+        ranks, bounds = np.split(self.rank(records), [_count(records) - _count(splitters)])
 
-        holders = np.full(splitter_count + len(ranks), -1, np.int32)
+        holders = np.full(_count(records), -1, np.int32)
         holders[ranks] = np.arange(len(ranks), dtype=np.int32)
         distinct = np.flatnonzero(holders >= 0)
         asked = take(records, holders[distinct])
         if LEAST in records:
-            asked[LEAST] = _least_by_rank(records[LEAST], ranks)[distinct]
-        yield from parcels.by_address(np.searchsorted(bounds, distinct, side="right"), asked)
+            asked[LEAST] = _least_by_rank(records[LEAST][: len(ranks)], ranks).take(distinct)
+        yield from parcels.by_address(np.searchsorted(bounds, distinct, "right"), asked)
 
         places = np.cumsum(holders >= 0, dtype=np.int32) - 1
         remains = {name: array for name, array in block.items() if self.keeps(name)}
-        yield -1 - block_no, {**remains, self.into: places[ranks]}
+        yield -1 - block_no, {**remains, self.into: places.take(ranks)}
 
     def _answers(self, requests: pa.Table) -> pa.RecordBatch:
         (range_no, *_), senders, parts = zip(*unpack(requests))
-        ends = np.cumsum([len(next(iter(part.values()))) for part in parts])
+        ends = np.cumsum(list(map(_count, parts)))
         records = concatenate(list(parts))
         del parts
         ranks = self.rank(records)
         if LEAST in records:
-            values = _least_by_rank(records[LEAST], ranks)[ranks]
+            values = _least_by_rank(records[LEAST], ranks).take(ranks)
         else:
             values = ranks.astype(np.uint64) | np.uint64(range_no << 32)
         answers = ({"answer": part} for part in np.split(values, ends[:-1]))
         return pack(range_no, zip(senders, answers))
 
 
+def _count(records: Arrays) -> int:
+    return len(next(iter(records.values())))
+
+
 def _least_by_rank(values: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     least = np.full(ranks.max(initial=0) + 1, np.iinfo(values.dtype).max, values.dtype)
     np.minimum.at(least, ranks, values)

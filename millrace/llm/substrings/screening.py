@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 
 from millrace.llm.substrings import parcels
 from millrace.llm.substrings.parcels import Arrays, changes, concatenate, take
+from millrace.llm.substrings.radix import sort_records
 from millrace.llm.words import scramble, text_runs
+from millrace.scratch import materialize
 
 SEGMENTS = "anchor bigint, doc_id bigint, tag bigint, start bigint, bytes binary"
 
 # Bytes that are hashed at a time, and about how many minimizers a task holds at a time.
 CHUNK = 1 << 15
 MINIMIZERS_PER_BUCKET = 1 << 19
+HANDFUL = 32
 # Longer stretches are cut, with an overlap, so that no document is too long for a block.
 WINDOWS_PER_SEGMENT = 1 << 16
 
@@ -33,21 +36,21 @@ def suspect_segments(texts: DataFrame, text_bytes: int, window: int) -> DataFram
     `texts` has a `doc_id`, a `tag` that is passed on, and `bytes`. A segment's `anchor` is its
     least minimizer, which near copies of it are likely to have too.
     """
-    expected = 4 * text_bytes // window + 1
+    expected = 2 * text_bytes // (window - 8 * _words_per_piece(window) + 2) + 1
     buckets = ceil(expected / MINIMIZERS_PER_BUCKET)
     # With this many bits, one minimizer in thousands seems shared by chance.
     bits = min(expected.bit_length() + 12, 63)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for runs in _minimizer_runs(batches, window, bits):
-            yield parcels.pack(0, _deal_to_buckets(runs, buckets))
+            yield parcels.pack(0, _deal_to_buckets(runs, buckets, bits))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), 256):
                 yield from _cut_segments(batch.slice(first, 256), window)
 
-    shared = (
+    shared = materialize(
         texts.select("doc_id", "bytes")
         .mapInArrow(deal, parcels.SCHEMA)
         .groupBy("address")
@@ -59,8 +62,8 @@ def suspect_segments(texts: DataFrame, text_bytes: int, window: int) -> DataFram
 
 
 def minimizers(text: bytes, window: int) -> np.ndarray:
-    """The minimizer of each window of the text, over pieces of about half its length."""
-    words = max(window // 16, 1)
+    """The minimizer of each window of the text, over pieces of about two thirds its length."""
+    words = _words_per_piece(window)
     at_each_byte = np.ndarray(len(text) - 7, "<u8", text, strides=1)
     mixed = scramble(at_each_byte)
     hashes = mixed[8 * (words - 1) :].copy()
@@ -75,6 +78,10 @@ def minimizers(text: bytes, window: int) -> np.ndarray:
     return hashes
 
 
+def _words_per_piece(window: int) -> int:
+    return max(window // 12, 1)
+
+
 def _minimizer_runs(batches: Iterator[pa.RecordBatch], window: int, bits: int) -> Iterator[Arrays]:
     """Runs of windows with one minimizer: its `hash`, the `doc_id`, their `start` and `count`."""
     held, held_count = [], 0
@@ -109,43 +116,40 @@ def _runs_of_texts(
             "start": (starts - bounds[owners]).astype(np.int32),
             "count": counts.astype(np.uint16),
         }
-        yield take(runs, counts > 0)
+        yield take(runs, np.flatnonzero(counts > 0))
 
 
-def _deal_to_buckets(runs: Arrays, buckets: int) -> Iterator[tuple[int, Arrays]]:
-    """Send each run to the bucket of its hash, unless the hash is frequent among these runs.
+def _deal_to_buckets(runs: Arrays, buckets: int, bits: int) -> Iterator[tuple[int, Arrays]]:
+    """Send each run home to the bucket of its hash, unless that is frequent and plainly shared.
 
-    Frequent ones are spread over all buckets in handfuls. The runs of the hash's least and greatest
-    document go along with each handful, as proof of whether it is shared, and also go home.
+    Only one handful of such runs goes home, and the others are spread over all buckets. Two runs
+    from different documents go along with each handful, as proof that the hash is shared.
     """
-    handful = 32
-    runs = take(runs, np.argsort(runs["hash"]))
-    firsts = np.flatnonzero(changes(runs["hash"]))
-    sizes = np.diff(firsts, append=len(runs["hash"]))
-    every_run = np.arange(len(runs["hash"]))
-    picked, salts = [every_run], [(every_run - np.repeat(firsts, sizes)) // handful]
-    for first, size in zip(firsts[sizes > handful], sizes[sizes > handful]):
-        holders = runs["doc_id"][first : first + size]
-        if holders.min() == holders.max():
-            salts[0][first : first + size] = 0
-            continue
-        handfuls = np.arange(ceil(size / handful))
-        for witness in (holders.argmin(), holders.argmax()):
-            picked.append(np.full(len(handfuls), first + witness))
-            salts.append(handfuls)
-    runs = take(runs, np.concatenate(picked))
-    stride = 1 + int(runs["doc_id"][0]) % buckets
-    addresses = (runs["hash"].view(np.int64) % buckets + stride * np.concatenate(salts)) % buckets
-    return parcels.by_address(addresses.astype(np.min_scalar_type(buckets)), runs)
+    order, differs = sort_records([runs["hash"]], [])
+    firsts = np.flatnonzero(differs)
+    sizes = np.diff(firsts, append=len(order))
+    picks, salts = [order], [np.zeros(len(order), np.int64)]
+    for first, size in zip(firsts[sizes > HANDFUL], sizes[sizes > HANDFUL]):
+        holders = runs["doc_id"][order[first : first + size]]
+        if holders.min() < holders.max():
+            witnesses = order[[first + holders.argmin(), first + holders.argmax()]]
+            salts[0][first : first + size] = np.arange(size) // HANDFUL
+            salts.append(np.arange(2 * ceil(size / HANDFUL)) // 2)
+            picks.append(np.resize(witnesses, len(salts[-1])))
+    picked, stride = np.concatenate(picks), 1 + int(runs["doc_id"][0]) % buckets
+    homes = (runs["hash"][picked] // ((1 << bits) // buckets + 1)).view(np.int64)
+    addresses = (homes + stride * np.concatenate(salts)) % buckets
+    order = np.argsort(addresses, kind="stable")
+    return parcels.by_address(addresses[order], take(runs, picked[order]))
 
 
 def _shared_runs(bucket: pa.Table) -> pa.Table:
     """By document, the start, count and some hash bits of each run that another document shares."""
     runs = concatenate([arrays for *_, arrays in parcels.unpack(bucket)])
-    order = np.argsort(runs["hash"])
-    firsts, holders = np.flatnonzero(changes(runs["hash"][order])), runs["doc_id"][order]
-    is_shared = np.minimum.reduceat(holders, firsts) < np.maximum.reduceat(holders, firsts)
-    shared = order[np.repeat(is_shared, np.diff(firsts, append=len(order)))]
+    order, differs = sort_records([runs["hash"]], [])
+    hash_numbers, is_shared = np.cumsum(differs), np.zeros(len(order) + 1, bool)
+    is_shared[hash_numbers[changes(runs["doc_id"][order]) & ~differs]] = True
+    shared = order[is_shared[hash_numbers]]
     runs = take(runs, shared[np.argsort(runs["doc_id"][shared])])
 
     firsts = np.flatnonzero(changes(runs["doc_id"]))

@@ -1,41 +1,53 @@
-"""The command line: run jobs into a warehouse, keep the product merge going, and query it."""
+"""The command line: run jobs into a warehouse, work single steps, and query the result."""
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
-from datetime import date
-
-from pyspark.sql import DataFrame
-
+from collections.abc import Sequence
+from datetime import date, timedelta
+
+from pyspark.sql import SparkSession
+
+from millrace.cli import steps
+from millrace.cli.options import (
+    PLACE,
+    RESULT,
+    SESSION,
+    Commands,
+    UsageError,
+    deliver,
+    session_of,
+    warehouse_of,
+)
 from millrace.folder import Folder
+from millrace.operators.history import UnknownStatement
 from millrace.plans.catalogue import ready_made_queries
 from millrace.plans.products.job import ProductJob
 from millrace.plans.recovery.job import IDS_TO_DELETE
 from millrace.plans.warehouse.job import JOB_NAMES, JobSettings, open_all, run_jobs
+from millrace.plans.warehouse.json_files import JsonFilesJob
 from millrace.scratch import scratch_scope
-from millrace.session import build_session
+from millrace.sources.buckets import BUCKETS
 from millrace.sources.formats import JsonFormat
+from millrace.sources.logged_table import HistoryExpired
 from millrace.sources.stage import Stage
-from millrace.sources.warehouse import Warehouse
 from millrace.streaming.consumer import EVERY_MINUTE
 
-Action = Callable[[Namespace], None]
-
-
-class UsageError(Exception):
-    """The arguments are well-formed but make no sense together."""
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out the command in `argv`, by default the one that started this process."""
-    parser = _parser()
-    options = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
     try:
-        options.action(options)
-    except (UsageError, FileNotFoundError) as mistake:
-        parser.error(str(mistake))
+        if outcome := execute(argv):
+            print(outcome)
+    except (UsageError, FileNotFoundError, UnknownStatement, HistoryExpired) as mistake:
+        _parser().error(str(mistake))
+
+
+def execute(argv: Sequence[str] | None, spark: SparkSession | None = None) -> steps.Outcome | None:
+    """Carry out a command, in the given session if there is one. A step returns its outcome."""
+    options = _parser().parse_args(argv, Namespace(spark=spark))
+    return options.action(options)
 
 
 def _run(options: Namespace) -> None:
@@ -43,34 +55,47 @@ def _run(options: Namespace) -> None:
     locations = {job: getattr(options, job) for job in JOB_NAMES if getattr(options, job)}
     if not locations:
         raise UsageError("run needs the input of at least one job")
-    warehouse = _warehouse(options)
+    warehouse = warehouse_of(options)
     spark = warehouse.spark
     inputs = {
         job: spark.read.parquet(location) if job == "recovery" else Stage.at(spark, location)
         for job, location in locations.items()
     }
-    settings = JobSettings(options.as_of, JsonFormat(options.whole_file_json), options.ids)
+    json_format = JsonFormat(options.whole_file_json)
+    settings = JobSettings(options.as_of, json_format, options.ids, options.buckets)
     run_jobs(warehouse, inputs, settings, options.replace).show(truncate=False)
 
 
-def _load_products(options: Namespace) -> None:
-    """Append the stage's new loads to the product source, for a running merge to pick up."""
-    warehouse = _warehouse(options)
+def _load_json_files(options: Namespace) -> None:
+    """Load JSON files of either kind that hold one document each, and report what each gave."""
+    warehouse = warehouse_of(options)
     stage = Stage.at(warehouse.spark, options.stage)
-    ProductJob(warehouse).load_new(stage)
+    job = JsonFilesJob(warehouse)
+    job.run(stage)
+    deliver(job.report(), options)
 
 
 def _merge_products(options: Namespace) -> None:
     """Merge new source rows into the product dimension on an interval, until stopped."""
-    ProductJob(_warehouse(options)).recurring_merge().resume(options.interval).awaitTermination()
+    job = ProductJob(warehouse_of(options), buckets=options.buckets)
+    job.recurring_merge().resume(options.interval).awaitTermination()
 
 
 def _sql(options: Namespace) -> None:
     """Run a Spark SQL query on the warehouse's tables and views."""
-    warehouse = _warehouse(options)
-    warehouse.root.must_exist()
+    warehouse = warehouse_of(options)
+    open_all(warehouse)
+    deliver(warehouse.spark.sql(options.query), options)
+
+
+def _list_expired(options: Namespace) -> None:
+    """Print the data folders that were superseded long enough ago to be deleted."""
+    warehouse = warehouse_of(options)
     open_all(warehouse)
-    _deliver(warehouse.spark.sql(options.query), options)
+    for table in warehouse.opened.values():
+        table.retention = timedelta(hours=options.hours)
+        for folder in table.expired():
+            print(folder.path)
 
 
 def _query(options: Namespace) -> None:
@@ -78,9 +103,9 @@ def _query(options: Namespace) -> None:
     query = ready_made_queries().get(options.name)
     if query is None:
         raise UsageError(f"there is no query {options.name!r}; list-queries shows them all")
-    spark = build_session(options.master)
+    spark = session_of(options)
     with scratch_scope():
-        _deliver(query(spark, Folder.at(spark, options.tables).must_exist().path), options)
+        deliver(query(spark, Folder.at(spark, options.tables).must_exist().path), options)
 
 
 def _list_queries(_: Namespace) -> None:
@@ -89,37 +114,14 @@ def _list_queries(_: Namespace) -> None:
         print(f"{name:30}{query.__doc__}")
 
 
-def _warehouse(options: Namespace) -> Warehouse:
-    return Warehouse.at(build_session(options.master), options.warehouse, options.prefix)
-
-
-def _deliver(result: DataFrame, options: Namespace) -> None:
-    if options.output is None:
-        result.show(options.show, truncate=False)
-    else:
-        result.write.parquet(options.output)
-
-
 def _parser() -> ArgumentParser:
-    session = ArgumentParser(add_help=False)
-    session.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    place = ArgumentParser(add_help=False, parents=[session])
-    place.add_argument("--warehouse", required=True, help="folder that holds the tables")
-    place.add_argument("--prefix", default="", help="put before all names in the catalog")
-    result = ArgumentParser(add_help=False)
-    result.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
-    result.add_argument("--output", help="new folder to write the whole result to, as Parquet")
-
-    parser = ArgumentParser(prog="millrace", description=__doc__)
-    commands = parser.add_subparsers(required=True)
-
-    def command(name: str, action: Action, *shared: ArgumentParser) -> Callable:
-        about = action.__doc__
-        subparser = commands.add_parser(name, help=about, description=about, parents=shared)
-        subparser.set_defaults(action=action)
-        return subparser.add_argument
-
-    option = command("run", _run, place)
+    commands = Commands(__doc__)
+    dimension = ArgumentParser(add_help=False)
+    dimension.add_argument(
+        "--buckets", type=int, default=BUCKETS, help="parts to store the product dimension in"
+    )
+
+    option = commands.add("run", _run, PLACE, dimension)
     option("--workforce", metavar="STAGE", help="folder of employee CSV files")
     option("--purchases", metavar="STAGE", help="folder of purchase JSON files")
     option("--company-sales", metavar="STAGE", help="folder of company sales JSON files")
@@ -130,18 +132,20 @@ def _parser() -> ArgumentParser:
     option("--ids", nargs="+", default=IDS_TO_DELETE, help="the employees that recovery deletes")
     option("--replace", action="store_true", help="empty the jobs' tables and load all files again")
 
-    option = command("load-products", _load_products, place)
-    option("stage", help="folder with a CSV file or subfolder per load")
+    commands.add("load-json-files", _load_json_files, PLACE, RESULT)("stage")
 
-    option = command("merge-products", _merge_products, place)
+    option = commands.add("merge-products", _merge_products, PLACE, dimension)
     option("--interval", default=EVERY_MINUTE, help="time between merges (default: %(default)s)")
 
-    option = command("sql", _sql, place, result)
-    option("query")
+    steps.add_to(commands)
+    commands.add("sql", _sql, PLACE, RESULT)("query")
+
+    option = commands.add("list-expired", _list_expired, PLACE)
+    option("--hours", type=float, default=24, help="the longest that a query may run (default: 24)")
 
-    option = command("query", _query, session, result)
+    option = commands.add("query", _query, SESSION, RESULT)
     option("name")
     option("tables", help="folder with a <name>.parquet for each input table")
 
-    command("list-queries", _list_queries)
-    return parser
+    commands.add("list-queries", _list_queries)
+    return commands.parser

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
+from datetime import timedelta
+from time import time
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -35,6 +39,10 @@ class Folder:
         """The last piece of the path."""
         return self.path.rstrip("/").rpartition("/")[2]
 
+    def relative_to(self, parent: Folder) -> str:
+        """The rest of the path below `parent`."""
+        return self.path.removeprefix(f"{parent.path.rstrip('/')}/")
+
     def uri(self) -> str:
         """The full, percent-encoded URI, spelled as Spark spells the paths of scanned files."""
         _, path = Folder.at(self.spark, self.path)._open()
@@ -56,15 +64,39 @@ class Folder:
         file_system, path = self._open()
         return file_system.getContentSummary(path).getLength()
 
-    def file_count(self) -> int:
-        """The number of files in the folder, at any depth."""
+    def age(self) -> timedelta:
+        """The time since the file or folder was last modified."""
         file_system, path = self._open()
-        return file_system.getContentSummary(path).getFileCount()
+        modified = file_system.getFileStatus(path).getModificationTime() / 1000
+        return timedelta(seconds=time() - modified)
 
     def has_match(self, pattern: str) -> bool:
-        """Whether the name of any entry matches the glob `pattern`."""
-        file_system, path = (Folder(self.spark, escape_glob(self.path)) / pattern)._open()
-        return bool(file_system.globStatus(path))
+        """Whether any path below the folder matches the glob `pattern`."""
+        return self.match_count(pattern) > 0
+
+    def match_count(self, pattern: str) -> int:
+        """The number of `matches`, without fetching each from the JVM."""
+        return len(self._glob(pattern))
+
+    def matches(self, pattern: str) -> list[str]:
+        """The sorted paths, relative to the folder, that match the glob `pattern`."""
+        depth = pattern.count("/") + 1
+        paths = (status.getPath().toString() for status in self._glob(pattern))
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+    def read_note(self, name: str) -> str | None:
+        """The text of a small file in the folder, if it exists."""
+        file_system, path = (self / name)._open()
+        if not file_system.exists(path):
+            return None
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_note(self, name: str, text: str) -> None:
+        """Put a small text file in the folder."""
+        file_system, path = (self / name)._open()
+        with closing(file_system.create(path)) as stream:
+            stream.write(text.encode())
 
     def entries(self) -> list[str]:
         """The sorted names in the folder, without those that Spark treats as hidden."""
@@ -90,6 +122,10 @@ class Folder:
         if not file_system.rename(path, new_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def _glob(self, pattern: str) -> Sequence[JavaObject]:
+        file_system, path = (Folder(self.spark, escape_glob(self.path)) / pattern)._open()
+        return file_system.globStatus(path) or []
+
     def _open(self) -> tuple[JavaObject, JavaObject]:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

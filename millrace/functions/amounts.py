@@ -21,6 +21,12 @@ def total(amount: Column | str) -> Column:
     return F.sum(cents) / 100 + F.sum(amount - cents / 100)
 
 
+def total_sql(amount: str) -> str:
+    """`total` of a column as Spark SQL, for use in views."""
+    cents = f"if(abs({amount}) < {_CENTS_LIMIT}D, rint({amount} * 100), 0D)"
+    return f"sum({cents}) / 100 + sum({amount} - {cents} / 100)"
+
+
 def to_cents(amount: Column | str) -> Column:
     """`amount` rounded to two decimals, half away from zero."""
     return F.round(amount, 2)

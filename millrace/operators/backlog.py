@@ -31,12 +31,12 @@ class LoadByLoad:
     load: str
     order_by: Sequence[str]
     stamp: str | None = None
-    loads_per_pass: int = 64
+    loads_per_pass: int = 1024
 
-    def merge(self, target: DataFrame, source: DataFrame) -> DataFrame:
-        """The target after all loads."""
+    def merge(self, target: DataFrame, source: DataFrame, flag: str | None = None) -> DataFrame:
+        """The target after all loads. A column `flag` tells the inserted and the updated rows."""
         *_, last_pass = self._passes(target, source)
-        return last_pass.select(target.columns)
+        return last_pass.select(*target.columns, *([F.col("_written").alias(flag)] if flag else []))
 
     def audit(self, target: DataFrame, source: DataFrame) -> DataFrame:
         """Per load, its rows, the target rows it inserted, updated and left, and the size after."""
@@ -59,6 +59,7 @@ class LoadByLoad:
     def _passes(self, target: DataFrame, source: DataFrame) -> Iterator[DataFrame]:
         """The rows after each pass, with `_inserted_by`, `_updated_by` and all `_loads` met."""
         load, waiting = F.col(self.load), source
+        target = target.withColumn("_written", F.lit(False))
         while (beyond := self._first_load_beyond_pass(waiting)) is not None:
             merged = materialize(self._apply(self._pair(target, waiting.where(load < beyond))))
             yield merged
@@ -103,6 +104,8 @@ class LoadByLoad:
         no_loads = F.slice(entries["load"], 1, 0)
         start = F.struct(self.rule.values().alias("values"), no_loads.alias("updated_by"))
         results = {"_loads": entries["load"], "_updated_by": final["updated_by"]}
+        updated = F.coalesce(F.array_size(final["updated_by"]), F.lit(0)) > 0
+        results["_written"] = F.col("_inserted_by").isNotNull() | F.col("_written") | updated
         for name in self.rule.attributes:
             results[name] = F.when(final.isNull(), F.col(name)).otherwise(final["values"][name])
         if self.stamp is not None:

@@ -6,33 +6,75 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.functions import json_limits
 from millrace.functions.variant import read_value
 
+LARGE_TEXT = "large_text"
+PIECE_NO = "piece_no"
 
-def parse_json(rows: DataFrame, text: str, into: str) -> DataFrame:
+
+def parse_json(rows: DataFrame, text: str, into: str, member: str | None = None) -> DataFrame:
     """Parse the column `text` into the variant column `into`.
 
-    It is null unless the text is exactly one standard JSON value without a repeated key.
+    It is null unless the text is exactly one standard JSON value without a repeated key. A text
+    that may be valid but is beyond the parser's limits fails the query. Only if `member` is given,
+    one that `split_large` can cut up is passed on in `LARGE_TEXT` instead.
     """
     # Spark's parser stops after the first value and ignores what follows it. Inside an array, the
     # text has to end where its own checksum begins, which no text contains by accident.
     checksum = F.xxhash64(text)
     framed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
     complete = F.try_variant_get("_framed", "$[1]", "bigint") == checksum
+    failed, can_split = F.col("_framed").isNull(), F.lit(False)
+    if member is not None:
+        large = F.octet_length(text) >= json_limits.LARGE_BYTES
+        has_entries = json_limits.entries(text, member).isNotNull()
+        can_split = F.when(failed & large, has_entries).otherwise(False)
+    message = F.concat(F.lit("JSON beyond the parser's limits, starting "), F.left(text, F.lit(80)))
+    at_limit = failed & ~F.col("_can_split") & json_limits.may_be_valid(text)
+
     parsed = rows.withColumn("_framed", F.try_parse_json(framed))
+    parsed = parsed.withColumn("_can_split", can_split)
+    frame = F.when(complete, F.col("_framed")).when(at_limit, F.raise_error(message))
+    kept = [F.when(F.col("_can_split"), F.col(text)).alias(LARGE_TEXT)] if member else []
+    others = [name for name in rows.columns if name != into]
     # Exploding hands the document over as it is, where a path lookup would encode it again.
     return (
-        with_children(parsed, F.when(complete, F.col("_framed")), outer=True)
+        with_children(parsed, frame, outer=True)
         .where("_pos IS DISTINCT FROM 1")
-        .select(*(name for name in rows.columns if name != into), F.col("_child").alias(into))
+        .select(*others, F.col("_child").alias(into), *kept)
+    )
+
+
+def split_large(rows: DataFrame, document: str, member: str) -> DataFrame:
+    """Cut each `LARGE_TEXT` into documents of the same shape, numbered from 0 in `PIECE_NO`.
+
+    An array gives an array for each element, and an object an object for each entry of its
+    `member`. Other rows stay as they are.
+    """
+    key, value = F.col("_entry.key"), F.col("_entry.value")
+    piece = (
+        F.when(F.col(PIECE_NO).isNull(), F.col(document))
+        .when(key.isNull(), F.to_variant_object(F.array(value)))
+        .otherwise(F.to_variant_object(F.create_map(F.lit(member), F.create_map(key, value))))
+    )
+    entries = F.when(F.col(LARGE_TEXT).isNotNull(), json_limits.entries(LARGE_TEXT, member))
+    return (
+        rows.select("*", F.posexplode_outer(entries).alias(PIECE_NO, "_entry"))
+        .withColumn(document, piece)
+        .drop(LARGE_TEXT, "_entry")
     )
 
 
 def flatten_array(rows: DataFrame, array: Column, index: str, element: str) -> DataFrame:
-    """One row per element of the variant `array`, numbered from 0. Other values give no row."""
+    """One row per element of the variant `array`, numbered from 0. Other values give no row.
+
+    The elements of an array that `split_large` has cut up keep the numbers that they had in it.
+    """
     children = with_children(rows, array, outer=False).where(F.col("_key").isNull())
+    number = F.coalesce(PIECE_NO, "_pos") if PIECE_NO in rows.columns else F.col("_pos")
     return children.select(
-        *rows.columns, F.col("_pos").cast("bigint").alias(index), F.col("_child").alias(element)
+        *rows.columns, number.cast("bigint").alias(index), F.col("_child").alias(element)
     )
 
 

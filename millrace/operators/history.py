@@ -22,7 +22,7 @@ def seq_of(statements: DataFrame, statement_id: str) -> int:
     """The position of a statement among the table's writes."""
     found = statements.where(F.col("statement_id") == statement_id).select("seq").first()
     if found is None:
-        raise UnknownStatement(statement_id)
+        raise UnknownStatement(f"there is no statement {statement_id!r}")
     return found.seq
 
 
@@ -70,9 +70,18 @@ def lost_rows(changes: DataFrame, seq: int, key: str) -> DataFrame:
 
     A null key equals nothing, so rows without a key count as lost even if they are still there.
     """
-    past = rows_before(changes, seq)
-    # A keyed row that was never deleted matches itself, so only the deleted ones need looking up.
-    deleted_since = of_type(changes, DELETE).where(F.col("seq") >= seq)
-    keyed = of_type(changes, INSERT).where((F.col("seq") < seq) & F.col(key).isNotNull())
-    missing = unmatched(keyed.join(deleted_since, "row_id", "left_semi"), live_rows(changes), key)
-    return missing.unionByName(past.where(F.col(key).isNull()))
+    deleted = F.col("deleted_seq")
+    # A keyed row that was never deleted matches itself, so only the others need looking up.
+    candidates = row_versions(changes).where(
+        (F.col("seq") < seq) & ((deleted >= seq) | deleted.isNull() & F.col(key).isNull())
+    )
+    return unmatched(candidates.drop("deleted_seq"), live_rows(changes), key)
+
+
+def without_rows_gone_by(changes: DataFrame, seq: int) -> DataFrame:
+    """`changes` without those of rows deleted by statement `seq` or earlier.
+
+    The table after that statement, and after every later one, reads the same from what is left.
+    """
+    gone = of_type(changes, DELETE).where(F.col("seq") <= seq)
+    return changes.join(gone.select("row_id"), "row_id", "left_anti")

@@ -54,7 +54,8 @@ def latest_reports(documents: DataFrame) -> DataFrame:
 
     Newest means the greatest `uploaded_at`, then `doc_id`. It stands even if it has no products.
     """
-    return _per_period(documents).select(
+    with_period = _per_period(documents).where(F.col("sales_period").isNotNull())
+    return with_period.select(
         "companies",
         "sales_period",
         "newest.doc_id",
@@ -65,12 +66,18 @@ def latest_reports(documents: DataFrame) -> DataFrame:
 
 
 def restated_revenue(documents: DataFrame) -> DataFrame:
-    """Per company, the revenue of all its reports with a period, and of the newest ones only."""
+    """Per company, the revenue of all its reports, and of those that no newer one supersedes.
+
+    A report without a period restates nothing, so it counts in both.
+    """
+    has_period = F.col("sales_period").isNotNull()
+    standing = F.when(has_period, F.col("newest.revenue")).otherwise(F.col("all_revenue"))
+    superseded = F.when(has_period, F.col("report_count") - 1).otherwise(0)
     per_company = _per_period(documents).groupBy("companies")
     return per_company.agg(
-        F.sum(F.col("report_count") - 1).alias("superseded_reports"),
+        F.sum(superseded).alias("superseded_reports"),
         total("all_revenue").alias("all_revenue"),
-        total("newest.revenue").alias("latest_revenue"),
+        total(standing).alias("latest_revenue"),
     )
 
 
@@ -78,7 +85,6 @@ def _per_period(documents: DataFrame) -> DataFrame:
     figures = F.struct("doc_id", "revenue", "units_sold")
     return (
         company_reports(documents)
-        .where(F.col("sales_period").isNotNull())
         .groupBy("companies", "sales_period")
         .agg(
             F.max_by(figures, F.struct("uploaded_at", "doc_id")).alias("newest"),

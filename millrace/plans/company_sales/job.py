@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.plans.company_sales import flatten, reports
+from millrace.plans.company_sales import flatten
 from millrace.plans.documents import DocumentKind
+from millrace.plans.views import first, ranked_totals, totals
 from millrace.sources.table import Table
 from millrace.sources.warehouse import View
 from millrace.streaming.sinks import RunningTable
 
+_MARKET = "companies, regions"
+
 COMPANY_SALES = DocumentKind(
     job="company_sales",
     raw_table="sales_raw",
@@ -16,13 +19,27 @@ COMPANY_SALES = DocumentKind(
     flat_schema=flatten.COMPANY_SALE,
     flatten=flatten.flatten_company_sales,
     views={
-        "revenue_by_company": View(reports.revenue_by_company),
-        "top_companies": View(reports.top_companies, over="revenue_by_company"),
-        "bottom_regions_by_units": View(reports.bottom_regions_by_units),
-        "top_product_by_revenue": View(reports.top_product_by_revenue),
-        "bottom_product_by_units": View(reports.bottom_product_by_units),
-        "top_laptop_region": View(reports.top_regions_for),
-        "bottom_smartphone_markets": View(reports.bottom_markets_for),
+        "revenue_by_company": totals("companies", "revenue", "company_revenue"),
+        "top_companies": View(
+            "SELECT companies, company_revenue AS highest_revenue FROM {source} "
+            + first(3, "round(company_revenue, 2) DESC", "companies"),
+            over="revenue_by_company",
+        ),
+        "bottom_regions_by_units": ranked_totals(
+            "regions", "units_sold", "regions_units_sold", "ASC", 2
+        ),
+        "top_product_by_revenue": ranked_totals(
+            "products", "revenue", "product_revenue", "DESC", 1
+        ),
+        "bottom_product_by_units": ranked_totals(
+            "products", "units_sold", "product_units_sold", "ASC", 1
+        ),
+        "top_laptop_region": ranked_totals(
+            "regions", "units_sold", "regions_units_sold", "DESC", 1, "products = 'laptop'"
+        ),
+        "bottom_smartphone_markets": ranked_totals(
+            _MARKET, "revenue", "companies_regions_revenue", "ASC", 3, "products = 'smartphone'"
+        ),
     },
 )
 

@@ -41,10 +41,8 @@ def revenue_by_company(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def top_companies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three companies with the highest revenue, as a view over the view of all revenues."""
-    views = Warehouse.scratch(spark).define_views(
-        COMPANY_SALES.job, COMPANY_SALES.views, _sales(spark, sf_dir), only="top_companies"
-    )
-    return views["top_companies"]
+    job, views = COMPANY_SALES.job, COMPANY_SALES.views
+    return Warehouse.scratch(spark).read_view(job, views, "top_companies", _sales(spark, sf_dir))
 
 
 def bottom_regions_by_units(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,20 +16,25 @@ def _size(parent: str, level: str) -> str:
 
 _DOCUMENTS = parsed_documents("company_docs")
 
-_COMPANIES = f"""
-SELECT * EXCLUDE (doc), company ->> '$.sales_period' AS sales_period,
-       {json_number("company", "total_revenue")} AS total_revenue,
-       {json_number("company", "total_units_sold")} AS total_units_sold
-FROM ({_members(_DOCUMENTS, "doc", "companies", "company")})"""
 
-_REGIONS = f"""
-SELECT *, {json_number("region", "total_sales")} AS total_sales
-FROM ({_members(_COMPANIES, "company", "regions", "region")})"""
-
-_PRODUCTS = f"""
-SELECT *, {json_number("product", "units_sold")} AS units_sold,
-       {json_number("product", "revenue")} AS revenue
-FROM ({_members(_REGIONS, "region", "products", "product")})"""
+def levels_of(table: str) -> tuple[str, str, str]:
+    """The typed company, region and product entries in a table of staged documents."""
+    companies = f"""
+    SELECT * EXCLUDE (doc), company ->> '$.sales_period' AS sales_period,
+           {json_number("company", "total_revenue")} AS total_revenue,
+           {json_number("company", "total_units_sold")} AS total_units_sold
+    FROM ({_members(parsed_documents(table), "doc", "companies", "company")})"""
+    regions = f"""
+    SELECT *, {json_number("region", "total_sales")} AS total_sales
+    FROM ({_members(companies, "company", "regions", "region")})"""
+    products = f"""
+    SELECT *, {json_number("product", "units_sold")} AS units_sold,
+           {json_number("product", "revenue")} AS revenue
+    FROM ({_members(regions, "region", "products", "product")})"""
+    return companies, regions, products
+
+
+_COMPANIES, _REGIONS, _PRODUCTS = levels_of("company_docs")
 
 FLAT_COMPANY_SALES = f"""
 SELECT companies, sales_period, total_revenue, total_units_sold, regions, total_sales,
@@ -123,11 +128,12 @@ SELECT companies, newest.sales_period, doc_id, report_count,
 FROM newest LEFT JOIN ({_PRODUCTS}) USING (doc_id, companies) GROUP BY ALL"""
 
 RESTATED_REVENUE = f"""
-SELECT companies, count(DISTINCT doc_id || '/' || sales_period) FILTER (report_count IS NULL)
-           AS superseded_reports,
-       fsum(leaf.revenue) AS all_revenue,
-       fsum(leaf.revenue) FILTER (report_count IS NOT NULL) AS latest_revenue
-FROM ({_COMPANIES})
-LEFT JOIN ({LATEST_REPORTS}) USING (doc_id, companies, sales_period)
-LEFT JOIN ({_PRODUCTS}) leaf USING (doc_id, companies, sales_period)
-WHERE sales_period IS NOT NULL GROUP BY companies"""
+WITH reports AS (
+    SELECT doc_id, companies,
+           sales_period IS NOT NULL AND 1 < row_number() OVER (
+               PARTITION BY companies, sales_period ORDER BY uploaded_at DESC, doc_id DESC
+           ) AS superseded
+    FROM ({_COMPANIES}))
+SELECT companies, count(DISTINCT doc_id) FILTER (superseded) AS superseded_reports,
+       fsum(revenue) AS all_revenue, fsum(revenue) FILTER (NOT superseded) AS latest_revenue
+FROM reports LEFT JOIN ({_PRODUCTS}) USING (doc_id, companies) GROUP BY companies"""

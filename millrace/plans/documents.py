@@ -1,4 +1,4 @@
-"""What the two JSON jobs share: staged documents to a raw table, a flat table and its views."""
+"""What the JSON jobs share: staged documents to a raw table, flat tables and their views."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -7,14 +7,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.functions import json_limits
+from millrace.functions.variant import element_count, json_type, member_count
+from millrace.operators.flatten import LARGE_TEXT
+from millrace.plans.inputs import parse_documents
 from millrace.sources.formats import JsonFormat
-from millrace.sources.loading import QUARANTINE, load_good_records
-from millrace.sources.stage import Stage
+from millrace.sources.loading import QUARANTINE
+from millrace.sources.stage import POSITION, Stage
+from millrace.sources.stage_loader import LOAD_HISTORY, StageLoader
 from millrace.sources.table import Table
 from millrace.sources.warehouse import View, Warehouse
-from millrace.streaming.consumer import BatchHandler, Consumer
+from millrace.streaming.consumer import Consumer
 
-RAW_DOCUMENTS = "file_name string, line_no bigint, json_data variant"
+# A document is a variant or, if it is too large for one, its text.
+DOCUMENT = f"json_data variant, {LARGE_TEXT} string"
+RAW_DOCUMENTS = f"{POSITION}, {DOCUMENT}"
 UNREADABLE_VALUES = "file_name string, line_no bigint, field_name string, found string"
 
 
@@ -42,11 +49,10 @@ class DocumentJob:
     ):
         self.warehouse = warehouse
         self.kind = kind
-        self.file_format = file_format
-        audit = f"{kind.job}_audit"
-        self.raw = warehouse.table(f"{kind.job}_raw", kind.raw_table, RAW_DOCUMENTS)
+        self.loader = document_loader(warehouse, kind.job, kind.raw_table, file_format)
+        self.raw, self.quarantine = self.loader.table, self.loader.quarantine
         self.flat = warehouse.table(f"{kind.job}_flat", kind.flat_table, kind.flat_schema)
-        self.quarantine = warehouse.table(audit, "rejected_documents", QUARANTINE)
+        audit = f"{kind.job}_audit"
         self.unreadable = warehouse.table(audit, "unreadable_values", UNREADABLE_VALUES)
 
     def main_tables(self) -> list[Table]:
@@ -55,57 +61,81 @@ class DocumentJob:
 
     def tables(self) -> list[Table]:
         """All tables that the job writes to."""
-        return [*self.main_tables(), self.quarantine, self.unreadable]
+        return [*self.main_tables(), self.quarantine, self.unreadable, self.loader.history]
 
     def run(self, stage: Stage) -> None:
-        """Load and flatten the stage's new files, then define the views."""
-        stage.log_contents()
-        self._consumer(stage, self.load).catch_up()
+        """Define the views, if that has not been done, and `load_new`."""
         self.define_views()
+        self.load_new(stage)
 
-    def ingest(self, stage: Stage) -> Consumer:
-        """A consumer that does the same for files as they land, keeping the views current."""
-
-        def handle(lines: DataFrame, label: str) -> None:
-            self.load(lines, label)
-            self.define_views()
-
-        return self._consumer(stage, handle)
+    def load_new(self, stage: Stage) -> None:
+        """Append the valid documents of new files to the raw and the flat table."""
+        self.loader.load_new(stage)
+        flatten_new(self.loader, self.kind, self.flat, self.unreadable)
 
-    def load(self, lines: DataFrame, label: str) -> None:
-        """Append the valid documents to the raw and the flat table, and quarantine the others."""
-        load_good_records(lines, self.file_format, self.raw, self.quarantine, label)
-        if not self.flat.holds(label):
-            self._append_flat(self.raw.read_writes(label), label)
+    def ingest(self, stage: Stage) -> Consumer:
+        """A consumer that does the same for files as they land."""
+        return Consumer.of_stage(stage, self.raw.progress("stage"), self.load_new)
+
+    def define_views(self) -> None:
+        """Define the job's views over the flat table's name, so that they follow every load."""
+        self.warehouse.define_views(self.kind.job, self.kind.views, self.flat)
+
+
+def document_loader(
+    warehouse: Warehouse, job: str, raw_table: str, file_format: JsonFormat
+) -> StageLoader:
+    """Open a job's raw table, its quarantine and its load history."""
+    return StageLoader(
+        file_format,
+        warehouse.table(f"{job}_raw", raw_table, RAW_DOCUMENTS),
+        warehouse.table(f"{job}_audit", "rejected_documents", QUARANTINE),
+        warehouse.table(f"{job}_audit", "load_history", LOAD_HISTORY),
+    )
 
-    def define_views(self) -> dict[str, DataFrame]:
-        """Define the job's views over the flat table as it is now."""
-        return self.warehouse.define_views(self.kind.job, self.kind.views, self.flat.read())
 
-    def _consumer(self, stage: Stage, handle: BatchHandler) -> Consumer:
-        return Consumer.of_stage(stage, self.file_format, self.raw.progress("stage"), handle)
+def flatten_new(loader: StageLoader, kind: DocumentKind, flat: Table, unreadable: Table) -> None:
+    """Flatten the loader's runs that `flat` lacks, and report the values that cannot be read.
 
-    def _append_flat(self, documents: DataFrame, label: str) -> None:
-        """Flatten once; the report comes from columns that the table doesn't declare."""
-        rows = self.kind.flatten(documents)
-        written = self.flat.write_aside(rows)
-        stored = self.warehouse.spark.read.schema(rows.schema).parquet(written.path)
-        self.unreadable.append(stored.select("file_name", "line_no", F.inline("unreadable")), label)
-        self.flat.adopt(written, label)
+    Each is flattened once; the report comes from columns that the table doesn't declare.
+    """
+    for label in sorted(set(loader.table.labels()) - set(flat.labels())):
+        rows = kind.flatten(loader.file_format.in_pieces(loader.table.read_writes(label)))
+        written = flat.write_aside(rows)
+        stored = flat.spark.read.schema(rows.schema).parquet(written.path)
+        faults = loader.with_line_numbers(stored.select("*", F.inline("unreadable")), label)
+        unreadable.append(faults.select(unreadable.columns), label)
+        flat.adopt(written, label)
+
+
+def describe_documents(raw: DataFrame, quarantine: DataFrame, key: str) -> DataFrame:
+    """The `key`, `json_type` and `child_count` of each document; rejected ones are 'invalid'."""
+    document, large = F.col("json_data"), F.col(LARGE_TEXT)
+    small, large_array = large.isNull(), large.rlike(r"^\s*\[")
+    kind = F.when(small, json_type(document)).when(large_array, "array").otherwise("object")
+    children = (
+        F.when(small, F.coalesce(element_count(document), member_count(document)))
+        .when(large_array, F.array_size(json_limits.elements(LARGE_TEXT)))
+        .otherwise(F.array_size(F.json_object_keys(large)))
+    )
+    valid = raw.select(key, kind.alias("json_type"), children.alias("child_count"))
+    invalid = quarantine.select(key, F.lit("invalid").alias("json_type"))
+    return valid.unionByName(invalid, allowMissingColumns=True)
 
 
-def resent(staged: DataFrame) -> DataFrame:
-    """Each non-empty text that was staged repeatedly: its first and last `doc_id`, and how often.
+def resent(staged: DataFrame, kind: DocumentKind) -> DataFrame:
+    """Each repeated text that gives flat rows: its first and last `doc_id`, and how often it came.
 
     Texts are told apart by their SHA-256 digest, so only that is shuffled.
     """
+    documents = parse_documents(staged.withColumn("digest", F.sha2("json_data", 256)))
     return (
-        staged.where(F.col("json_data") != "")
-        .groupBy(F.sha2("json_data", 256).alias("digest"))
+        kind.flatten(documents)
+        .groupBy("digest")
         .agg(
             F.min("doc_id").alias("first_doc_id"),
             F.max("doc_id").alias("last_doc_id"),
-            F.count("*").alias("times_sent"),
+            F.count_distinct("doc_id").alias("times_sent"),
         )
         .where(F.col("times_sent") > 1)
         .drop("digest")

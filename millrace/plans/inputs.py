@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.folder import Folder
-from millrace.operators.flatten import parse_json
+from millrace.operators.flatten import parse_json, split_large
+from millrace.sources.formats import JsonFormat
 from millrace.sources.logged_table import CHANGE_COLUMNS, STATEMENTS
 from millrace.streaming.consumer import BatchHandler
-from millrace.streaming.replay import backfill
+from millrace.streaming.replay import rehearse
 
 EMPLOYEE_RAW = (
     "employee_id string, first_name string, last_name string, department string, "
@@ -33,6 +33,7 @@ SCHEMAS = {
     "product_stage": f"{STAGED_LINES}, load_seq bigint",
     "product_src": f"row_id bigint, load_seq bigint, {PRODUCT}",
     "product_tgt": PRODUCT,
+    "json_stage": STAGED_LINES,
 }
 
 
@@ -43,7 +44,7 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, folder: str, name: str, handle: BatchHandler) -> None:
     """Stream one input table through `handle`, in several batches and with a restart."""
-    backfill(Folder.at(spark, f"{folder}/{name}.parquet"), SCHEMAS[name], handle)
+    rehearse(read_input(spark, folder, name), handle)
 
 
 def read_documents(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,5 +53,9 @@ def read_documents(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def parse_documents(staged: DataFrame) -> DataFrame:
-    """Turn the text in `json_data` into a variant, which is null for an invalid document."""
-    return parse_json(staged, "json_data", into="json_data")
+    """Turn the text in `json_data` into a variant, which is null for an invalid document.
+
+    A document too large for one variant comes in several rows, which flatten as it would.
+    """
+    member = JsonFormat.split_member
+    return split_large(parse_json(staged, "json_data", "json_data", member), "json_data", member)

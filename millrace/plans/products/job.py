@@ -1,18 +1,19 @@
 """The product job: CSV loads into a source table, whose changes a recurring merge applies."""
 
 import re
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.backlog import LoadByLoad
 from millrace.operators.merge_rule import MergeRule
 from millrace.plans.inputs import PRODUCT
-from millrace.scratch import scratch_scope
+from millrace.sources.buckets import BUCKETS
 from millrace.sources.formats import CsvFormat
-from millrace.sources.loading import QUARANTINE, load_good_records
-from millrace.sources.stage import Stage
+from millrace.sources.loading import QUARANTINE
+from millrace.sources.stage import POSITION, Stage
+from millrace.sources.stage_loader import LOAD_HISTORY, StageLoader
 from millrace.sources.table import Table
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming.consumer import EVERY_MINUTE, Consumer, pending_changes
@@ -27,23 +28,28 @@ PRODUCT_RULE = MergeRule(
 # The name of the file that holds a full extract; any other file holds changes.
 FULL_EXTRACT = "product_fulldata.csv"
 
-_SOURCE = f"{PRODUCT}, load_seq bigint, file_name string, line_no bigint"
+_SOURCE = f"{PRODUCT}, load_seq bigint, {POSITION}"
 _MERGE = "dimension"
 
 
 class ProductJob:
     """The product source and dimension of a warehouse, and the steps that fill them.
 
-    Each file or subfolder at the top of the stage is one load. It must be complete when it appears
-    and is loaded once, going by its name. The source keeps every good line of every load. Within a
-    load only a product's last line counts, by file name and line number.
+    The new and changed files of each file or subfolder at the top of the stage are one load, so a
+    file that comes late is a load of its own, after those already taken. The source keeps every
+    good line. Within a load only a product's last line counts, by file name and line number.
     """
 
-    def __init__(self, warehouse: Warehouse, interval: str | None = EVERY_MINUTE):
+    def __init__(
+        self, warehouse: Warehouse, interval: str | None = EVERY_MINUTE, buckets: int = BUCKETS
+    ):
         self.interval = interval
+        self.buckets = buckets
         self.source = warehouse.table("products_source", "product_src", _SOURCE)
         self.dimension = warehouse.table("products_dimension", "product_tgt", PRODUCT)
         self.quarantine = warehouse.table("products_audit", "rejected_lines", QUARANTINE)
+        history = warehouse.table("products_audit", "load_history", LOAD_HISTORY)
+        self.loader = StageLoader(PRODUCT_CSV, self.source, self.quarantine, history, _as_loads)
 
     def main_tables(self) -> list[Table]:
         """The tables that the job exists to fill."""
@@ -51,7 +57,7 @@ class ProductJob:
 
     def tables(self) -> list[Table]:
         """All tables that the job writes to."""
-        return [*self.main_tables(), self.quarantine]
+        return [*self.main_tables(), self.quarantine, self.loader.history]
 
     def run(self, stage: Stage) -> StreamingQuery | None:
         """Load what is new in the stage, then merge on the `interval` or, without one, just once.
@@ -64,34 +70,35 @@ class ProductJob:
 
     def recurring_merge(self) -> Consumer:
         """The consumer that applies the source's new loads to the dimension, one after another."""
-        loads = LoadByLoad(PRODUCT_RULE, "load_seq", order_by=["file_name", "line_no"])
-        return Consumer.of_table(self.source, _MERGE, merge_into(self.dimension, loads))
+        loads = LoadByLoad(PRODUCT_RULE, "load_seq", order_by=["file_name", "split", "read_order"])
+        merge = merge_into(self.dimension, loads, self.buckets)
+        return Consumer.of_table(self.source, _MERGE, merge)
 
     def load_new(self, stage: Stage) -> None:
-        """List the stage and `load` its entries: the full extract first, the others by name."""
-        new_entries = set(stage.folder.entries()) - set(self.source.labels())
-        for entry in sorted(new_entries, key=_load_order):
-            self.load(stage, entry)
-
-    def load(self, stage: Stage, entry: str) -> None:
-        """Append the file or subfolder `entry` to the source as the next load, unless it is in."""
-        if self.source.holds(entry):
-            return
-        with scratch_scope():
-            lines = stage.within(entry).lines(PRODUCT_CSV)
-            numbered = lines.withColumn("load_seq", F.lit(len(self.source.labels()) + 1))
-            load_good_records(numbered, PRODUCT_CSV, self.source, self.quarantine, entry)
+        """List the stage and append all its new loads to the source, in one scan."""
+        self.loader.load_new(stage)
 
     def pending(self) -> DataFrame:
         """The source rows that no merge has consumed yet."""
         return pending_changes(self.source, _MERGE)
 
 
-def _load_order(entry: str) -> tuple[bool, list[int | str], str]:
-    """Numbers in names compare by value, so that load_9 comes before load_10.
+def _as_loads(file_names: list[str]) -> list[list[str]]:
+    """Group files by their entry at the top of the stage, and put the entries in order.
 
-    A hyphen is a sign only after '=', as in the folders of a write partitioned by load.
+    Entries whose names differ only in numbers are a series, and go by those numbers: load_9 before
+    load_10. A series that holds a full extract, at any depth, goes before those that hold none.
     """
-    pieces = re.split(r"((?:(?<==)-)?[0-9]+)", entry)
-    natural = [int(piece) if place % 2 else piece for place, piece in enumerate(pieces)]
-    return entry != FULL_EXTRACT, natural, entry
+    loads = defaultdict(list)
+    for name in file_names:
+        loads[name.partition("/")[0]].append(name)
+    # A hyphen is a sign only after '=', as in the folders of a write partitioned by load.
+    pieces = {entry: re.split(r"((?:(?<==)-)?[0-9]+)", entry) for entry in loads}
+    extracts = [name for name in file_names if name.rpartition("/")[2] == FULL_EXTRACT]
+    leading = {tuple(pieces[name.partition("/")[0]][::2]) for name in extracts}
+
+    def order(entry: str) -> tuple:
+        natural = [int(piece) if place % 2 else piece for place, piece in enumerate(pieces[entry])]
+        return tuple(pieces[entry][::2]) not in leading, natural, entry
+
+    return [loads[entry] for entry in sorted(loads, key=order)]

@@ -5,20 +5,21 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.literals import array_literal
 from millrace.operators.backlog import LoadByLoad
 from millrace.operators.conflicts import conflicts
 from millrace.operators.frequent import frequent_keys
-from millrace.operators.joins import unmatched
+from millrace.operators.joins import matched, unmatched
 from millrace.operators.merge import MergeConflict, merge, merge_unambiguous
 from millrace.operators.merge_rule import MergeRule
 from millrace.operators.versions import version_history
 from millrace.plans.inputs import PRODUCT, read_documents, read_input, stream_input
 from millrace.plans.products import reports
+from millrace.plans.products.facts import SALES_FACT, link_to_products
 from millrace.plans.products.job import FULL_EXTRACT, PRODUCT_CSV, PRODUCT_RULE, ProductJob
 from millrace.plans.purchases.flatten import flatten_purchases
-from millrace.scratch import scratch_folder, scratch_scope
-from millrace.sources.landing import land_lines
-from millrace.sources.loading import QUARANTINE, load_good_records
+from millrace.scratch import materialize, scratch_folder, scratch_scope
+from millrace.sources.landing import land_lines, land_loads
 from millrace.sources.table import Table
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming.replay import catch_up_and_fail, first_and_rest, replay
@@ -34,18 +35,44 @@ def product_dimension_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
     with scratch_scope():
         folder = scratch_folder(spark, "stage")
         for arrived in first_and_rest(read_input(spark, sf_dir, "product_stage"), "load_seq"):
-            job.run(land_lines(arrived, folder, subfolders=["load_seq"]))
+            job.run(land_loads(arrived, folder))
     return job.dimension.read()
 
 
 def load_named_file(spark: SparkSession, sf_dir: str, name: str = FULL_EXTRACT) -> DataFrame:
     """Load only the stage's files called `name`, and return the source table as stored."""
     lines = read_input(spark, sf_dir, "product_stage")
-    source, quarantine = Table.scratch(spark, PRODUCT), Table.scratch(spark, QUARANTINE)
+    job = ProductJob(Warehouse.scratch(spark))
     with scratch_scope():
-        named_files = land_lines(lines, scratch_folder(spark, "stage")).named(name)
-        load_good_records(named_files.lines(PRODUCT_CSV), PRODUCT_CSV, source, quarantine)
-    return source.read()
+        job.load_new(land_lines(lines, scratch_folder(spark, "stage")).named(name))
+    return job.source.read().select(PRODUCT_CSV.columns)
+
+
+def stage_load_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Upload each load over the one before, load the stage each time, and return its history."""
+    lines = read_input(spark, sf_dir, "product_stage")
+    loader = replace(ProductJob(Warehouse.scratch(spark)).loader, record_all=True)
+    path = F.regexp_replace("file_name", "^[^/]*/", "")
+    with scratch_scope():
+        uploads = materialize(
+            lines.groupBy("load_seq", path.alias("path")).agg(F.max("file_name").alias("file_name"))
+        )
+        loads = sorted(load for (load,) in uploads.select("load_seq").distinct().collect())
+        uploaded = matched(
+            lines.withColumn("upload", F.struct("load_seq", "file_name")),
+            uploads.select(F.struct("load_seq", "file_name").alias("upload")),
+            "upload",
+        ).withColumn("file_name", path)
+        folder = scratch_folder(spark, "stage")
+        for load in loads:
+            loader.load_new(land_lines(uploaded.where(F.col("load_seq") == load), folder))
+    return loader.history.read().select(
+        F.element_at(array_literal(loads), F.col("run_no").cast("int")).alias("load_seq"),
+        F.col("file_name").alias("stage_path"),
+        "status",
+        "rows_loaded",
+        "rows_rejected",
+    )
 
 
 def scd1_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -121,6 +148,17 @@ def sales_against_stock(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.sales_against_stock(purchases, _merged(spark, sf_dir))
 
 
+def sales_fact_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Link every purchase to its product in the merged dimension; return the stored fact table."""
+    facts = Table.scratch(spark, SALES_FACT)
+    purchases = flatten_purchases(read_documents(spark, sf_dir, "purchase_docs"))
+    needed = [name for name in purchases.columns if name in facts.columns]
+    with scratch_scope():
+        flat = materialize(purchases.select(*needed, "productname", "category"))
+        facts.replace(link_to_products(flat, _merged(spark, sf_dir)).select(facts.columns))
+    return facts.read()
+
+
 def stream_scd1(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Let the recurring merge apply the loads as they arrive, and return the stored dimension."""
     target, source = _target_and_source(spark, sf_dir)

@@ -1,6 +1,6 @@
 """What the product queries return, stated for DuckDB. A row's attributes are the struct `v`."""
 
-from millrace.plans.purchases.sql import FLAT_PURCHASES
+from millrace.plans.purchases.sql import FLAT_PURCHASES, purchases_of
 from millrace.plans.sql import plain_number, split_lines
 
 _ATTRIBUTES = ["productname", "category", "price", "stockquantity", "supplier", "rating"]
@@ -164,3 +164,30 @@ FROM product_src GROUP BY ALL"""
 
 LATEST_PRODUCTS = f"""
 SELECT productid, v.*, load_seq, row_id FROM {_LATEST} WHERE productid IS NOT NULL"""
+
+SALES_FACTS = f"""
+SELECT doc_id, element_index, purchasedate, customerid, min(productid) AS productid,
+       count(DISTINCT productid) AS match_count, quantity, totalsales
+FROM ({purchases_of("purchase_docs")}) bought LEFT JOIN ({MERGED_DIMENSION}) listed
+  ON bought.productname = listed.productname AND coalesce(bought.category = listed.category, true)
+GROUP BY ALL"""
+
+STAGE_LOAD_HISTORY = f"""
+WITH uploads AS (
+    SELECT load_seq, file_name, regexp_replace(file_name, '^[^/]*/', '') AS stage_path,
+           list(line_text ORDER BY line_no) AS lines
+    FROM product_stage GROUP BY load_seq, file_name
+    QUALIFY row_number() OVER (PARTITION BY load_seq, stage_path ORDER BY file_name DESC) = 1
+), loaded AS (
+    SELECT load_seq, file_name, stage_path,
+           if(lag(lines) OVER earlier IS NULL, 'new', 'changed') AS status
+    FROM uploads WINDOW earlier AS (PARTITION BY stage_path ORDER BY load_seq)
+    QUALIFY lines IS DISTINCT FROM lag(lines) OVER earlier
+), staged AS (
+    SELECT DISTINCT run.load_seq, file.stage_path
+    FROM uploads run JOIN uploads file ON file.load_seq <= run.load_seq
+)
+SELECT load_seq, stage_path, coalesce(status, 'skipped') AS status,
+       count(line_no) - count(reason) AS rows_loaded, count(reason) AS rows_rejected
+FROM staged LEFT JOIN loaded USING (load_seq, stage_path)
+LEFT JOIN ({JUDGED_PRODUCT_LINES}) USING (load_seq, file_name) GROUP BY 1, 2, 3"""

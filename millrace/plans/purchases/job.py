@@ -1,10 +1,13 @@
 """The purchases job: staged JSON arrays to a raw table, a flat table and eight views."""
 
 from millrace.plans.documents import DocumentKind
-from millrace.plans.purchases import reports
 from millrace.plans.purchases.flatten import PURCHASE, flatten_purchases
+from millrace.plans.views import at_extreme, first, ranked_totals, totals
 from millrace.sources.warehouse import View
 
+_PRODUCT = "productname, productbrand"
+_BUYER = "customerid, name, productbrand"
+
 PURCHASES = DocumentKind(
     job="purchases",
     raw_table="customer_raw",
@@ -12,13 +15,27 @@ PURCHASES = DocumentKind(
     flat_schema=PURCHASE,
     flatten=flatten_purchases,
     views={
-        "sales_by_region": View(reports.sales_by_region),
-        "top_region": View(reports.top_region, over="sales_by_region"),
-        "quantity_by_brand": View(reports.quantity_by_brand),
-        "least_sold_brand": View(reports.least_sold, over="quantity_by_brand"),
-        "largest_purchase": View(reports.largest_purchase),
-        "lowest_unit_price": View(reports.lowest_unit_price),
-        "top_products": View(reports.top_products),
-        "bottom_countries": View(reports.bottom_countries),
+        "sales_by_region": totals("region", "totalsales", "region_total_sales"),
+        "top_region": at_extreme(
+            "region, region_total_sales AS highest_total_sales",
+            "max",
+            "round(region_total_sales, 2)",
+            over="sales_by_region",
+        ),
+        "quantity_by_brand": View(
+            "SELECT productbrand, sum(quantity) AS total_quantity FROM {source} GROUP BY ALL"
+        ),
+        "least_sold_brand": at_extreme(
+            "productbrand, total_quantity AS least_total_quantity",
+            "min",
+            "total_quantity",
+            over="quantity_by_brand",
+        ),
+        "largest_purchase": View(
+            f"SELECT {_BUYER}, totalsales FROM {{source}} {first(1, 'totalsales DESC', _BUYER)}"
+        ),
+        "lowest_unit_price": at_extreme(f"{_PRODUCT}, priceperunit", "min", "priceperunit"),
+        "top_products": ranked_totals(_PRODUCT, "totalsales", "product_sale", "DESC", 5),
+        "bottom_countries": ranked_totals("country", "totalsales", "country_sale", "ASC", 5),
     },
 )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.flatten import parse_json
 from millrace.operators.paths import count_paths
 from millrace.operators.spelling import unusual_spellings
 from millrace.plans.documents import DocumentJob
@@ -94,7 +95,8 @@ def purchase_spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def json_path_census(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every path and type in the documents, which shows the fields that the flat table misses."""
-    return count_paths(read_documents(spark, sf_dir, "purchase_docs"), "doc_id", "json_data")
+    whole = parse_json(read_input(spark, sf_dir, "purchase_docs"), "json_data", into="json_data")
+    return count_paths(whole, "doc_id", "json_data")
 
 
 def top_customers_by_spend(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -171,4 +173,4 @@ def _flatten(staged: DataFrame) -> DataFrame:
 
 def _view(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     rows = _purchases(spark, sf_dir)
-    return Warehouse.scratch(spark).define_views(PURCHASES.job, PURCHASES.views, rows, name)[name]
+    return Warehouse.scratch(spark).read_view(PURCHASES.job, PURCHASES.views, name, rows)

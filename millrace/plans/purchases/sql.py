@@ -24,13 +24,22 @@ def _field(name: str) -> str:
     return iso_date(text) if name == "purchasedate" else text
 
 
-_ELEMENTS = f"""
-SELECT doc_id, file_name, uploaded_at, unnest(doc -> '$[*]') AS element,
-       unnest(range(json_array_length(doc)::BIGINT)) AS element_index
-FROM ({parsed_documents("purchase_docs")}) WHERE json_type(doc) = 'ARRAY'"""
+def _elements_of(table: str) -> str:
+    return f"""
+    SELECT doc_id, file_name, uploaded_at, unnest(doc -> '$[*]') AS element,
+           unnest(range(json_array_length(doc)::BIGINT)) AS element_index
+    FROM ({parsed_documents(table)}) WHERE json_type(doc) = 'ARRAY'"""
+
+
+def purchases_of(table: str) -> str:
+    """The typed purchases in a table of staged documents, each with where it came from."""
+    fields = ", ".join(f"{_field(name)} AS {name}" for name in _FIELDS)
+    return f"SELECT *, {fields} FROM ({_elements_of(table)})"
+
+
+_ELEMENTS = _elements_of("purchase_docs")
 
-_PURCHASES = f"""
-SELECT *, {", ".join(f"{_field(name)} AS {name}" for name in _FIELDS)} FROM ({_ELEMENTS})"""
+_PURCHASES = purchases_of("purchase_docs")
 
 FLAT_PURCHASES = f"SELECT {', '.join(_FIELDS)} FROM ({_PURCHASES})"
 

@@ -13,8 +13,7 @@ from millrace.streaming.sinks import RunningTable
 # Both summaries store unrounded totals, so that the split into uploads cannot move a cent.
 DAILY_SALES = "purchasedate date, region string, purchase_count bigint, total_sales double"
 MONTHLY_SALES = (
-    "sales_month date, region string, purchase_count bigint, total_sales double, "
-    "upload string, refresh_no int"
+    "sales_month date, region string, purchase_count bigint, total_sales double, upload string"
 )
 
 
@@ -42,32 +41,23 @@ class MonthlySales:
     def refresh(self, purchases: DataFrame, upload: str) -> None:
         """Add the dated purchases of one `upload`; repeating that changes nothing.
 
-        Each month that the upload touches is written anew in a folder of its own, and all of them
-        take effect together. Other months' folders stay as they are; no older purchase is read.
+        The months that the upload touches are replaced together. Other months' folders stay as
+        they are, and no older purchase is read.
         """
-        if self._table.holds(upload):
+        if self._table.ever_held(upload):
             return
-        keys = ["sales_month", "region"]
+        keys, month = ["sales_month", "region"], F.date_format("sales_month", "yyyy-MM")
         entries = _entries(purchases, F.trunc("purchasedate", "month").alias("sales_month"))
-        origin = {"upload": F.lit(upload), "refresh_no": F.lit(len(self._table.labels()))}
         with scratch_scope():
             added = materialize(add_up(entries, keys)).dropna(subset="sales_month")
-            before = self._newest_months().join(added, "sales_month", "left_semi")
-            months = (
-                add_up(before.select(added.columns).unionByName(added), keys)
-                .withColumns({**origin, "month": F.date_format("sales_month", "yyyy-MM")})
-                .hint("rebalance", "month")
-            )
-            self._table.adopt(self._table.write_aside(months, partition_by="month"), upload)
+            touched = {name for (name,) in added.select(month).distinct().collect()}
+            before = self._table.read_parts(touched).drop("upload")
+            months = add_up(before.unionByName(added), keys).withColumn("upload", F.lit(upload))
+            self._table.replace_parts(touched, months, month, upload)
 
     def read(self) -> DataFrame:
-        """The summary, each row with the `upload` that last touched its month."""
-        return self._newest_months().withColumn("total_sales", to_cents("total_sales"))
-
-    def _newest_months(self) -> DataFrame:
-        stored = self._table.read()
-        newest = stored.groupBy("sales_month").agg(F.max("refresh_no").alias("refresh_no"))
-        return stored.join(newest, newest.columns, "left_semi").drop("refresh_no")
+        """The stored rows, totals to the cent, with the `upload` that last touched their month."""
+        return self._table.read().withColumn("total_sales", to_cents("total_sales"))
 
 
 def forecast_by_region(purchases: DataFrame, months_ahead: int = 3) -> DataFrame:

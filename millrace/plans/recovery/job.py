@@ -6,6 +6,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.history import INSERT
 from millrace.plans.inputs import EMPLOYEE
 from millrace.scratch import scratch_scope
 from millrace.sources.logged_table import CHANGE_COLUMNS, STATEMENTS, LoggedTable
@@ -22,15 +23,20 @@ class RecoveryFailed(RuntimeError):
     """The table is not in the state that a step should have left it in."""
 
 
+def employee_log(warehouse: Warehouse) -> LoggedTable:
+    """The logs of a warehouse's employee table."""
+    return LoggedTable(
+        warehouse.table("recovery_log", "employee_changes", f"{CHANGE_COLUMNS}, {EMPLOYEE}"),
+        warehouse.table("recovery_log", "statement_log", STATEMENTS),
+    )
+
+
 class RecoveryJob:
     """The `employee` table of a warehouse, with the `log` of the writes that led to it."""
 
     def __init__(self, warehouse: Warehouse, ids: Sequence[str] = IDS_TO_DELETE):
         self.ids = sorted(ids)
-        self.log = LoggedTable(
-            warehouse.table("recovery_log", "employee_changes", f"{CHANGE_COLUMNS}, {EMPLOYEE}"),
-            warehouse.table("recovery_log", "statement_log", STATEMENTS),
-        )
+        self.log = employee_log(warehouse)
         self.employee = warehouse.table("recovery_data", "employee", RECOVERED_EMPLOYEE)
 
     def main_tables(self) -> list[Table]:
@@ -50,20 +56,21 @@ class RecoveryJob:
         """
         chosen = F.col("employee_id").isin(self.ids)
         tag = sha256(repr(self.ids).encode()).hexdigest()[:12]
-        delete, restore = f"delete-{tag}", f"restore-{tag}"
         with scratch_scope():
             self.log.insert(employees.select(as_struct(EMPLOYEE).names), "fill")
-            self.log.delete(chosen, delete)
-            if not self.log.has_run(restore):
-                _expect(self.log.read(), chosen, 0, "after the delete")
-            held_before = self.log.read_before(delete).where(chosen).count()
-            self.log.restore(before=delete, key="employee_id", statement_id=restore)
-        final = self.log.read().withColumn("restored", F.col("seq") == self.log.seq_of(restore))
+            delete = self.log.delete(chosen, f"delete-{tag}")
+            restore = self.log.restore(delete, "employee_id", f"restore-{tag}")
+        before, between, after = self._held(chosen, [delete - 1, delete, restore])
+        if between or after != before:
+            raise RecoveryFailed(
+                f"of {before} chosen employees, {between} were left by the delete "
+                f"and {after} were there after the restore"
+            )
+        final = self.log.read().withColumn("restored", F.col("seq") == restore)
         self.employee.replace(final.select(self.employee.columns))
-        _expect(self.employee.read(), chosen, held_before, "after the restore")
-
 
-def _expect(rows: DataFrame, chosen: Column, expected: int, when: str) -> None:
-    found = rows.where(chosen).count()
-    if found != expected:
-        raise RecoveryFailed(f"{found} of the chosen employees instead of {expected} {when}")
+    def _held(self, chosen: Column, seqs: list[int]) -> list[int]:
+        """How many `chosen` rows the table held after each statement, in one pass over the log."""
+        step = F.when(F.col("change_type") == INSERT, 1).otherwise(-1)
+        counts = (F.zeroifnull(F.sum(F.when(F.col("seq") <= seq, step))) for seq in seqs)
+        return list(self.log.changes.read().where(chosen).agg(*counts).first())

@@ -1,19 +1,20 @@
 """Ready-made history and recovery queries over a folder of input tables."""
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import history
-from millrace.plans.inputs import EMPLOYEE, EMPLOYEE_RAW, SCHEMAS, read_input, stream_input
+from millrace.plans.inputs import EMPLOYEE, EMPLOYEE_RAW, read_input, stream_input
 from millrace.plans.recovery import reports
 from millrace.plans.recovery.job import RecoveryJob
-from millrace.scratch import scratch_folder
+from millrace.scratch import materialize, scratch_folder
 from millrace.sources.logged_table import LoggedTable
 from millrace.sources.table import Table, as_struct
 from millrace.sources.warehouse import Warehouse
-from millrace.streaming.sinks import RunningTable
+from millrace.streaming.sinks import Replica
 
 # The condition by which `delete_where` deletes unless it is given another.
 CLOSED_DEPARTMENT = "department IN ('Field Operations', 'Print Shop')"
@@ -58,7 +59,8 @@ def restore_deleted(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = table.read().withColumn("restored", F.lit(False))
     delete = _last_delete(statements)
     if delete is not None:
-        lost = table.restore(delete.statement_id, "employee_id", f"undo-{delete.statement_id}")
+        lost = materialize(table.lost_rows(delete.statement_id, "employee_id"))
+        table.insert(lost, f"undo-{delete.statement_id}")
         rows = rows.unionByName(lost.withColumn("restored", F.lit(True)))
     source_row_id = F.col("row_id").alias("source_row_id")
     return rows.select(source_row_id, "restored", *as_struct(EMPLOYEE).names)
@@ -99,9 +101,19 @@ def employee_row_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_employee_replica(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the changes, in any order and with a restart, into a replica and return it."""
-    replica = RunningTable.of_changes(Table.scratch(spark, SCHEMAS["employee_changes"]))
+    table = Table.scratch(spark, f"row_id bigint, {EMPLOYEE}")
+    replica = Replica(table, early_deletes=Table.scratch(spark, "row_id bigint"))
     stream_input(spark, sf_dir, "employee_changes", replica.add)
-    return history.of_type(replica.read(), history.INSERT).drop("seq")
+    return table.read()
+
+
+def expire_change_history(
+    spark: SparkSession, sf_dir: str, retention: timedelta = timedelta(days=7)
+) -> DataFrame:
+    """Shrink a copy of the change log to what the last week's states need, and return it."""
+    table = LoggedTable(*map(Table.scratch_copy, _logs(spark, sf_dir)))
+    table.expire(retention)
+    return table.changes.read()
 
 
 def _logs(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -78,3 +78,9 @@ SELECT row_id, {_EMPLOYEE},
        (SELECT executed_at FROM {_DELETES} d JOIN statement_log USING (seq)
         WHERE d.row_id = i.row_id) AS valid_to
 FROM {_INSERTS} i"""
+
+UNEXPIRED_CHANGES = f"""
+FROM employee_changes WHERE row_id NOT IN (
+    SELECT row_id FROM {_DELETES} WHERE seq <= (
+        SELECT max(seq) FROM statement_log
+        WHERE executed_at <= (SELECT max(executed_at) - INTERVAL 7 DAY FROM statement_log)))"""

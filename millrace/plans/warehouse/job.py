@@ -13,8 +13,10 @@ from millrace.plans.documents import DocumentJob
 from millrace.plans.products.job import ProductJob
 from millrace.plans.purchases.job import PURCHASES
 from millrace.plans.recovery.job import IDS_TO_DELETE, RecoveryJob
+from millrace.plans.warehouse.json_files import JsonFilesJob
 from millrace.plans.workforce.job import WorkforceJob
 from millrace.session import side_by_side
+from millrace.sources.buckets import BUCKETS
 from millrace.sources.formats import JsonFormat
 from millrace.sources.stage import Stage
 from millrace.sources.warehouse import Warehouse
@@ -31,6 +33,7 @@ class JobSettings:
     as_of: date | None = None
     json_format: JsonFormat = JsonFormat()
     ids_to_delete: Sequence[str] = IDS_TO_DELETE
+    dimension_buckets: int = BUCKETS
 
 
 def open_job(warehouse: Warehouse, name: str, settings: JobSettings = JobSettings()) -> Job:
@@ -45,7 +48,7 @@ def open_job(warehouse: Warehouse, name: str, settings: JobSettings = JobSetting
         case "recovery":
             return RecoveryJob(warehouse, settings.ids_to_delete)
         case "products":
-            return ProductJob(warehouse, interval=None)
+            return ProductJob(warehouse, interval=None, buckets=settings.dimension_buckets)
     raise ValueError(f"{name!r} is none of the jobs {', '.join(JOB_NAMES)}")
 
 
@@ -84,7 +87,9 @@ def run_jobs(
 
 
 def open_all(warehouse: Warehouse) -> None:
-    """Make all jobs' tables and views known to the session, for use with `spark.sql`."""
+    """Make all jobs' tables and views known to the session, for use with `Warehouse.sql`."""
+    warehouse.root.must_exist()
+    JsonFilesJob(warehouse)
     for name in JOB_NAMES:
         job = open_job(warehouse, name)
         job.tables()

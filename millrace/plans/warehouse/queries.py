@@ -1,30 +1,37 @@
 """Ready-made queries across jobs and stages, over a folder of input tables."""
 
 from collections.abc import Mapping
+from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.variant import element_count, json_type, member_count
+from millrace.functions.amounts import to_cents
 from millrace.plans.company_sales.job import COMPANY_SALES
-from millrace.plans.documents import resent
+from millrace.plans.documents import DOCUMENT, DocumentJob, describe_documents, resent
 from millrace.plans.inputs import read_documents, read_input
 from millrace.plans.products.job import PRODUCT_CSV
 from millrace.plans.purchases.job import PURCHASES
 from millrace.plans.warehouse.job import JobSettings, run_jobs
+from millrace.plans.warehouse.json_files import JsonFilesJob
 from millrace.plans.workforce.job import EMPLOYEE_CSV
 from millrace.plans.workforce.queries import AS_OF
 from millrace.scratch import scratch_folder, scratch_scope
 from millrace.session import side_by_side
 from millrace.sources.formats import JsonFormat
-from millrace.sources.landing import file_sizes, land_documents, land_lines
+from millrace.sources.landing import file_sizes, land_documents, land_lines, land_loads
 from millrace.sources.loading import load_good_records, rejected_records
 from millrace.sources.table import Table
 from millrace.sources.warehouse import Warehouse
 
 _CSV_STAGES = {"employee_stage": EMPLOYEE_CSV, "product_stage": PRODUCT_CSV}
 _JSON_STAGES = {"purchase_docs": PURCHASES, "company_docs": COMPANY_SALES}
+# The views that have just a group and an amount.
+_WATCHED_VIEWS = {
+    "purchases": ("sales_by_region", "top_region", "quantity_by_brand", "least_sold_brand"),
+    "company_sales": ("revenue_by_company", "top_companies"),
+}
 
 
 def run_all_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -33,7 +40,7 @@ def run_all_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
         "workforce": ("employee_stage", land_lines),
         "purchases": ("purchase_docs", land_documents),
         "company_sales": ("company_docs", land_documents),
-        "products": ("product_stage", partial(land_lines, subfolders=["load_seq"])),
+        "products": ("product_stage", land_loads),
     }
     warehouse = Warehouse.scratch(spark)
     with scratch_scope():
@@ -68,6 +75,39 @@ def load_json_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _by_stage(dict(zip(_JSON_STAGES, side_by_side(spark, loads))))
 
 
+def load_whole_file_json(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the files that hold one multi-line document each, and report what every file gave."""
+    lines, job = read_input(spark, sf_dir, "json_stage"), JsonFilesJob(Warehouse.scratch(spark))
+    with scratch_scope():
+        job.run(land_lines(lines, scratch_folder(spark, "stage"), lines_per_part=None))
+    return job.report()
+
+
+def views_follow_loads(
+    spark: SparkSession, sf_dir: str, second_load_from: date = date(2024, 1, 1)
+) -> DataFrame:
+    """Load both JSON stages in two instalments, and return what another session's views showed."""
+    warehouse, reader = Warehouse.scratch(spark), spark.newSession()
+    jobs = {name: DocumentJob(warehouse, kind) for name, kind in _JSON_STAGES.items()}
+    for job in jobs.values():
+        job.define_views()
+    seen = Table.scratch(spark, _watched_views(reader, warehouse, load_no=0).schema)
+
+    early = F.col("uploaded_at").cast("date") < second_load_from
+    with scratch_scope():
+        folders = {name: scratch_folder(spark, "stage") for name in jobs}
+
+        def load(name: str, uploaded: Column) -> None:
+            documents = read_input(spark, sf_dir, name).where(uploaded)
+            jobs[name].load_new(land_documents(documents, folders[name]))
+            reader.catalog.refreshTable(jobs[name].flat.name)
+
+        for load_no, uploaded in enumerate([early, ~early], 1):
+            side_by_side(spark, [partial(load, name, uploaded) for name in jobs])
+            seen.append(_watched_views(reader, warehouse, load_no))
+    return seen.read()
+
+
 def unreadable_json_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per stage, file and field, the flat rows that lose a value because it cannot be read."""
     return _by_stage(
@@ -83,21 +123,32 @@ def unreadable_json_values(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def resent_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents that were staged more than once, and so count more than once in every total."""
-    return _by_stage({name: resent(read_input(spark, sf_dir, name)) for name in _JSON_STAGES})
+    return _by_stage(
+        {name: resent(read_input(spark, sf_dir, name), kind) for name, kind in _JSON_STAGES.items()}
+    )
 
 
 def _load_documents(records: DataFrame) -> DataFrame:
-    raw = Table.scratch(records.sparkSession, "doc_id bigint, json_data variant")
+    raw = Table.scratch(records.sparkSession, f"doc_id bigint, {DOCUMENT}")
     quarantine = Table.scratch(records.sparkSession, "doc_id bigint, line_text string")
     load_good_records(records, JsonFormat(), raw, quarantine)
-    document = F.col("json_data")
-    valid = raw.read().select(
-        "doc_id",
-        json_type(document).alias("json_type"),
-        F.coalesce(element_count(document), member_count(document)).alias("child_count"),
+    return describe_documents(raw.read(), quarantine.read(), "doc_id")
+
+
+def _watched_views(reader: SparkSession, warehouse: Warehouse, load_no: int) -> DataFrame:
+    readings = (
+        reader.table(warehouse.view_name(job, name))
+        .toDF("group_name", "amount")
+        .select(
+            F.lit(load_no).alias("load_no"),
+            F.lit(name).alias("view_name"),
+            "group_name",
+            to_cents(F.col("amount").cast("double")).alias("amount"),
+        )
+        for job, names in _WATCHED_VIEWS.items()
+        for name in names
     )
-    invalid = quarantine.read().select("doc_id", F.lit("invalid").alias("json_type"))
-    return valid.unionByName(invalid, allowMissingColumns=True)
+    return reduce(DataFrame.unionByName, readings)
 
 
 def _records(spark: SparkSession, sf_dir: str, stage: str) -> DataFrame:

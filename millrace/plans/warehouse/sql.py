@@ -1,8 +1,8 @@
 """What the queries across jobs and stages return, stated for DuckDB."""
 
-from millrace.plans.company_sales.sql import FLAT_COMPANY_SALES, UNREADABLE_COMPANY_VALUES
+from millrace.plans.company_sales import sql as company_sales
 from millrace.plans.products.sql import DIMENSION_FROM_STAGE, JUDGED_PRODUCT_LINES
-from millrace.plans.purchases.sql import FLAT_PURCHASES, UNREADABLE_PURCHASE_VALUES
+from millrace.plans.purchases import sql as purchases
 from millrace.plans.recovery.sql import RECOVERED_EMPLOYEES
 from millrace.plans.sql import json_kind, parsed_documents
 from millrace.plans.workforce.sql import JUDGED_EMPLOYEE_LINES, LOADED_EMPLOYEES
@@ -29,24 +29,63 @@ UNION ALL
 SELECT 'product_stage', file_name, line_no, reason, line_text
 FROM ({JUDGED_PRODUCT_LINES}) WHERE reason IS NOT NULL"""
 
+_TYPE_AND_SIZE = f"""
+coalesce({json_kind("json_type(doc)")}, 'invalid') AS json_type,
+CASE json_type(doc) WHEN 'ARRAY' THEN json_array_length(doc)::BIGINT
+                    WHEN 'OBJECT' THEN len(json_keys(doc)) END AS child_count"""
+
 DOCUMENT_TYPES = " UNION ALL ".join(
-    f"""SELECT '{stage}' AS stage, doc_id,
-               coalesce({json_kind("json_type(doc)")}, 'invalid') AS json_type,
-               CASE json_type(doc) WHEN 'ARRAY' THEN json_array_length(doc)::BIGINT
-                                   WHEN 'OBJECT' THEN len(json_keys(doc)) END AS child_count
-        FROM ({parsed_documents(stage)})"""
+    f"SELECT '{stage}' AS stage, doc_id, {_TYPE_AND_SIZE} FROM ({parsed_documents(stage)})"
     for stage in ("purchase_docs", "company_docs")
 )
 
+JSON_FILE_REPORT = f"""
+WITH files AS (
+    SELECT file_name AS doc_id, file_name, max(uploaded_at) AS uploaded_at,
+           string_agg(line_text, chr(10) ORDER BY line_no) AS json_data
+    FROM json_stage GROUP BY file_name
+), bought AS (
+    SELECT file_name, count(*) AS found, round(fsum(totalsales), 2) AS total_sales
+    FROM ({purchases.purchases_of("files")}) GROUP BY ALL
+), reported AS (
+    SELECT file_name, count(*) AS found, round(fsum(revenue), 2) AS revenue
+    FROM ({company_sales.levels_of("files")[-1]}) GROUP BY ALL
+)
+SELECT file_name, {_TYPE_AND_SIZE}, coalesce(bought.found, 0) AS purchase_count, total_sales,
+       coalesce(reported.found, 0) AS leaf_count, revenue
+FROM ({parsed_documents("files")})
+LEFT JOIN bought USING (file_name) LEFT JOIN reported USING (file_name)"""
+
+_WATCHED_VIEWS = {
+    "sales_by_region": ("purchase_docs", purchases.SALES_BY_REGION),
+    "top_region": ("purchase_docs", purchases.TOP_REGION),
+    "quantity_by_brand": ("purchase_docs", purchases.QUANTITY_BY_BRAND),
+    "least_sold_brand": ("purchase_docs", purchases.LEAST_SOLD_BRAND),
+    "revenue_by_company": ("company_docs", company_sales.REVENUE_BY_COMPANY),
+    "top_companies": ("company_docs", company_sales.TOP_COMPANIES),
+}
+
+VIEWS_AFTER_EACH_LOAD = " UNION ALL ".join(
+    f"""SELECT {load_no} AS load_no, '{name}' AS view_name, group_name,
+               round(amount::DOUBLE, 2) AS amount
+        FROM (WITH loaded AS (FROM {stage} WHERE {uploaded})
+              FROM (WITH {stage} AS (FROM loaded) FROM ({view}))) shown(group_name, amount)"""
+    for load_no, uploaded in ((1, "uploaded_at < '2024-01-01'"), (2, "true"))
+    for name, (stage, view) in _WATCHED_VIEWS.items()
+)
+
 UNREADABLE_VALUES = f"""
-SELECT 'purchase_docs' AS stage, * FROM ({UNREADABLE_PURCHASE_VALUES})
-UNION ALL SELECT 'company_docs', * FROM ({UNREADABLE_COMPANY_VALUES})"""
+SELECT 'purchase_docs' AS stage, * FROM ({purchases.UNREADABLE_PURCHASE_VALUES})
+UNION ALL SELECT 'company_docs', * FROM ({company_sales.UNREADABLE_COMPANY_VALUES})"""
 
 RESENT_DOCUMENTS = " UNION ALL ".join(
     f"""SELECT '{stage}' AS stage, min(doc_id) AS first_doc_id, max(doc_id) AS last_doc_id,
                count(*) AS times_sent
-        FROM {stage} WHERE json_data <> '' GROUP BY json_data HAVING count(*) > 1"""
-    for stage in ("purchase_docs", "company_docs")
+        FROM {stage} SEMI JOIN ({flat}) USING (doc_id) GROUP BY json_data HAVING count(*) > 1"""
+    for stage, flat in (
+        ("purchase_docs", purchases.purchases_of("purchase_docs")),
+        ("company_docs", company_sales.levels_of("company_docs")[-1]),
+    )
 )
 
 
@@ -58,9 +97,9 @@ _STORED_ROWS = {
     ("workforce", "employee_raw"): LOADED_EMPLOYEES,
     ("workforce", "employee_transformed"): LOADED_EMPLOYEES,
     ("purchases", "customer_raw"): _valid("purchase_docs"),
-    ("purchases", "customer_flatten"): FLAT_PURCHASES,
+    ("purchases", "customer_flatten"): purchases.FLAT_PURCHASES,
     ("company_sales", "sales_raw"): _valid("company_docs"),
-    ("company_sales", "sales_flatten"): FLAT_COMPANY_SALES,
+    ("company_sales", "sales_flatten"): company_sales.FLAT_COMPANY_SALES,
     ("recovery", "employee"): RECOVERED_EMPLOYEES,
     ("products", "product_src"): f"FROM ({JUDGED_PRODUCT_LINES}) WHERE reason IS NULL",
     ("products", "product_tgt"): DIMENSION_FROM_STAGE,
@@ -70,3 +109,19 @@ TABLE_SIZES = " UNION ALL ".join(
     f"SELECT '{job}' AS job, '{table}' AS table_name, count(*) AS row_count FROM ({rows})"
     for (job, table), rows in _STORED_ROWS.items()
 )
+
+_GOOD_LINES = f"FROM ({JUDGED_PRODUCT_LINES}) WHERE reason IS NULL AND split(file_name, '/')[-1] IN"
+_COUNTED_BY_STEP = {
+    "list_stage": "SELECT DISTINCT file_name FROM product_stage",
+    "load_full": f"{_GOOD_LINES} ('product_fulldata.csv')",
+    "load_changes": f"{_GOOD_LINES} ('product_fulldata.csv', 'product_changedata.csv')",
+    "fill": "FROM employee_raw",
+    "delete": f"FROM ({RECOVERED_EMPLOYEES}) WHERE NOT restored",
+    "read_before": "FROM employee_raw",
+    "restore": RECOVERED_EMPLOYEES,
+}
+
+STEP_COUNTS = " UNION ALL ".join(
+    f"SELECT {number} AS step_no, '{name}' AS step_name, count(*) AS row_count FROM ({rows})"
+    for number, (name, rows) in enumerate(_COUNTED_BY_STEP.items(), 1)
+)

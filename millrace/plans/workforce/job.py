@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 from functools import cached_property, partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from millrace.session import side_by_side
 from millrace.sources.formats import CsvFormat
 from millrace.sources.loading import QUARANTINE, load_good_records
 from millrace.sources.stage import Stage
+from millrace.sources.stage_loader import LOAD_HISTORY, StageLoader
 from millrace.sources.table import Table
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming.consumer import Consumer
@@ -51,6 +53,12 @@ class WorkforceJob:
         """The CSV lines that could not be loaded."""
         return self.warehouse.table("workforce_audit", "rejected_lines", QUARANTINE)
 
+    @cached_property
+    def loader(self) -> StageLoader:
+        """What fills those two tables from a stage, and its history of the files."""
+        history = self.warehouse.table("workforce_audit", "load_history", LOAD_HISTORY)
+        return StageLoader(EMPLOYEE_CSV, self.raw, self.quarantine, history)
+
     @cached_property
     def refined(self) -> Table:
         """The employees with their derived columns."""
@@ -81,46 +89,52 @@ class WorkforceJob:
 
     def tables(self) -> list[Table]:
         """Open all of the job's tables; the steps open only those that they use."""
-        others = [self.quarantine, self.overflows, self.payroll.table]
+        others = [self.quarantine, self.loader.history, self.overflows, self.payroll.table]
         return [*self.main_tables(), *others, *self.report_tables.values()]
 
     def run(self, stage: Stage) -> None:
         """Load the stage's new files, rebuild the refined table and store the reports."""
-        stage.log_contents()
-        Consumer.of_stage(stage, EMPLOYEE_CSV, self.raw.progress("stage"), self.load).catch_up()
-        self.refresh(self.raw.read())
+        self.loader.load_new(stage)
+        # The label sorts right after the last load, which tells `ingest` where to go on from.
+        self.refresh(self.raw.read(), f"{max(self.raw.labels(), default='')}-{uuid4().hex}")
         self.store_reports()
 
-    def load(self, lines: DataFrame, label: str | None = None) -> None:
-        """Append the good CSV lines to the raw table and quarantine the others."""
-        load_good_records(lines, EMPLOYEE_CSV, self.raw, self.quarantine, label)
-
     def load_new_only(self, lines: DataFrame, label: str) -> DataFrame:
-        """Like `load`, but only rows whose id the raw table doesn't hold yet. Returns those."""
+        """Append and return the good lines whose id the raw table lacks; quarantine bad ones."""
         with scratch_scope():
             candidates = self._check(lines, label)
             self.raw.append(unmatched(candidates, self.raw.read(), "employee_id"), label)
         return self.raw.read_writes(label)
 
-    def refresh(self, raw: DataFrame) -> None:
+    def refresh(self, raw: DataFrame, label: str | None = None) -> None:
         """Replace the refined table's rows, and the list of salaries too large to annualize."""
         side_by_side(
             raw.sparkSession,
             [
-                partial(self.refined.replace, refine(raw, self.as_of)),
+                partial(self.refined.replace, refine(raw, self.as_of), label),
                 partial(self.overflows.replace, salary_overflows(raw)),
             ],
         )
 
     def reload(self, raw: DataFrame) -> None:
-        """Empty the refined table, then append by position the rows whose id it doesn't hold.
+        """Empty the refined table and `refill` it.
 
-        Having just been emptied it holds none, so the outcome is that of `refresh`. Prefer that
-        one: here, readers see an empty table between the two steps.
+        The outcome is that of `refresh`. Prefer that one: here, readers see an empty table between
+        the two steps.
         """
         self.refined.truncate()
-        derived = refine(raw, self.as_of)
-        self.refined.append_by_position(derived.join(self.refined.read(), "employee_id", "anti"))
+        self.refill(raw)
+
+    def refill(self, raw: DataFrame) -> None:
+        """Append the derived rows by position, through a left join to the refined table.
+
+        The join asks for an id that is both equal and null, which none is. So whatever the table
+        holds, each raw row is appended exactly once.
+        """
+        held, held_id = self.refined.read().select("employee_id").toDF("held_id"), F.col("held_id")
+        condition = (F.col("employee_id") == held_id) & held_id.isNull()
+        checked = refine(raw, self.as_of).join(held, condition, "left")
+        self.refined.append_by_position(checked.drop("held_id"))
 
     def upsert(
         self, lines: DataFrame, label: str, order_by: Sequence[str] = ("file_name", "line_no")
@@ -140,20 +154,23 @@ class WorkforceJob:
     def ingest(self, stage: Stage) -> Consumer:
         """A consumer that loads and refines files as they land and keeps `payroll` current.
 
-        It is the incremental alternative to `run`; use one or the other on a warehouse.
+        It is the incremental alternative to `run`, whose loads `payroll` does not count.
         """
 
-        def handle(lines: DataFrame, label: str) -> None:
-            self.load(lines, label)
-            self.refined.append(refine(self.raw.read_writes(label), self.as_of), label)
-            entries = self.refined.read_writes(label).select(
-                *_PAYROLL_KEYS,
-                F.lit(1).alias("employee_count"),
-                F.col("annual_salary").alias("annual_payroll"),
-            )
-            self.payroll.add(entries, label)
-
-        return Consumer.of_stage(stage, EMPLOYEE_CSV, self.raw.progress("stage"), handle)
+        def load_new(of_stage: Stage) -> None:
+            self.loader.load_new(of_stage)
+            done = max(self.refined.labels(), default="")
+            for label in (label for label in self.raw.labels() if label > done):
+                refined = refine(self.raw.read_writes(label), self.as_of)
+                entries = refined.select(
+                    *_PAYROLL_KEYS,
+                    F.lit(1).alias("employee_count"),
+                    F.col("annual_salary").alias("annual_payroll"),
+                )
+                self.payroll.add(entries, label)
+                self.refined.append(refined, label)
+
+        return Consumer.of_stage(stage, self.raw.progress("stage"), load_new)
 
     def reports(self) -> dict[str, DataFrame]:
         """The six standard reports on the refined table."""

@@ -33,7 +33,7 @@ def load_employee_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the staged files, quarantining bad lines, and return the raw table as stored."""
     job = _new_job(spark)
     with scratch_scope():
-        job.load(_landed_stage(spark, sf_dir).lines(EMPLOYEE_CSV))
+        job.loader.load_new(_landed_stage(spark, sf_dir))
     return job.raw.read()
 
 

@@ -1,18 +1,20 @@
 """Reusable file formats, and how the records of each become typed rows.
 
-`parse` takes rows with a `line_text` and never fails or drops a record: it adds the typed columns
-and a `reason`, which is null unless the record has to be rejected.
+`parse_records` takes rows with a `line_text` and drops none: it adds the typed columns and a
+`reason`, which is null unless the record has to be rejected. `parse` does the same for rows that
+also have a `line_no`, leaving out the header.
 """
 
 import re
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from millrace.functions.text import read_text
-from millrace.operators.flatten import parse_json
+from millrace.operators.flatten import LARGE_TEXT, parse_json, split_large
 from millrace.sources.table import as_struct
 
 
@@ -42,10 +44,11 @@ class CsvFormat:
         return {} if self.record_delimiter is None else {"lineSep": self.record_delimiter}
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        """Type the lines after the header.
+        """Type the lines after the header."""
+        return self.parse_records(lines.where(F.col("line_no") > self.header_lines))
 
-        `reason` is 'field_count' or the name of the leftmost field that is filled but unreadable.
-        """
+    def parse_records(self, records: DataFrame) -> DataFrame:
+        """`reason` is 'field_count' or the leftmost field that is filled but unreadable."""
         schema = as_struct(self.schema)
         fields = F.col("_fields")
         texts = {name: F.nullif(F.get(fields, i), F.lit("")) for i, name in enumerate(schema.names)}
@@ -55,8 +58,7 @@ class CsvFormat:
                 unreadable = F.col(field.name).isNull() & texts[field.name].isNotNull()
                 reason = reason.when(unreadable, field.name)
         return (
-            lines.where(F.col("line_no") > self.header_lines)
-            .withColumn("_fields", F.split("line_text", re.escape(self.field_delimiter)))
+            records.withColumn("_fields", F.split("line_text", re.escape(self.field_delimiter)))
             .withColumns({f.name: read_text(texts[f.name], f.dataType) for f in schema})
             .withColumn("reason", reason)
             .drop("_fields")
@@ -68,18 +70,30 @@ class JsonFormat:
     """JSON documents, one per line or, with `whole_file`, one per file in any layout.
 
     A whole file is read by one task, so large inputs should come as lines or as many files.
+    A document too large for one variant is kept as text, if it is an array or has `split_member`.
     """
 
     whole_file: bool = False
+    split_member: str = "companies"
+    header_lines: ClassVar[int] = 0
 
     def reader_options(self) -> dict[str, str]:
         """The options by which Spark's text reader gives one row per record."""
         return {"wholetext": "true"} if self.whole_file else {"lineSep": "\n"}
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        """Keep each document whole in the variant `json_data`; `reason` is 'invalid_json'."""
-        documents = parse_json(lines, "line_text", "json_data")
-        return documents.withColumn("reason", F.when(F.col("json_data").isNull(), "invalid_json"))
+        """JSON has no header, so this is `parse_records`."""
+        return self.parse_records(lines)
+
+    def parse_records(self, records: DataFrame) -> DataFrame:
+        """Keep each document whole in `json_data` or `large_text`; `reason` is 'invalid_json'."""
+        documents = parse_json(records, "line_text", "json_data", self.split_member)
+        invalid = F.col("json_data").isNull() & F.col(LARGE_TEXT).isNull()
+        return documents.withColumn("reason", F.when(invalid, "invalid_json"))
+
+    def in_pieces(self, documents: DataFrame) -> DataFrame:
+        """Parsed documents, ready to be flattened: the large ones are cut into small ones."""
+        return split_large(documents, "json_data", self.split_member)
 
 
 FileFormat = CsvFormat | JsonFormat

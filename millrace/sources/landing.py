@@ -2,53 +2,54 @@
 
 A file is written in parts by as many tasks as its size calls for::
 
-    <stage>/file_name=<escaped name>~/first_line=<n>/part-....txt
+    <stage>/landed-parts/upload=<n>/digest=<digest of the name>/first_line=<n>/part-....txt
 
-Spark escapes the name, so nothing in the data can reach outside the stage, and the closing `~`
-keeps it from being taken for null or for an unfinished upload. It has to fit in one folder name.
+Names are kept as data beside the parts, so they may be of any length and hold any character. A
+later upload of a name replaces the earlier ones, and each upload appears all at once.
 """
 
-from collections.abc import Sequence
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.folder import Folder
-from millrace.sources.stage import Stage
+from millrace.folder import Folder, OwnFolder
+from millrace.session import side_by_side
+from millrace.sources.stage import LANDED_NAMES, LANDED_PARTS, Stage
 
 # No task writes more of one file than this, however large the file is.
 LINES_PER_PART = 500_000
 
 # Readers drop this character from the start of a part, where it may well be data.
 _BYTE_ORDER_MARK = "\ufeff"
+_PART = ("digest", "first_line")
 
 
 def land_lines(
-    lines: DataFrame,
-    folder: Folder,
-    subfolders: Sequence[str] = (),
-    lines_per_part: int = LINES_PER_PART,
+    lines: DataFrame, folder: Folder, lines_per_part: int | None = LINES_PER_PART
 ) -> Stage:
     """Write rows of `file_name`, `line_no` and `line_text` as text files, lines in order.
 
-    Each value of the columns `subfolders` gets a folder of its own, named `<column>=<value>`.
+    Without `lines_per_part` each file is one part, as it must be if it is to be read whole.
     """
-    part = [*subfolders, "file_name", "first_line"]
     line_no, text = F.col("line_no"), F.col("line_text")
-    first_line = line_no - F.pmod(line_no - 1, lines_per_part)
+    first_line = line_no - F.pmod(line_no - 1, lines_per_part) if lines_per_part else F.lit(1)
     at_risk = (line_no == first_line) & text.startswith(_BYTE_ORDER_MARK)
     guarded = F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text)
-    (
-        lines.withColumns({"file_name": _closed_name(), "first_line": first_line})
-        .withColumn("line_text", guarded)
-        .repartition(*part)
-        .sortWithinPartitions(*part, line_no)
-        .select(*part, "line_text")
-        .write.mode("append")
-        .partitionBy(*part)
-        .text(folder.path)
+    parts = (
+        lines.select(_digest(), first_line.alias("first_line"), line_no, guarded)
+        .repartition(*_PART)
+        .sortWithinPartitions(*_PART, line_no)
+        .drop("line_no")
     )
-    return Stage(folder)
+    return _upload(parts, lines, folder)
+
+
+def land_loads(lines: DataFrame, folder: Folder) -> Stage:
+    """`land_lines` with the files of each `load_seq` in a subfolder, `load_seq=<number>`."""
+    name = F.concat(F.lit("load_seq="), "load_seq", F.lit("/"), "file_name")
+    return land_lines(lines.withColumn("file_name", name), folder)
 
 
 def land_documents(documents: DataFrame, folder: Folder) -> Stage:
@@ -56,15 +57,8 @@ def land_documents(documents: DataFrame, folder: Folder) -> Stage:
     # In JSON a tab is allowed exactly where a line break is, so validity and meaning stay.
     one_line = F.replace(F.coalesce("json_data", F.lit("")), F.lit("\n"), F.lit("\t"))
     padding = F.when(F.col("json_data").startswith(_BYTE_ORDER_MARK), " ").otherwise("")
-    (
-        documents.select(_closed_name(), F.lit(1), F.concat(padding, one_line))
-        .toDF("file_name", "first_line", "line_text")
-        .hint("rebalance", "file_name")
-        .write.mode("append")
-        .partitionBy("file_name", "first_line")
-        .text(folder.path)
-    )
-    return Stage(folder)
+    parts = documents.select(_digest(), F.lit(1).alias("first_line"), F.concat(padding, one_line))
+    return _upload(parts.hint("rebalance", "digest"), documents, folder)
 
 
 def file_sizes(lines: DataFrame) -> DataFrame:
@@ -76,5 +70,22 @@ def file_sizes(lines: DataFrame) -> DataFrame:
     )
 
 
-def _closed_name() -> Column:
-    return F.concat("file_name", F.lit("~"))
+def _upload(parts: DataFrame, named: DataFrame, folder: Folder) -> Stage:
+    pending = OwnFolder.make(folder / f"_upload-{uuid4().hex}")
+    names = named.select(_digest(), "file_name").distinct()
+    side_by_side(
+        folder.spark,
+        [
+            partial(parts.write.partitionBy(*_PART).text, (pending / LANDED_PARTS).path),
+            partial(names.write.parquet, (pending / LANDED_NAMES).path),
+        ],
+    )
+    upload = f"upload={(folder / LANDED_NAMES).match_count('upload=*') + 1}"
+    for kind in (LANDED_NAMES, LANDED_PARTS):
+        (pending / kind).move_to(folder / kind / upload)
+    pending.remove()
+    return Stage(folder)
+
+
+def _digest() -> Column:
+    return F.left(F.sha2("file_name", 256), F.lit(32)).alias("digest")

@@ -1,6 +1,6 @@
 """Append staged records to a table, with three ways to treat the ones that can't be read."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import unmatched
@@ -23,6 +23,15 @@ def rejected_records(lines: DataFrame, file_format: FileFormat) -> DataFrame:
     return faulty.select(as_struct(QUARANTINE).names)
 
 
+def judged_columns(table: Table, quarantine: Table, leave_out: str = "") -> dict[str, Column]:
+    """`rejected`, and the columns by which one write of parsed records can serve both tables."""
+    rejected = F.col("reason").isNotNull()
+    columns = {f.name: F.when(rejected, F.col(f.name)).cast(f.dataType) for f in quarantine.schema}
+    columns |= {f.name: F.col(f.name).cast(f.dataType) for f in table.schema}
+    columns.pop(leave_out, None)
+    return {"rejected": rejected, **columns}
+
+
 def load_good_records(
     lines: DataFrame,
     file_format: FileFormat,
@@ -37,12 +46,8 @@ def load_good_records(
     """
     if table.holds(label):
         return
-    rejected = F.col("reason").isNotNull()
-    wanted = {f.name: F.when(rejected, F.col(f.name)).cast(f.dataType) for f in quarantine.schema}
-    wanted |= {f.name: F.col(f.name).cast(f.dataType) for f in table.schema}
-    records = file_format.parse(lines).select(
-        rejected.alias("rejected"), *(value.alias(name) for name, value in wanted.items())
-    )
+    columns = judged_columns(table, quarantine)
+    records = file_format.parse(lines).select(*(value.alias(n) for n, value in columns.items()))
     written = table.write_aside(records, partition_by="rejected")
     quarantine.adopt((written / "rejected=true").create(), label)
     table.adopt((written / "rejected=false").create(), label)

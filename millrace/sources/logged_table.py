@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.folder import Folder
 from millrace.operators import history
-from millrace.scratch import materialize
-from millrace.sources.table import Table, as_struct
+from millrace.sources.table import Table, as_struct, conform
 
 CHANGE_COLUMNS = "row_id bigint, seq bigint, change_type string"
 STATEMENTS = "seq bigint, statement_id string, statement_type string, executed_at timestamp_ntz"
 
+# The label of a shortened log names its horizon and the last statement that it covers.
+_EXPIRED = re.compile(r"expired-(-?[0-9]+)-of-(-?[0-9]+)")
+_HIGHEST_ROW_ID = "highest"
+
+
+class HistoryExpired(LookupError):
+    """The change log no longer reaches back to the state that was asked for."""
+
 
 @dataclass(frozen=True)
 class LoggedTable:
@@ -38,58 +47,114 @@ class LoggedTable:
         """The position of a statement among the writes; raises `UnknownStatement`."""
         return history.seq_of(self.statements.read(), statement_id)
 
-    def has_run(self, statement_id: str) -> bool:
-        """Whether a statement with that id has been carried out here."""
-        kinds = (history.INSERT, history.DELETE)
-        return any(self.changes.holds(_label(kind, statement_id)) for kind in kinds)
+    def horizon(self) -> int | None:
+        """The `seq` of the earliest statement whose outcome can be read, if any has expired."""
+        return self._expiry()[0]
 
     def read(self) -> DataFrame:
         """The table now, each row with its `row_id` and the `seq` that inserted it."""
         return history.live_rows(self.changes.read())
 
-    def read_before(self, statement_id: str) -> DataFrame:
-        """The table as `read` would have returned it just before that statement."""
-        return history.rows_before_statement(
-            self.changes.read(), self.statements.read(), statement_id
-        )
+    def read_before(self, statement: str | int) -> DataFrame:
+        """The table as `read` would have returned it just before a statement, by id or `seq`."""
+        return history.rows_before(self.changes.read(), self._readable_seq(statement))
 
-    def insert(self, rows: DataFrame, statement_id: str) -> None:
-        """Add `rows` under new row ids, binding columns by name and coercing their types."""
-        highest = self.changes.read().agg(F.max("row_id")).first()[0] or 0
-        # Tasks number their rows independently, so the ids are unique but have gaps.
-        row_id = F.monotonically_increasing_id() + (highest + 1)
-        self._record(rows.withColumn("row_id", row_id), history.INSERT, statement_id)
+    def insert(self, rows: DataFrame, statement_id: str) -> int:
+        """Add `rows` under new row ids, binding columns by name and coercing their types.
 
-    def delete(self, condition: Column, statement_id: str) -> None:
+        Returns the statement's `seq`, as `delete` does.
+        """
+        seq, label = self._begin(history.INSERT, statement_id)
+        if label is not None:
+            highest, written = self._highest_row_id(), Observation()
+            # Tasks number their rows independently, so the ids are unique but have gaps.
+            numbered = rows.withColumn("row_id", F.monotonically_increasing_id() + (highest + 1))
+            stamped = self._stamped(numbered, history.INSERT, seq)
+            watched = stamped.observe(written, F.max("row_id").alias("id"))
+            pending = self.changes.write_aside(watched)
+            self._notes().write_note(_HIGHEST_ROW_ID, f"{written.get.get('id') or highest}\n")
+            self.changes.adopt(pending, label)
+        return seq
+
+    def delete(self, condition: Column, statement_id: str) -> int:
         """Remove the rows for which `condition` is true; those for which it is null stay."""
-        self._record(self.read().where(condition), history.DELETE, statement_id)
+        chosen = self.read().where(condition)
+        seq, label = self._begin(history.DELETE, statement_id)
+        if label is not None:
+            self.changes.append(self._stamped(chosen, history.DELETE, seq), label)
+        return seq
 
-    def restore(self, before: str, key: str, statement_id: str) -> DataFrame:
-        """Insert again the rows from just before statement `before` whose `key` is now missing.
+    def lost_rows(self, before: str | int, key: str) -> DataFrame:
+        """The rows from just before a statement whose `key` is now missing, under their old ids."""
+        return history.lost_rows(self.changes.read(), self._readable_seq(before), key)
 
-        This is no rollback: later inserts and edits stay. Returns the rows under their old ids.
+    def restore(self, before: str | int, key: str, statement_id: str) -> int:
+        """`insert` the `lost_rows` again. This is no rollback: later inserts and edits stay."""
+        return self.insert(self.lost_rows(before, key), statement_id)
+
+    def expire(self, retention: timedelta) -> None:
+        """Forget the rows that only states from over `retention` before the last statement held.
+
+        The latest statement that old becomes the horizon. It is stored in one step with the
+        shortened log, and from then on the states before it raise `HistoryExpired`.
         """
-        lost = materialize(history.lost_rows(self.changes.read(), self.seq_of(before), key))
-        self.insert(lost.drop("row_id", "seq"), statement_id)
-        return lost
-
-    def _record(self, rows: DataFrame, change_type: str, statement_id: str) -> None:
-        """Log the statement, then its changes. In between it is one that changed nothing."""
-        label = _label(change_type, statement_id)
-        if self.changes.holds(label):
-            return
-        own_seq = F.when(F.col("statement_id") == statement_id, F.col("seq"))
-        last, seq = self.statements.read().agg(F.max("seq"), F.max(own_seq)).first()
-        if seq is None:
-            seq = (last or 0) + 1
+        statements, seq = self.statements.read(), F.col("seq")
+        cutoff = statements.select(F.max("executed_at") - F.lit(retention)).scalar()
+        dated = statements.select(seq, F.when(F.col("executed_at") <= cutoff, seq).alias("old"))
+        (horizon, last), before = dated.agg(F.max("old"), F.max(seq)).first(), self.horizon()
+        if horizon is not None and (before is None or horizon > before):
+            shortened = history.without_rows_gone_by(self.changes.read(), horizon)
+            self.changes.replace(shortened, f"expired-{horizon}-of-{last}")
+
+    def _begin(self, change_type: str, statement_id: str) -> tuple[int, str | None]:
+        """Log the statement, as yet one that changed nothing.
+
+        Returns its `seq`, and the label for its changes unless those are stored already.
+        """
+        label, latest = _label(change_type, statement_id), []
+        if self.statements.write_count():
+            is_own = (F.col("statement_id") == statement_id).alias("is_own")
+            ranked = self.statements.read().select("seq", is_own)
+            latest = ranked.orderBy(F.desc("is_own"), F.desc("seq")).take(2)
+        last = max((row.seq for row in latest), default=0)
+        if not latest or not latest[0].is_own:
             statement = self.statements.spark.range(1, numPartitions=1).select(
-                F.lit(seq), F.lit(statement_id), F.lit(change_type), F.localtimestamp()
+                F.lit(last + 1), F.lit(statement_id), F.lit(change_type), F.localtimestamp()
             )
             self.statements.append_by_position(statement, label)
-        elif seq != last or not self.statements.holds(label):
+            return last + 1, label
+
+        seq, (_, covered) = latest[0].seq, self._expiry()
+        is_done = self.changes.holds(label) or covered is not None and seq <= covered
+        if not self.statements.holds(label) or not is_done and seq != last:
             raise ValueError(f"the statement id {statement_id!r} has been used before")
-        stamped = rows.withColumns({"seq": F.lit(seq), "change_type": F.lit(change_type)})
-        self.changes.append(stamped, label)
+        return seq, None if is_done else label
+
+    def _stamped(self, rows: DataFrame, change_type: str, seq: int) -> DataFrame:
+        stamps = {"seq": F.lit(seq), "change_type": F.lit(change_type)}
+        return conform(rows.withColumns(stamps), self.changes.schema)
+
+    def _highest_row_id(self) -> int:
+        """As noted by the last insert. Only a log without a complete note has to be scanned."""
+        note = self._notes().read_note(_HIGHEST_ROW_ID) or ""
+        if note.endswith("\n") or not self.changes.write_count():
+            return int(note or 0)
+        return self.changes.read().agg(F.max("row_id")).first()[0] or 0
+
+    def _notes(self) -> Folder:
+        return self.changes.progress("row-ids")
+
+    def _readable_seq(self, statement: str | int) -> int:
+        seq = self.seq_of(statement) if isinstance(statement, str) else statement
+        if (horizon := self.horizon()) is not None and seq <= horizon:
+            raise HistoryExpired(f"the state before statement {statement!r} has expired")
+        return seq
+
+    def _expiry(self) -> tuple[int, int] | tuple[None, None]:
+        for name in self.changes.current_version().matches("write-expired-*"):
+            horizon, covered = _EXPIRED.search(name).groups()
+            return int(horizon), int(covered)
+        return None, None
 
 
 def _label(change_type: str, statement_id: str) -> str:

@@ -2,37 +2,43 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import count, groupby, takewhile
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from millrace.folder import Folder, escape_glob
+from millrace.functions.literals import local_rows
 from millrace.scratch import materialize
 from millrace.sources.formats import FileFormat
-from millrace.sources.table import ANY_FILE_AGE
+from millrace.sources.listing import arrivals, list_files
 
-# A backlog is loaded in steps of this size, so that a failure costs one step at most.
-BYTES_PER_BATCH = 4 * 2**40
+# Where `millrace.sources.landing` keeps the parts and the names of the files that it writes.
+LANDED_PARTS = "landed-parts"
+LANDED_NAMES = "landed-names"
+NAMES = "digest string, file_name string"
 
-_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
-_SPLIT_COUNT = "spark.sql.files.minPartitionNum"
+# The piece of a file that one task read. With `read_order` it sorts a file's records.
+SPLIT = "struct<first_line: bigint, part: bigint, start: bigint>"
+POSITION = f"file_name string, split {SPLIT}, read_order bigint"
+# A record's line number is its `read_order` plus the offset of its split.
+LINE_OFFSET = f"split {SPLIT}, line_offset bigint"
 
-_log = logging.getLogger(__name__)
+_HIDDEN = "{_*,.*,*._COPYING_}"
 
 
 @dataclass(frozen=True)
 class Stage:
-    """The files at any depth below `folder`, or a selection of them.
+    """The files at any depth below `folder`, or those of them with one base name.
 
     They are either ordinary uploads, named by their path within the folder, or files that
     `millrace.sources.landing` wrote in parts, which read as if they were in one piece.
     """
 
     folder: Folder
-    entry: str | None = None
     base_name: str | None = None
 
     @classmethod
@@ -40,109 +46,125 @@ class Stage:
         """The stage in the existing folder at a path or URI."""
         return cls(Folder.at(spark, location).must_exist())
 
-    def within(self, entry: str) -> Stage:
-        """Only the file or subfolder `entry`."""
-        if self._landed():
-            raise ValueError("a file that was landed in parts is selected with `named`")
-        return replace(self, entry=entry)
-
     def named(self, base_name: str) -> Stage:
         """Only the files whose name, after any last '/', is `base_name`. No other is opened."""
         return replace(self, base_name=base_name)
 
     def files(self) -> DataFrame:
-        """`file_name`, `size_bytes` and `last_modified` of each file that isn't empty."""
-        spark = self.folder.spark
-        # No content is read, so the listing needs far fewer tasks than the files' sizes suggest.
+        """`file_name`, `size_bytes`, `last_modified` and the `parts` of each file with content."""
+        parts = self._landed_parts() if self._is_landed() else self._uploads()
+        if self.base_name is not None:
+            parts = parts.where(F.substring_index("file_name", "/", -1) == self.base_name)
+        part = F.struct("upload", "path", "first_line", "size_bytes", "last_modified")
+        newest = F.filter("parts", lambda each: each["upload"] == F.col("newest"))
         return (
-            self._scan(spark.read.format("binaryFile"), _FILE_LISTING)
-            .coalesce(spark.sparkContext.defaultParallelism)
-            .groupBy(self._decoded(F.col("file_name")).alias("file_name"))
-            .agg(
-                F.sum("length").alias("size_bytes"),
-                F.max("modificationTime").alias("last_modified"),
+            parts.groupBy("file_name")
+            .agg(F.sort_array(F.collect_list(part)).alias("parts"), F.max("upload").alias("newest"))
+            .withColumn("parts", newest)
+            .selectExpr(
+                "file_name",
+                "aggregate(parts.size_bytes, 0L, (total, size) -> total + size) AS size_bytes",
+                "array_max(parts.last_modified) AS last_modified",
+                "parts",
             )
         )
 
-    def log_contents(self) -> None:
-        """List the stage and log how much it holds."""
-        count, size = self.files().agg(F.count("*"), F.sum("size_bytes")).first()
-        _log.info("%s holds %d files, %d bytes", self._selected().path, count, size or 0)
+    def hidden(self) -> list[str]:
+        """The files and folders that Spark won't read, as their names mark them as unfinished."""
+        if self._is_landed():
+            return []
+        levels = takewhile(lambda depth: self.folder.has_match("*/" * depth + "*"), count())
+        return [name for depth in levels for name in self.folder.matches("*/" * depth + _HIDDEN)]
 
-    def lines(self, file_format: FileFormat) -> DataFrame:
-        """`file_name`, `line_no` and `line_text` of every record in the stage."""
+    def arrivals(self) -> DataFrame:
+        """A stream with a row for each file, or part of one, that appears in the stage."""
+        return arrivals(self.folder)
+
+    def records(self, files: Sequence[Mapping], file_format: FileFormat) -> DataFrame:
+        """Read some rows of `files()` once: each record's `POSITION` and `line_text`.
+
+        A file's `load_seq`, if it is given one, is passed on to its records. The list of files is
+        broadcast; Spark itself holds as much in memory to plan any scan.
+        """
         spark = self.folder.spark
-        # Numbering scans the files twice and needs the same splits both times. Left unset, their
-        # number follows the executors that happen to be alive.
-        if spark.conf.get(_SPLIT_COUNT, None) is None:
-            spark.conf.set(_SPLIT_COUNT, spark.sparkContext.defaultParallelism)
-        return self.number_lines(self._scan_text(spark.read, file_format))
-
-    def arrivals(self, file_format: FileFormat) -> DataFrame:
-        """The records of new files as a stream; pass each batch to `number_lines`."""
-        reader = self.folder.spark.readStream.options(
-            maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=BYTES_PER_BATCH
+        parts = [
+            {
+                "path": part.path,
+                "first_line": part.first_line,
+                "file_name": file["file_name"],
+                "load_seq": file.get("load_seq"),
+            }
+            for file in files
+            for part in file["parts"]
+        ]
+        options = {"lineSep": "\n"} if self._is_landed() else {}
+        reader = spark.read.format("text").options(**file_format.reader_options() | options)
+        text = reader.load([escape_glob(unquote(part["path"])) for part in parts])
+        columns = "path string, first_line bigint, file_name string, load_seq bigint"
+        return (
+            text.selectExpr("*", "_metadata.file_path AS path", "_metadata.file_block_start")
+            .withColumn("read_order", F.monotonically_increasing_id())
+            .join(F.broadcast(local_rows(spark, parts, columns)), "path", "left")
+            .selectExpr(
+                "coalesce(file_name, raise_error(path || ' was read but not listed')) AS file_name",
+                "struct(first_line, xxhash64(path) AS part, file_block_start AS start) AS split",
+                "read_order",
+                "load_seq",
+                "value AS line_text",
+            )
         )
-        return self._scan_text(reader, file_format)
 
-    def number_lines(self, scanned: DataFrame) -> DataFrame:
-        """Give each record its line number, however many tasks share the reading of its file.
+    def lines(self, file_format: FileFormat) -> DataFrame:
+        """`file_name`, `line_no` and `line_text` of every record, from a copy in scratch space.
 
-        One pass counts the records per split. That small index, one row per split, tells the
-        second pass where each split starts, so the text itself is not sorted.
+        This is for looking into a stage. `millrace.sources.stage_loader` needs no such copy.
         """
-        records = scanned.withColumn("_read_order", F.monotonically_increasing_id())
-        splits = records.groupBy("_path", "_split", "file_name", "first_line").agg(
-            F.count("*").alias("_records"), F.min("_read_order").alias("_first_read")
+        files = [file.asDict() for file in self.files().collect()]
+        records = materialize(self.records(files, file_format))
+        splits = records.groupBy("file_name", "split").agg(
+            F.count("*").alias("records"), F.min("read_order").alias("first_read")
         )
-        in_file = Window.partitionBy("file_name", "first_line").orderBy("_path", "_split")
-        first_line = F.col("first_line") + F.sum("_records").over(in_file) - F.col("_records")
-        index = splits.withColumns(
-            {"file_name": self._decoded(F.col("file_name")), "first_line": first_line}
+        numbered = with_line_numbers(records, line_offsets(splits.collect()))
+        return numbered.select("file_name", "line_no", "line_text")
+
+    def _is_landed(self) -> bool:
+        return (self.folder / LANDED_PARTS).exists()
+
+    def _uploads(self) -> DataFrame:
+        encoded = F.substr("path", F.lit(len(self.folder.uri().rstrip("/")) + 2))
+        name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        return list_files(self.folder).withColumns(
+            {"file_name": name, "upload": F.lit(1), "first_line": F.lit(1)}
         )
-        in_split = F.col("_read_order") - F.col("_first_read")
-        line_no = F.when(
-            in_split.between(0, F.col("_records") - 1), F.col("first_line") + in_split
-        ).otherwise(F.raise_error("the files or their splits changed while they were being read"))
-        return (
-            records.drop("file_name", "first_line")
-            .join(materialize(index), ["_path", "_split"], "left")
-            .select("file_name", line_no.alias("line_no"), F.col("value").alias("line_text"))
+
+    def _landed_parts(self) -> DataFrame:
+        def folder_value(name: str) -> str:
+            return f"regexp_extract(path, '.*/{name}=([^/]+)/', 1)"
+
+        location = escape_glob((self.folder / LANDED_NAMES).path)
+        names = self.folder.spark.read.schema(f"{NAMES}, upload bigint").parquet(location)
+        parts = list_files(self.folder / LANDED_PARTS).selectExpr(
+            "*",
+            f"{folder_value('digest')} AS digest",
+            f"bigint({folder_value('upload')}) AS upload",
+            f"bigint({folder_value('first_line')}) AS first_line",
         )
+        return parts.join(names, ["digest", "upload"])
 
-    def _scan_text(
-        self, reader: DataFrameReader | DataStreamReader, file_format: FileFormat
-    ) -> DataFrame:
-        options = {"lineSep": "\n"} if self._landed() else file_format.reader_options()
-        return self._scan(reader.format("text").options(**options), "value string")
-
-    def _scan(self, reader: DataFrameReader | DataStreamReader, columns: str) -> DataFrame:
-        """`columns` plus `file_name`, `first_line`, and the `_path` and `_split` that were read."""
-        location = escape_glob(self._selected().path)
-        origin = {
-            "_path": F.col("_metadata.file_path"),
-            "_split": F.col("_metadata.file_block_start"),
-        }
-        if self._landed():
-            reader = reader.schema(f"{columns}, file_name string, first_line long")
-            name = F.left("file_name", F.length("file_name") - 1)
-            files = reader.load(location).withColumns({**origin, "file_name": name})
-            if self.base_name is None:
-                return files
-            return files.where(F.substring_index("file_name", "/", -1) == self.base_name)
-        if self.base_name is not None:
-            reader = reader.option("pathGlobFilter", escape_glob(self.base_name))
-        files = reader.schema(columns).load(location, recursiveFileLookup=True).withColumns(origin)
-        below_stage = F.substr("_path", F.lit(len(self.folder.uri().rstrip("/")) + 2))
-        return files.withColumns({"file_name": below_stage, "first_line": F.lit(1)})
 
-    def _decoded(self, file_name: Column) -> Column:
-        if self._landed():
-            return file_name
-        return F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B")))
+def line_offsets(splits: Iterable[Row]) -> dict[Row, int]:
+    """The offset of each `split`, given its `file_name`, number of `records` and `first_read`."""
+    offsets = {}
+    in_order = sorted(splits, key=lambda each: (each.file_name, each.split))
+    for (_, line_no), of_part in groupby(in_order, lambda each: (each.file_name, each.split[0])):
+        for each in of_part:
+            offsets[each.split] = line_no - each.first_read
+            line_no += each.records
+    return offsets
 
-    def _selected(self) -> Folder:
-        return self.folder if self.entry is None else self.folder / self.entry
 
-    def _landed(self) -> bool:
-        return self._selected().has_match("file_name=*")
+def with_line_numbers(records: DataFrame, offsets: Mapping[Row, int]) -> DataFrame:
+    """Add `line_no` to rows with a `POSITION`. The offsets, one per split read, are broadcast."""
+    rows = ({"split": split.asDict(), "line_offset": offset} for split, offset in offsets.items())
+    joined = records.join(F.broadcast(local_rows(records.sparkSession, rows, LINE_OFFSET)), "split")
+    return joined.withColumn("line_no", F.col("read_order") + F.col("line_offset"))

@@ -6,33 +6,37 @@ Every write goes to a hidden folder first and is then renamed into place::
 
 The table is its highest version. An append adds a `write-` folder to that version and a replace
 adds the next version, so a new state may be computed from the old one and a failed job leaves
-nothing to repair. A table has one writer at a time and needs a file system that renames folders
+nothing to repair. A version that replaces only some parts names the folders of the others, which
+stay where they are. A table has one writer at a time and needs a file system that renames folders
 atomically, as streaming checkpoints do.
 """
 
 from __future__ import annotations
 
 import re
-from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict, deque
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import timedelta
+from time import monotonic
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from millrace.folder import Folder, OwnFolder, escape_glob
 from millrace.scratch import scratch_folder
 
-# A file stream ignores files this much older than the newest one; Spark's default is a week.
-ANY_FILE_AGE = "36500d"
-
-# Superseded versions stay for a while, because queries that started on them may still be running.
-VERSIONS_KEPT = 10
+# Superseded rows stay this long, because queries that started on them may still be running.
+RETENTION = timedelta(hours=1)
 
 _VERSION = re.compile(r"v[0-9]{9}")
+_PART = "part"
+_CARRIED_OVER = "_carried_over"
+# Not being Parquet, this file fails any query on a catalog entry that still names its folder.
+_SUPERSEDED = "this-version-is-superseded-open-the-table-again"
 
 
 def as_struct(schema: StructType | str) -> StructType:
@@ -76,15 +80,22 @@ class Table:
 
     A write may carry a `label`. It is skipped if the current version already holds that label,
     which makes it safe to repeat after a failure.
+
+    Files that this object wrote are removed once they have been superseded for `retention`. Those
+    of earlier runs are never removed here; `expired` lists the ones that are safe to delete.
     """
 
+    retention = RETENTION
+
     def __init__(self, folder: Folder, schema: StructType | str):
         if escape_glob(folder.path) != folder.path:
             raise ValueError(f"Spark would read the table folder {folder.path} as a pattern")
         self.spark = folder.spark
         self.folder = folder
         self.schema = as_struct(schema)
-        self._own_versions: deque[OwnFolder] = deque()
+        self._own_live: list[OwnFolder] = []
+        self._own_superseded: deque[tuple[float, OwnFolder]] = deque()
+        self._known_version = max((int(name[1:]) for name in self._version_names()), default=1)
         self.current_version().create()
 
     @classmethod
@@ -106,17 +117,25 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows stored now. Later writes don't show in the result."""
-        return self._read_folders([self.current_version()])
+        return self._read_folders(self.current_folders())
 
     def read_writes(self, *labels: str) -> DataFrame:
         """The rows of those writes only."""
         version = self.current_version()
         return self._read_folders([version / _write_name(label) for label in labels])
 
-    def read_stream(self) -> DataFrame:
-        """The rows of the current version as a stream in which each append arrives whole."""
-        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", ANY_FILE_AGE)
-        return reader.parquet(self.current_version().path, recursiveFileLookup=True)
+    def read_parts(self, names: Collection[str]) -> DataFrame:
+        """The rows of those `parts` only."""
+        parts = self.parts()
+        return self._read_folders([folder for name in names for folder in parts.get(name, [])])
+
+    def parts(self) -> dict[str, list[Folder]]:
+        """The folders of each part by its name. Rows that were not written in parts are part ''."""
+        version, *carried = self.current_folders()
+        parts = defaultdict(list)
+        for folder in [*_data_folders(version), *carried]:
+            parts[folder.name.partition("=")[2]].append(folder)
+        return dict(parts)
 
     def holds(self, label: str | None) -> bool:
         """Whether the write `label` is part of the current version."""
@@ -126,10 +145,13 @@ class Table:
         """The writes that make up the current version. An unlabelled one has a random label."""
         return [_label(name) for name in self.current_version().entries()]
 
-    def write_sizes(self) -> list[int]:
-        """The bytes that each write of the current version takes up."""
-        version = self.current_version()
-        return [(version / name).size_bytes() for name in version.entries()]
+    def write_count(self) -> int:
+        """The number of `labels`."""
+        return self.current_version().match_count("write-*")
+
+    def ever_held(self, label: str) -> bool:
+        """Whether `replace_parts` was carried out under `label` at any time."""
+        return self.folder.has_match(f"v*/{_write_name(label)}")
 
     def progress(self, name: str) -> Folder:
         """A checkpoint folder that starts afresh whenever the table is emptied or replaced."""
@@ -147,19 +169,35 @@ class Table:
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
         if not self.holds(label):
-            with self._pending_folder() as version:
-                _write(conform(rows, self.schema), version / _write_name(label))
+            with self.pending_folder() as version:
+                write_parquet(conform(rows, self.schema), version / _write_name(label))
                 self._switch_to(version)
 
+    def replace_parts(
+        self, names: Collection[str], rows: DataFrame, part: Column, label: str | None = None
+    ) -> None:
+        """Replace the parts `names`, in one step, by the `rows` whose `part` is one of them.
+
+        Names consist of letters, digits and hyphens. No other part is read or written.
+        """
+        if self.holds(label):
+            return
+        others = (folders for name, folders in self.parts().items() if name not in names)
+        placed = conform(rows, self.schema).withColumn(_PART, part)
+        wanted = placed.where(F.col(_PART).isin(*names)).hint("rebalance", _PART)
+        with self.pending_folder() as version:
+            write_parquet(wanted, version / _write_name(label), _PART)
+            self._switch_to(version, [folder for folders in others for folder in folders])
+
     def truncate(self) -> None:
         """Empty the table, keeping its schema."""
-        with self._pending_folder() as version:
+        with self.pending_folder() as version:
             self._switch_to(version)
 
     def write_aside(self, rows: DataFrame, partition_by: str | None = None) -> OwnFolder:
         """Write `rows` next to the table, where no reader sees them until they are adopted."""
-        with self._pending_folder() as pending:
-            _write(rows, pending, partition_by)
+        with self.pending_folder() as pending:
+            write_parquet(rows, pending, partition_by)
         return pending
 
     def adopt(self, written: Folder, label: str | None = None) -> None:
@@ -168,28 +206,72 @@ class Table:
             written.move_to(self._write_folder(label))
             self._changed()
 
+    @contextmanager
+    def pending_folder(self) -> Iterator[OwnFolder]:
+        """A new hidden folder to write to, which is removed again if the write fails."""
+        pending = OwnFolder.make(self.folder / "_pending" / uuid4().hex)
+        try:
+            yield pending
+        except Exception:
+            pending.remove()
+            raise
+
     def current_version(self) -> Folder:
-        """The folder that holds the table's rows now."""
-        return self._version_folder(self._version_number())
+        """The folder of the latest version, whoever wrote it."""
+        while self._version_folder(self._known_version + 1).exists():
+            self._known_version = int(self._version_names()[-1][1:])
+        return self._version_folder(self._known_version)
+
+    def current_folders(self) -> list[Folder]:
+        """The folders that hold the table's rows now: its version and what that carries over."""
+        version = self.current_version()
+        return [version, *self._carried_over(version)]
+
+    def expired(self) -> list[Folder]:
+        """The data folders that no version has needed for longer than `retention`."""
+
+        def is_old(version: Folder) -> bool:
+            marker = version / _SUPERSEDED
+            return marker.exists() and marker.age() >= self.retention
+
+        versions = [self.folder / name for name in self._version_names()]
+        old = list(filter(is_old, versions))
+        needed = {folder for each in {*versions} - {*old} for folder in self._carried_over(each)}
+        return [folder for each in old for folder in _data_folders(each) if folder not in needed]
 
     def _changed(self) -> None:
         """Called after every write that changed the table."""
 
     def _read_folders(self, folders: Sequence[Folder]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
         paths = (folder.path for folder in folders)
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
-
-    def _switch_to(self, pending: OwnFolder) -> None:
-        version = self._version_folder(self._version_number() + 1)
+        return reader.parquet(*paths, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+
+    def _switch_to(self, pending: OwnFolder, carried: Sequence[Folder] = ()) -> None:
+        if carried:
+            names = (folder.relative_to(self.folder) for folder in carried)
+            pending.write_note(_CARRIED_OVER, "\n".join(names))
+        previous = self.current_version()
+        version = self._version_folder(self._known_version + 1)
         pending.move_to(version)
+        self._known_version = int(version.name[1:])
         self._changed()
-        self._own_versions.append(OwnFolder(self.spark, version.path))
-        if len(self._own_versions) > VERSIONS_KEPT:
-            self._own_versions.popleft().remove()
+        previous.write_note(_SUPERSEDED, f"by {version.name}")
+        self._expire_own(version, {folder.path for folder in carried})
+
+    def _expire_own(self, version: Folder, carried: set[str]) -> None:
+        now, superseded = monotonic(), self._own_superseded
+        superseded.extend((now, own) for own in self._own_live if own.path not in carried)
+        self._own_live = [own for own in self._own_live if own.path in carried]
+        self._own_live += [OwnFolder(self.spark, new.path) for new in _data_folders(version)]
+        while superseded and now - superseded[0][0] >= self.retention.total_seconds():
+            superseded.popleft()[1].remove()
 
-    def _version_number(self) -> int:
-        versions = filter(_VERSION.fullmatch, self.folder.entries())
-        return max((int(name[1:]) for name in versions), default=1)
+    def _carried_over(self, version: Folder) -> list[Folder]:
+        return [self.folder / name for name in (version.read_note(_CARRIED_OVER) or "").split()]
+
+    def _version_names(self) -> list[str]:
+        return list(filter(_VERSION.fullmatch, self.folder.entries()))
 
     def _version_folder(self, number: int) -> Folder:
         return self.folder / f"v{number:09d}"
@@ -197,23 +279,23 @@ class Table:
     def _write_folder(self, label: str | None) -> Folder:
         return self.current_version() / _write_name(label)
 
-    @contextmanager
-    def _pending_folder(self) -> Iterator[OwnFolder]:
-        """A new hidden folder to write to, which is removed again if the write fails."""
-        pending = OwnFolder.make(self.folder / "_pending" / uuid4().hex)
-        try:
-            yield pending
-        except Exception:
-            pending.remove()
-            raise
-
 
-def _write(rows: DataFrame, folder: Folder, partition_by: str | None = None) -> None:
+def write_parquet(rows: DataFrame, folder: Folder, partition_by: str | None = None) -> None:
+    """Write files as a table holds them into a new or empty `folder`."""
     # Documents are always read whole, so splitting them into a column per path would only cost.
     writer = rows.write.option("spark.sql.variant.inferShreddingSchema", "false")
     writer.parquet(folder.path, mode="append", partitionBy=partition_by)
 
 
+def _data_folders(version: Folder) -> list[Folder]:
+    """The folders of a version that hold Parquet files: its parts, and its writes without parts."""
+    whole = (version / name for name in version.entries())
+    return [
+        *(write for write in whole if write.has_match("*.parquet")),
+        *(version / name for name in version.matches(f"write-*/{_PART}=*")),
+    ]
+
+
 def _write_name(label: str | None) -> str:
     return f"write-{uuid4().hex if label is None else quote(label, safe='')}"
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,47 +21,67 @@ _IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
 @dataclass(frozen=True)
 class View:
-    """A named query over a table, or over the view called `over`."""
+    """SQL text in which `{source}` stands for a table, or for the view called `over`.
 
-    query: Callable[[DataFrame], DataFrame]
+    Spark resolves text anew for every query, where a view of a DataFrame would keep its files.
+    """
+
+    query: str
     over: str | None = None
 
 
 class CatalogTable(Table):
-    """A table that the Spark catalog knows as an external table on its current version."""
+    """A table that the Spark catalog knows as an external table on its current folders.
+
+    Each write moves that entry on, for all sessions that share the catalog. An entry in another
+    catalog follows with `refresh`; left behind, it fails rather than return old rows or none.
+    """
 
     def __init__(self, folder: Folder, schema: StructType | str, name: str):
         super().__init__(folder, schema)
         self.name = name
-        catalog = self.spark.catalog
+        catalog, columns = self.spark.catalog, self.schema.simpleString()
         if catalog.tableExists(name):
-            if catalog.getTable(name).tableType != "EXTERNAL":
+            entry = catalog.getTable(name)
+            if entry.tableType != "EXTERNAL":
                 raise ValueError(f"{name} is taken by a view or a managed table")
+            if entry.description == columns:
+                self.refresh()
+                return
             # Dropping an external table forgets the name and leaves its files alone.
             self.spark.sql(f"DROP TABLE {name}")
-        self._location = self.current_version()
         catalog.createTable(
-            name, self._location.path, "parquet", self.schema, recursiveFileLookup="true"
+            name, self._location(), "parquet", self.schema, columns, recursiveFileLookup="true"
         )
 
-    def _changed(self) -> None:
-        version = self.current_version()
-        if version != self._location:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(version.path)}")
-            self._location = version
+    def refresh(self) -> None:
+        """Point the catalog's entry at the current rows, and drop the session's list of files."""
+        entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()[0][0])
+        location = self._location()
+        if location not in (entry["location"], unquote(entry["location"])):
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(location)}")
         self.spark.catalog.refreshTable(self.name)
 
+    def _changed(self) -> None:
+        self.refresh()
+
+    def _location(self) -> str:
+        """The current version's folder, or a pattern that also names those it carries over."""
+        names = [folder.relative_to(self.folder) for folder in self.current_folders()]
+        return (self.folder / (names[0] if len(names) == 1 else f"{{{','.join(names)}}}")).path
+
 
 @dataclass(frozen=True)
 class Warehouse:
     """Tables at `<root>/<namespace>/<table>`, queryable as `<prefix><namespace>.<table>`.
 
-    The folders are the truth; opening a table enters it in the catalog again, so no metastore is
-    needed. `prefix` keeps the names of several warehouses apart in one catalog.
+    The folders are the truth; opening a table enters it in the catalog if need be, so no metastore
+    is needed. `prefix` keeps the names of several warehouses apart in one catalog.
     """
 
     root: Folder
     prefix: str = ""
+    opened: dict[str, CatalogTable] = field(default_factory=dict, init=False, compare=False)
 
     @classmethod
     def at(cls, spark: SparkSession, location: str, prefix: str = "") -> Warehouse:
@@ -80,28 +102,41 @@ class Warehouse:
         """Open a table, creating it and its namespace if they are missing."""
         database, folder = _checked(self.prefix + namespace), self.root / namespace
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {database} LOCATION {_quoted(folder.path)}")
-        return CatalogTable(folder / _checked(name), schema, f"{database}.{name}")
-
-    def define_views(
-        self, job: str, views: Mapping[str, View], rows: DataFrame, only: str | None = None
-    ) -> dict[str, DataFrame]:
-        """Define `views` over `rows` as the session's views `<prefix><job>_<name>`, and read them.
-
-        With `only`, just that view and those beneath it are defined.
-        """
-        defined: dict[str, DataFrame] = {}
-
-        def define(name: str) -> DataFrame:
-            if name not in defined:
-                view, full_name = views[name], _checked(f"{self.prefix}{job}_{name}")
-                beneath = rows if view.over is None else define(view.over)
-                view.query(beneath).createOrReplaceTempView(full_name)
-                defined[name] = self.spark.table(full_name)
-            return defined[name]
-
-        for wanted in views if only is None else [only]:
-            define(wanted)
-        return defined
+        table = CatalogTable(folder / _checked(name), schema, f"{database}.{name}")
+        self.opened[table.name] = table
+        return table
+
+    def sql(self, query: str) -> DataFrame:
+        """Run SQL on the opened tables and their views as they are now, whoever wrote last."""
+        for table in self.opened.values():
+            table.refresh()
+        return self.spark.sql(query)
+
+    def view_name(self, job: str, name: str) -> str:
+        """The name that the catalog has for one of a job's views."""
+        return _checked(f"{self.prefix}{job}_{name}")
+
+    def define_views(self, job: str, views: Mapping[str, View], table: CatalogTable) -> None:
+        """Enter those of `views` over `table` in the catalog that it lacks, in the order given."""
+        for name, view in views.items():
+            self._create("VIEW IF NOT EXISTS", job, name, view, table.name)
+
+    def read_view(
+        self, job: str, views: Mapping[str, View], name: str, rows: DataFrame
+    ) -> DataFrame:
+        """Define one view and those beneath it over `rows`, for this session only, and read it."""
+        view, source = views[name], self.view_name(job, "rows")
+        if view.over is None:
+            rows.createOrReplaceTempView(source)
+        else:
+            self.read_view(job, views, view.over, rows)
+        self._create("OR REPLACE TEMPORARY VIEW", job, name, view, source)
+        return self.spark.table(self.view_name(job, name))
+
+    def _create(self, kind: str, job: str, name: str, view: View, table_name: str) -> None:
+        source = table_name if view.over is None else self.view_name(job, view.over)
+        query = view.query.format(source=source)
+        self.spark.sql(f"CREATE {kind} {self.view_name(job, name)} AS {query}")
 
 
 def _checked(identifier: str) -> str:

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.folder import Folder
 from millrace.scratch import scratch_scope
-from millrace.sources.formats import FileFormat
+from millrace.sources.listing import arrivals
 from millrace.sources.stage import Stage
 from millrace.sources.table import Table, labels_of_files
 
@@ -33,21 +34,20 @@ class Consumer:
     progress: Folder
     handle: BatchHandler
 
-    @classmethod
-    def of_table(cls, source: Table, name: str, handle: BatchHandler) -> Consumer:
-        """Consume the rows appended to `source`. Each `name` has an offset of its own."""
-        return cls(source.read_stream(), source.progress(name), handle)
+    @staticmethod
+    def of_table(source: Table, name: str, handle: BatchHandler) -> Consumer:
+        """Consume the rows appended to `source`, each append whole. Each `name` has its offset."""
+        new_files = arrivals(source.current_version()).where("endswith(path, '.parquet')")
+        return _TableConsumer(new_files, source.progress(name), handle, source)
 
-    @classmethod
-    def of_stage(
-        cls, stage: Stage, file_format: FileFormat, progress: Folder, handle: BatchHandler
-    ) -> Consumer:
-        """Consume the numbered lines of the files that land in `stage`, each file once."""
+    @staticmethod
+    def of_stage(stage: Stage, progress: Folder, load_new: Callable[[Stage], None]) -> Consumer:
+        """Call `load_new` at each start and whenever files land. It must know what it has loaded.
 
-        def handle_lines(batch: DataFrame, label: str) -> None:
-            handle(stage.number_lines(batch), label)
-
-        return cls(stage.arrivals(file_format), progress, handle_lines)
+        A stream doesn't notice a file that is overwritten, so that waits for the next such call.
+        """
+        load = partial(load_new, stage)
+        return _StageConsumer(stage.arrivals(), progress, lambda *_: load(), load)
 
     def resume(self, interval: str = EVERY_MINUTE) -> StreamingQuery:
         """Look for new input every `interval`. `stop()` on the result suspends the consumer."""
@@ -75,16 +75,44 @@ class Consumer:
         # The query id is kept with the offset, so labels differ between consumers but not restarts.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
-            self.handle(batch, f"{query_id}-{batch_id}")
+            self._deliver(batch, f"{query_id}-{batch_id}")
+
+    def _deliver(self, batch: DataFrame, label: str) -> None:
+        self.handle(batch, label)
+
+
+@dataclass(frozen=True)
+class _TableConsumer(Consumer):
+    """The stream only names new files. Read as plain Parquet, a batch gets its columns pruned."""
+
+    source: Table
+
+    def _deliver(self, batch: DataFrame, label: str) -> None:
+        writes = labels_of_files(batch, "path")
+        self.handle(self.source.read_writes(*writes), label)
+        for write in writes:
+            _receipt(self.progress, write).create()
+
+
+@dataclass(frozen=True)
+class _StageConsumer(Consumer):
+    load_new: Callable[[], None]
+
+    def resume(self, interval: str = EVERY_MINUTE) -> StreamingQuery:
+        self.load_new()
+        return super().resume(interval)
+
+    def catch_up(self) -> None:
+        super().catch_up()
+        self.load_new()
 
 
 def pending_changes(source: Table, name: str) -> DataFrame:
     """The rows of `source` that its consumer `name` has yet to finish. Looking consumes nothing."""
     progress = source.progress(name)
-    finished = [int(entry) for entry in (progress / "commits").entries() if entry.isdigit()]
-    if not finished:
-        return source.read()
-    file_log = progress / "sources" / "0"
-    delivered = source.spark.read.schema("path string, batchId long").json(file_log.path)
-    consumed = labels_of_files(delivered.where(F.col("batchId") <= max(finished)), "path")
-    return source.read_writes(*(label for label in source.labels() if label not in consumed))
+    waiting = (label for label in source.labels() if not _receipt(progress, label).exists())
+    return source.read_writes(*waiting)
+
+
+def _receipt(progress: Folder, label: str) -> Folder:
+    return progress / "receipts" / f"for-{quote(label, safe='')}"

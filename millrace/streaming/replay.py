@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 
 from millrace.folder import Folder
 from millrace.scratch import scratch_folder, scratch_scope
-from millrace.sources.table import ANY_FILE_AGE, Table
+from millrace.sources.listing import ANY_FILE_AGE
+from millrace.sources.table import Table
 from millrace.streaming.consumer import BatchHandler, Consumer, pending_changes
 
+# A failure costs one batch at most.
+BYTES_PER_BATCH = 2**40
+
 _CONSUMER = "replay"
 
 
@@ -56,23 +60,35 @@ def replay(rows: DataFrame, load: str) -> Iterator[Replay]:
         yield Replay(rows, load)
 
 
-@scratch_scope()
-def backfill(table: Folder, schema: str, handle: BatchHandler, batches: int = 3) -> None:
-    """Stream a stored Parquet table through `handle` in about `batches` batches, with a restart.
+def backfill(
+    table: Folder,
+    schema: str,
+    handle: BatchHandler,
+    progress: Folder,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+) -> Consumer:
+    """A consumer of stored Parquet files where they lie, in batches of at most the given size.
 
-    The table is streamed where it lies. Only if it has too few files for that many batches are
-    its rows first dealt out by hash, which also brings them out of order.
+    A file is never divided, so a batch is larger only if it consists of one larger file.
     """
-    spark = table.spark
-    if table.file_count() <= batches:
-        rows, table = spark.read.schema(schema).parquet(table.path), scratch_folder(spark, "rows")
-        dealt = rows.withColumn("pile", F.pmod(F.xxhash64(*rows.columns), batches))
-        dealt.write.parquet(table.path, mode="append", partitionBy="pile")
-    reader = spark.readStream.schema(schema).options(
-        maxFilesPerTrigger=max(1, table.file_count() // batches), maxFileAge=ANY_FILE_AGE
+    reader = table.spark.readStream.schema(schema).options(
+        maxBytesPerTrigger=bytes_per_batch, maxFileAge=ANY_FILE_AGE
     )
-    stream = reader.parquet(table.path, recursiveFileLookup=True)
-    consumer = Consumer(stream, scratch_folder(spark, "progress"), handle)
+    return Consumer(reader.parquet(table.path, recursiveFileLookup=True), progress, handle)
+
+
+@scratch_scope()
+def rehearse(rows: DataFrame, handle: BatchHandler, piles: int = 3) -> None:
+    """Stream `rows` through `handle` out of order, in several batches and with a restart.
+
+    That takes a copy of them, dealt into `piles` by hash. To just stream a table, use `backfill`.
+    """
+    folder = scratch_folder(rows.sparkSession, "rehearsal")
+    copy, schema = folder / "rows", rows.schema.toDDL()
+    dealt = rows.withColumn("pile", F.pmod(F.xxhash64(*rows.columns), piles))
+    dealt.write.parquet(copy.path, partitionBy="pile")
+    largest = max(((copy / pile).size_bytes() for pile in copy.entries()), default=1)
+    consumer = backfill(copy, schema, handle, folder / "progress", min(largest, BYTES_PER_BATCH))
     consumer.step()
     consumer.catch_up()
 

@@ -1,4 +1,8 @@
-"""Ways to keep a stored table current batch by batch. The table is the stream's only state."""
+"""Ways to keep a stored table current batch by batch. The table is the stream's only state.
+
+At every size and after every batch, the table holds the final rows and nothing else. A batch
+rewrites only the buckets of its keys, and repeating the most recent batch has no effect.
+"""
 
 from __future__ import annotations
 
@@ -9,79 +13,95 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from millrace.operators.backlog import LoadByLoad
-from millrace.operators.history import net_changes
+from millrace.operators.history import DELETE, INSERT, of_type
 from millrace.operators.ranking import latest
 from millrace.operators.totals import add_up
-from millrace.sources.table import Table, conform
+from millrace.scratch import materialize, scratch_scope
+from millrace.sources.buckets import BUCKETS, Buckets
+from millrace.sources.table import Table
 from millrace.streaming.consumer import BatchHandler
 
-# A large table is rewritten once the batches beside it reach this share of its size, or number.
-REWRITE_AT_SHARE = 0.25
-REWRITE_AT_BATCHES = 256
-
 
 @dataclass(frozen=True)
 class RunningTable:
-    """The result of `combine` over all rows added so far, which have the table's columns.
+    """One row per key: the result of `combine` over all rows added so far.
 
     `combine` must not care how rows are ordered or split between calls, as with sums or "newest
     wins". Nothing can then be late, so no watermark has to drop anything.
-
-    A table of up to `small_bytes` is rewritten with every batch. Beyond that, batches are combined
-    on their own and appended, and folded in only now and then, so that over time the work follows
-    the size of the batches and not that of the table. `read` is complete either way.
     """
 
-    table: Table
+    buckets: Buckets
     combine: Callable[[DataFrame], DataFrame]
-    small_bytes: int = 32 * 2**20
 
     @classmethod
-    def of_totals(cls, table: Table, keys: Sequence[str]) -> RunningTable:
+    def of_totals(cls, table: Table, keys: Sequence[str], buckets: int = BUCKETS) -> RunningTable:
         """Keep the sums of all other columns per `keys`."""
-        return cls(table, partial(add_up, keys=keys))
+        return cls(Buckets(table, tuple(keys), buckets), partial(add_up, keys=keys))
 
     @classmethod
-    def of_latest(cls, table: Table, keys: Sequence[str], order_by: Sequence[str]) -> RunningTable:
+    def of_latest(
+        cls, table: Table, keys: Sequence[str], order_by: Sequence[str], buckets: int = BUCKETS
+    ) -> RunningTable:
         """Keep the last row per `keys`, going by `order_by` and not by arrival."""
-        return cls(table, partial(latest, keys=keys, order_by=order_by))
-
-    @classmethod
-    def of_changes(cls, table: Table) -> RunningTable:
-        """Keep the net changes of a change log, whose INSERT rows are a replica of its table.
+        newest = partial(latest, keys=keys, order_by=order_by)
+        return cls(Buckets(table, tuple(keys), buckets), newest)
 
-        A DELETE that overtook its INSERT stays only until that arrives and the two cancel out.
-        """
-        return cls(table, net_changes)
+    @property
+    def table(self) -> Table:
+        """Where the result is stored."""
+        return self.buckets.table
 
+    @scratch_scope()
     def add(self, rows: DataFrame, label: str) -> None:
-        """Take in a batch. Repeating the most recent one has no effect."""
-        if self._rewrite_is_due():
-            self.table.replace(self.combine(self.table.read().unionByName(rows)), label)
-        else:
-            self.table.append(self.combine(rows), label)
+        """Take in a batch of rows with the table's columns."""
+        if not self.table.holds(label):
+            batch = materialize(self.combine(rows))
+            touched = self.buckets.touched_by(batch)
+            combined = self.combine(self.table.read_parts(touched).unionByName(batch))
+            self.buckets.replace(touched, combined, label)
 
     def read(self) -> DataFrame:
-        """The result so far, including the batches that have not been folded in yet."""
-        labels = self.table.labels()
-        if len(labels) > 1:
-            return conform(self.combine(self.table.read()), self.table.schema)
-        return self.table.read_writes(*labels)
+        """The table as stored."""
+        return self.table.read()
 
-    def _rewrite_is_due(self) -> bool:
-        *batches, main = sorted(self.table.write_sizes()) or [0]
-        return (
-            main <= self.small_bytes
-            or sum(batches) >= main * REWRITE_AT_SHARE
-            or len(batches) >= REWRITE_AT_BATCHES
-        )
 
+@dataclass(frozen=True)
+class Replica:
+    """The live rows of a change log in `table`, which has a `row_id` and the logged columns.
+
+    The `row_id` of a DELETE that overtook its INSERT waits in `early_deletes` until that arrives.
+    """
 
-def merge_into(table: Table, loads: LoadByLoad) -> BatchHandler:
-    """Merge the loads of each batch into `table`. A backlog of them costs one rewrite."""
+    table: Table
+    early_deletes: Table
+    buckets: int = BUCKETS
+
+    def add(self, changes: DataFrame, label: str) -> None:
+        """Apply a batch of changes."""
+        if self.table.holds(label):
+            return
+        self.early_deletes.append(of_type(changes, DELETE).select("row_id"), label)
+        buckets, deletes = Buckets(self.table, ("row_id",), self.buckets), self.early_deletes.read()
+        touched = buckets.touched_by(changes)
+        inserts = of_type(changes, INSERT).select(self.table.columns)
+        known = self.table.read_parts(touched).unionByName(inserts)
+        buckets.replace(touched, known.join(deletes, "row_id", "left_anti"), label)
+        # A failure before this step only leaves deletes waiting that nothing will ever match.
+        self.early_deletes.replace(deletes.join(known, "row_id", "left_anti"))
+
+
+def merge_into(table: Table, loads: LoadByLoad, buckets: int = BUCKETS) -> BatchHandler:
+    """Merge the loads of each batch into `table`, all in one step.
+
+    Only the buckets of the batch's keys are read, and only those in which a row changes are
+    written. So a batch that changes nothing writes nothing.
+    """
+    by_key = Buckets(table, (loads.rule.key,), buckets)
 
     def handle(batch: DataFrame, label: str) -> None:
-        if not table.holds(label) and not batch.isEmpty():
-            table.replace(loads.merge(table.read(), batch), label)
+        if not table.holds(label) and (touched := by_key.touched_by(batch)):
+            merged = loads.merge(table.read_parts(touched), batch, flag="changed")
+            changed = by_key.touched_by(merged.where("changed"))
+            by_key.replace(changed, merged.drop("changed"), label)
 
     return handle

@@ -72,7 +72,7 @@ def tables(seed):
     }
     for rows in made.values():
         random.shuffle(rows)
-    return made
+    return made | {"json_stage": _json_files(random)}
 
 
 def write_tables(folder, made):
@@ -168,6 +168,16 @@ def _staged_documents(random, make_document):
     return [(doc_id, *random.choice(files), text) for doc_id, text in zip(ids, texts)]
 
 
+def _json_files(random):
+    documents = _staged_documents(random, _purchase_document)[24:]
+    documents += _staged_documents(random, _company_document)[:6]
+    return [
+        (f"{name}{'/long' * 60 * (number % 2)}{number}", line_no, uploaded, line)
+        for number, (_, name, uploaded, text) in enumerate(documents)
+        for line_no, line in enumerate((text or "").split("\n"), 1)
+    ][::-1]
+
+
 def _json_object(random, choices):
     """An object with most of the members in `choices`, a few of them in the wrong case."""
     names = [name for name in choices if random.random() < 0.9]

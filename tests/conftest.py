@@ -1,12 +1,12 @@
 """One Spark session for all tests, and three folders of input tables."""
 
 import os
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
 from millrace.folder import Folder
-from millrace.session import build_session
+from millrace.session import build_session, overridden
 from millrace.sources.stage import Stage
 from millrace.sources.warehouse import Warehouse
 from tests import awkward
@@ -15,6 +15,7 @@ from tests import awkward
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
@@ -67,19 +68,20 @@ def upload(spark, tmp_path):
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of a `with` block."""
+    return partial(overridden, spark)
 
-    @contextmanager
-    def changed(values):
-        before = {name: spark.conf.get(name, None) for name in values}
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-    return changed
+
+@pytest.fixture
+def count_jobs(spark):
+    """Call a function, and return the number of Spark jobs that it started."""
+
+    def last_job():
+        spark.range(1).collect()
+        return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+    def count(action):
+        before = last_job()
+        action()
+        return last_job() - before - 1
+
+    return count

@@ -6,6 +6,8 @@ import re
 import pytest
 
 from millrace.cli import main
+from millrace.plans.inputs import EMPLOYEE
+from millrace.sources.table import literal_rows
 from tests.compare import assert_rows
 
 
@@ -69,3 +71,30 @@ def test_wrong_arguments_stop_before_anything_is_written(
         main([*arguments, "--warehouse", str(tmp_path / "warehouse")])
     assert message in capsys.readouterr().err
     assert not any(tmp_path.iterdir())
+
+
+def test_a_load_and_a_recovery_are_worked_step_by_step(spark, upload, tmp_path, capsys):
+    def last_line(*arguments):
+        main(list(map(str, arguments)))
+        return capsys.readouterr().out.splitlines()[-1]
+
+    place = ["--warehouse", tmp_path / "warehouse", "--prefix", "steps_"]
+    stage = tmp_path / "stage"
+    assert last_line("list-stage", stage) == "0 rows"
+    upload({"a/one.csv": "header\nP1,,,,,,\n", "two.csv": "header\nP2,,,,,,\nP3,,,,,,\n"})
+    assert last_line("list-stage", stage) == "2 rows"
+    assert last_line("load-products", *place, stage, "--name=one.csv") == "1 rows"
+    assert last_line("load-products", *place, stage) == "3 rows"
+
+    staff = literal_rows(spark, [(key, *[None] * 5) for key in ("E1", "E2", "E2")], EMPLOYEE)
+    staff.write.parquet(str(tmp_path / "staff"))
+    assert last_line("fill", *place, tmp_path / "staff", "--statement-id=a") == "3 rows after a"
+    count, mistake = last_line("delete", *place, "employee_id = 'E2'").split(" rows after ")
+    assert count == "1"
+    assert last_line("read-before", *place, mistake) == "3 rows"
+    assert last_line("restore", *place, mistake).startswith("3 rows after ")
+    assert last_line("expire-history", *place, "--days=0") == "3 rows"
+    assert "/employee_changes/v000000001/" in last_line("list-expired", *place, "--hours=0")
+    with pytest.raises(SystemExit):
+        last_line("read-before", *place, mistake)
+    assert "has expired" in capsys.readouterr().err

@@ -5,6 +5,7 @@ import os
 import time
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,6 +21,7 @@ from millrace.plans.workforce import queries as workforce
 from millrace.plans.workforce.job import EMPLOYEE_CSV, WorkforceJob
 from millrace.plans.workforce.refine import Thresholds, refine
 from millrace.sources.table import Table, literal_rows
+from millrace.sources.warehouse import Warehouse
 from millrace.streaming.replay import catch_up_and_fail
 from tests.compare import assert_rows
 
@@ -108,7 +110,7 @@ def test_the_purchases_job_finishes_a_batch_that_failed_halfway(
     stage = upload({"a.json": f"[\n{json.dumps(purchases)}\n"})
     interrupted = DocumentJob(warehouse, PURCHASES)
     monkeypatch.setattr(interrupted.flat, "adopt", None)
-    with pytest.raises(StreamingQueryException):
+    with pytest.raises(TypeError, match="not callable"):
         interrupted.run(stage)
 
     job = DocumentJob(warehouse, PURCHASES)
@@ -128,7 +130,8 @@ def test_the_company_sales_job_defines_its_views(warehouse, upload):
     report = {"companies": {"Acme": {"regions": {"north": {"products": products}}}}}
     job = DocumentJob(warehouse, COMPANY_SALES)
     job.run(upload({"a.json": json.dumps(report)}))
-    assert {name: view.collect() for name, view in job.define_views().items()} == {
+    views = {name: warehouse.view_name(COMPANY_SALES.job, name) for name in COMPANY_SALES.views}
+    assert {name: warehouse.spark.table(view).collect() for name, view in views.items()} == {
         "revenue_by_company": [("Acme", 30.0)],
         "top_companies": [("Acme", 30.0)],
         "bottom_regions_by_units": [("north", 3.0)],
@@ -154,6 +157,29 @@ def test_the_full_extract_is_merged_first_and_changes_by_number(warehouse, uploa
     assert [job.source.read().count(), job.quarantine.read().count()] == [8, 1]
 
 
+def test_an_extract_in_a_subfolder_goes_first_and_later_uploads_are_applied(warehouse, upload):
+    job = ProductJob(warehouse, interval=None)
+    uploads = [
+        {"initial/product_fulldata.csv": 1, "changes/product_changedata.csv": 2},
+        {"changes/product_changedata.csv": 3},
+        {"initial/site_1/late.csv": 4},
+    ]
+    for files in uploads:
+        job.run(upload({name: csv(product("P1", "a", price)) for name, price in files.items()}))
+        assert_rows(job.dimension.read().select("price"), [(float(max(files.values())),)])
+    assert job.source.read().count() == 4
+
+
+def test_two_hundred_waiting_loads_take_about_as_many_jobs_as_two(spark, upload, count_jobs):
+    counts = []
+    for loads in (2, 200):
+        job = ProductJob(Warehouse.scratch(spark), interval=None)
+        stage = upload({f"load_{n}.csv": csv(product("P1", "a", n)) for n in range(1, loads + 1)})
+        counts.append(count_jobs(partial(job.run, stage)))
+        assert_rows(job.dimension.read().select("price"), [(float(loads),)])
+    assert counts[1] <= counts[0] + 3
+
+
 def test_the_recurring_merge_runs_on_its_interval_until_suspended(warehouse, upload):
     job = ProductJob(warehouse, interval="200 milliseconds")
 
@@ -189,14 +215,15 @@ def test_a_monthly_refresh_writes_only_the_months_it_touches(spark, folder, tmp_
     summary.refresh(purchases(("2024-01-05", "N", 1), ("2024-02-05", "N", 2.004)), "first")
     files = set(tmp_path.rglob("*.parquet"))
     late = purchases(("2024-02-29", "N", 0.004), ("2024-02-01", None, None), (None, "N", 9))
-    for _ in range(2):
-        summary.refresh(late, "late")
+    for upload in ("late", "late", "first"):
+        summary.refresh(late, upload)
 
     now = set(tmp_path.rglob("*.parquet"))
-    assert files < now and {file.parent.name for file in now - files} == {"month=2024-02"}
+    assert files < now and {file.parent.name for file in now - files} == {"part=2024-02"}
     expected = [
         (date(2024, 1, 1), "N", 1, 1.0, "first"),
         (date(2024, 2, 1), "N", 2, 2.01, "late"),
         (date(2024, 2, 1), None, 1, None, "late"),
     ]
     assert_rows(summary.read(), expected)
+    assert Table(folder, MONTHLY_SALES).read().count() == len(expected)

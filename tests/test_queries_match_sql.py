@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 
+from millrace.cli import walkthrough
 from millrace.plans.catalogue import ready_made_queries
 from millrace.plans.company_sales import queries as company_sales
 from millrace.plans.company_sales import sql as company_sales_sql
@@ -89,8 +90,10 @@ STATED = [
     (recovery.headcount_by_statement, recovery_sql.HEADCOUNT_BY_STATEMENT),
     (recovery.employee_row_history, recovery_sql.ROW_HISTORY),
     (recovery.stream_employee_replica, recovery_sql.CURRENT_ROWS),
+    (recovery.expire_change_history, recovery_sql.UNEXPIRED_CHANGES),
     (products.product_dimension_sync, products_sql.DIMENSION_FROM_STAGE),
     (products.load_named_file, products_sql.FULL_EXTRACT_ROWS),
+    (products.stage_load_history, products_sql.STAGE_LOAD_HISTORY),
     (products.scd1_merge, products_sql.MERGED_DIMENSION),
     (products.scd1_merge_null_safe, products_sql.MERGED_DIMENSION_NULL_SAFE),
     (products.scd1_merge_unambiguous, products_sql.DIMENSION_MERGED_WHERE_UNAMBIGUOUS),
@@ -103,14 +106,18 @@ STATED = [
     (products.approx_hot_products, products_sql.HOT_PRODUCTS),
     (products.stock_value_by_supplier, products_sql.STOCK_VALUE_BY_SUPPLIER),
     (products.sales_against_stock, products_sql.SALES_AGAINST_STOCK),
+    (products.sales_fact_load, products_sql.SALES_FACTS),
     (products.stream_scd1, products_sql.DIMENSION_LOAD_BY_LOAD),
     (products.stream_scd1_resume, products_sql.DIMENSION_WITH_LAST_LOAD),
     (products.stream_consume_changes, products_sql.CHANGES_PER_LOAD),
     (products.stream_latest_product, products_sql.LATEST_PRODUCTS),
     (warehouse.run_all_jobs, warehouse_sql.TABLE_SIZES),
+    (walkthrough.run_single_steps, warehouse_sql.STEP_COUNTS),
     (warehouse.stage_inventory, warehouse_sql.STAGE_INVENTORY),
     (warehouse.csv_reject_report, warehouse_sql.REJECTED_LINES),
     (warehouse.load_json_documents, warehouse_sql.DOCUMENT_TYPES),
+    (warehouse.views_follow_loads, warehouse_sql.VIEWS_AFTER_EACH_LOAD),
+    (warehouse.load_whole_file_json, warehouse_sql.JSON_FILE_REPORT),
     (warehouse.unreadable_json_values, warehouse_sql.UNREADABLE_VALUES),
     (warehouse.resent_documents, warehouse_sql.RESENT_DOCUMENTS),
 ]

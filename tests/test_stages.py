@@ -4,7 +4,6 @@ import gzip
 import json
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from millrace.sources.formats import CsvFormat, JsonFormat
@@ -29,7 +28,9 @@ LINES = "file_name string, line_no long, line_text string"
 def test_a_stage_lists_its_files(upload):
     assert_rows(upload({}).files(), [])
     stage = upload({"a b+%.csv": "é\n", "deep/er/c.csv": "1\n22\n", "_hidden": "x"})
-    assert_rows(stage.files().drop("last_modified"), [("a b+%.csv", 3), ("deep/er/c.csv", 5)])
+    listed = stage.files().select("file_name", "size_bytes")
+    assert_rows(listed, [("a b+%.csv", 3), ("deep/er/c.csv", 5)])
+    assert stage.hidden() == ["_hidden"]
 
 
 def test_lines_are_numbered_across_splits(upload, settings):
@@ -43,8 +44,7 @@ def test_lines_are_numbered_across_splits(upload, settings):
 def test_lines_are_never_numbered_by_other_splits_than_were_counted(upload, settings):
     lines = upload({"a": "line\n" * 400}).lines(CSV)
     with settings({"spark.sql.files.maxPartitionBytes": "500"}):
-        with pytest.raises(PySparkException, match="splits changed"):
-            lines.collect()
+        assert_rows(lines, [("a", n, "line") for n in range(1, 401)])
 
 
 def test_compressed_files_in_an_oddly_named_stage_are_read(spark, tmp_path):
@@ -58,14 +58,12 @@ def test_compressed_files_in_an_oddly_named_stage_are_read(spark, tmp_path):
 def test_a_selection_opens_no_other_file(upload):
     stage = upload({"f[1].csv": "a", "f1.csv": "b", "x/f[1].csv": "c", "y/broken.gz": "no gzip"})
     assert_rows(stage.named("f[1].csv").lines(CSV).select("line_text"), [("a",), ("c",)])
-    assert_rows(stage.within("f[1].csv").lines(CSV), [("f[1].csv", 1, "a")])
-    assert_rows(stage.within("x").lines(CSV), [("x/f[1].csv", 1, "c")])
     assert_rows(stage.named("absent.csv").lines(CSV), [])
 
 
 def test_landing_and_reading_give_the_same_lines(spark, folder):
     texts = ["h", "", " x ", '"a\\', "é😀", "\t", "\ufeffmarked", "", "\x00", ""]
-    names = [*FILE_NAMES, "", " ", "__HIVE_DEFAULT_PARTITION__", "x._COPYING_"]
+    names = [*FILE_NAMES, "", " ", "__HIVE_DEFAULT_PARTITION__", "x._COPYING_", "long/" * 80]
     rows = [(name, n, text) for name in names for n, text in enumerate(texts, 1)]
     stage = land_lines(spark.createDataFrame(rows[::-1], LINES), folder / "s", lines_per_part=3)
     assert_rows(stage.lines(CSV), rows)

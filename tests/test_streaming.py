@@ -1,6 +1,5 @@
 """Consumers and running tables through restarts, failures and any order of arrival."""
 
-from dataclasses import replace
 from itertools import permutations
 
 import pytest
@@ -10,10 +9,9 @@ from pyspark.sql import functions as F
 from millrace.operators.backlog import LoadByLoad
 from millrace.operators.merge_rule import MergeRule
 from millrace.sources.table import Table
-from millrace.streaming import sinks
 from millrace.streaming.consumer import Consumer, pending_changes
-from millrace.streaming.replay import Replay, backfill, catch_up_and_fail
-from millrace.streaming.sinks import RunningTable, merge_into
+from millrace.streaming.replay import Replay, backfill, catch_up_and_fail, rehearse
+from millrace.streaming.sinks import Replica, RunningTable, merge_into
 from tests.compare import assert_rows
 
 
@@ -59,12 +57,19 @@ def test_a_replay_delivers_its_loads_lowest_first(spark):
     assert_rows(replay.source.read(), [(n,) for n in range(8, 12)])
 
 
+def test_a_backfill_delivers_every_row_once_in_batches_of_bounded_size(spark, folder):
+    spark.range(60, numPartitions=6).write.parquet((folder / "table").path)
+    copy, over_a_third = Table.scratch(spark, "id long"), int((folder / "table").size_bytes() * 0.4)
+    backfill(folder / "table", "id long", copy.append, folder / "progress", over_a_third).catch_up()
+    assert len(copy.labels()) == 3
+    assert_rows(copy.read(), [(n,) for n in range(60)])
+
+
 @pytest.mark.parametrize("files", [1, 6])
-def test_a_backfill_delivers_every_row_once_in_several_batches(spark, folder, files):
-    spark.range(60, numPartitions=files).write.parquet((folder / "table").path)
+def test_a_rehearsal_delivers_every_row_once_in_several_batches(spark, files):
     copy = Table.scratch(spark, "id long")
-    backfill(folder / "table", "id long", copy.append)
-    assert len(copy.labels()) == 3
+    rehearse(spark.range(60, numPartitions=files), copy.append)
+    assert len(copy.labels()) >= 3
     assert_rows(copy.read(), [(n,) for n in range(60)])
 
 
@@ -92,39 +97,58 @@ def test_a_repeated_merge_and_an_idle_run_leave_the_dimension_alone(spark):
     assert_rows(dimension.read(), [("p", "a"), (None, "b")])
 
 
-@pytest.mark.parametrize("rewrite_at_share", [0, 100], ids=["rewritten", "appended"])
+def test_a_merge_rewrites_only_the_buckets_in_which_a_row_changes(spark):
+    def load(ids, name):
+        return spark.range(ids).selectExpr("id", f"{name} AS name", "1 AS load")
+
+    dimension = Table.scratch_copy(load(500, "'old'").drop("load"))
+    merge = merge_into(dimension, LoadByLoad(MergeRule("id", ("name",)), "load", ["name"]))
+    merge(load(1, "'first'"), "first")
+    before, version = dimension.parts(), dimension.current_version()
+    assert len(before) == 16
+
+    merge(load(500, "if(id = 0, 'first', 'old')"), "no change")
+    assert dimension.current_version() == version
+    merge(load(500, "'old'"), "one change")
+    assert sum(folders != before[name] for name, folders in dimension.parts().items()) == 1
+    assert_rows(dimension.read(), [(n, "old") for n in range(500)])
+
+
 @pytest.mark.parametrize(
     ("keep", "expected"),
     [
-        (lambda table: RunningTable.of_totals(table, ["row_id"]), [(1, 3, 0.3), (2, 5, None)]),
-        (
-            lambda table: RunningTable.of_latest(table, ["row_id"], ["n"]),
-            [(1, 2, 0.2), (2, 5, None)],
-        ),
-        (RunningTable.of_changes, [(2, 5, None)]),
+        (lambda table: RunningTable.of_totals(table, ["id"]), [(1, 3, 0.3), (2, 5, None)]),
+        (lambda table: RunningTable.of_latest(table, ["id"], ["n"]), [(1, 2, 0.2), (2, 5, None)]),
     ],
-    ids=["totals", "latest", "changes"],
+    ids=["totals", "latest"],
 )
-def test_arrival_order_and_repeats_do_not_matter(
-    spark, monkeypatch, keep, expected, rewrite_at_share
-):
-    monkeypatch.setattr(sinks, "REWRITE_AT_SHARE", rewrite_at_share)
-    columns = "row_id long, n long, amount double"
+def test_arrival_order_and_repeats_do_not_matter(spark, keep, expected):
+    columns = "id long, n long, amount double"
     for batches in permutations([[(1, 1, 0.1), (2, 5, None)], [(1, 2, 0.2)]]):
-        running = replace(keep(Table.scratch(spark, columns)), small_bytes=0)
+        running = keep(Table.scratch(spark, columns))
         for number, batch in enumerate(batches):
             for _ in range(2):
                 running.add(spark.createDataFrame(batch, columns), f"batch {number}")
-        assert len(running.table.labels()) == (2 if rewrite_at_share else 1)
-        assert_rows(running.read(), expected)
+        assert_rows(running.table.read(), expected)
+
+
+def test_a_replica_stores_only_live_rows_whichever_change_comes_first(spark):
+    for batches in permutations([[(1, "INSERT"), (2, "INSERT")], [(1, "DELETE")]]):
+        replica = Replica(*(Table.scratch(spark, "row_id long") for _ in range(2)))
+        for number, batch in enumerate(batches):
+            for _ in range(2):
+                replica.add(spark.createDataFrame(batch, ["row_id", "change_type"]), str(number))
+            if number == 0:
+                assert_rows(replica.table.read(), [row[:1] for row in batch if row[1] == "INSERT"])
+        assert_rows(replica.table.read(), [(2,)])
+        assert_rows(replica.early_deletes.read(), [])
 
 
-def test_a_large_running_table_is_rewritten_only_now_and_then(spark):
-    table = Table.scratch(spark, "id long, n long")
-    running = replace(RunningTable.of_totals(table, ["id"]), small_bytes=0)
-    writes = []
-    for number, size in enumerate([50_000, 10, 10, 30_000, 10]):
+def test_a_running_table_stores_one_row_per_key_and_can_change_its_buckets(spark):
+    table, rewritten = Table.scratch(spark, "id long, n long"), []
+    for number, (size, buckets) in enumerate([(50_000, 8), (1, 8), (30_000, 8), (1, 4), (1, 4)]):
+        before, running = table.parts(), RunningTable.of_totals(table, ["id"], buckets)
         running.add(spark.range(size).withColumn("n", F.lit(1)), str(number))
-        writes.append(len(table.labels()))
-    assert writes == [1, 2, 3, 4, 1]
-    assert_rows(running.read().groupBy("n").count(), [(5, 10), (2, 29_990), (1, 20_000)])
+        rewritten.append(sum(now != before.get(name) for name, now in table.parts().items()))
+    assert rewritten == [8, 1, 8, 4, 1]
+    assert_rows(table.read().groupBy("n").count(), [(5, 1), (2, 29_999), (1, 20_000)])

@@ -1,15 +1,16 @@
 """Stored tables, the catalog and scratch space."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from millrace.folder import Folder
 from millrace.scratch import materialize, scratch_folder, scratch_scope
 from millrace.session import side_by_side
-from millrace.sources.table import VERSIONS_KEPT, Table, literal_rows
+from millrace.sources.table import Table, literal_rows
 from millrace.sources.warehouse import View, Warehouse
 from tests.compare import assert_rows
 
@@ -70,14 +71,59 @@ def test_a_labelled_write_happens_once(spark, folder, label):
     assert_rows(table.read_writes(label), [(0,)])
 
 
-def test_only_versions_written_in_this_run_are_cleared_away(spark, folder):
-    Table(folder, "id long").replace(spark.range(1))
-    earlier = folder.entries()
+def test_superseded_files_expire_by_age_and_only_this_runs_are_removed(spark, folder, tmp_path):
+    def versions_with_data():
+        return sorted({file.parts[-3] for file in tmp_path.rglob("*.parquet")})
+
+    Table(folder, "id long").replace(spark.range(1), "earlier")
     table = Table(folder, "id long")
-    for _ in range(VERSIONS_KEPT + 3):
-        table.truncate()
-    assert folder.entries()[: len(earlier)] == earlier
-    assert len(folder.entries()) == len(earlier) + VERSIONS_KEPT
+    for _ in range(12):
+        table.replace(spark.range(1))
+    assert len(versions_with_data()) == 13 and table.expired() == []
+
+    table.retention = timedelta(0)
+    table.replace(spark.range(1))
+    assert versions_with_data() == ["v000000002", "v000000015"]
+    assert [old.relative_to(folder) for old in table.expired()] == ["v000000002/write-earlier"]
+
+
+def test_parts_are_replaced_together_and_the_others_stay_where_they_are(spark, warehouse):
+    table, part = warehouse.table("raw", "numbers", "id long"), (F.col("id") % 3).cast("string")
+    table.retention = timedelta(0)
+    table.replace_parts({"0", "1", "2"}, spark.range(6), part, "é, {all}")
+    untouched = table.parts()["0"]
+    table.replace_parts({"1", "2"}, spark.range(9, 11), part)
+    table.replace_parts({"2"}, spark.range(20, 21), part)
+    assert table.parts()["0"] == untouched and table.expired() == []
+    for rows in (table.read(), spark.table(table.name), Table(table.folder, "id long").read()):
+        assert_rows(rows, [(0,), (3,), (10,), (20,)])
+
+
+def test_a_reader_with_its_own_entry_gets_current_rows_or_an_error(spark, warehouse):
+    written = warehouse.table("raw", "numbers", "id long")
+    written.retention = timedelta(0)
+    written.replace(spark.range(1))
+    reader = Warehouse(warehouse.root, f"{warehouse.prefix}reader_")
+    entry = reader.table("raw", "numbers", "id long")
+    reader.define_views("job", {"size": View("SELECT count(*) AS n FROM {source}")}, entry)
+    view = reader.view_name("job", "size")
+
+    written.append(spark.range(2))
+    assert_rows(reader.sql(f"FROM {view}"), [(3,)])
+    for size in range(15):
+        written.replace(spark.range(size))
+    spark.catalog.refreshTable(entry.name)
+    for name in (entry.name, view):
+        with pytest.raises((PySparkException, Py4JJavaError), match="superseded"):
+            spark.table(name).collect()
+    assert_rows(reader.sql(f"FROM {view}"), [(14,)])
+
+
+def test_opening_a_table_again_keeps_its_catalog_entry(spark, warehouse):
+    name = warehouse.table("raw", "numbers", "id long").name
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES (steward = 'me')")
+    warehouse.table("raw", "numbers", "id long")
+    assert spark.sql(f"SHOW TBLPROPERTIES {name} (steward)").first().value == "me"
 
 
 def test_sql_sees_every_write_and_names_repeat_across_namespaces(spark, tmp_path):
@@ -121,12 +167,15 @@ def test_a_name_cannot_be_a_path(warehouse):
 
 def test_views_build_on_views(spark, warehouse):
     views = {
-        "total": View(lambda rows: rows.agg(F.sum("id")), over="even"),
-        "even": View(lambda rows: rows.where("id % 2 = 0")),
-        "unused": View(lambda rows: rows),
+        "even": View("SELECT * FROM {source} WHERE id % 2 = 0"),
+        "total": View("SELECT sum(id) AS total FROM {source}", over="even"),
     }
-    assert set(warehouse.define_views("job", views, spark.range(5), "total")) == {"even", "total"}
-    assert_rows(spark.sql(f"SELECT * FROM {warehouse.prefix}job_total"), [(6,)])
+    table = warehouse.table("raw", "numbers", "id long")
+    warehouse.define_views("job", views, table)
+    for write, total in ((table.append, 6), (table.append, 12), (table.replace, 6)):
+        write(spark.range(5))
+        assert_rows(spark.sql(f"SELECT * FROM {warehouse.prefix}job_total"), [(total,)])
+    assert_rows(warehouse.read_view("other", views, "total", spark.range(3)), [(2,)])
 
 
 def test_a_scratch_scope_removes_what_was_made_inside_it_only(spark):

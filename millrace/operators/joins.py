@@ -25,6 +25,7 @@ class Lookup:
         self.key = key
         self.rows, folder = store(per_key.sparkSession, lambda: per_key)
         limit = _broadcast_limit(per_key.sparkSession)
+        self._may_broadcast = may_broadcast
         self._small = may_broadcast and folder.size_bytes() <= limit
 
     def join(
@@ -55,6 +56,8 @@ class Lookup:
             hot = frequent_candidates(hashes, "hash", HOT_SHARE)
             rows, partners = _salted(rows, own, partners, other, hot)
             condition &= F.col("_salt") == F.col("_copy")
+        if not self._may_broadcast:
+            partners = partners.hint("merge")
         return rows.join(partners, condition, how).drop("_partner", "_salt", "_copy")
 
     def absent_from(self, table: DataFrame) -> DataFrame:

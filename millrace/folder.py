@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import lru_cache
 from time import time
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +20,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
+    """Looking these up takes longer than most operations on a folder."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path or URI, with the few operations on names that DataFrames don't offer."""
@@ -84,6 +92,11 @@ class Folder:
         paths = (status.getPath().toString() for status in self._glob(pattern))
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def last_match(self, pattern: str) -> str | None:
+        """The greatest name in the folder that matches the glob `pattern`, if any does."""
+        found = self._glob(pattern)
+        return found[-1].getPath().getName() if found else None
+
     def read_note(self, name: str) -> str | None:
         """The text of a small file in the folder, if it exists."""
         file_system, path = (self / name)._open()
@@ -127,8 +140,9 @@ class Folder:
         return file_system.globStatus(path) or []
 
     def _open(self) -> tuple[JavaObject, JavaObject]:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        path_class, configuration = _hadoop(self.spark.sparkContext)
+        path = path_class(self.path)
+        return path.getFileSystem(configuration), path
 
 
 class OwnFolder(Folder):

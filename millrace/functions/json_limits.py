@@ -13,6 +13,8 @@ LARGE_BYTES = 16 * 2**20
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+# Short and cut-off texts, which are most of the invalid ones, need no closer look.
+_LONG_AND_CLOSED = r'(?s)^(?=.{1000})\s*+(?:\[.*\]|\{.*\}|".*"|[-0-9].*)\s*+$'
 _ENTRIES = "array<struct<key: string, value: variant>>"
 
 
@@ -31,7 +33,8 @@ def may_be_valid(text: str) -> Column:
         f"OR array_join(regexp_extract_all(`{text}`, r'{long_key}', 0), '\\n') RLIKE '(?m):$'"
     )
     shortened = f"regexp_replace({bare}, '([0-9]{{2}})[0-9]+', '$1')"
-    return F.expr(f"({too_deep}) OR ({_well_formed(shortened)} AND ({too_long}))")
+    at_limit = f"({too_deep}) OR ({_well_formed(shortened)} AND ({too_long}))"
+    return F.expr(f"if(`{text}` RLIKE r'{_LONG_AND_CLOSED}', {at_limit}, false)")
 
 
 def elements(text: str) -> Column:

@@ -28,16 +28,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     links = store(spark, lambda: oriented)
     while True:
-        progress = Observation()
-        earlier, links = links, store(spark, partial(_move_towards_roots, links.rows, progress))
+        least = Lookup(links.rows.groupBy("node").agg(F.min("parent").alias("least")), "node")
+        progress, earlier = Observation(), links
+        links = store(spark, partial(_move_towards_roots, earlier.rows, least, progress))
         earlier.folder.remove()
         if not progress.get.get("moved"):
-            return links.rows.select("node", F.col("parent").alias("root")).distinct()
+            links.folder.remove()
+            return least.rows.withColumnRenamed("least", "root")
+        least.folder.remove()
 
 
-def _move_towards_roots(links: DataFrame, progress: Observation) -> DataFrame:
+def _move_towards_roots(links: DataFrame, least: Lookup, progress: Observation) -> DataFrame:
     """Point each link past its parent, and hand a node's other links on to its least parent."""
-    least = Lookup(links.groupBy("node").agg(F.min("parent").alias("least")), "node")
     with_first = least.join(links).withColumnRenamed("least", "first")
     with_both = least.join(with_first, on="parent", keys_from=links)
 

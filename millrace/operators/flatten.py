@@ -1,6 +1,7 @@
 """Parse JSON text into variants and flatten arrays and objects into rows, without a shuffle."""
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,27 +21,13 @@ def parse_json(rows: DataFrame, text: str, into: str, member: str | None = None)
     that may be valid but is beyond the parser's limits fails the query. Only if `member` is given,
     one that `split_large` can cut up is passed on in `LARGE_TEXT` instead.
     """
-    # Spark's parser stops after the first value and ignores what follows it. Inside an array, the
-    # text has to end where its own checksum begins, which no text contains by accident.
-    checksum = F.xxhash64(text)
-    framed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
-    complete = F.try_variant_get("_framed", "$[1]", "bigint") == checksum
-    failed, can_split = F.col("_framed").isNull(), F.lit(False)
-    if member is not None:
-        large = F.octet_length(text) >= json_limits.LARGE_BYTES
-        has_entries = json_limits.entries(text, member).isNotNull()
-        can_split = F.when(failed & large, has_entries).otherwise(False)
-    message = F.concat(F.lit("JSON beyond the parser's limits, starting "), F.left(text, F.lit(80)))
-    at_limit = failed & ~F.col("_can_split") & json_limits.may_be_valid(text)
-
-    parsed = rows.withColumn("_framed", F.try_parse_json(framed))
-    parsed = parsed.withColumn("_can_split", can_split)
-    frame = F.when(complete, F.col("_framed")).when(at_limit, F.raise_error(message))
+    framed, can_split, checked = _parsing(text, member)
+    parsed = rows.withColumn("_framed", framed).withColumn("_can_split", can_split)
     kept = [F.when(F.col("_can_split"), F.col(text)).alias(LARGE_TEXT)] if member else []
     others = [name for name in rows.columns if name != into]
     # Exploding hands the document over as it is, where a path lookup would encode it again.
     return (
-        with_children(parsed, frame, outer=True)
+        with_children(parsed, checked, outer=True)
         .where("_pos IS DISTINCT FROM 1")
         .select(*others, F.col("_child").alias(into), *kept)
     )
@@ -52,13 +39,7 @@ def split_large(rows: DataFrame, document: str, member: str) -> DataFrame:
     An array gives an array for each element, and an object an object for each entry of its
     `member`. Other rows stay as they are.
     """
-    key, value = F.col("_entry.key"), F.col("_entry.value")
-    piece = (
-        F.when(F.col(PIECE_NO).isNull(), F.col(document))
-        .when(key.isNull(), F.to_variant_object(F.array(value)))
-        .otherwise(F.to_variant_object(F.create_map(F.lit(member), F.create_map(key, value))))
-    )
-    entries = F.when(F.col(LARGE_TEXT).isNotNull(), json_limits.entries(LARGE_TEXT, member))
+    entries, piece = _splitting(document, member)
     return (
         rows.select("*", F.posexplode_outer(entries).alias(PIECE_NO, "_entry"))
         .withColumn(document, piece)
@@ -114,6 +95,38 @@ def with_children(rows: DataFrame, parent: Column, outer: bool) -> DataFrame:
     )
 
 
+# Building an expression takes a call to the JVM for each node, so the large ones are built once.
+@cache
+def _parsing(text: str, member: str | None) -> tuple[Column, Column, Column]:
+    """The columns `_framed` and `_can_split`, and from those the frame if its text was valid."""
+    # Spark's parser stops after the first value and ignores what follows it. Inside an array, the
+    # text has to end where its own checksum begins, which no text contains by accident.
+    checksum = F.xxhash64(text)
+    framed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
+    complete = F.try_variant_get("_framed", "$[1]", "bigint") == checksum
+    failed, can_split = F.col("_framed").isNull(), F.lit(False)
+    if member is not None:
+        large = F.octet_length(text) >= json_limits.LARGE_BYTES
+        has_entries = json_limits.entries(text, member).isNotNull()
+        can_split = F.when(failed & large, has_entries).otherwise(False)
+    message = F.concat(F.lit("JSON beyond the parser's limits, starting "), F.left(text, F.lit(80)))
+    at_limit = failed & ~F.col("_can_split") & json_limits.may_be_valid(text)
+    checked = F.when(complete, F.col("_framed")).when(at_limit, F.raise_error(message))
+    return F.try_parse_json(framed), can_split, checked
+
+
+@cache
+def _splitting(document: str, member: str) -> tuple[Column, Column]:
+    """The entries of a large text, and the document that an `_entry` of them stands for."""
+    key, value = F.col("_entry.key"), F.col("_entry.value")
+    piece = (
+        F.when(F.col(PIECE_NO).isNull(), F.col(document))
+        .when(key.isNull(), F.to_variant_object(F.array(value)))
+        .otherwise(F.to_variant_object(F.create_map(F.lit(member), F.create_map(key, value))))
+    )
+    return F.when(F.col(LARGE_TEXT).isNotNull(), json_limits.entries(LARGE_TEXT, member)), piece
+
+
 def _nested_member(levels: list[tuple[str, StructType]]) -> str:
     (name, fields), *inner = levels
     members = [f"`{field}`: variant" for field in fields.names]

@@ -23,10 +23,10 @@ class Lookup:
 
     def __init__(self, per_key: DataFrame, key: str, may_broadcast: bool = True):
         self.key = key
-        self.rows, folder = store(per_key.sparkSession, lambda: per_key)
+        self.rows, self.folder = store(per_key.sparkSession, lambda: per_key)
         limit = _broadcast_limit(per_key.sparkSession)
         self._may_broadcast = may_broadcast
-        self._small = may_broadcast and folder.size_bytes() <= limit
+        self._small = may_broadcast and self.folder.size_bytes() <= limit
 
     def join(
         self,

@@ -77,10 +77,9 @@ def identity_groups(purchases: DataFrame) -> DataFrame:
 
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     customers = (
-        uses.select("customerid")
-        .distinct()
-        .join(members, "customerid", "left")
-        .withColumn("group_id", F.coalesce("group_id", "customerid"))
+        members.union(uses.select("customerid", "customerid"))
+        .groupBy("customerid")
+        .agg(F.min("group_id").alias("group_id"))
     )
     return Lookup(sizes, "group_id").join(customers).fillna({"group_size": 1})
 

@@ -1,5 +1,7 @@
 """Flatten arrays of purchases, and measure what gets lost on the way."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField
@@ -24,12 +26,11 @@ def flatten_purchases(documents: DataFrame) -> DataFrame:
     Each `PURCHASE` column is the element's member of that name, or null if that is missing, null or
     `unreadable`. The documents' other columns are carried along.
     """
-    fields = as_struct(PURCHASE)
-    texts = {f.name: _read(f.name, StringType()) for f in fields if f.dataType != StringType()}
+    typed, unreadable = _typing()
     return (
         _elements(documents)
-        .withColumns({field.name: _read(field.name, field.dataType) for field in fields})
-        .withColumn("unreadable", unreadable_values(texts))
+        .withColumns(typed)
+        .withColumn("unreadable", unreadable)
         .drop("json_data", "element")
     )
 
@@ -60,6 +61,14 @@ def field_quality(documents: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _typing() -> tuple[dict[str, Column], Column]:
+    """The typed fields of an `element`, and from those the list of its unreadable values."""
+    fields = as_struct(PURCHASE)
+    texts = {f.name: _read(f.name, StringType()) for f in fields if f.dataType != StringType()}
+    return {f.name: _read(f.name, f.dataType) for f in fields}, unreadable_values(texts)
+
+
 def _read(name: str, data_type: DataType) -> Column:
     return read_value(F.col("element"), data_type, member_path(name))
 

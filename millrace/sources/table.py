@@ -13,7 +13,6 @@ atomically, as streaming checkpoints do.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict, deque
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -32,7 +31,7 @@ from millrace.scratch import scratch_folder
 # Superseded rows stay this long, because queries that started on them may still be running.
 RETENTION = timedelta(hours=1)
 
-_VERSION = re.compile(r"v[0-9]{9}")
+_VERSION = "v" + "[0-9]" * 9
 _PART = "part"
 _CARRIED_OVER = "_carried_over"
 # Not being Parquet, this file fails any query on a catalog entry that still names its folder.
@@ -95,7 +94,7 @@ class Table:
         self.schema = as_struct(schema)
         self._own_live: list[OwnFolder] = []
         self._own_superseded: deque[tuple[float, OwnFolder]] = deque()
-        self._known_version = max((int(name[1:]) for name in self._version_names()), default=1)
+        self._known_version = self._highest_version()
         self.current_version().create()
 
     @classmethod
@@ -218,8 +217,9 @@ class Table:
 
     def current_version(self) -> Folder:
         """The folder of the latest version, whoever wrote it."""
-        while self._version_folder(self._known_version + 1).exists():
-            self._known_version = int(self._version_names()[-1][1:])
+        known, following = (self._version_folder(self._known_version + step) for step in (0, 1))
+        if following.exists() or not known.exists():
+            self._known_version = self._highest_version()
         return self._version_folder(self._known_version)
 
     def current_folders(self) -> list[Folder]:
@@ -234,7 +234,7 @@ class Table:
             marker = version / _SUPERSEDED
             return marker.exists() and marker.age() >= self.retention
 
-        versions = [self.folder / name for name in self._version_names()]
+        versions = [self.folder / name for name in self.folder.matches(_VERSION)]
         old = list(filter(is_old, versions))
         needed = {folder for each in {*versions} - {*old} for folder in self._carried_over(each)}
         return [folder for each in old for folder in _data_folders(each) if folder not in needed]
@@ -270,8 +270,8 @@ class Table:
     def _carried_over(self, version: Folder) -> list[Folder]:
         return [self.folder / name for name in (version.read_note(_CARRIED_OVER) or "").split()]
 
-    def _version_names(self) -> list[str]:
-        return list(filter(_VERSION.fullmatch, self.folder.entries()))
+    def _highest_version(self) -> int:
+        return int((self.folder.last_match(_VERSION) or "v1")[1:])
 
     def _version_folder(self, number: int) -> Folder:
         return self.folder / f"v{number:09d}"

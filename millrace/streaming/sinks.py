@@ -101,7 +101,7 @@ def merge_into(table: Table, loads: LoadByLoad, buckets: int = BUCKETS) -> Batch
     def handle(batch: DataFrame, label: str) -> None:
         if not table.holds(label) and (touched := by_key.touched_by(batch)):
             merged = loads.merge(table.read_parts(touched), batch, flag="changed")
-            changed = by_key.touched_by(merged.where("changed"))
+            changed = by_key.touched_by(merged.where("changed")) if table.parts() else touched
             by_key.replace(changed, merged.drop("changed"), label)
 
     return handle

@@ -35,7 +35,7 @@ class BoostedTrees:
 def fit_trees(
     examples: np.ndarray,
     labels: np.ndarray,
-    trees: int = 80,
+    trees: int = 120,
     depth: int = 6,
     rate: float = 0.3,
     examples_per_tree: int = 15_000,

@@ -101,10 +101,11 @@ class Nodes:
         yield from (self.above(self.numbers != roots), headlines[roots])
 
         in_paragraph = self.marks[-len(TAG_KINDS)]
-        paragraph_chars = np.bincount(parents, prose * in_paragraph, len(parents))
+        paragraph_share = _ratio(np.bincount(parents, prose * in_paragraph, len(parents)), chars)
+        free_share = _ratio(free, free[roots])
         for relative in (self.numbers, parents, parents[parents]):
             yield from (page_share[relative], link_density[relative], headlines[relative] > 0)
-            yield from (_ratio(free, free[roots])[relative], _ratio(paragraph_chars, chars)[relative])
+            yield from (free_share[relative], paragraph_share[relative])
 
         following = np.where(self.ends < self.ends[parents], self.ends, self.numbers)
         preceding = self.numbers.copy()

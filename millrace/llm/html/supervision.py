@@ -28,14 +28,16 @@ def disguised(tree: Tree, random: Random) -> Tree:
     """The same page as a site with other habits of markup might have written it."""
     nodes, tree = Nodes([tree]), deepcopy(tree)
     keeps_tags, keeps_names = random.choice([(1, 1), (0.5, 1), (0, 1), (0, 0.6), (0, 0)])
-    keeps_article = random.random() < keeps_tags
+    keeps_article, keeps_paragraphs = random.random() < keeps_tags, random.random() < 0.85
     in_article, holds_article = nodes.above(nodes.is_article), nodes.below(nodes.is_article)
     for node in np.flatnonzero(~nodes.is_text)[1:]:
         roles = zip((CONTENT_WORDS, *ROLE_WORDS.values()), nodes.marks[4:, node])
         synonyms = [words for words, marked in roles if marked]
         if nodes.is_article[node] and keeps_article:
             continue
-        if tree.tags[node] in SEMANTIC_TAGS:
+        if tree.tags[node] == "p" and not keeps_paragraphs:
+            tree.tags[node] = "div"
+        elif tree.tags[node] in SEMANTIC_TAGS:
             if not nodes.is_article[node] and random.random() < keeps_tags:
                 continue
             tree.tags[node] = "div"
@@ -62,12 +64,14 @@ class Layouts:
         footer = f"<footer>{self._some(self._menu(), self._words(3, 25), self._paragraphs(2, 30))}"
         column = self._some(self._menu(), self._aside(), chance=0.15) + self._article()
         column += self._some(self._comments(), self._aside(), self._form(), chance=0.35)
+        column += self._some(self._teasers(), chance=0.2)
         if self._random.random() < 0.4:
             column = f"<main>{column}</main>"
         columns = [self._nested(column), self._some(self._sidebar())]
         self._random.shuffle(columns)
         top = self._some(self._aside(), header, self._menu(), self._aside(), chance=0.55)
-        bottom = self._some(f"{footer}</footer>", chance=0.9) + self._some(self._aside(), chance=0.2)
+        bottom = self._some(f"{footer}</footer>", chance=0.9)
+        bottom += self._some(self._aside(), chance=0.2)
         return self._nested(top + self._nested("".join(columns)) + bottom)
 
     def _article(self) -> str:
@@ -84,6 +88,7 @@ class Layouts:
                 f"<div>{self._words(5, 90)}.</div>",
                 f"<p><a>{self._words(1, 9)}</a></p>",
                 self._words(1, 90),
+                self._links(6),
                 self._aside(),
                 self._aside(),
             ]
@@ -94,32 +99,39 @@ class Layouts:
             headline = f"<header>{headline}</header>"
         closing = f"<footer>{self._linked(self._words(2, 12))}</footer>"
         ending = self._some(self._aside(), closing, self._comments(), self._form(), chance=0.12)
+        if self._random.random() < 0.3:
+            blocks[0], headline = headline + blocks[0], ""
+            blocks = [f"<section>{block}</section>" for block in blocks]
         return f"<article>{headline}{self._nested(''.join(blocks))}{ending}</article>"
 
     def _aside(self) -> str:
         role = self._random.choice(["advert", "notice", "share", "related"])
-        plain = [self._linked(self._words(1, 30)), f"{self._words(2, 30)}.", self._paragraphs(2, 45)]
+        plain = self._linked(self._words(1, 30)), f"{self._words(2, 30)}.", self._paragraphs(2, 45)
         content = self._random.choice(plain) if role in ("advert", "notice") else self._links(9)
         return f"<div class={role}>{content}</div>"
 
     def _sidebar(self) -> str:
-        teaser = f"<article><h3><a>{self._words(3, 9)}</a></h3>{self._paragraphs(1, 30)}</article>"
-        parts = self._links(9), self._paragraphs(2, 70), teaser * self._count(3), self._form()
+        parts = self._links(9), self._paragraphs(2, 70), self._teasers(), self._form()
         widgets = (self._nested(f"<h3>{self._words(1, 3)}</h3>{part}") for part in parts)
         return f"<aside>{self._some(*widgets)}</aside>"
 
+    def _teasers(self) -> str:
+        teaser = f"<article><h3><a>{self._words(3, 9)}</a></h3>{self._paragraphs(1, 30)}</article>"
+        return f"<div class=related>{teaser * self._count(3)}</div>"
+
     def _comments(self) -> str:
         tag = self._random.choice(["div", "li", "article"])
         author = self._some(f"<div>{self._linked(self._words(1, 5))}</div>", chance=0.7)
         comments = (
             f"<{tag} class=comment>{author}{self._paragraphs(2, 90)}</{tag}>"
-            for _ in range(self._count(6))
+            for _ in range(self._count(self._random.choice([3, 6, 20])))
         )
         title = self._some(f"<h2>{self._words(1, 3)}</h2>", chance=0.7)
         return f"<section id=comments>{title}{self._nested(''.join(comments))}</section>"
 
     def _form(self) -> str:
-        return f"<form>{self._some(self._paragraphs(1, 25))}{self._nested(self._words(1, 5))}</form>"
+        invitation = self._some(self._paragraphs(1, 25))
+        return f"<form>{invitation}{self._nested(self._words(1, 5))}</form>"
 
     def _menu(self) -> str:
         return f"<nav>{self._links(2)}</nav>"

@@ -127,7 +127,7 @@ def _verified_starts(scheme: SeedScheme) -> Column:
 def _seeds(
     texts: DataFrame, scheme: SeedScheme, select: Callable[[np.ndarray], np.ndarray]
 ) -> DataFrame:
-    """The seeds that `select` picks by index, each with its text's `key` and the words around it."""
+    """The seeds that `select` picks by index, with their text's `key` and the words nearby."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -49,7 +49,7 @@ def repetition_rates(
 
 
 def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
-    """The copies of `docs` that the `rate` of each `source` calls for, shuffled over all partitions.
+    """The copies of `docs` that the `rate` of each `source` calls for, shuffled globally.
 
     Each gains its `copy` number from 1 and the `shuffle_key` that placed it; columns of these names
     are replaced. A source without a rate gives no copies. Nulls are hashed like other values, and

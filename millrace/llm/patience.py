@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 
 class Block(NamedTuple):
-    """`length` equal items in a row, from `start` in one sequence and `other_start` in the other."""
+    """`length` equal items in a row, from `start` in one sequence, `other_start` in the other."""
 
     start: int
     other_start: int

@@ -99,7 +99,7 @@ def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's quality, scaled so that the quantile at which the corpus is cut scores 0.3."""
+    """Each document's quality, scaled so that the quantile that cuts the corpus scores 0.3."""
     docs = read_table(spark, sf_dir, "documents")
     labels = materialize(
         training_labels(spark, sf_dir, docs, "quality").withColumn("good", F.col("quality") == 1)

@@ -7,7 +7,6 @@ task. The documents then move once, a range to a task. The counts say which slot
 at, so no task ever holds a whole shard. Everything runs on Spark's built-in functions.
 """
 
-import json
 from bisect import bisect_left, bisect_right
 from itertools import accumulate
 from typing import NamedTuple
@@ -15,13 +14,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.literals import array_literal
 from millrace.llm.corpus import stored_size, unwrapped, wrapped
 from millrace.scratch import materialize, scratch_scope
 from millrace.session import shuffle_partitions
 
 PROBES_PER_RANGE = 64
 RANGES_PER_TASK = 4
-# Bounds the histogram, which the driver holds and every task receives.
+# Bounds the histogram, which is collected and sent to every task.
 MAX_TASKS = 1 << 15
 
 Key = tuple[int, int]
@@ -74,8 +74,8 @@ def assign_shards(
     return unwrapped(
         keyed.withColumn("range", _probes_below([each.first for each in ranges[1:]])),
         size=F.col("size"),
-        shard=_constant(shard_of)[index].cast("int"),
-        slot=_constant(first_slots)[index] + within - 1,
+        shard=array_literal(shard_of)[index].cast("int"),
+        slot=array_literal(first_slots)[index] + within - 1,
     )
 
 
@@ -142,7 +142,7 @@ def _probes(within: Range, range_limit: int) -> list[Key]:
 
 def _probes_below(probes: list[Key]) -> Column:
     """How many of the sorted `probes` are at or below a row's key, by binary search."""
-    groups, positions = (_constant([probe[part] for probe in probes]) for part in (0, 1))
+    groups, positions = (array_literal([probe[part] for probe in probes]) for part in (0, 1))
 
     def advance(count: Column, step: Column) -> Column:
         group, position = F.get(groups, count + step - 1), F.get(positions, count + step - 1)
@@ -150,7 +150,7 @@ def _probes_below(probes: list[Key]) -> Column:
         return F.when((group < F.col("group")) | same_group, count + step).otherwise(count)
 
     steps = [1 << power for power in reversed(range(len(probes).bit_length()))]
-    return F.aggregate(_constant(steps).cast("array<int>"), F.lit(0), advance)
+    return F.aggregate(array_literal(steps, "int"), F.lit(0), advance)
 
 
 def _within_group(ranges: list[Range], edge: int) -> bool:
@@ -160,8 +160,3 @@ def _within_group(ranges: list[Range], edge: int) -> bool:
 def _nearest(edges: list[int], below: list[int], target: float) -> int:
     after = bisect_left(edges, target, key=below.__getitem__)
     return min(edges[max(after - 1, 0) : after + 1], key=lambda edge: abs(below[edge] - target))
-
-
-def _constant(numbers: list[int]) -> Column:
-    """An array literal. As one string it takes one call to the JVM, not one for each number."""
-    return F.from_json(F.lit(json.dumps(numbers)), "array<bigint>")

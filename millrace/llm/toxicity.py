@@ -168,7 +168,7 @@ def _telling_terms(
 
 
 def _feature_matrix(examples: DataFrame, terms: np.ndarray) -> tuple[Features, np.ndarray]:
-    """The examples' features, and which examples are confirmed. No text reaches the driver."""
+    """The examples' features, and which examples are confirmed. No text is collected."""
 
     @F.arrow_udf("array<struct<column: bigint, value: double>>")
     def entries(texts: pa.Array) -> pa.Array:
@@ -210,7 +210,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = [terms for words in _words(examples["text"]) for terms in _term_sets(words)]
             terms, index = np.unique(np.concatenate(held), return_inverse=True)
             in_toxic = np.repeat(confirmed, list(map(len, held)))
-            counts = (np.bincount(index[side], minlength=len(terms)) for side in (in_toxic, ~in_toxic))
+            sides = index[in_toxic], index[~in_toxic]
+            counts = (np.bincount(side, minlength=len(terms)) for side in sides)
             yield pa.record_batch([terms.view(np.int64), *counts], ["term", "toxic", "other"])
 
 

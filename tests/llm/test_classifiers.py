@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm import quality, queries, toxicity, words
 from millrace.llm.logistic import sigmoid
+from tests.compare import rows_of
 from tests.llm.texts import (
     assert_clashing_columns_kept,
     documents,
@@ -125,5 +126,4 @@ def test_held_out_labels_change_no_score(spark, sample_tables, tmp_path, query):
     labels = spark.read.parquet(f"{sample_tables}/labels.parquet").withColumns(flipped)
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(f"{sample_tables}/documents.parquet")
-    before, after = (sorted(query(spark, str(each)).collect()) for each in (sample_tables, tmp_path))
-    assert before == after
+    assert rows_of(query(spark, str(tmp_path))) == rows_of(query(spark, sample_tables))

@@ -45,8 +45,9 @@ def test_chance_overlaps_equal_a_comparison_of_all_windows(spark, settings):
             for there in range(len(item) - 12)
             if sum(a != b for a, b in zip(text[at : at + 13], item[there:])) <= 2
         ]
-        ids, starts = zip(*hits) if hits else ([None], [None])
-        expected.append((doc_id, bool(hits), min(ids), min(starts), hits and max(starts) + 12 or None))
+        starts = [at for _, at in hits]
+        evidence = (min(hits)[0], min(starts), max(starts) + 12) if hits else (None,) * 3
+        expected.append((doc_id, bool(hits), *evidence))
     assert 5 < sum(row[1] for row in expected) < 35
 
     docs = documents(spark, enumerate(map(" ".join, texts)))

@@ -29,7 +29,8 @@ LAYOUTS = {
     f"<aside><p>{BLURB}</aside><footer>All rights reserved.</footer>",
     "named divs": f"<div class=cookieBar>We use cookies.</div><div id=menu><ul>{LINKS}</ul></div>"
     f"<div class='page with-sidebar'><div class=entry-content>{STORY}</div><div id=sidebar>"
-    f"<p>{BLURB}</div><div class=comment-list><div class=comment-body><p>{COMMENT}</div></div></div>",
+    f"<p>{BLURB}</div><div class=comment-list><div class=comment-body>"
+    f"<p>{COMMENT}</div></div></div>",
     "unnamed divs": f"<div class=x1><ul>{LINKS}</ul></div><div class=x2><div>{STORY}</div>"
     f"<div><h3>More</h3><ul>{LINKS}</ul></div></div><div class=x3>&copy; Someone 2024</div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td><a href=/>Imprint</a></table>",

@@ -74,10 +74,10 @@ def test_poisson_counts_invert_the_distribution_at_any_rate(spark):
 
 
 def test_a_mix_meets_its_weights_and_is_shuffled(spark):
-    source = "CASE WHEN id < 9000 THEN 'web' WHEN id < 9500 THEN 'spam' WHEN id < 9990 THEN 'wiki' END"
+    source = "if(id < 9000, 'web', if(id < 9500, 'spam', if(id < 9990, 'wiki', NULL)))"
     docs = spark.range(10_000).selectExpr("id AS doc_id", "'text' AS text", f"{source} AS source")
     rates = repetition_rates(docs, {"web": 5, "wiki": 3, None: 2, "absent": 7}, epochs=2)
-    expected = [("web", 0.5, 10 / 9), ("spam", 0.0, 0.0), ("wiki", 0.3, 600 / 49), (None, 0.2, 400.0)]
+    expected = [("web", 0.5, 10 / 9), ("spam", 0, 0), ("wiki", 0.3, 600 / 49), (None, 0.2, 400.0)]
     assert_rows(rates.drop("size"), expected)
 
     mixed = replicate(docs, rates)

@@ -78,7 +78,8 @@ def test_a_refrain_of_one_document_is_found_in_another_tasks_document(spark, set
     refrain = prose(Random(0), 12)
     rows = [(1, refrain), *((n, f"{refrain} {n}" * 100) for n in range(2, 6))]
     rows.append((6, prose(Random(1), 1_000_000)))
-    with settings({"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxPartitionBytes": "4m"}):
+    a_task_per_file = {"spark.sql.files.maxPartitionBytes": "4m"}
+    with settings({"spark.sql.adaptive.enabled": "false", **a_task_per_file}):
         result = without_repeated_strings(documents(spark, rows))
     assert_like_brute_force(result.where("doc_id < 6"), rows[:-1], 50)
 
@@ -96,5 +97,6 @@ def test_the_query_equals_a_plain_scan(spark, sample_tables):
     expected = []
     for doc_id, spans, kept in brute_force(rows.collect(), 50):
         removed = sum(end - start for start, end in spans)
-        expected.append((doc_id, len(kept) + removed, removed, len(spans), sha256(kept).hexdigest()))
+        digest = sha256(kept).hexdigest()
+        expected.append((doc_id, len(kept) + removed, removed, len(spans), digest))
     assert_rows(queries.deduplicated_substrings(spark, sample_tables), expected)

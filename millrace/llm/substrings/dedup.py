@@ -65,7 +65,7 @@ def without_repeated_strings(
 
 
 def _repeats_by_text(docs: DataFrame, min_bytes: int, block_bytes: int) -> DataFrame:
-    """The `digest` of each text that loses bytes, its `first_id`, and the `spans` it loses there."""
+    """The `digest` of each text that loses bytes, its `first_id`, and the `spans` lost there."""
     spark = docs.sparkSession
     eligible = docs.where(F.isnotnull("doc_id") & (F.octet_length("text") >= min_bytes))
     distinct = eligible.groupBy(_digest().alias("digest")).agg(

@@ -27,10 +27,11 @@ from millrace.llm.substrings.parcels import Arrays, take
 from millrace.llm.substrings.radix import dense_ranks, sort_records
 from millrace.llm.substrings.sample_sort import LEAST, SortStep
 from millrace.scratch import Stored, store
+from millrace.session import shuffle_partitions
 
 # Suffixes are sorted directly to this depth or less.
 DIRECT_DEPTH = 4
-# Bounds the sample that the driver sorts and the splitters that every task receives.
+# Bounds the sample that is collected and the splitters that every task receives.
 MAX_RANGES = 1 << 16
 
 # For each step, the two classes that it leads into the sample, and where each keeps that rank.
@@ -45,12 +46,12 @@ def find_first_holders(blocks: Stored, text_bytes: int, depth: int, range_size:
     """Add `first_holders` to the blocks, whose earlier files are removed on the way.
 
     For each position with `depth` bytes left in its segment, that is the least document id among
-    the adjacent suffixes that begin with the same bytes. A task sorts about `range_size` suffixes.
+    the adjacent suffixes that begin with the same bytes. A task sorts up to `range_size` suffixes.
     """
     spark = blocks.rows.sparkSession
     for level, step in sort_steps(Level(0, depth)):
         symbols = ceil(text_bytes * (2 / 3) ** level.number)
-        ranges = min(ceil(symbols / range_size), MAX_RANGES)
+        ranges = min(max(ceil(symbols / range_size), shuffle_partitions(spark)), MAX_RANGES)
         before, blocks = blocks, store(spark, lambda: step.apply(blocks.rows, symbols, ranges))
         before.folder.remove()
     return blocks
@@ -131,12 +132,13 @@ class Level:
         for step, ((one, one_rank), (other, other_rank)) in _MEETINGS.items():
             fields = [(str(offset),) * 2 for offset in (*range(step), *self.tail[step:])]
             fields.insert(step, (one_rank, other_rank))
-            columns = [np.append(classes[one][own], classes[other][theirs]) for own, theirs in fields]
+            columns = [np.append(classes[one][own], classes[other][its]) for own, its in fields]
             order, differs = sort_records(columns[: step + 1], columns[step + 1 :])
 
             run_starts = np.maximum.accumulate(np.arange(len(order), dtype=np.int32) * differs)
             is_other = order >= len(places[one])
-            others = np.maximum.accumulate((np.cumsum(is_other, dtype=np.int32) - is_other) * differs)
+            others_before = np.cumsum(is_other, dtype=np.int32) - is_other
+            others = np.maximum.accumulate(others_before * differs)
             # A suffix meets its own class twice, so the foreign class must count twice too.
             counts = np.empty(len(order), np.int32)
             counts[order] = run_starts + others + is_other * (run_starts - 2 * others)
@@ -179,7 +181,8 @@ def _windows(symbols: np.ndarray, starts: np.ndarray, offsets: range | list[int]
 def _some(starts: np.ndarray, share: float) -> np.ndarray:
     if share >= 1:
         return starts
-    return np.random.default_rng(len(starts)).choice(starts, ceil(share * len(starts)))
+    random = np.random.default_rng(starts.sum())
+    return random.choice(starts, random.binomial(len(starts), share))
 
 
 def _sampled(values: np.ndarray) -> np.ndarray:

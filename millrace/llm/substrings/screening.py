@@ -12,7 +12,6 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from millrace.llm.substrings import parcels
 from millrace.llm.substrings.parcels import Arrays, changes, concatenate, take
@@ -21,6 +20,7 @@ from millrace.llm.words import scramble, text_runs
 from millrace.scratch import materialize
 
 SEGMENTS = "anchor bigint, doc_id bigint, tag bigint, start bigint, bytes binary"
+_STRETCHES = "doc_id bigint, stretches array<struct<start: bigint, end: bigint, anchor: bigint>>"
 
 # Bytes that are hashed at a time, and about how many minimizers a task holds at a time.
 CHUNK = 1 << 15
@@ -45,6 +45,12 @@ def suspect_segments(texts: DataFrame, text_bytes: int, window: int) -> DataFram
         for runs in _minimizer_runs(batches, window, bits):
             yield parcels.pack(0, _deal_to_buckets(runs, buckets, bits))
 
+    def match(bucket: pa.Table) -> pa.Table:
+        runs = _shared_runs(_opened(bucket))
+        homes = scramble(runs["doc_id"].view(np.uint64)) % buckets
+        order = np.argsort(homes)
+        return pa.table(parcels.pack(0, parcels.by_address(homes[order], take(runs, order))))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), 256):
@@ -54,9 +60,9 @@ def suspect_segments(texts: DataFrame, text_bytes: int, window: int) -> DataFram
         texts.select("doc_id", "bytes")
         .mapInArrow(deal, parcels.SCHEMA)
         .groupBy("address")
-        .applyInArrow(_shared_runs, "doc_id bigint, runs array<int>")
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("runs")).alias("runs"))
+        .applyInArrow(match, parcels.SCHEMA)
+        .groupBy("address")
+        .applyInArrow(_stretches, _STRETCHES)
     )
     return texts.join(shared, "doc_id").mapInArrow(cut, SEGMENTS)
 
@@ -143,39 +149,46 @@ def _deal_to_buckets(runs: Arrays, buckets: int, bits: int) -> Iterator[tuple[in
     return parcels.by_address(addresses[order], take(runs, picked[order]))
 
 
-def _shared_runs(bucket: pa.Table) -> pa.Table:
-    """By document, the start, count and some hash bits of each run that another document shares."""
-    runs = concatenate([arrays for *_, arrays in parcels.unpack(bucket)])
+def _shared_runs(runs: Arrays) -> Arrays:
+    """The runs whose hash another document has too."""
     order, differs = sort_records([runs["hash"]], [])
     hash_numbers, is_shared = np.cumsum(differs), np.zeros(len(order) + 1, bool)
     is_shared[hash_numbers[changes(runs["doc_id"][order]) & ~differs]] = True
-    shared = order[is_shared[hash_numbers]]
-    runs = take(runs, shared[np.argsort(runs["doc_id"][shared])])
+    return take(runs, order[is_shared[hash_numbers]])
+
 
-    firsts = np.flatnonzero(changes(runs["doc_id"]))
-    fields = np.column_stack([runs[name].astype(np.int32) for name in ("start", "count", "hash")])
-    listed = pa.ListArray.from_arrays(3 * np.append(firsts, len(fields)), fields.ravel())
-    return pa.table({"doc_id": runs["doc_id"][firsts], "runs": listed})
+def _stretches(of_some_documents: pa.Table) -> pa.Table:
+    """Join each document's adjacent runs into stretches of windows."""
+    runs = _opened(of_some_documents)
+    doc_ids, owners = np.unique(runs["doc_id"], return_inverse=True)
+    places = (owners << 32) + runs["start"]
+    order = np.argsort(places)
+    places, ends = places[order], np.maximum.accumulate((places + runs["count"])[order])
+    firsts = np.flatnonzero(np.append(True, places[1:] > ends[:-1]))
+    owners, starts = np.divmod(places[firsts], 1 << 32)
+    fields = {
+        "start": starts,
+        "end": np.maximum.reduceat(ends, firsts) % (1 << 32),
+        "anchor": np.minimum.reduceat(runs["hash"][order], firsts).view(np.int64),
+    }
+    stretches = pa.record_batch(fields).to_struct_array()
+    offsets = np.searchsorted(owners, np.arange(len(doc_ids) + 1))
+    return pa.table({"doc_id": doc_ids, "stretches": pa.ListArray.from_arrays(offsets, stretches)})
+
+
+def _opened(group: pa.Table) -> Arrays:
+    return concatenate([arrays for *_, arrays in parcels.unpack(group)])
 
 
 def _cut_segments(texts: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
-    """Join each text's adjacent runs, and cut out the bytes of their windows."""
-    contents = texts["bytes"].to_pylist()
-    rows = np.repeat(np.arange(len(texts)), texts["runs"].value_lengths().to_numpy() // 3)
-    starts, counts, hashes = texts["runs"].flatten().to_numpy().reshape(-1, 3).T
-    starts = (rows << 32) + starts
-    order = np.argsort(starts)
-    starts, ends = starts[order], np.maximum.accumulate((starts + counts)[order])
-    firsts = np.flatnonzero(np.append(True, starts[1:] > ends[:-1]))
-    stretches = zip(
-        *(part.tolist() for part in np.divmod(starts[firsts], 1 << 32)),
-        (np.maximum.reduceat(ends, firsts) % (1 << 32)).tolist(),
-        np.minimum.reduceat(hashes[order], firsts).tolist(),
-    )
+    """Cut out the bytes of the windows of each text's stretches."""
+    contents, stretches = texts["bytes"].to_pylist(), texts["stretches"]
+    rows = np.repeat(np.arange(len(texts)), stretches.value_lengths().to_numpy()).tolist()
+    fields = (field.to_numpy().tolist() for field in stretches.flatten().flatten())
     segments = [
         (anchor, row, cut, contents[row][cut : min(cut + WINDOWS_PER_SEGMENT, end) + window - 1])
-        for row, start, end, anchor in stretches
-        # Different texts with one id get each other's runs, which may lie beyond their ends.
+        for row, start, end, anchor in zip(rows, *fields)
+        # Different texts with one id get each other's stretches, which may lie beyond their ends.
         for cut in range(start, min(end, len(contents[row]) - window + 1), WINDOWS_PER_SEGMENT)
     ]
     if segments:

@@ -80,7 +80,7 @@ def preferences_from_labels(
 
 
 def fit_ranker(
-    docs: DataFrame, preferences: DataFrame, max_pairs: int = 80_000, ridge: float = 1e-3
+    docs: DataFrame, preferences: DataFrame, max_pairs: int = 80_000, ridge: float = 1e-6
 ) -> Ranker:
     """Learn strengths from at most `max_pairs` rows of `winner_id` and `loser_id`, drawn by hash.
 
@@ -111,14 +111,18 @@ def fit_ranker(
 def fit_differences(differences: np.ndarray, ridge: float) -> np.ndarray:
     """The weights with the least logistic loss on winner-minus-loser rows, by Newton's method."""
     count, width = differences.shape
+
+    def loss(tried: np.ndarray) -> float:
+        return np.logaddexp(0, -differences @ tried).mean() + ridge * tried @ tried / 2
+
     weights = np.zeros(width)
     for _ in range(50):
         upsets = sigmoid(-differences @ weights)
         gradient = ridge * weights - upsets @ differences / count
         curvature = (differences.T * (upsets * (1 - upsets))) @ differences / count
         step = np.linalg.solve(curvature + ridge * np.eye(width), gradient)
-        weights -= step
-        if np.abs(step).max() < 1e-9:
+        weights = min((weights - share * step for share in (1, 0.3, 0.1, 0.01)), key=loss)
+        if np.abs(step).max() < 1e-6:
             break
     return weights
 

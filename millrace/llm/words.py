@@ -64,12 +64,17 @@ def read_words(batch: pa.Array, stem_lengths: Sequence[int] = ()) -> Iterator[Wo
 
 
 def text_runs(batch: pa.Array, size: int = CHUNK // 2) -> Iterator[tuple[int, list]]:
-    """Runs of whole strings or byte strings of about `size` bytes, each with its first row."""
-    batch = batch.fill_null("")
+    """Runs of whole strings or byte strings of about `size` bytes, each with its first row.
+
+    Null counts as empty, and a string's invalid bytes become the replacement character.
+    """
+    is_text = batch.type in (pa.string(), pa.large_string())
+    batch = batch.fill_null("").cast(pa.large_binary())
     ends = np.cumsum(pc.binary_length(batch).to_numpy().astype(np.int64) + 1)
     firsts = np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist()
     for first, last in zip(firsts, [*firsts[1:], len(batch)]):
-        yield first, batch[first:last].to_pylist()
+        run = batch[first:last].to_pylist()
+        yield first, [text.decode(errors="replace") for text in run] if is_text else run
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -43,7 +43,8 @@ def without_common_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> Data
     """
     deletions = store(docs.sparkSession, lambda: _deletions(docs, overlap)).rows
     rows = wrapped(docs, key=document_key())
-    marked = Lookup(deletions, "key").join(rows)
+    # The deletions grow in step with the corpus, so they get the same plan at every size.
+    marked = Lookup(deletions, "key", may_broadcast=False).join(rows)
 
     # Exploding one element names the split lines; a projection would split once for every line.
     with_lines = marked.withColumn("lines", F.explode(F.array(_lines(F.col("row.text")))))

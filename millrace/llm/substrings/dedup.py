@@ -4,15 +4,21 @@ As in Lee et al., "Deduplicating Training Data Makes Language Models Better" (20
 adjacent suffixes with a common prefix. Two exact steps keep the suffix array small: each distinct
 text enters once, and `screening` leaves out stretches that are certainly unique. The suffixes of
 the rest are sorted by `difference_cover`.
+
+In one sort every block sends to every range, which does not scale without end. So a very large
+corpus is dealt into families of windows that cannot match each other, and each gets a suffix array
+of its own, all in the same jobs. That cuts segments short and costs more per byte, but it leaves
+every task's load bounded and the result the same.
 """
 
 from collections.abc import Iterator
+from itertools import groupby
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.corpus import unwrapped, utf8, wrapped
@@ -25,16 +31,19 @@ from millrace.scratch import Stored, materialize, store
 from millrace.session import overridden
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
+LARGEST_SINGLE_SORT = 64 << 30
+BYTES_PER_FAMILY = 2 << 30
 BLOCKS_PER_TASK = 8
 # Suspects come at least in pairs, so a block sends at most about half of its suffixes.
 BLOCKS_PER_RANGE = 2
 
+_BLOCK_ARRAYS = {"lengths": "size", "doc_ids": "doc_id", "tags": "tag", "starts": "start"}
 # Each sort ends in stored files, so its shuffle can go at once instead of when memory is collected.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def without_repeated_strings(
-    docs: DataFrame, min_bytes: int = 50, block_bytes: int = 1 << 20
+    docs: DataFrame, min_bytes: int = 50, block_bytes: int = 1 << 20, families: int | None = None
 ) -> DataFrame:
     """Every row of `docs` with its `removed_spans` of UTF-8 bytes and the `kept_bytes` between.
 
@@ -45,13 +54,14 @@ def without_repeated_strings(
     themselves. Columns named like the two new ones are replaced, and no rows give no rows.
 
     `block_bytes` is the text that a task sorts at a time, which takes some 200 times that memory.
+    The number of `families` follows from the corpus's size unless it is given.
     """
     if min_bytes < 8:
         raise ValueError("repeats must be at least 8 bytes long")
     spark = docs.sparkSession
     rows = wrapped(docs, digest=_digest(), size=F.length(utf8()).cast("bigint"))
     with overridden(spark, _FREE_SHUFFLES):
-        repeats = store(spark, lambda: _repeats_by_text(docs, min_bytes, block_bytes)).rows
+        repeats = store(spark, lambda: _repeats(docs, min_bytes, block_bytes, families)).rows
 
     whole = F.array(F.struct(F.lit(0), "size")).cast(SPANS)
     spans = F.when(F.col("first_id") < F.col("row.doc_id"), whole).when(
@@ -64,7 +74,7 @@ def without_repeated_strings(
     return marked.withColumn("kept_bytes", _bytes_outside(F.col("removed_spans")))
 
 
-def _repeats_by_text(docs: DataFrame, min_bytes: int, block_bytes: int) -> DataFrame:
+def _repeats(docs: DataFrame, min_bytes: int, block_bytes: int, families: int | None) -> DataFrame:
     """The `digest` of each text that loses bytes, its `first_id`, and the `spans` lost there."""
     spark = docs.sparkSession
     eligible = docs.where(F.isnotnull("doc_id") & (F.octet_length("text") >= min_bytes))
@@ -75,18 +85,19 @@ def _repeats_by_text(docs: DataFrame, min_bytes: int, block_bytes: int) -> DataF
     )
     texts = store(spark, lambda: _sized(distinct.withColumn("tag", F.xxhash64("digest"))))
     catalogue = materialize(texts.rows.drop("bytes"))
-    segments = store(
-        spark, lambda: _sized(suspect_segments(texts.rows, _total_size(catalogue), min_bytes))
-    )
+    size = _total_size(catalogue)
+    families = families or (1 if size <= LARGEST_SINGLE_SORT else ceil(size / BYTES_PER_FAMILY))
+    segments = store(spark, lambda: _sized(suspect_segments(texts.rows, size, min_bytes, families)))
     texts.folder.remove()
+    spans = _repeated_spans(segments, min_bytes, block_bytes, families)
     return (
-        catalogue.join(_repeated_spans(segments, min_bytes, block_bytes), ["doc_id", "tag"], "left")
+        catalogue.join(spans, ["doc_id", "tag"], "left")
         .where((F.col("copies") > 1) | F.isnotnull("spans"))
         .select("digest", F.col("doc_id").alias("first_id"), "spans")
     )
 
 
-def _repeated_spans(segments: Stored, min_bytes: int, block_bytes: int) -> DataFrame:
+def _repeated_spans(segments: Stored, min_bytes: int, block_bytes: int, families: int) -> DataFrame:
     """Sort the segments' suffixes, and gather by text the `spans` that an earlier one holds."""
     spark, text_bytes = segments.rows.sparkSession, _total_size(segments.rows)
     if not text_bytes:
@@ -95,7 +106,7 @@ def _repeated_spans(segments: Stored, min_bytes: int, block_bytes: int) -> DataF
     def fill_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_block = TaskContext.get().partitionId() << 32
         for block_no, block in enumerate(_blocks(batches, block_bytes), first_block):
-            yield parcels.pack(block_no, [(block_no, block)])
+            yield parcels.pack(block["family"][0], [(block_no, block)])
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,15 +114,15 @@ def _repeated_spans(segments: Stored, min_bytes: int, block_bytes: int) -> DataF
 
     # Near copies meet in one block, which then sends their common suffixes only once.
     tasks = ceil(text_bytes / block_bytes / BLOCKS_PER_TASK)
-    arranged = segments.rows.repartitionByRange(tasks, "anchor", "doc_id", "start")
-    blocks = store(
-        spark,
-        lambda: arranged.sortWithinPartitions("anchor").mapInArrow(fill_blocks, parcels.SCHEMA),
-    )
+    order = ["family", "anchor", "doc_id", "start"]
+    arranged = segments.rows.repartitionByRange(tasks, *order).sortWithinPartitions(order)
+    blocks = store(spark, lambda: arranged.mapInArrow(fill_blocks, parcels.SCHEMA))
     segments.folder.remove()
+    so_far = Window.partitionBy("doc_id", "tag").orderBy("start")
     return (
-        find_first_holders(blocks, text_bytes, min_bytes, BLOCKS_PER_RANGE * block_bytes)
+        find_first_holders(blocks, text_bytes, families, min_bytes, BLOCKS_PER_RANGE * block_bytes)
         .rows.mapInArrow(report, "doc_id bigint, tag bigint, start bigint, end bigint")
+        .withColumn("end", F.max("end").over(so_far))
         .groupBy("doc_id", "tag")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
         .withColumn("spans", _merged(F.col("spans")))
@@ -119,26 +130,28 @@ def _repeated_spans(segments: Stored, min_bytes: int, block_bytes: int) -> DataF
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[parcels.Arrays]:
-    """Whole segments, end to end, in blocks of about `block_bytes`."""
-    held, held_bytes = [], 0
-    for batch in batches:
-        for first, texts in text_runs(batch["bytes"], ceil(block_bytes / 16)):
-            segments = batch.slice(first, len(texts))
-            held.append(
-                {
-                    "text": np.frombuffer(b"".join(texts), np.uint8),
-                    "lengths": segments["size"].to_numpy(),
-                    "doc_ids": segments["doc_id"].to_numpy(),
-                    "tags": segments["tag"].to_numpy(),
-                    "starts": segments["start"].to_numpy(),
-                }
-            )
-            held_bytes += len(held[-1]["text"])
-            if held_bytes >= block_bytes:
-                yield parcels.concatenate(held)
-                held, held_bytes = [], 0
-    if held:
-        yield parcels.concatenate(held)
+    """Whole segments of one family, end to end, in blocks of about `block_bytes`."""
+    pieces = (piece for batch in batches for piece in _pieces(batch, ceil(block_bytes / 16)))
+    for family, of_family in groupby(pieces, key=lambda piece: piece[0]):
+        held, label = [], {"family": np.array([family])}
+        for _, arrays in of_family:
+            if sum(len(each["text"]) for each in held) >= block_bytes:
+                yield parcels.concatenate(held) | label
+                held = []
+            held.append(arrays)
+        yield parcels.concatenate(held) | label
+
+
+def _pieces(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, parcels.Arrays]]:
+    """Runs of segments of about `size` bytes, each with the one family that they belong to."""
+    columns = dict(zip(batch.column_names, batch.columns))
+    for family, segments in parcels.by_address(batch["family"].to_numpy(), columns):
+        for first, texts in text_runs(segments["bytes"], size):
+            arrays = {
+                name: segments[column][first : first + len(texts)].to_numpy()
+                for name, column in _BLOCK_ARRAYS.items()
+            }
+            yield family, arrays | {"text": np.frombuffer(b"".join(texts), np.uint8)}
 
 
 def _spans_of(block: parcels.Arrays, min_bytes: int) -> pa.RecordBatch:

@@ -31,8 +31,6 @@ from millrace.session import shuffle_partitions
 
 # Suffixes are sorted directly to this depth or less.
 DIRECT_DEPTH = 4
-# Bounds the sample that is collected and the splitters that every task receives.
-MAX_RANGES = 1 << 16
 
 # For each step, the two classes that it leads into the sample, and where each keeps that rank.
 _MEETINGS = {
@@ -42,7 +40,9 @@ _MEETINGS = {
 }
 
 
-def find_first_holders(blocks: Stored, text_bytes: int, depth: int, range_size: int) -> Stored:
+def find_first_holders(
+    blocks: Stored, text_bytes: int, families: int, depth: int, range_size: int
+) -> Stored:
     """Add `first_holders` to the blocks, whose earlier files are removed on the way.
 
     For each position with `depth` bytes left in its segment, that is the least document id among
@@ -50,8 +50,8 @@ def find_first_holders(blocks: Stored, text_bytes: int, depth: int, range_size:
     """
     spark = blocks.rows.sparkSession
     for level, step in sort_steps(Level(0, depth)):
-        symbols = ceil(text_bytes * (2 / 3) ** level.number)
-        ranges = min(max(ceil(symbols / range_size), shuffle_partitions(spark)), MAX_RANGES)
+        symbols = ceil(text_bytes / families * (2 / 3) ** level.number)
+        ranges = ceil(max(symbols / range_size, shuffle_partitions(spark) / families))
         before, blocks = blocks, store(spark, lambda: step.apply(blocks.rows, symbols, ranges))
         before.folder.remove()
     return blocks

@@ -38,7 +38,9 @@ def pack(sender: int, addressed: Iterable[tuple[int, Arrays]]) -> pa.RecordBatch
     return pa.record_batch([*columns, pa.array(contents, _ARRAYS)], ["address", "sender", "arrays"])
 
 
-def unpack(parcels: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, int, Arrays]]:
+def unpack(
+    parcels: pa.RecordBatch | pa.Table, column: str = "arrays"
+) -> Iterator[tuple[int, int, Arrays]]:
     """The address, sender and arrays of each parcel."""
     decompress = zstandard.ZstdDecompressor().decompress
 
@@ -52,7 +54,7 @@ def unpack(parcels: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, int, Array
         return array
 
     labels = parcels["address"].to_pylist(), parcels["sender"].to_pylist()
-    for address, sender, contents in zip(*labels, parcels["arrays"]):
+    for address, sender, contents in zip(*labels, parcels[column]):
         yield address, sender, {name: decode(encoded) for name, encoded in contents.as_py()}
 
 

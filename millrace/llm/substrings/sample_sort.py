@@ -3,6 +3,8 @@
 This is a sample sort with a return trip. Each block sorts its own records and sends every distinct
 one to the key range that it falls in, so a record that fills a third of the corpus still arrives
 just once from each block. Each range sorts what it got, and answers in the order it was asked.
+
+Each block belongs to a `family`, and each family is sorted on its own, with its own ranges.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from millrace.llm.substrings import parcels
 from millrace.llm.substrings.parcels import Arrays, concatenate, pack, take, unpack
+from millrace.operators.joins import Lookup
 
 SAMPLES_PER_RANGE = 32
 # A record's field of this name is no part of its key; equal records learn the least among them.
@@ -36,13 +39,17 @@ class SortStep:
     into: str
 
     def apply(self, blocks: DataFrame, most_records: int, ranges: int) -> DataFrame:
-        """Run the step on one or more blocks, which are parcels with different addresses from 0."""
+        """Run the step with `ranges` for each family, which has about `most_records` at most.
+
+        Blocks are parcels with different addresses from 0, and their family as sender.
+        """
         splitters = self._splitters(blocks, SAMPLES_PER_RANGE * ranges / most_records, ranges)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for block_no, _, block in unpack(batch):
-                    yield pack(block_no, self._requests(block_no, block, splitters))
+                opened = zip(unpack(batch), unpack(batch, "splitters"))
+                for (block_no, _, block), (*_, bounds) in opened:
+                    yield pack(block_no, self._requests(block_no, block, bounds))
 
         def answer(requests: pa.Table) -> pa.Table:
             if requests["address"][0].as_py() < 0:
@@ -53,29 +60,35 @@ class SortStep:
             (block_no, _, block), *by_range = unpack(answers.sort_by("sender"))
             values = np.concatenate([arrays["answer"] for *_, arrays in by_range] or [[]])
             block[self.into] = values.take(block[self.into])
-            return pa.table(pack(block_no, [(block_no, block)]))
+            return pa.table(pack(block["family"][0], [(block_no, block)]))
 
         return (
-            blocks.mapInArrow(ask, parcels.SCHEMA)
+            splitters.join(blocks)
+            .mapInArrow(ask, parcels.SCHEMA)
             .groupBy("address")
             .applyInArrow(answer, parcels.SCHEMA)
             .groupBy("address")
             .applyInArrow(assemble, parcels.SCHEMA)
         )
 
-    def _splitters(self, blocks: DataFrame, share: float, ranges: int) -> Arrays:
-        """Records that divide the order into at most `ranges` about equal parts."""
+    def _splitters(self, blocks: DataFrame, share: float, ranges: int) -> Lookup:
+        """For each family, records that divide its order into at most `ranges` even parts."""
 
         def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            drawn = [self.records(block, share) for batch in batches for *_, block in unpack(batch)]
-            if drawn:
-                yield pack(0, [(0, concatenate(drawn))])
+            for batch in batches:
+                for block_no, family, block in unpack(batch):
+                    yield pack(block_no, [(family, self.records(block, share))])
+
+        def choose(drawn: pa.Table) -> pa.Table:
+            (family, *_), _, parts = zip(*unpack(drawn))
+            sample = concatenate(list(parts))
+            in_order = np.unique(self.rank(sample), return_index=True)[1]
+            spacing = len(in_order) // ranges + 1
+            return pa.table(pack(family, [(family, take(sample, in_order[spacing::spacing]))]))
 
-        collected = blocks.mapInArrow(draw, parcels.SCHEMA).toArrow()
-        sample = concatenate([arrays for *_, arrays in unpack(collected)])
-        order = np.argsort(self.rank(sample))
-        spacing = len(order) // ranges + 1
-        return take(sample, order[spacing::spacing])
+        by_family = blocks.mapInArrow(draw, parcels.SCHEMA).groupBy("address")
+        chosen = by_family.applyInArrow(choose, parcels.SCHEMA)
+        return Lookup(chosen.selectExpr("sender", "arrays AS splitters"), "sender")
 
     def _requests(
         self, block_no: int, block: Arrays, splitters: Arrays
@@ -90,14 +103,15 @@ class SortStep:
         asked = take(records, holders[distinct])
         if LEAST in records:
             asked[LEAST] = _least_by_rank(records[LEAST][: len(ranks)], ranks).take(distinct)
-        yield from parcels.by_address(np.searchsorted(bounds, distinct, "right"), asked)
+        addresses = (block["family"] << 32) + np.searchsorted(bounds, distinct, "right")
+        yield from parcels.by_address(addresses, asked)
 
         places = np.cumsum(holders >= 0, dtype=np.int32) - 1
         remains = {name: array for name, array in block.items() if self.keeps(name)}
         yield -1 - block_no, {**remains, self.into: places.take(ranks)}
 
     def _answers(self, requests: pa.Table) -> pa.RecordBatch:
-        (range_no, *_), senders, parts = zip(*unpack(requests))
+        (address, *_), senders, parts = zip(*unpack(requests))
         ends = np.cumsum(list(map(_count, parts)))
         records = concatenate(list(parts))
         del parts
@@ -105,9 +119,9 @@ class SortStep:
         if LEAST in records:
             values = _least_by_rank(records[LEAST], ranks).take(ranks)
         else:
-            values = ranks.astype(np.uint64) | np.uint64(range_no << 32)
+            values = ranks.astype(np.uint64) | np.uint64(address % (1 << 32) << 32)
         answers = ({"answer": part} for part in np.split(values, ends[:-1]))
-        return pack(range_no, zip(senders, answers))
+        return pack(address, zip(senders, answers))
 
 
 def _count(records: Arrays) -> int:

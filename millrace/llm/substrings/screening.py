@@ -19,8 +19,8 @@ from millrace.llm.substrings.radix import sort_records
 from millrace.llm.words import scramble, text_runs
 from millrace.scratch import materialize
 
-SEGMENTS = "anchor bigint, doc_id bigint, tag bigint, start bigint, bytes binary"
-_STRETCHES = "doc_id bigint, stretches array<struct<start: bigint, end: bigint, anchor: bigint>>"
+SEGMENTS = "family bigint, anchor bigint, start bigint, bytes binary, doc_id bigint, tag bigint"
+_STRETCH = "struct<start: bigint, end: bigint, family: bigint, anchor: bigint>"
 
 # Bytes that are hashed at a time, and about how many minimizers a task holds at a time.
 CHUNK = 1 << 15
@@ -30,11 +30,12 @@ HANDFUL = 32
 WINDOWS_PER_SEGMENT = 1 << 16
 
 
-def suspect_segments(texts: DataFrame, text_bytes: int, window: int) -> DataFrame:
+def suspect_segments(texts: DataFrame, text_bytes: int, window: int, families: int) -> DataFrame:
     """Segments that hold every window of `window` bytes which two documents have in common.
 
     `texts` has a `doc_id`, a `tag` that is passed on, and `bytes`. A segment's `anchor` is its
-    least minimizer, which near copies of it are likely to have too.
+    least minimizer, which near copies of it are likely to have too. Windows are dealt into
+    `families` by their minimizers, so equal ones lie in segments of the same `family`.
     """
     expected = 2 * text_bytes // (window - 8 * _words_per_piece(window) + 2) + 1
     buckets = ceil(expected / MINIMIZERS_PER_BUCKET)
@@ -51,6 +52,9 @@ def suspect_segments(texts: DataFrame, text_bytes: int, window: int) -> DataFram
         order = np.argsort(homes)
         return pa.table(parcels.pack(0, parcels.by_address(homes[order], take(runs, order))))
 
+    def join_up(of_some_documents: pa.Table) -> pa.Table:
+        return _stretches(_opened(of_some_documents), families)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), 256):
@@ -62,7 +66,7 @@ def suspect_segments(texts: DataFrame, text_bytes: int, window: int) -> DataFram
         .groupBy("address")
         .applyInArrow(match, parcels.SCHEMA)
         .groupBy("address")
-        .applyInArrow(_stretches, _STRETCHES)
+        .applyInArrow(join_up, f"doc_id bigint, stretches array<{_STRETCH}>")
     )
     return texts.join(shared, "doc_id").mapInArrow(cut, SEGMENTS)
 
@@ -157,22 +161,24 @@ def _shared_runs(runs: Arrays) -> Arrays:
     return take(runs, order[is_shared[hash_numbers]])
 
 
-def _stretches(of_some_documents: pa.Table) -> pa.Table:
-    """Join each document's adjacent runs into stretches of windows."""
-    runs = _opened(of_some_documents)
+def _stretches(runs: Arrays, families: int) -> pa.Table:
+    """Join each document's adjacent runs of one family into stretches of windows."""
     doc_ids, owners = np.unique(runs["doc_id"], return_inverse=True)
-    places = (owners << 32) + runs["start"]
+    hashes = runs["hash"].view(np.int64)
+    lanes = np.unique(owners * families + hashes % families, return_inverse=True)[1]
+    places = (lanes << 32) + runs["start"]
     order = np.argsort(places)
-    places, ends = places[order], np.maximum.accumulate((places + runs["count"])[order])
-    firsts = np.flatnonzero(np.append(True, places[1:] > ends[:-1]))
-    owners, starts = np.divmod(places[firsts], 1 << 32)
+    ends = np.maximum.accumulate((places + runs["count"])[order])
+    firsts = np.flatnonzero(np.append(True, places[order][1:] > ends[:-1]))
+    anchors = np.minimum.reduceat(hashes[order], firsts)
     fields = {
-        "start": starts,
+        "start": places[order[firsts]] % (1 << 32),
         "end": np.maximum.reduceat(ends, firsts) % (1 << 32),
-        "anchor": np.minimum.reduceat(runs["hash"][order], firsts).view(np.int64),
+        "family": anchors % families,
+        "anchor": anchors,
     }
     stretches = pa.record_batch(fields).to_struct_array()
-    offsets = np.searchsorted(owners, np.arange(len(doc_ids) + 1))
+    offsets = np.searchsorted(owners[order[firsts]], np.arange(len(doc_ids) + 1))
     return pa.table({"doc_id": doc_ids, "stretches": pa.ListArray.from_arrays(offsets, stretches)})
 
 
@@ -186,12 +192,13 @@ def _cut_segments(texts: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch
     rows = np.repeat(np.arange(len(texts)), stretches.value_lengths().to_numpy()).tolist()
     fields = (field.to_numpy().tolist() for field in stretches.flatten().flatten())
     segments = [
-        (anchor, row, cut, contents[row][cut : min(cut + WINDOWS_PER_SEGMENT, end) + window - 1])
-        for row, start, end, anchor in zip(rows, *fields)
+        (row, *labels, cut, contents[row][cut : min(cut + WINDOWS_PER_SEGMENT, end) + window - 1])
+        for row, start, end, *labels in zip(rows, *fields)
         # Different texts with one id get each other's stretches, which may lie beyond their ends.
         for cut in range(start, min(end, len(contents[row]) - window + 1), WINDOWS_PER_SEGMENT)
     ]
     if segments:
-        anchors, owners, cuts, pieces = map(pa.array, zip(*segments))
-        columns = anchors, texts["doc_id"].take(owners), texts["tag"].take(owners), cuts, pieces
-        yield pa.record_batch(list(columns), ["anchor", "doc_id", "tag", "start", "bytes"])
+        owners, *columns = map(pa.array, zip(*segments))
+        named = dict(zip(["family", "anchor", "start", "bytes"], columns))
+        origins = {name: texts[name].take(owners) for name in ("doc_id", "tag")}
+        yield pa.record_batch(named | origins)

@@ -49,7 +49,7 @@ def test_the_merged_order_is_that_of_the_suffixes(spark):
     pieces = ["".join(random.choices("ab\0", k=length)) for length in (1, 7, 20, 31)]
     text = "".join(random.choices(pieces, k=150)).encode()
     block = {"text": np.frombuffer(text, np.uint8), "lengths": np.array([len(text)])}
-    parcel = parcels.pack(0, [(0, {**block, "doc_ids": np.array([1])})])
+    parcel = parcels.pack(0, [(0, {**block, "doc_ids": np.array([1]), "family": np.array([0])})])
     *inner_steps, (_, last_step) = sort_steps(top)
     for _, step in inner_steps:
         parcel = step.apply(spark.createDataFrame(pa.table(parcel)), len(text), ranges=5).toArrow()
@@ -61,8 +61,11 @@ def test_the_merged_order_is_that_of_the_suffixes(spark):
     assert last_step.rank(last_step.records(ranked, 1)).tolist() == list(map(rank_of.get, prefixes))
 
 
-@pytest.mark.parametrize(("width", "block_bytes"), [(8, 900), (21, 900), (50, 700), (61, 5000)])
-def test_repeats_of_every_length_across_many_blocks(spark, width, block_bytes):
+@pytest.mark.parametrize(
+    ("width", "block_bytes", "families"),
+    [(8, 900, 1), (21, 900, 2), (50, 700, 1), (50, 700, 5), (61, 5000, 1)],
+)
+def test_repeats_of_every_length_across_many_blocks(spark, width, block_bytes, families):
     random = Random(width)
     pieces = [prose(random, 40)[:length] for length in (3, 17, width - 2, width - 1, width, 130)]
     rows = [
@@ -70,7 +73,7 @@ def test_repeats_of_every_length_across_many_blocks(spark, width, block_bytes):
         for n in range(120)
     ]
     rows += [(n, f"{prose(random, 3)}{pieces[-1]}{prose(random, 3)}") for n in range(600, 760)]
-    result = without_repeated_strings(documents(spark, rows), width, block_bytes)
+    result = without_repeated_strings(documents(spark, rows), width, block_bytes, families)
     assert_like_brute_force(result, rows, width)
 
 

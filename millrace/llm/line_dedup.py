@@ -3,6 +3,9 @@
 Shared line hashes point each document to the earliest holders of its lines, so n copies make n - 1
 pairs and no more. Each pair is aligned by patience diff, and the aligned blocks go from the later
 document. Only hashes and lengths of lines take part until the texts are cut at the very end.
+
+A document is aligned only as far around the lines that make the pair as its partner is long, which
+no block through those lines can exceed. So an anthology of n poems costs n short alignments.
 """
 
 from collections.abc import Iterator
@@ -17,6 +20,8 @@ from millrace.llm.patience import common_blocks
 from millrace.operators.joins import Lookup
 from millrace.scratch import materialize, store
 
+_REACH = "struct<first: int, last: int>"
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -58,29 +63,45 @@ def without_common_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> Data
 
 
 def overlapping_pairs(outlines: DataFrame, overlap: Overlap) -> DataFrame:
-    """The `key` of each document with that of every `earlier` one it is to be aligned with."""
+    """The `key` of each document with that of every `earlier` one it is to be aligned with.
+
+    `reach` and `earlier_reach` are the `first` and `last` line of each that are worth aligning, and
+    `size` is the later document's number of characters.
+    """
     size = F.aggregate("lines.chars", F.lit(0), lambda total, chars: total + chars)
     # The whole text counts as one more line, which pairs exact copies whatever their lines are.
     whole = F.struct(F.xxhash64("lines").alias("hash"), F.col("size").alias("chars"))
-    held = (
-        outlines.withColumn("size", size)
-        .select("key", "size", F.inline(F.array_append("lines", whole)))
-        .where("chars > 0")
+    held = materialize(
+        outlines.withColumns({"size": size, "count": F.size("lines")})
+        .select("key", "size", "count", F.posexplode(F.array_append("lines", whole)))
+        .where("col.chars > 0")
+        .groupBy("key", "size", "count", "col.hash", "col.chars")
+        .agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
     )
-    held = materialize(held.distinct())
-    holders = held.groupBy("hash").agg(F.count("*").alias("holders"), F.min("key").alias("earlier"))
+    earliest = F.min(F.struct("key", "count", "first", "last")).alias("earliest")
+    holders = held.groupBy("hash").agg(F.count("*").alias("holders"), earliest)
+
+    def reach(side: str, other_count: str) -> Column:
+        first, last = F.min(f"{side}first"), F.max(f"{side}last")
+        margin = F.max(other_count)
+        return F.struct(F.greatest(first - margin, F.lit(0)), last + margin).cast(_REACH)
+
     shared = F.sum("chars")
     enough = (
         (F.min("holders") <= overlap.rare_documents)
         | (shared >= overlap.bulk_chars)
-        | (2 * shared >= F.max("size"))
+        | (2 * shared >= F.col("size"))
     )
     return (
-        Lookup(holders.where("holders > 1"), "hash")
+        Lookup(holders.where("holders > 1"), "hash", may_broadcast=False)
         .join(held, "inner")
-        .where(F.col("earlier.doc_id") < F.col("key.doc_id"))
-        .groupBy("key", "earlier")
-        .agg(enough.alias("enough"))
+        .where(F.col("earliest.key.doc_id") < F.col("key.doc_id"))
+        .groupBy("key", "size", F.col("earliest.key").alias("earlier"))
+        .agg(
+            enough.alias("enough"),
+            reach("", "earliest.count").alias("reach"),
+            reach("earliest.", "count").alias("earlier_reach"),
+        )
         .where("enough")
         .drop("enough")
     )
@@ -95,10 +116,10 @@ def _deletions(docs: DataFrame, overlap: Overlap) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = zip(_outlines(batch["lines"]), _outlines(batch["earlier_lines"]))
-            numbers = [_aligned_lines(*pair, overlap.block_chars) for pair in sides]
-            listed = pa.array(numbers, pa.list_(pa.int32()))
-            yield pa.record_batch({"key": batch["key"], "numbers": listed})
+            sides = _outlines(batch["lines"]), _outlines(batch["earlier_lines"])
+            needed = (min(size, overlap.block_chars) for size in batch["size"].to_pylist())
+            numbers = pa.array(map(_aligned_lines, *sides, needed), pa.list_(pa.int32()))
+            yield batch.select(["key", "reach"]).append_column("numbers", numbers)
 
     outlines = materialize(
         docs.where(F.isnotnull("doc_id") & F.isnotnull("text"))
@@ -108,19 +129,25 @@ def _deletions(docs: DataFrame, overlap: Overlap) -> DataFrame:
     pairs = materialize(overlapping_pairs(outlines, overlap))
     as_earlier = outlines.toDF("earlier", "earlier_lines")
     needed = as_earlier.join(pairs.select("earlier").distinct(), "earlier", "left_semi")
+    with_later = pairs.join(outlines, "key").withColumn("lines", _within("lines", "reach"))
     return (
-        Lookup(needed, "earlier")
-        .join(pairs.join(outlines, "key"), "inner", keys_from=pairs)
-        .mapInArrow(align, f"key {dict(pairs.dtypes)['key']}, numbers array<int>")
-        .select("key", F.explode("numbers").alias("number"))
+        Lookup(needed, "earlier", may_broadcast=False)
+        .join(with_later, "inner", keys_from=pairs)
+        .withColumn("earlier_lines", _within("earlier_lines", "earlier_reach"))
+        .mapInArrow(align, f"key {dict(pairs.dtypes)['key']}, reach {_REACH}, numbers array<int>")
+        .select("key", "reach.first", F.explode("numbers").alias("number"))
         .groupBy("key")
-        .agg(F.sort_array(F.collect_set("number")).alias("removed"))
+        .agg(F.sort_array(F.collect_set(F.col("first") + F.col("number"))).alias("removed"))
     )
 
 
-def _aligned_lines(later: list[tuple], earlier: list[tuple], block_chars: int) -> list[int]:
-    """The numbers of the lines of `later` in common blocks that are large enough to delete."""
-    needed = min(block_chars, sum(chars for _, chars in later))
+def _within(lines: str, reach: str) -> Column:
+    first, last = F.col(f"{reach}.first"), F.col(f"{reach}.last")
+    return F.slice(lines, first + 1, last - first + 1)
+
+
+def _aligned_lines(later: list[tuple], earlier: list[tuple], needed: int) -> list[int]:
+    """The numbers of the lines of `later` in common blocks of `needed` characters or more."""
     return [
         number
         for start, _, length in common_blocks(later, earlier)

@@ -69,6 +69,17 @@ def test_blocks_go_from_later_documents_only(spark, settings):
         assert cut.where("doc_id = 5").first().removed_lines == [1, 2, 4]
 
 
+def test_an_anthology_is_aligned_with_each_of_its_many_poems(spark):
+    random = Random(1)
+    poems = [f"{prose(random, 9)} {n}\nRefrain.\n{prose(random, 9)}" for n in range(3000)]
+    anthology = "\n".join(f"Title {n}\n{poem}" for n, poem in enumerate(poems))
+    rows = [(n if n % 2 else -n - 1, poem) for n, poem in enumerate(poems)]
+    kept = "\n".join(f"Title {n}" + f"\n{poem}" * (n % 2) for n, poem in enumerate(poems))
+    expected = [(doc_id, poem * (doc_id < 0)) for doc_id, poem in rows]
+    cut = without_common_blocks(documents(spark, [*rows, (0, anthology)]))
+    assert_rows(cut.select("doc_id", "text"), [*expected, (0, kept)])
+
+
 def test_odd_rows(spark):
     *untouched, (last_id, last_text, _) = odd_rows()
     cut = without_common_blocks(with_clashing_columns(documents(spark, odd_rows())))

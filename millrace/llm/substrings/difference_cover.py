@@ -19,13 +19,14 @@ their `lengths` and `doc_ids`. No suffix reaches beyond its segment.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 
 import numpy as np
 
 from millrace.llm.substrings.parcels import Arrays, take
 from millrace.llm.substrings.radix import dense_ranks, sort_records
-from millrace.llm.substrings.sample_sort import LEAST, SortStep
+from millrace.llm.substrings.sample_sort import LEAST, SortStep, sample_sort
 from millrace.scratch import Stored, store
 from millrace.session import shuffle_partitions
 
@@ -52,7 +53,8 @@ def find_first_holders(
     for level, step in sort_steps(Level(0, depth)):
         symbols = ceil(text_bytes / families * (2 / 3) ** level.number)
         ranges = ceil(max(symbols / range_size, shuffle_partitions(spark) / families))
-        before, blocks = blocks, store(spark, lambda: step.apply(blocks.rows, symbols, ranges))
+        sort = partial(sample_sort, blocks.rows, step, symbols, ranges)
+        before, blocks = blocks, store(spark, sort)
         before.folder.remove()
     return blocks
 

@@ -38,90 +38,97 @@ class SortStep:
     keeps: Callable[[str], bool]
     into: str
 
-    def apply(self, blocks: DataFrame, most_records: int, ranges: int) -> DataFrame:
-        """Run the step with `ranges` for each family, which has about `most_records` at most.
-
-        Blocks are parcels with different addresses from 0, and their family as sender.
-        """
-        splitters = self._splitters(blocks, SAMPLES_PER_RANGE * ranges / most_records, ranges)
-
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                opened = zip(unpack(batch), unpack(batch, "splitters"))
-                for (block_no, _, block), (*_, bounds) in opened:
-                    yield pack(block_no, self._requests(block_no, block, bounds))
-
-        def answer(requests: pa.Table) -> pa.Table:
-            if requests["address"][0].as_py() < 0:
-                return requests.select([1, 0, 2]).rename_columns(requests.column_names)
-            return pa.table(self._answers(requests))
-
-        def assemble(answers: pa.Table) -> pa.Table:
-            (block_no, _, block), *by_range = unpack(answers.sort_by("sender"))
-            values = np.concatenate([arrays["answer"] for *_, arrays in by_range] or [[]])
-            block[self.into] = values.take(block[self.into])
-            return pa.table(pack(block["family"][0], [(block_no, block)]))
-
-        return (
-            splitters.join(blocks)
-            .mapInArrow(ask, parcels.SCHEMA)
-            .groupBy("address")
-            .applyInArrow(answer, parcels.SCHEMA)
-            .groupBy("address")
-            .applyInArrow(assemble, parcels.SCHEMA)
-        )
-
-    def _splitters(self, blocks: DataFrame, share: float, ranges: int) -> Lookup:
-        """For each family, records that divide its order into at most `ranges` even parts."""
-
-        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block_no, family, block in unpack(batch):
-                    yield pack(block_no, [(family, self.records(block, share))])
-
-        def choose(drawn: pa.Table) -> pa.Table:
-            (family, *_), _, parts = zip(*unpack(drawn))
-            sample = concatenate(list(parts))
-            in_order = np.unique(self.rank(sample), return_index=True)[1]
-            spacing = len(in_order) // ranges + 1
-            return pa.table(pack(family, [(family, take(sample, in_order[spacing::spacing]))]))
-
-        by_family = blocks.mapInArrow(draw, parcels.SCHEMA).groupBy("address")
-        chosen = by_family.applyInArrow(choose, parcels.SCHEMA)
-        return Lookup(chosen.selectExpr("sender", "arrays AS splitters"), "sender")
-
-    def _requests(
-        self, block_no: int, block: Arrays, splitters: Arrays
-    ) -> Iterator[tuple[int, Arrays]]:
-        """The block's distinct records by range, and its remains, which come straight back."""
-        records = concatenate([self.records(block, 1), splitters])
-        ranks, bounds = np.split(self.rank(records), [_count(records) - _count(splitters)])
-
-        holders = np.full(_count(records), -1, np.int32)
-        holders[ranks] = np.arange(len(ranks), dtype=np.int32)
-        distinct = np.flatnonzero(holders >= 0)
-        asked = take(records, holders[distinct])
-        if LEAST in records:
-            asked[LEAST] = _least_by_rank(records[LEAST][: len(ranks)], ranks).take(distinct)
-        addresses = (block["family"] << 32) + np.searchsorted(bounds, distinct, "right")
-        yield from parcels.by_address(addresses, asked)
-
-        places = np.cumsum(holders >= 0, dtype=np.int32) - 1
-        remains = {name: array for name, array in block.items() if self.keeps(name)}
-        yield -1 - block_no, {**remains, self.into: places.take(ranks)}
-
-    def _answers(self, requests: pa.Table) -> pa.RecordBatch:
-        (address, *_), senders, parts = zip(*unpack(requests))
-        ends = np.cumsum(list(map(_count, parts)))
-        records = concatenate(list(parts))
-        del parts
-        ranks = self.rank(records)
-        if LEAST in records:
-            values = _least_by_rank(records[LEAST], ranks).take(ranks)
-        else:
-            values = ranks.astype(np.uint64) | np.uint64(address % (1 << 32) << 32)
-        answers = ({"answer": part} for part in np.split(values, ends[:-1]))
-        return pack(address, zip(senders, answers))
+
+def sample_sort(blocks: DataFrame, step: SortStep, most_records: int, ranges: int) -> DataFrame:
+    """The blocks after `step`. Each family has about `most_records` at most, and gets `ranges`.
+
+    Blocks are parcels with different addresses from 0, and their family as sender.
+    """
+    splitters = _splitters(blocks, step, SAMPLES_PER_RANGE * ranges / most_records, ranges)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for (block_no, _, block), (*_, own) in zip(unpack(batch), unpack(batch, "splitters")):
+                yield pack(block_no, _requests(step, block_no, block, own))
+
+    def answer(requests: pa.Table) -> pa.Table:
+        if requests["address"][0].as_py() < 0:
+            return requests.rename_columns({"address": "sender", "sender": "address"})
+        return pa.table(_answers(step, requests))
+
+    def assemble(answers: pa.Table) -> pa.Table:
+        (block_no, _, block), *by_range = unpack(answers.sort_by("sender"))
+        values = np.concatenate([arrays["answer"] for *_, arrays in by_range])
+        block[step.into] = values.take(block[step.into])
+        return pa.table(pack(block["family"][0], [(block_no, block)]))
+
+    return (
+        splitters.join(blocks)
+        .mapInArrow(ask, parcels.SCHEMA)
+        .groupBy("address")
+        .applyInArrow(answer, parcels.SCHEMA)
+        .groupBy("address")
+        .applyInArrow(assemble, parcels.SCHEMA)
+    )
+
+
+def _splitters(blocks: DataFrame, step: SortStep, share: float, ranges: int) -> Lookup:
+    """For each family, records that divide its order into at most `ranges` even parts."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block_no, family, block in unpack(batch):
+                yield pack(block_no, [(family, step.records(block, share))])
+
+    def choose(drawn: pa.Table) -> pa.Table:
+        (family, *_), _, parts = zip(*unpack(drawn))
+        sample = concatenate(list(parts))
+        in_order = np.unique(step.rank(sample), return_index=True)[1]
+        spacing = len(in_order) // ranges + 1
+        return pa.table(pack(family, [(family, take(sample, in_order[spacing::spacing]))]))
+
+    by_family = blocks.mapInArrow(draw, parcels.SCHEMA).groupBy("address")
+    chosen = by_family.applyInArrow(choose, parcels.SCHEMA)
+    return Lookup(chosen.selectExpr("sender", "arrays AS splitters"), "sender")
+
+
+def _requests(
+    step: SortStep, block_no: int, block: Arrays, splitters: Arrays
+) -> Iterator[tuple[int, Arrays]]:
+    """The block's distinct records by range, and its remains, which come straight back.
+
+    The remains have a negative address, and note which of the answers belongs to each record.
+    """
+    records = concatenate([step.records(block, 1), splitters])
+    ranks, bounds = np.split(step.rank(records), [_count(records) - _count(splitters)])
+
+    holders = np.full(_count(records), -1, np.int32)
+    holders[ranks] = np.arange(len(ranks), dtype=np.int32)
+    distinct = np.flatnonzero(holders >= 0)
+    asked = take(records, holders[distinct])
+    if LEAST in records:
+        asked[LEAST] = _least_by_rank(records[LEAST][: len(ranks)], ranks).take(distinct)
+    addresses = (block["family"] << 32) + np.searchsorted(bounds, distinct, "right")
+    yield from parcels.by_address(addresses, asked)
+
+    places = np.cumsum(holders >= 0, dtype=np.int32) - 1
+    remains = {name: array for name, array in block.items() if step.keeps(name)}
+    yield -1 - block_no, {**remains, step.into: places.take(ranks)}
+
+
+def _answers(step: SortStep, requests: pa.Table) -> pa.RecordBatch:
+    """One range's answer to each block. A name is the range's number, then the rank within it."""
+    (address, *_), senders, parts = zip(*unpack(requests))
+    ends = np.cumsum(list(map(_count, parts)))
+    records = concatenate(list(parts))
+    del parts
+    ranks = step.rank(records)
+    if LEAST in records:
+        values = _least_by_rank(records[LEAST], ranks).take(ranks)
+    else:
+        values = ranks.astype(np.uint64) | np.uint64(address % (1 << 32) << 32)
+    answers = ({"answer": part} for part in np.split(values, ends[:-1]))
+    return pack(address, zip(senders, answers))
 
 
 def _count(records: Arrays) -> int:

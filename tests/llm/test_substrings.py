@@ -12,6 +12,7 @@ from millrace.llm import queries
 from millrace.llm.substrings import parcels
 from millrace.llm.substrings.dedup import without_repeated_strings
 from millrace.llm.substrings.difference_cover import Level, sort_steps
+from millrace.llm.substrings.sample_sort import sample_sort
 from tests.compare import assert_rows
 from tests.llm.texts import (
     assert_clashing_columns_kept,
@@ -52,7 +53,8 @@ def test_the_merged_order_is_that_of_the_suffixes(spark):
     parcel = parcels.pack(0, [(0, {**block, "doc_ids": np.array([1]), "family": np.array([0])})])
     *inner_steps, (_, last_step) = sort_steps(top)
     for _, step in inner_steps:
-        parcel = step.apply(spark.createDataFrame(pa.table(parcel)), len(text), ranges=5).toArrow()
+        blocks = spark.createDataFrame(pa.table(parcel))
+        parcel = sample_sort(blocks, step, len(text), ranges=5).toArrow()
     ((*_, ranked),) = parcels.unpack(parcel)
 
     prefixes = [text[at : at + 50] for at in range(len(text) - 49)]

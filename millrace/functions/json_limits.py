@@ -20,20 +20,25 @@ _ENTRIES = "array<struct<key: string, value: variant>>"
 
 def may_be_valid(text: str) -> Column:
     """Whether the column `text` is at a limit, and shows no fault once that is set aside."""
-    bare = f"regexp_replace(`{text}`, r'{_STRING}', '\"\"')"
-    brackets = f"translate(regexp_replace({bare}, r'[^\\[\\]{{}}]+', ''), '{{}}', '[]')"
-    opening = f"octet_length(replace({brackets}, ']'))"
-    too_deep = (
-        f"{opening} >= 999 AND 2 * {opening} = octet_length({brackets}) "
-        f"AND NOT {_well_formed(f"replace({brackets}, '][', '],[')")}"
+    opening = "octet_length(replace(brackets, ']'))"
+    nested_arrays = "replace(brackets, '][', '],[')"
+    too_deep = _let(
+        "brackets",
+        r"translate(regexp_replace(bare, r'[^\[\]{}]+', ''), '{}', '[]')",
+        f"{opening} >= 999 AND 2 * {opening} = octet_length(brackets) "
+        f"AND NOT {_well_formed(nested_arrays)}",
     )
     long_key = rf'"(?:[^"\\]|\\.){{50000,}}+"\s*:|{_STRING}'
     too_long = (
-        f"octet_length(`{text}`) >= {LARGE_BYTES} OR {bare} RLIKE '[0-9.]{{1000}}' "
-        f"OR array_join(regexp_extract_all(`{text}`, r'{long_key}', 0), '\\n') RLIKE '(?m):$'"
+        f"octet_length(`{text}`) >= {LARGE_BYTES} OR bare RLIKE '[0-9.]{{1000}}' "
+        f"OR exists(regexp_extract_all(`{text}`, r'{long_key}', 0), token -> endswith(token, ':'))"
+    )
+    shortened = "regexp_replace(bare, '([0-9]{2})[0-9]+', '$1')"
+    at_limit = _let(
+        "bare",
+        f"regexp_replace(`{text}`, r'{_STRING}', '\"\"')",
+        f"{too_deep} OR {_well_formed(shortened)} AND ({too_long})",
     )
-    shortened = f"regexp_replace({bare}, '([0-9]{{2}})[0-9]+', '$1')"
-    at_limit = f"({too_deep}) OR ({_well_formed(shortened)} AND ({too_long}))"
     return F.expr(f"if(`{text}` RLIKE r'{_LONG_AND_CLOSED}', {at_limit}, false)")
 
 
@@ -48,14 +53,16 @@ def entries(text: str, member: str) -> Column:
     Each value is a variant of its own, so the text may be of any size. Elements have no key. The
     result is null for anything else, and if a value is invalid or too large or a key repeats.
     """
-    values = _parsed(f"`{text}`", "array<variant>")
-    members = f"{_parsed(f'`{text}`', f'struct<`{member}`: map<string, variant>>')}.`{member}`"
-    unique = f"array_size(array_distinct(map_keys({members}))) = array_size(map_keys({members}))"
+    source = f"`{text}`"
+    keyless = f"arrays_zip(CAST(array() AS array<string>), {_parsed(source, 'array<variant>')})"
+    keyed = _let(
+        "members",
+        f"{_parsed(source, f'struct<`{member}`: map<string, variant>>')}.`{member}`",
+        "if(array_distinct(map_keys(members)) = map_keys(members), map_entries(members), NULL)",
+    )
     return F.expr(
-        f"CASE WHEN NOT {_well_formed(f'`{text}`')} THEN NULL "
-        f"WHEN `{text}` RLIKE r'^\\s*\\[' "
-        f"THEN CAST(arrays_zip(CAST(array() AS array<string>), {values}) AS {_ENTRIES}) "
-        f"WHEN {unique} THEN map_entries({members}) END"
+        f"CASE WHEN NOT {_well_formed(source)} THEN NULL "
+        rf"WHEN {source} RLIKE r'^\s*\[' THEN CAST({keyless} AS {_ENTRIES}) ELSE {keyed} END"
     )
 
 
@@ -65,5 +72,11 @@ def _parsed(text: str, data_type: str) -> str:
 
 def _well_formed(text: str) -> str:
     """The parser checks what it skips, and finds the checksum only after one complete value."""
-    framed = f"concat('{{\"skipped\":', {text}, ',\"sum\":', xxhash64({text}), '}}')"
-    return f"(from_json({framed}, 'sum bigint', {_STRICT}).sum <=> xxhash64({text}))"
+    framed = """concat('{"skipped":', tested, ',"sum":', xxhash64(tested), '}')"""
+    checksum = f"from_json({framed}, 'sum bigint', {_STRICT}).sum"
+    return _let("tested", text, f"{checksum} <=> xxhash64(tested)")
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """`body` with `value` computed once. Spark generates no code for it, which few rows need."""
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -75,6 +75,7 @@ class DocumentJob:
 
     def ingest(self, stage: Stage) -> Consumer:
         """A consumer that does the same for files as they land."""
+        self.define_views()
         return Consumer.of_stage(stage, self.raw.progress("stage"), self.load_new)
 
     def define_views(self) -> None:

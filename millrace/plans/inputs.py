@@ -1,7 +1,10 @@
 """The input tables that the ready-made queries read, each `<folder>/<name>.parquet`."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.folder import Folder
 from millrace.operators.flatten import parse_json, split_large
 from millrace.sources.formats import JsonFormat
 from millrace.sources.logged_table import CHANGE_COLUMNS, STATEMENTS
@@ -36,6 +39,9 @@ SCHEMAS = {
     "json_stage": STAGED_LINES,
 }
 
+_BYTES_WORTH_A_TASK = 300_000
+_BYTES_PER_ROW_GROUP = 128 * 2**20
+
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table, with its declared schema, which saves the job that would infer it."""
@@ -49,7 +55,12 @@ def stream_input(spark: SparkSession, folder: str, name: str, handle: BatchHandl
 
 def read_documents(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of staged documents with `json_data` parsed; it is null for an invalid one."""
-    return parse_documents(read_input(spark, folder, name))
+    table = Folder(spark, f"{folder}/{name}.parquet")
+    staged, size = read_input(spark, folder, name), table.size_bytes()
+    # Parsing costs far more than moving the text, so a table that would leave cores idle is spread.
+    tasks = min(spark.sparkContext.defaultParallelism, ceil(size / _BYTES_WORTH_A_TASK))
+    splits = max(table.match_count("*.parquet"), ceil(size / _BYTES_PER_ROW_GROUP))
+    return parse_documents(staged.repartition(tasks) if tasks > splits else staged)
 
 
 def parse_documents(staged: DataFrame) -> DataFrame:

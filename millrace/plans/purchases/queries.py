@@ -156,7 +156,7 @@ def regional_sales_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _purchases(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _flatten(read_input(spark, sf_dir, "purchase_docs"))
+    return flatten_purchases(read_documents(spark, sf_dir, "purchase_docs"))
 
 
 def _purchases_by_upload(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:

@@ -16,6 +16,8 @@ from tests import awkward
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Keeps the working directory off the workers' path, as it is on a cluster.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",

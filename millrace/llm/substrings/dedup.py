@@ -34,7 +34,7 @@ SPANS = "array<struct<start: bigint, end: bigint>>"
 LARGEST_SINGLE_SORT = 64 << 30
 BYTES_PER_FAMILY = 2 << 30
 BLOCKS_PER_TASK = 8
-# Suspects come at least in pairs, so a block sends at most about half of its suffixes.
+# Suspects come at least in pairs, so a block typically sends under half of its suffixes.
 BLOCKS_PER_RANGE = 2
 
 _BLOCK_ARRAYS = {"lengths": "size", "doc_ids": "doc_id", "tags": "tag", "starts": "start"}

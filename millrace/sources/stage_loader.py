@@ -69,7 +69,7 @@ class StageLoader:
         if self._prepared(run_no).exists():
             self._publish(run_no)
             run_no += 1
-        unread, passed_over = self._survey(stage, is_first_run=run_no == 1)
+        unread, passed_over = self._compare(stage, is_first_run=run_no == 1)
         _log.info("%s holds %d files to read", stage.folder.path, len(unread))
         for loads in self._runs(unread):
             files = [
@@ -86,7 +86,7 @@ class StageLoader:
         splits = self.history.read_writes(label).select(F.inline("splits"))
         return with_line_numbers(records, dict(splits.collect()))
 
-    def _survey(self, stage: Stage, is_first_run: bool) -> tuple[dict[str, dict], list[dict]]:
+    def _compare(self, stage: Stage, is_first_run: bool) -> tuple[dict[str, dict], list[dict]]:
         """The files to read by name, and the history's entries for those not to be read."""
         files = stage.files().withColumn("signature", F.xxhash64("parts"))
         hidden = set(stage.hidden())

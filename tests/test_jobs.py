@@ -87,6 +87,14 @@ def test_a_repeated_step_neither_loads_nor_rejects_twice(warehouse, upload, step
     assert job.quarantine.read().count() == 1
 
 
+def test_a_refill_neither_drops_nor_multiplies_rows_whose_id_the_table_holds(spark, warehouse):
+    job = WorkforceJob(warehouse, AS_OF)
+    raw = literal_rows(spark, [ADA.split(",")] * 2, EMPLOYEE_RAW)
+    job.refresh(raw)
+    job.refill(raw)
+    assert job.refined.read().count() == 4
+
+
 def test_tenure_runs_to_today_and_thresholds_can_be_changed(spark):
     raw = literal_rows(spark, [ADA.split(",")], EMPLOYEE_RAW)
     recent = raw.withColumn("hire_date", F.date_sub(F.current_date(), 30))

@@ -9,13 +9,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.folder import Folder
+from millrace import scratch
 from millrace.operators.components import connected_components
 from millrace.operators.frequent import frequent_keys
 from millrace.operators.joins import Lookup, matched, unmatched
 from millrace.operators.ranking import at_extreme, bottom, latest, top, top_share
 from millrace.operators.versions import version_history
-from millrace.scratch import scratch_folder
 from tests.compare import assert_rows, plan_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -134,9 +133,8 @@ def test_versions_are_the_same_however_hot_keys_are_sliced(spark, rows_per_slice
     assert_rows(version_history(sent, "k", ["v"], "l", "p", rows_per_slice), expected)
 
 
-def test_components_leave_only_their_result_in_scratch_space(spark):
-    shared = Folder(spark, scratch_folder(spark, "probe").path.rpartition("/")[0])
-    before = shared.match_count("millrace-*")
+def test_components_leave_only_their_result_in_scratch_space(spark, folder, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: folder)
     roots = connected_components(spark.range(20).selectExpr("id", "id + 1 AS next"))
-    assert shared.match_count("millrace-*") == before + 1
+    assert folder.match_count("millrace-*") == 1
     assert_rows(roots, [(node, 0) for node in range(1, 21)])

@@ -59,6 +59,14 @@ class Ranker:
 
         return strength(text)
 
+    def without_weakest(self, docs: DataFrame, share: float) -> DataFrame:
+        """The rows above the quantile `share` of all strengths in `docs`, with all their columns.
+
+        Tied and repeated rows stay or go together, and no rows give no rows.
+        """
+        ranking = Ranking.of(docs.select(self.strength().alias("strength")))
+        return docs.where(self.strength() >= ranking.quantile(share))
+
 
 def preferences_from_labels(
     labels: DataFrame, max_examples: int = 20_000, rivals: int = 4

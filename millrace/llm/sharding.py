@@ -79,6 +79,15 @@ def assign_shards(
     )
 
 
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Store rows from `assign_shards` in the new folder `path`, which gets a subfolder per shard.
+
+    The rows don't move again: a shard is several Parquet files, each in the order of its slots.
+    An empty shard has no subfolder, and a `path` that exists already is refused.
+    """
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
 def find_splitters(keys: DataFrame, shards: int, tolerance: float) -> tuple[list[Range], list[int]]:
     """The final histogram, and the index of the first range of each shard after the first."""
     ranges = _histogram(keys, [])

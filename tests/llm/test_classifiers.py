@@ -91,6 +91,12 @@ def test_preferences_teach_a_ranking_that_holds_for_new_texts(spark):
     cutoff = quality.Ranking.of(scored.where("doc_id BETWEEN 60 AND 119")).quantile(0.5)
     assert [n for n in range(60, 120) if strengths[n] >= cutoff] == list(range(60, 120, 2))
 
+    kept = ranker.without_weakest(docs.where("doc_id BETWEEN 60 AND 119"), 0.5)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(60, 120, 2))
+    assert_clashing_columns_kept(kept)
+    assert ranker.without_weakest(docs, 0).count() == docs.count()
+    assert ranker.without_weakest(docs.limit(0), 0.5).isEmpty()
+
 
 def test_strengths_are_recovered_from_noisy_preferences():
     random, truth = np.random.default_rng(0), np.array([2.0, -1.0])

@@ -5,6 +5,7 @@ from random import Random
 from hypothesis import given
 from hypothesis import strategies as st
 
+from millrace.llm import queries
 from millrace.llm.line_dedup import Overlap, without_common_blocks
 from millrace.llm.patience import common_blocks
 from tests.compare import assert_rows
@@ -21,6 +22,24 @@ def aligned(one, other):
     return [(a + n, b + n) for a, b, length in common_blocks(one, other) for n in range(length)]
 
 
+def removed_by_brute_force(texts, overlap):
+    """Try every pair of documents, which are lists of lines, and align them whole."""
+    every_line = {line for text in texts for line in text if line}
+    holders = {line: [n for n, text in enumerate(texts) if line in text] for line in every_line}
+    for doc_id, later in enumerate(texts):
+        size, removed = sum(map(len, later)), set()
+        for earlier_id, earlier in enumerate(texts[:doc_id]):
+            shared = {line for line in later if line and holders[line][0] == earlier_id}
+            rare = any(len(holders[line]) <= overlap.rare_documents for line in shared)
+            in_bulk = sum(map(len, shared)) >= min(overlap.bulk_chars, size / 2)
+            if rare or in_bulk or texts.index(later) == earlier_id:
+                for start, _, length in common_blocks(later, earlier):
+                    block = range(start, start + length)
+                    if sum(len(later[n]) for n in block) >= min(size, overlap.block_chars):
+                        removed.update(block)
+        yield doc_id, sorted(removed)
+
+
 @given(st.text("abcdef", max_size=14), st.text("abcdef", max_size=14))
 def test_an_alignment_pairs_equal_items_in_order(one, other):
     pairs = aligned(one, other)
@@ -80,6 +99,37 @@ def test_an_anthology_is_aligned_with_each_of_its_many_poems(spark):
     assert_rows(cut.select("doc_id", "text"), [*expected, (0, kept)])
 
 
+def test_patchworks_lose_the_lines_that_trying_every_pair_finds(spark):
+    random, texts = Random(2), []
+    notices = ["", "Menu", "All rights reserved by the owner of this page."]
+    for _ in range(120):
+        text = random.sample([*notices, *(prose(random, 2 + n % 8) for n in range(12))], 9)
+        for source in random.sample(texts, min(len(texts), random.randrange(3))):
+            length = random.choice([1, 2, 4, 9])
+            start, place = (random.randrange(10 - length) for _ in range(2))
+            text[place : place + length] = source[start : start + length]
+        texts.append(text)
+    overlap = Overlap(rare_documents=4, bulk_chars=90)
+    expected = list(removed_by_brute_force(texts, overlap))
+    assert 30 < sum(bool(removed) for _, removed in expected) < 100
+
+    cut = without_common_blocks(documents(spark, enumerate(map("\n".join, texts))), overlap)
+    assert_rows(cut.select("doc_id", "removed_lines"), expected)
+
+
+def test_the_query_removes_only_lines_that_an_earlier_document_has(spark, sample_tables):
+    cut = {row.doc_id: row for row in queries.deduplicated_lines(spark, sample_tables).collect()}
+    docs = spark.read.parquet(f"{sample_tables}/documents.parquet").sort("doc_id").collect()
+    assert len(cut) == len(docs) and any(row.n_removed_lines for row in cut.values())
+    seen = set()
+    for doc in docs:
+        lines, removed = (doc.text or "").split("\n"), cut[doc.doc_id].removed_lines
+        kept = (line for number, line in enumerate(lines) if number not in removed)
+        assert (cut[doc.doc_id].text or "") == "\n".join(kept)
+        assert {lines[number].strip() for number in removed} <= seen
+        seen.update(map(str.strip, lines))
+
+
 def test_odd_rows(spark):
     *untouched, (last_id, last_text, _) = odd_rows()
     cut = without_common_blocks(with_clashing_columns(documents(spark, odd_rows())))

@@ -5,11 +5,12 @@ from itertools import accumulate
 from math import exp, lgamma, log
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm.mixing import poisson_quantile, repetition_rates, replicate, with_shuffle_keys
-from millrace.llm.sharding import assign_shards, find_splitters
+from millrace.llm.sharding import assign_shards, find_splitters, write_shards
 from tests.compare import assert_rows, plan_of, rows_of
 from tests.llm.texts import (
     assert_clashing_columns_kept,
@@ -62,6 +63,15 @@ def test_odd_rows_are_all_placed(spark):
     assert_gapless(placed)
 
 
+def test_written_shards_give_back_every_row_in_slot_order(spark, tmp_path):
+    random, output = Random(1), tmp_path / "shards"
+    rows = [(n, prose(random, 300), "web") for n in range(400)] + odd_rows()
+    write_shards(assign_shards(documents(spark, rows), 3), str(output))
+    assert_rows(spark.read.parquet(str(output)).select("doc_id", "text", "source"), rows)
+    files = [pq.read_table(file)["slot"].to_pylist() for file in output.glob("shard=*/*.parquet")]
+    assert len(files) >= 3 and all(slots == sorted(slots) for slots in files)
+
+
 def test_poisson_counts_invert_the_distribution_at_any_rate(spark):
     cases = []
     for rate in (0.001, 0.7, 4.0, 120.0, 5000.0):

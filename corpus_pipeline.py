@@ -5,15 +5,19 @@ tables. All but the last return the columns that they were given, whatever those
 no rows give no rows.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.folder import Folder
 from millrace.llm import decontamination, mixing, queries, sharding, simhash
 from millrace.llm.corpus import stored_size, wrapped
 from millrace.llm.tables import read_table
-from millrace.scratch import store
+from millrace.scratch import scratch_scope, store
+from millrace.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +70,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = folder
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and leave nothing behind but the shards."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the shards")
+    given = parser.parse_args(arguments)
+    spark = build_session()
+    if Folder.at(spark, given.output).exists():
+        parser.error(f"{given.output} exists already")
+    with scratch_scope():
+        sharding.write_shards(run(spark, given.tables), given.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -59,8 +59,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert keys == sorted(set(keys))
 
 
-def test_the_pipeline_fills_sixteen_even_shards(spark, sample_tables):
-    sizes = dict(corpus_pipeline.run(spark, sample_tables).groupBy("shard").sum("size").collect())
+def test_the_pipeline_fills_sixteen_even_shards(spark, sample_tables, tmp_path):
+    output = str(tmp_path / "shards")
+    corpus_pipeline.main([sample_tables, output])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([sample_tables, output])
+    sizes = dict(spark.read.parquet(output).groupBy("shard").sum("size").collect())
     assert sorted(sizes) == list(range(16))
     assert max(sizes.values()) < 1.25 * min(sizes.values())
 

@@ -28,13 +28,11 @@ class Overlap:
     """When two documents are aligned, and which of their common blocks are deleted.
 
     A line is rare if at most `rare_documents` hold it, and one rare line makes a pair. Frequent
-    lines, such as notices, say little, and make a pair only in bulk: with `bulk_chars` characters
-    or half the document. That way even thousands of copies of one text are found. A block is
-    deleted if it has `block_chars` characters or is the whole document.
+    lines make a pair as soon as they could fill a block, or half the document. A block is deleted
+    if it has `block_chars` characters or is the whole document.
     """
 
     rare_documents: int = 100
-    bulk_chars: int = 200
     block_chars: int = 40
 
 
@@ -89,7 +87,7 @@ def overlapping_pairs(outlines: DataFrame, overlap: Overlap) -> DataFrame:
     shared = F.sum("chars")
     enough = (
         (F.min("holders") <= overlap.rare_documents)
-        | (shared >= overlap.bulk_chars)
+        | (shared >= overlap.block_chars)
         | (2 * shared >= F.col("size"))
     )
     return (

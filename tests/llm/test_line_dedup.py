@@ -2,6 +2,7 @@
 
 from random import Random
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -31,7 +32,7 @@ def removed_by_brute_force(texts, overlap):
         for earlier_id, earlier in enumerate(texts[:doc_id]):
             shared = {line for line in later if line and holders[line][0] == earlier_id}
             rare = any(len(holders[line]) <= overlap.rare_documents for line in shared)
-            in_bulk = sum(map(len, shared)) >= min(overlap.bulk_chars, size / 2)
+            in_bulk = sum(map(len, shared)) >= min(overlap.block_chars, size / 2)
             if rare or in_bulk or texts.index(later) == earlier_id:
                 for start, _, length in common_blocks(later, earlier):
                     block = range(start, start + length)
@@ -70,9 +71,9 @@ def test_blocks_go_from_later_documents_only(spark, settings):
         3: ("DGAB", "DG"),
         4: ("HsI", "HsI"),
         5: ("JCDKF", "JK"),
-        # N is in four documents, and so too frequent to make a pair.
-        6: ("LMN", "LMN"),
-        7: ("OPN", "OPN"),
+        # N is a block by itself, however many documents hold it.
+        6: ("LMN", "LM"),
+        7: ("OPN", "OP"),
         8: ("AB_CDsN", ""),
         9: ("QQ", "QQ"),
     }
@@ -83,11 +84,18 @@ def test_blocks_go_from_later_documents_only(spark, settings):
     before += [(n, "Hot.\nText.") for n in range(100, 400)]
     after += [(100, "Hot.\nText."), *((n, "") for n in range(101, 400))]
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        cut = without_common_blocks(documents(spark, before), Overlap(3, bulk_chars=90))
+        cut = without_common_blocks(documents(spark, before), Overlap(3))
         assert_rows(cut.select("doc_id", "text"), after)
         assert cut.where("doc_id = 5").first().removed_lines == [1, 2, 4]
 
 
+@pytest.mark.parametrize("holders", [50, 5000])
+def test_a_block_is_cut_however_many_documents_hold_it(spark, holders):
+    rows = [(n, f"{n:a<80}\n{'b' * 60}\n{n:c<80}") for n in range(holders)]
+    cut = without_common_blocks(documents(spark, rows)).select("doc_id", "removed_lines")
+    assert_rows(cut, [(n, [1] if n else []) for n in range(holders)])
+
+
 def test_an_anthology_is_aligned_with_each_of_its_many_poems(spark):
     random = Random(1)
     poems = [f"{prose(random, 9)} {n}\nRefrain.\n{prose(random, 9)}" for n in range(3000)]
@@ -109,9 +117,9 @@ def test_patchworks_lose_the_lines_that_trying_every_pair_finds(spark):
             start, place = (random.randrange(10 - length) for _ in range(2))
             text[place : place + length] = source[start : start + length]
         texts.append(text)
-    overlap = Overlap(rare_documents=4, bulk_chars=90)
+    overlap = Overlap(rare_documents=4)
     expected = list(removed_by_brute_force(texts, overlap))
-    assert 30 < sum(bool(removed) for _, removed in expected) < 100
+    assert sum(bool(removed) for _, removed in expected) == 100
 
     cut = without_common_blocks(documents(spark, enumerate(map("\n".join, texts))), overlap)
     assert_rows(cut.select("doc_id", "removed_lines"), expected)

@@ -1,38 +1,40 @@
 """Delete blocks of lines that a document has in common with an earlier one.
 
-Shared line hashes point each document to the earliest holders of its lines, so n copies make n - 1
-pairs and no more. Each pair is aligned by patience diff, and the aligned blocks go from the later
-document. Only hashes and lengths of lines take part until the texts are cut at the very end.
-
-A document is aligned only as far around the lines that make the pair as its partner is long, which
-no block through those lines can exceed. So an anthology of n poems costs n short alignments.
+Every block worth deleting is covered by shortest runs of lines that are worth deleting. The hashes
+of those runs point each document to their earliest holders, so n copies make n - 1 pairs. Each pair
+is aligned by patience diff, and the aligned blocks go from the later document. A run that is left,
+because it has moved or is repeated, is tried against its other holders until it goes or none
+remains. Only hashes and lengths of lines take part until the texts are cut at the very end.
+
+With an earliest holder, a document is aligned only as far around the runs that make the pair as its
+partner is long, which no block through those runs can exceed. So an anthology of n poems costs n
+short alignments.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.corpus import document_key, unwrapped, wrapped
+from millrace.llm.corpus import document_key, uniform, unwrapped, wrapped
 from millrace.llm.patience import common_blocks
 from millrace.operators.joins import Lookup
 from millrace.scratch import materialize, store
 
+# Each pass tries a run that is left against this many times more holders than the pass before.
+HOLDER_GROWTH = 32
+
+_BASE = 0x9E3779B97F4A7C15
 _REACH = "struct<first: int, last: int>"
 
 
 @dataclass(frozen=True)
 class Overlap:
-    """When two documents are aligned, and which of their common blocks are deleted.
-
-    A line is rare if at most `rare_documents` hold it, and one rare line makes a pair. Frequent
-    lines make a pair as soon as they could fill a block, or half the document. A block is deleted
-    if it has `block_chars` characters or is the whole document.
-    """
+    """An aligned block is deleted if it has `block_chars` characters or is the whole document."""
 
-    rare_documents: int = 100
     block_chars: int = 40
 
 
@@ -60,57 +62,170 @@ def without_common_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> Data
     )
 
 
-def overlapping_pairs(outlines: DataFrame, overlap: Overlap) -> DataFrame:
-    """The `key` of each document with that of every `earlier` one it is to be aligned with.
+def _deletions(docs: DataFrame, overlap: Overlap) -> DataFrame:
+    """The `key` of each document that loses lines, and the sorted numbers of those `removed`."""
+
+    def describe(line: Column) -> Column:
+        bare = F.btrim(line, F.lit(" \t\r"))
+        return F.struct(F.xxhash64(bare).alias("hash"), F.length(bare).alias("chars"))
+
+    def by_document(lines: DataFrame) -> DataFrame:
+        removed = F.sort_array(F.collect_set("number")).alias("removed")
+        return materialize(lines.groupBy("key").agg(removed))
+
+    outlines = materialize(
+        docs.where(F.isnotnull("doc_id") & F.isnotnull("text"))
+        .select(document_key().alias("key"), F.transform(_lines("text"), describe).alias("lines"))
+        .dropDuplicates(["key"])
+    )
+    shared = materialize(_shared_runs(outlines, overlap))
+    repeats = shared.where("is_block AND earliest.key.doc_id < key.doc_id")
+    deletions = by_document(_common_lines(_earliest_pairs(repeats), outlines, overlap))
+
+    left = repeats.select("key", "size", "count", "hash", "first", "last", "holders")
+    turns = range(HOLDER_GROWTH)
+    while not (left := materialize(_not_deleted(left, deletions))).isEmpty():
+        found = _common_lines(_further_pairs(left, shared, turns), outlines, overlap)
+        deletions = by_document(found.union(deletions.select("key", F.explode("removed"))))
+        left = left.where(F.col("holders") > turns.stop)
+        turns = range(turns.stop, turns.stop * HOLDER_GROWTH)
+    return deletions
+
+
+def _shared_runs(outlines: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each occurrence of a repeated run, with their number as `holders` and the `earliest` one."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, columns in _describe_runs(batch["lines"], overlap.block_chars):
+                yield pa.record_batch({"key": batch["key"].take(rows), **columns})
+
+    described = "size int, count int, first int, last int, hash bigint, is_block boolean"
+    schema = f"key {dict(outlines.dtypes)['key']}, {described}"
+    runs = materialize(outlines.mapInArrow(scan, schema))
+    holders = (
+        runs.groupBy("hash")
+        .agg(
+            F.count("*").alias("holders"),
+            F.bool_or("is_block").alias("sought"),
+            F.min(F.struct("key", "count", "first")).alias("earliest"),
+            F.min_by("last", F.struct("key", -F.col("last"))).alias("earliest_last"),
+        )
+        .where("sought AND holders > 1")
+        .drop("sought")
+    )
+    return Lookup(holders, "hash", may_broadcast=False).join(runs, "inner")
+
+
+def _describe_runs(outlines: pa.ListArray, block_chars: int) -> Iterator[tuple[np.ndarray, dict]]:
+    hashes, chars = (field.to_numpy() for field in outlines.flatten().flatten())
+    bounds = outlines.offsets.to_numpy() - outlines.offsets[0].as_py()
+    before = np.cumulative_sum(chars, dtype=np.int64, include_initial=True)
+    sizes, counts = np.diff(before[bounds]), np.diff(bounds)
+    owners = np.repeat(np.arange(len(counts)), counts)
+    bases = _BASE, pow(_BASE, -1, 1 << 64)
+    powers, inverses = (np.cumprod(np.full(len(chars), base, np.uint64)) for base in bases)
+    sums = np.cumulative_sum(hashes.view(np.uint64) * powers, include_initial=True)
+
+    for starts, ends in _run_spans(before, bounds, owners, block_chars):
+        rows = owners[starts]
+        # Blank lines around a short document's text can go with it, so its runs stand for them too.
+        is_short = sizes[rows] < block_chars
+        yield rows, {
+            "size": sizes[rows].astype(np.int32),
+            "count": counts[rows].astype(np.int32),
+            "first": np.where(is_short, 0, starts - bounds[rows]).astype(np.int32),
+            "last": np.where(is_short, counts[rows], ends - bounds[rows]).astype(np.int32) - 1,
+            "hash": ((sums[ends] - sums[starts]) * inverses[starts]).view(np.int64),
+            "is_block": before[ends] - before[starts] >= np.minimum(sizes[rows], block_chars),
+        }
+
+
+def _run_spans(
+    before: np.ndarray, bounds: np.ndarray, owners: np.ndarray, block_chars: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Where runs start and end, given the characters `before` each line and documents' `bounds`."""
+    lines, needed = np.arange(len(owners)), max(block_chars, 1)
+    # The shortest run from each line and up to each line, and the whole text for exact copies.
+    forward = lines, np.searchsorted(before, before[:-1] + needed)
+    backward = np.searchsorted(before, before[1:] - needed, side="right") - 1, lines + 1
+    spans = [
+        np.stack(forward)[:, forward[1] <= bounds[owners + 1]],
+        np.stack(backward)[:, backward[0] >= bounds[owners]],
+        np.stack([bounds[:-1], bounds[1:]])[:, np.diff(before[bounds]) > 0],
+    ]
+    starts, ends = np.hstack(spans)
+    yield np.divmod(np.unique(starts * len(before) + ends), len(before))
+
+    # Any shorter run may be the whole text of a later document.
+    filled = np.flatnonzero(np.diff(before))
+    for step in range(len(filled)):
+        starts, ends = filled[: len(filled) - step], filled[step:] + 1
+        fits = (before[ends] - before[starts] < needed) & (owners[starts] == owners[ends - 1])
+        if not fits.any():
+            break
+        yield starts[fits], ends[fits]
+
+
+def _earliest_pairs(repeats: DataFrame) -> DataFrame:
+    """The `key` of each document with that of every `earlier` one that held a run of it first.
 
     `reach` and `earlier_reach` are the `first` and `last` line of each that are worth aligning, and
     `size` is the later document's number of characters.
     """
-    size = F.aggregate("lines.chars", F.lit(0), lambda total, chars: total + chars)
-    # The whole text counts as one more line, which pairs exact copies whatever their lines are.
-    whole = F.struct(F.xxhash64("lines").alias("hash"), F.col("size").alias("chars"))
-    held = materialize(
-        outlines.withColumns({"size": size, "count": F.size("lines")})
-        .select("key", "size", "count", F.posexplode(F.array_append("lines", whole)))
-        .where("col.chars > 0")
-        .groupBy("key", "size", "count", "col.hash", "col.chars")
-        .agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
-    )
-    earliest = F.min(F.struct("key", "count", "first", "last")).alias("earliest")
-    holders = held.groupBy("hash").agg(F.count("*").alias("holders"), earliest)
 
-    def reach(side: str, other_count: str) -> Column:
-        first, last = F.min(f"{side}first"), F.max(f"{side}last")
+    def reach(first: str, last: str, other_count: str) -> Column:
         margin = F.max(other_count)
-        return F.struct(F.greatest(first - margin, F.lit(0)), last + margin).cast(_REACH)
+        start = F.greatest(F.min(first) - margin, F.lit(0))
+        return F.struct(start, F.max(last) + margin).cast(_REACH)
 
-    shared = F.sum("chars")
-    enough = (
-        (F.min("holders") <= overlap.rare_documents)
-        | (shared >= overlap.block_chars)
-        | (2 * shared >= F.col("size"))
+    return repeats.groupBy("key", "size", F.col("earliest.key").alias("earlier")).agg(
+        reach("first", "last", "earliest.count").alias("reach"),
+        reach("earliest.first", "earliest_last", "count").alias("earlier_reach"),
     )
+
+
+def _not_deleted(runs: DataFrame, deletions: DataFrame) -> DataFrame:
+    """The `runs` of which some line is still there."""
+    removed = deletions.select("key", F.posexplode("removed"))
+    # In a sorted list, consecutive numbers all differ from their places by the same amount.
+    stretches = removed.select("key", "col", F.col("col") - F.col("pos"))
+    first, last = (stretches.toDF("key", end, "stretch").hint("merge") for end in ("first", "last"))
     return (
-        Lookup(holders.where("holders > 1"), "hash", may_broadcast=False)
-        .join(held, "inner")
-        .where(F.col("earliest.key.doc_id") < F.col("key.doc_id"))
-        .groupBy("key", "size", F.col("earliest.key").alias("earlier"))
-        .agg(
-            enough.alias("enough"),
-            reach("", "earliest.count").alias("reach"),
-            reach("earliest.", "count").alias("earlier_reach"),
-        )
-        .where("enough")
-        .drop("enough")
+        runs.join(first, ["key", "first"], "left")
+        .join(last, ["key", "last", "stretch"], "left_anti")
+        .drop("stretch")
     )
 
 
-def _deletions(docs: DataFrame, overlap: Overlap) -> DataFrame:
-    """The `key` of each document that loses lines, and the sorted numbers of those `removed`."""
+def _further_pairs(left: DataFrame, shared: DataFrame, turns: range) -> DataFrame:
+    """Pairs of whole documents, from the runs `left` and their holders that have one of `turns`.
+
+    Every holder of a run draws a turn below their number, which spares sorting them in one task.
+    """
+
+    def whole(name: str) -> Column:
+        return F.struct(F.lit(0), F.col("count") - 1).cast(_REACH).alias(name)
+
+    turn = F.floor(uniform("key") * F.col("holders"))
+    holders = (
+        shared.where(turn.between(turns.start, turns.stop - 1))
+        .join(left.select("hash").distinct(), "hash", "left_semi")
+        .select("hash", F.col("key").alias("earlier"), whole("earlier_reach"))
+        .distinct()
+    )
+    seekers = left.select("hash", "key", "size", whole("reach")).distinct()
+    return (
+        Lookup(holders, "hash", may_broadcast=False)
+        .join(seekers, "inner", keys_from=left)
+        .where("earlier.doc_id < key.doc_id")
+        .drop("hash")
+        .distinct()
+    )
 
-    def describe(line: Column) -> Column:
-        bare = F.btrim(line, F.lit(" \t\r"))
-        return F.struct(F.xxhash64(bare).alias("hash"), F.length(bare).alias("chars"))
+
+def _common_lines(pairs: DataFrame, outlines: DataFrame, overlap: Overlap) -> DataFrame:
+    """The `key` and `number` of each line that the later document of one of the `pairs` loses."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,12 +234,7 @@ def _deletions(docs: DataFrame, overlap: Overlap) -> DataFrame:
             numbers = pa.array(map(_aligned_lines, *sides, needed), pa.list_(pa.int32()))
             yield batch.select(["key", "reach"]).append_column("numbers", numbers)
 
-    outlines = materialize(
-        docs.where(F.isnotnull("doc_id") & F.isnotnull("text"))
-        .select(document_key().alias("key"), F.transform(_lines("text"), describe).alias("lines"))
-        .dropDuplicates(["key"])
-    )
-    pairs = materialize(overlapping_pairs(outlines, overlap))
+    pairs = materialize(pairs)
     as_earlier = outlines.toDF("earlier", "earlier_lines")
     needed = as_earlier.join(pairs.select("earlier").distinct(), "earlier", "left_semi")
     with_later = pairs.join(outlines, "key").withColumn("lines", _within("lines", "reach"))
@@ -134,8 +244,7 @@ def _deletions(docs: DataFrame, overlap: Overlap) -> DataFrame:
         .withColumn("earlier_lines", _within("earlier_lines", "earlier_reach"))
         .mapInArrow(align, f"key {dict(pairs.dtypes)['key']}, reach {_REACH}, numbers array<int>")
         .select("key", "reach.first", F.explode("numbers").alias("number"))
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.col("first") + F.col("number"))).alias("removed"))
+        .select("key", (F.col("first") + F.col("number")).alias("number"))
     )
 
 

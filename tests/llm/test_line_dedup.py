@@ -25,19 +25,13 @@ def aligned(one, other):
 
 def removed_by_brute_force(texts, overlap):
     """Try every pair of documents, which are lists of lines, and align them whole."""
-    every_line = {line for text in texts for line in text if line}
-    holders = {line: [n for n, text in enumerate(texts) if line in text] for line in every_line}
     for doc_id, later in enumerate(texts):
         size, removed = sum(map(len, later)), set()
-        for earlier_id, earlier in enumerate(texts[:doc_id]):
-            shared = {line for line in later if line and holders[line][0] == earlier_id}
-            rare = any(len(holders[line]) <= overlap.rare_documents for line in shared)
-            in_bulk = sum(map(len, shared)) >= min(overlap.block_chars, size / 2)
-            if rare or in_bulk or texts.index(later) == earlier_id:
-                for start, _, length in common_blocks(later, earlier):
-                    block = range(start, start + length)
-                    if sum(len(later[n]) for n in block) >= min(size, overlap.block_chars):
-                        removed.update(block)
+        for earlier in texts[:doc_id]:
+            for start, _, length in common_blocks(later, earlier):
+                block = range(start, start + length)
+                if sum(len(later[n]) for n in block) >= min(size, overlap.block_chars) > 0:
+                    removed.update(block)
         yield doc_id, sorted(removed)
 
 
@@ -84,7 +78,7 @@ def test_blocks_go_from_later_documents_only(spark, settings):
     before += [(n, "Hot.\nText.") for n in range(100, 400)]
     after += [(100, "Hot.\nText."), *((n, "") for n in range(101, 400))]
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        cut = without_common_blocks(documents(spark, before), Overlap(3))
+        cut = without_common_blocks(documents(spark, before))
         assert_rows(cut.select("doc_id", "text"), after)
         assert cut.where("doc_id = 5").first().removed_lines == [1, 2, 4]
 
@@ -96,6 +90,34 @@ def test_a_block_is_cut_however_many_documents_hold_it(spark, holders):
     assert_rows(cut, [(n, [1] if n else []) for n in range(holders)])
 
 
+def test_a_block_goes_although_its_lines_first_occur_apart(spark):
+    a, b, x, y = "a" * 150, "b" * 150, "x" * 30, "y" * 30
+    rows = [(0, a), *((n, f"{n:c<200}\n{a}\n{b}\n{n:d<200}") for n in range(1, 501))]
+    rows += [(601, x), (602, y), (603, f"{x}\n{y}\nOne."), (604, f"Two.\n{x}\n{y}")]
+    expected = {1: [1], 604: [1, 2]} | {n: [1, 2] for n in range(2, 501)}
+    cut = without_common_blocks(documents(spark, rows)).select("doc_id", "removed_lines")
+    assert_rows(cut, [(n, expected.get(n, [])) for n, _ in rows])
+
+
+def test_a_moved_block_goes_if_just_one_of_its_many_holders_has_it_in_place(spark):
+    a, b, c = (letter * 45 for letter in "abc")
+    rows = [(n, f"{a}\n{b}\n{c}\n{n}") for n in range(200)]
+    rows += [(n, f"{c}\n{n}\n{a}\n{b}") for n in (200, 201)]
+    expected = [(0, []), *((n, [0, 1, 2]) for n in range(1, 200)), (200, [2, 3]), (201, [0, 2, 3])]
+    cut = without_common_blocks(documents(spark, rows))
+    assert_rows(cut.select("doc_id", "removed_lines"), expected)
+
+
+def test_shuffles_of_few_lines_lose_what_trying_every_pair_finds(spark):
+    random = Random(3)
+    sizes = [0, 0, 0, 2, 3, 5, 9, 14, 21, 30, 45]
+    lines = [letter * size for letter, size in zip("abcdefghijk", sizes)]
+    texts = [random.choices(lines, k=6) for _ in range(400)]
+    cut = without_common_blocks(documents(spark, enumerate(map("\n".join, texts))))
+    expected = list(removed_by_brute_force(texts, Overlap()))
+    assert_rows(cut.select("doc_id", "removed_lines"), expected)
+
+
 def test_an_anthology_is_aligned_with_each_of_its_many_poems(spark):
     random = Random(1)
     poems = [f"{prose(random, 9)} {n}\nRefrain.\n{prose(random, 9)}" for n in range(3000)]
@@ -117,9 +139,9 @@ def test_patchworks_lose_the_lines_that_trying_every_pair_finds(spark):
             start, place = (random.randrange(10 - length) for _ in range(2))
             text[place : place + length] = source[start : start + length]
         texts.append(text)
-    overlap = Overlap(rare_documents=4)
+    overlap = Overlap()
     expected = list(removed_by_brute_force(texts, overlap))
-    assert sum(bool(removed) for _, removed in expected) == 100
+    assert sum(bool(removed) for _, removed in expected) == 101
 
     cut = without_common_blocks(documents(spark, enumerate(map("\n".join, texts))), overlap)
     assert_rows(cut.select("doc_id", "removed_lines"), expected)

@@ -9,6 +9,8 @@ joined, and each hit is verified against the words around it.
 A Bloom filter of the benchmark's seeds keeps nearly all of the corpus's seeds out of the shuffle.
 """
 
+import warnings
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -36,8 +38,8 @@ def _ones(mask: str) -> list[int]:
 class SeedScheme:
     """What counts as an overlap, and masks that are sure to find every one.
 
-    An item with fewer words than `window` must occur whole and without substitutions. One that is
-    shorter than every mask is too short to prove anything, and is ignored.
+    An item with fewer words than `window` must occur whole, with one substitution at most. Items
+    that are shorter than every mask are too short to prove anything; a warning gives their number.
     """
 
     window: int = 13
@@ -54,10 +56,24 @@ class SeedScheme:
             if not any(used.isdisjoint(swapped) for used in placements):
                 raise ValueError(f"no mask avoids substitutions at the positions {swapped}")
 
+    @property
+    def min_words(self) -> int:
+        """The length of the shortest item that is searched for."""
+        return min(map(len, self.masks))
+
     @property
     def reach(self) -> int:
         """How many words before a seed a window that holds it can start."""
-        return self.window - min(map(len, self.masks))
+        windows = range(self.min_words, self.window + 1)
+        return max(words - len(mask) for words in windows for mask in self.masks_for(words))
+
+    def masks_for(self, words: int) -> tuple[str, ...]:
+        """The masks that are sure to find an item of so many `words`."""
+        if words >= self.window:
+            return self.masks
+        # A substitution in the middle third fits the gap, and any other lies beside the mask.
+        third = "1" * ((words - 1) // 3)
+        return (f"{third}0{third}" if third else "1",)
 
 
 def contamination(
@@ -87,15 +103,19 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme) -> Look
     """One row for the `key` of each contaminated document."""
 
     def build() -> DataFrame:
+        items = benchmark.select(F.col("item_id").alias("key"), "text")
+        masks = _needed_masks(items, scheme)
         # Items that share their wording, such as a prompt's template, are verified only once.
         tested = Lookup(
-            _seeds(benchmark.select(F.col("item_id").alias("key"), "text"), scheme, _every_seed)
+            _seeds(items, scheme, masks, _every_seed)
             .groupBy("seed", F.col("context").alias("item_context"), "window")
             .agg(F.min("key").alias("item_id")),
             "seed",
         )
         texts = docs.select(document_key().alias("key"), "text")
-        likely = materialize(_seeds(texts, scheme, _bloom_filter(tested.rows)).drop("window"))
+        in_any_text = dict.fromkeys(masks, list(range(scheme.window + 1)))
+        seeds = _seeds(texts, scheme, in_any_text, _bloom_filter(tested.rows))
+        likely = materialize(seeds.drop("window"))
         hits = tested.join(likely, "inner").withColumn("starts", _verified_starts(scheme))
         origin = F.col("position") - scheme.reach
         return (
@@ -111,9 +131,31 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme) -> Look
     return Lookup(store(docs.sparkSession, build).rows, "key")
 
 
+def _needed_masks(items: DataFrame, scheme: SeedScheme) -> dict[str, list[int]]:
+    """The masks for these `items`, each with the windows it serves. Warns of items too short."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in read_words(batch["text"]):
+                yield pa.record_batch({"words": np.minimum(words.counts, scheme.window)})
+
+    lengths = items.mapInArrow(measure, "words bigint").groupBy("words").count().collect()
+    if too_short := sum(count for words, count in lengths if words < scheme.min_words):
+        warnings.warn(
+            f"benchmark items not searched for, being under {scheme.min_words} words: {too_short}",
+            stacklevel=2,
+        )
+    masks = defaultdict(list)
+    for window in {scheme.window, *(words for words, _ in lengths if words >= scheme.min_words)}:
+        for mask in scheme.masks_for(window):
+            masks[mask].append(window)
+    return dict(masks)
+
+
 def _verified_starts(scheme: SeedScheme) -> Column:
     """The places in a hit's two contexts at which a window with few enough substitutions starts."""
-    allowed = F.when(F.col("window") == scheme.window, scheme.substitutions).otherwise(0)
+    is_full = F.col("window") == scheme.window
+    allowed = F.when(is_full, scheme.substitutions).otherwise(min(scheme.substitutions, 1))
 
     def matches(start: Column) -> Column:
         ours, theirs = (F.slice(side, start + 1, "window") for side in ("context", "item_context"))
@@ -125,14 +167,17 @@ def _verified_starts(scheme: SeedScheme) -> Column:
 
 
 def _seeds(
-    texts: DataFrame, scheme: SeedScheme, select: Callable[[np.ndarray], np.ndarray]
+    texts: DataFrame,
+    scheme: SeedScheme,
+    masks: dict[str, list[int]],
+    select: Callable[[np.ndarray], np.ndarray],
 ) -> DataFrame:
     """The seeds that `select` picks by index, with their text's `key` and the words nearby."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in read_words(batch["text"]):
-                rows, columns = _describe_seeds(words, scheme, select)
+                rows, columns = _describe_seeds(words, scheme, masks, select)
                 if len(rows):
                     yield pa.record_batch({"key": batch["key"].take(rows), **columns})
 
@@ -141,16 +186,20 @@ def _seeds(
 
 
 def _describe_seeds(
-    words: Words, scheme: SeedScheme, select: Callable[[np.ndarray], np.ndarray]
+    words: Words,
+    scheme: SeedScheme,
+    masks: dict[str, list[int]],
+    select: Callable[[np.ndarray], np.ndarray],
 ) -> tuple[np.ndarray, dict]:
-    ends = np.cumsum(words.counts)
+    ends, windows = np.cumsum(words.counts), np.minimum(words.counts, scheme.window)
     found = []
-    for mask in scheme.masks:
+    for mask, served in masks.items():
         hashes = _masked_hashes(words.hashes, mask)
         places = select(hashes)
         owners = np.searchsorted(ends, places, side="right")
         in_one_text = places + len(mask) <= ends[owners]
-        found.append(np.stack([hashes[places], places, owners])[:, in_one_text])
+        wanted = in_one_text & np.isin(windows[owners], served)
+        found.append(np.stack([hashes[places], places, owners])[:, wanted])
     seeds, places, owners = np.hstack(found)
 
     begins = (ends - words.counts)[owners]
@@ -161,7 +210,7 @@ def _describe_seeds(
     return owners + words.first_row, {
         "seed": seeds,
         "position": places - begins,
-        "window": np.minimum(words.counts[owners], scheme.window).astype(np.int32),
+        "window": windows[owners].astype(np.int32),
         "context": pa.ListArray.from_arrays(offsets, pa.array(nearby, mask=outside.ravel())),
     }
 

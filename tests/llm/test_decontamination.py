@@ -1,6 +1,6 @@
 """Every overlap within the tolerance is found, and no other. The benchmark is made up."""
 
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import pytest
@@ -56,15 +56,31 @@ def test_chance_overlaps_equal_a_comparison_of_all_windows(spark, settings):
         assert_rows(contamination(docs, benchmark).select(EVIDENCE), expected)
 
 
+def test_one_substitution_anywhere_in_a_short_item_is_caught_and_two_are_not(spark):
+    items = {size: [f"i{size}w{n}" for n in range(size)] for size in range(7, 13)}
+    rows, expected = [], []
+    for (size, item), count, lead in product(items.items(), range(3), (0, 9)):
+        for swapped in combinations(range(size), count):
+            leak = ["x" if at in swapped else word for at, word in enumerate(item)]
+            evidence = (size, lead, lead + size - 1) if count <= 1 else (None,) * 3
+            expected.append((len(rows), count <= 1, *evidence))
+            rows.append((len(rows), " ".join(["pad"] * lead + leak + ["pad"] * lead)))
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], BENCHMARK)
+    assert_rows(contamination(documents(spark, rows), benchmark).select(EVIDENCE), expected)
+
+
 def test_short_items_text_ends_and_odd_rows(spark):
     short = "s1 s2 s3 s4 s5 s6 s7 s8"
     items = [(None, " ".join(ITEM)), (2, short), (3, "too short"), (4, None), (5, "")]
-    clean = [(1, " ".join(ITEM[:11])), (2, " ".join(ITEM[11:])), (3, short[:-1]), (4, "too short")]
+    clean = [(1, " ".join(ITEM[:11])), (2, " ".join(ITEM[11:])), (3, short[:-3]), (4, "too short")]
+    clean += [(6, short[1:-1])]
     leaks = [(None, short), (1, short), (1, short), (5, "pad " * 100_000 + " ".join(ITEM))]
+    leaks += [(3, short[:-1])]
     docs = with_clashing_columns(documents(spark, clean + leaks + odd_rows()))
     benchmark = spark.createDataFrame(items, BENCHMARK)
 
-    kept = without_contaminated(docs, benchmark)
+    with pytest.warns(UserWarning, match="under 7 words: 3$"):
+        kept = without_contaminated(docs, benchmark)
     assert_rows(kept.select("doc_id", "text"), clean + [row[:2] for row in odd_rows()])
     assert_clashing_columns_kept(kept)
     assert without_contaminated(docs, benchmark.limit(0)).count() == docs.count()

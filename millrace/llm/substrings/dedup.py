@@ -5,10 +5,10 @@ adjacent suffixes with a common prefix. Two exact steps keep the suffix array sm
 text enters once, and `screening` leaves out stretches that are certainly unique. The suffixes of
 the rest are sorted by `difference_cover`.
 
-In one sort every block sends to every range, which does not scale without end. So a very large
-corpus is dealt into families of windows that cannot match each other, and each gets a suffix array
-of its own, all in the same jobs. That cuts segments short and costs more per byte, but it leaves
-every task's load bounded and the result the same.
+In one sort every block sends to every range, which costs the square of the text's size. So the
+windows are dealt into `families` that cannot match each other, and each gets a suffix array of its
+own. Their number grows with the corpus and their size does not. A family that a frequent string
+makes too large for one task is spread over many blocks and sorted across them, to the same result.
 """
 
 from collections.abc import Iterator
@@ -23,20 +23,21 @@ from pyspark.sql import functions as F
 
 from millrace.llm.corpus import unwrapped, utf8, wrapped
 from millrace.llm.substrings import parcels
-from millrace.llm.substrings.difference_cover import find_first_holders
+from millrace.llm.substrings.difference_cover import find_first_holders, first_holders_within
+from millrace.llm.substrings.families import by_family, dealt_bytes
+from millrace.llm.substrings.sample_sort import least_by_rank
 from millrace.llm.substrings.screening import suspect_segments
 from millrace.llm.words import text_runs
 from millrace.operators.joins import Lookup
-from millrace.scratch import Stored, materialize, store
+from millrace.scratch import materialize, store
 from millrace.session import overridden
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
-LARGEST_SINGLE_SORT = 64 << 30
-BYTES_PER_FAMILY = 2 << 30
 BLOCKS_PER_TASK = 8
 # Suspects come at least in pairs, so a block typically sends under half of its suffixes.
 BLOCKS_PER_RANGE = 2
 
+_FOUND = "doc_id bigint, tag bigint, start bigint, end bigint"
 _BLOCK_ARRAYS = {"lengths": "size", "doc_ids": "doc_id", "tags": "tag", "starts": "start"}
 # Each sort ends in stored files, so its shuffle can go at once instead of when memory is collected.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -86,8 +87,7 @@ def _repeats(docs: DataFrame, min_bytes: int, block_bytes: int, families: int |
     texts = store(spark, lambda: _sized(distinct.withColumn("tag", F.xxhash64("digest"))))
     catalogue = materialize(texts.rows.drop("bytes"))
     size = _total_size(catalogue)
-    families = families or (1 if size <= LARGEST_SINGLE_SORT else ceil(size / BYTES_PER_FAMILY))
-    segments = store(spark, lambda: _sized(suspect_segments(texts.rows, size, min_bytes, families)))
+    segments = store(spark, lambda: _sized(suspect_segments(texts.rows, size, min_bytes))).rows
     texts.folder.remove()
     spans = _repeated_spans(segments, min_bytes, block_bytes, families)
     return (
@@ -97,12 +97,51 @@ def _repeats(docs: DataFrame, min_bytes: int, block_bytes: int, families: int |
     )
 
 
-def _repeated_spans(segments: Stored, min_bytes: int, block_bytes: int, families: int) -> DataFrame:
+def _repeated_spans(
+    segments: DataFrame, min_bytes: int, block_bytes: int, families: int | None
+) -> DataFrame:
     """Sort the segments' suffixes, and gather by text the `spans` that an earlier one holds."""
-    spark, text_bytes = segments.rows.sparkSession, _total_size(segments.rows)
+    spark, text_bytes = segments.sparkSession, _total_size(segments)
     if not text_bytes:
         return spark.createDataFrame([], f"doc_id bigint, tag bigint, spans {SPANS}")
 
+    def sort_family(family: pa.Table) -> pa.Table:
+        return pa.table(_spans_of(_sorted_family(family, min_bytes), min_bytes))
+
+    families = families or ceil(dealt_bytes(text_bytes, min_bytes) / block_bytes)
+    dealt = by_family(segments, min_bytes, families)
+    sizes = dealt.groupBy("family").agg(F.sum("size").alias("size"))
+    crowded = materialize(sizes.where(F.col("size") > BLOCKS_PER_RANGE * block_bytes))
+    # Each of these rows stands for several blocks of text, so they are few.
+    listed = F.broadcast(crowded.select("family"))
+    ordinary = dealt.join(listed, "family", "left_anti")
+    found = ordinary.groupBy("family").applyInArrow(sort_family, _FOUND)
+    if not crowded.isEmpty():
+        others = dealt.join(listed, "family", "left_semi")
+        found = found.union(_spans_across_blocks(others, crowded, min_bytes, block_bytes))
+    return _merged(found)
+
+
+def _sorted_family(segments: pa.Table, min_bytes: int) -> parcels.Arrays:
+    """A whole family as one block with its `first_holders`. Equal segments are sorted only once."""
+    block = {name: segments[column].to_numpy() for name, column in _BLOCK_ARRAYS.items()}
+    encoded = segments["bytes"].combine_chunks().dictionary_encode()
+    text, lengths = parcels.joined(encoded.dictionary, np.uint8)
+    copy_of, counts = encoded.indices.to_numpy(), lengths - min_bytes + 1
+    ids = least_by_rank(block["doc_ids"], copy_of)
+    holders = first_holders_within({"text": text, "lengths": lengths, "doc_ids": ids}, min_bytes)
+    windows = parcels.consecutive((np.cumsum(counts) - counts)[copy_of], counts[copy_of])
+    return block | {"first_holders": holders.take(windows)}
+
+
+def _spans_across_blocks(
+    dealt: DataFrame, sizes: DataFrame, min_bytes: int, block_bytes: int
+) -> DataFrame:
+    """The repeated spans in families of any size; `sizes` has a row for each of them."""
+    spark = dealt.sparkSession
+    text_bytes, largest = sizes.agg(F.sum("size"), F.max("size")).first()
+    segments = store(spark, lambda: dealt.withColumn("anchor", F.xxhash64("bytes")))
+
     def fill_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_block = TaskContext.get().partitionId() << 32
         for block_no, block in enumerate(_blocks(batches, block_bytes), first_block):
@@ -112,21 +151,14 @@ def _repeated_spans(segments: Stored, min_bytes: int, block_bytes: int, families
         for batch in batches:
             yield from (_spans_of(block, min_bytes) for *_, block in parcels.unpack(batch))
 
-    # Near copies meet in one block, which then sends their common suffixes only once.
+    # Equal segments meet in one block, which then sends their suffixes only once.
     tasks = ceil(text_bytes / block_bytes / BLOCKS_PER_TASK)
     order = ["family", "anchor", "doc_id", "start"]
     arranged = segments.rows.repartitionByRange(tasks, *order).sortWithinPartitions(order)
     blocks = store(spark, lambda: arranged.mapInArrow(fill_blocks, parcels.SCHEMA))
     segments.folder.remove()
-    so_far = Window.partitionBy("doc_id", "tag").orderBy("start")
-    return (
-        find_first_holders(blocks, text_bytes, families, min_bytes, BLOCKS_PER_RANGE * block_bytes)
-        .rows.mapInArrow(report, "doc_id bigint, tag bigint, start bigint, end bigint")
-        .withColumn("end", F.max("end").over(so_far))
-        .groupBy("doc_id", "tag")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-        .withColumn("spans", _merged(F.col("spans")))
-    )
+    done = find_first_holders(blocks, largest, min_bytes, BLOCKS_PER_RANGE * block_bytes)
+    return done.rows.mapInArrow(report, _FOUND)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[parcels.Arrays]:
@@ -168,17 +200,18 @@ def _spans_of(block: parcels.Arrays, min_bytes: int) -> pa.RecordBatch:
     return pa.record_batch(columns, ["doc_id", "tag", "start", "end"])
 
 
-def _merged(spans: Column) -> Column:
-    """Join the spans that touch or overlap. Their starts rise, and so do their ends."""
-
-    def follows_gap(span: Column, index: Column) -> Column:
-        return F.coalesce(F.get(spans, index - 1)["end"] < span["start"], F.lit(True))
-
-    def precedes_gap(span: Column, index: Column) -> Column:
-        return F.coalesce(span["end"] < F.get(spans, index + 1)["start"], F.lit(True))
-
-    starts, ends = F.filter(spans, follows_gap)["start"], F.filter(spans, precedes_gap)["end"]
-    return F.arrays_zip(starts, ends).cast(SPANS)
+def _merged(found: DataFrame) -> DataFrame:
+    """Each text's `spans` in order. Those that touch or overlap are joined before being listed."""
+    in_order = Window.partitionBy("doc_id", "tag").orderBy("start")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        found.withColumn("follows_gap", reach < F.col("start"))
+        .withColumn("gaps", F.count_if("follows_gap").over(in_order))
+        .groupBy("doc_id", "tag", "gaps")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy("doc_id", "tag")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).cast(SPANS).alias("spans"))
+    )
 
 
 def _bytes_outside(spans: Column) -> Column:

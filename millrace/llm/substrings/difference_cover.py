@@ -26,9 +26,8 @@ import numpy as np
 
 from millrace.llm.substrings.parcels import Arrays, take
 from millrace.llm.substrings.radix import dense_ranks, sort_records
-from millrace.llm.substrings.sample_sort import LEAST, SortStep, sample_sort
+from millrace.llm.substrings.sample_sort import LEAST, SortStep, sample_sort, sort_alone
 from millrace.scratch import Stored, store
-from millrace.session import shuffle_partitions
 
 # Suffixes are sorted directly to this depth or less.
 DIRECT_DEPTH = 4
@@ -41,24 +40,30 @@ _MEETINGS = {
 }
 
 
-def find_first_holders(
-    blocks: Stored, text_bytes: int, families: int, depth: int, range_size: int
-) -> Stored:
+def find_first_holders(blocks: Stored, family_bytes: int, depth: int, range_size: int) -> Stored:
     """Add `first_holders` to the blocks, whose earlier files are removed on the way.
 
     For each position with `depth` bytes left in its segment, that is the least document id among
     the adjacent suffixes that begin with the same bytes. A task sorts up to `range_size` suffixes.
+    The blocks' largest family has `family_bytes` of text.
     """
     spark = blocks.rows.sparkSession
     for level, step in sort_steps(Level(0, depth)):
-        symbols = ceil(text_bytes / families * (2 / 3) ** level.number)
-        ranges = ceil(max(symbols / range_size, shuffle_partitions(spark) / families))
+        symbols = ceil(family_bytes * (2 / 3) ** level.number)
+        ranges = ceil(symbols / range_size)
         sort = partial(sample_sort, blocks.rows, step, symbols, ranges)
         before, blocks = blocks, store(spark, sort)
         before.folder.remove()
     return blocks
 
 
+def first_holders_within(block: Arrays, depth: int) -> np.ndarray:
+    """The `first_holders` of a block that is a whole family, by the same sorts in one task."""
+    for _, step in sort_steps(Level(0, depth)):
+        block = sort_alone(block, step)
+    return block["first_holders"]
+
+
 @dataclass(frozen=True)
 class Level:
     """A string of the recursion, of which level 0 is the text, and the depth to sort it to."""
@@ -198,6 +203,6 @@ def _unsampled(values: np.ndarray, length: int) -> np.ndarray:
 
 
 def _spread(values: np.ndarray, present: np.ndarray) -> np.ndarray:
-    spread = np.zeros(len(present), np.uint64)
+    spread = np.zeros(len(present), values.dtype)
     spread[present] = values
     return spread

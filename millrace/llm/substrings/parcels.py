@@ -75,6 +75,28 @@ def concatenate(parts: list[Arrays]) -> Arrays:
     return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
 
+def consecutive(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each start, that many numbers from it upwards, all end to end."""
+    numbers = np.repeat(starts - (np.cumsum(counts) - counts), counts)
+    numbers += np.arange(len(numbers))
+    return numbers
+
+
+def byte_strings(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The array's memory, divided into strings that hold so many values each."""
+    offsets = pa.array(np.append(0, np.cumsum(counts)) * values.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(values.view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
+
+
+def joined(strings: pa.Array, kind: np.dtype | type) -> tuple[np.ndarray, np.ndarray]:
+    """Undo `byte_strings`: the values of one or more strings, and how many each holds."""
+    strings, size = strings.cast(pa.large_binary()), np.dtype(kind).itemsize
+    _, offsets, contents = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[strings.offset :][: len(strings) + 1]
+    return np.frombuffer(contents[bounds[0] : bounds[-1]], kind), np.diff(bounds) // size
+
+
 def changes(values: np.ndarray) -> np.ndarray:
     """Whether each value is the first or differs from the one before."""
     differs = np.ones(len(values), bool)

@@ -72,6 +72,17 @@ def sample_sort(blocks: DataFrame, step: SortStep, most_records: int, ranges: in
     )
 
 
+def sort_alone(block: Arrays, step: SortStep) -> Arrays:
+    """A block after `step`, if it is the only one of its family and so has no other to ask."""
+    records = step.records(block, 1)
+    ranks = step.rank(records)
+    if LEAST in records:
+        values = least_by_rank(records[LEAST], ranks).take(ranks)
+    else:
+        values = ranks.astype(np.uint32)
+    return {name: array for name, array in block.items() if step.keeps(name)} | {step.into: values}
+
+
 def _splitters(blocks: DataFrame, step: SortStep, share: float, ranges: int) -> Lookup:
     """For each family, records that divide its order into at most `ranges` even parts."""
 
@@ -107,7 +118,7 @@ def _requests(
     distinct = np.flatnonzero(holders >= 0)
     asked = take(records, holders[distinct])
     if LEAST in records:
-        asked[LEAST] = _least_by_rank(records[LEAST][: len(ranks)], ranks).take(distinct)
+        asked[LEAST] = least_by_rank(records[LEAST][: len(ranks)], ranks).take(distinct)
     addresses = (block["family"] << 32) + np.searchsorted(bounds, distinct, "right")
     yield from parcels.by_address(addresses, asked)
 
@@ -124,7 +135,7 @@ def _answers(step: SortStep, requests: pa.Table) -> pa.RecordBatch:
     del parts
     ranks = step.rank(records)
     if LEAST in records:
-        values = _least_by_rank(records[LEAST], ranks).take(ranks)
+        values = least_by_rank(records[LEAST], ranks).take(ranks)
     else:
         values = ranks.astype(np.uint64) | np.uint64(address % (1 << 32) << 32)
     answers = ({"answer": part} for part in np.split(values, ends[:-1]))
@@ -135,7 +146,8 @@ def _count(records: Arrays) -> int:
     return len(next(iter(records.values())))
 
 
-def _least_by_rank(values: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+def least_by_rank(values: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """For each rank from 0, the least of the values that have it."""
     least = np.full(ranks.max(initial=0) + 1, np.iinfo(values.dtype).max, values.dtype)
     np.minimum.at(least, ranks, values)
     return least

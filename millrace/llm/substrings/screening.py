@@ -4,6 +4,10 @@ The minimizer of a window is the least hash among its pieces of a fixed length (
 "Winnowing", 2003). Equal windows have equal minimizers, so a window whose minimizer no other
 document has is certainly unique. Neighbouring windows mostly share theirs, which makes this cheap.
 The screen never decides that something is a repeat; that is left to the suffix array.
+
+A task takes runs of windows a load at a time and sends them to the buckets of their minimizers,
+which send the shared ones back. What goes between a load and a bucket shrinks as the corpus grows,
+so it travels as one plain row, and all rows of a load or a bucket are made and opened at once.
 """
 
 from collections.abc import Iterator
@@ -11,16 +15,21 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from millrace.llm.substrings import parcels
-from millrace.llm.substrings.parcels import Arrays, changes, concatenate, take
+from millrace.llm.substrings.parcels import Arrays, byte_strings, changes, concatenate, joined, take
 from millrace.llm.substrings.radix import sort_records
 from millrace.llm.words import scramble, text_runs
 from millrace.scratch import materialize
 
-SEGMENTS = "family bigint, anchor bigint, start bigint, bytes binary, doc_id bigint, tag bigint"
-_STRETCH = "struct<start: bigint, end: bigint, family: bigint, anchor: bigint>"
+SEGMENTS = "start bigint, bytes binary, doc_id bigint, tag bigint"
+_STRETCH = "struct<start: bigint, end: bigint>"
+_BUNDLES = "bucket bigint, load bigint, runs binary, texts binary"
+# A `place` numbers the windows of a load. A text enters the load at one, with its window `start`.
+_RUN = np.dtype([("hash", "<u4"), ("place", "<u4"), ("count", "<u2")])
+_TEXT = np.dtype([("tag", "<i8"), ("place", "<i8"), ("start", "<i8")])
+_WINDOWS_PER_LOAD = 1 << 31
 
 # Bytes that are hashed at a time, and about how many minimizers a task holds at a time.
 CHUNK = 1 << 15
@@ -30,30 +39,22 @@ HANDFUL = 32
 WINDOWS_PER_SEGMENT = 1 << 16
 
 
-def suspect_segments(texts: DataFrame, text_bytes: int, window: int, families: int) -> DataFrame:
+def suspect_segments(texts: DataFrame, text_bytes: int, window: int) -> DataFrame:
     """Segments that hold every window of `window` bytes which two documents have in common.
 
-    `texts` has a `doc_id`, a `tag` that is passed on, and `bytes`. A segment's `anchor` is its
-    least minimizer, which near copies of it are likely to have too. Windows are dealt into
-    `families` by their minimizers, so equal ones lie in segments of the same `family`.
+    `texts` has `bytes`, their hash as `tag`, and a `doc_id` that is passed on. It must be stored,
+    so that a task that runs again makes the same loads.
     """
-    expected = 2 * text_bytes // (window - 8 * _words_per_piece(window) + 2) + 1
+    expected = expected_runs(text_bytes, window, _words_per_piece(window))
     buckets = ceil(expected / MINIMIZERS_PER_BUCKET)
-    # With this many bits, one minimizer in thousands seems shared by chance.
-    bits = min(expected.bit_length() + 12, 63)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs in _minimizer_runs(batches, window, bits):
-            yield parcels.pack(0, _deal_to_buckets(runs, buckets, bits))
+        first_load = TaskContext.get().partitionId() << 32
+        for load, runs in enumerate(_loads(batches, window), first_load):
+            yield from _deal_to_buckets(load, runs, buckets)
 
     def match(bucket: pa.Table) -> pa.Table:
-        runs = _shared_runs(_opened(bucket))
-        homes = scramble(runs["doc_id"].view(np.uint64)) % buckets
-        order = np.argsort(homes)
-        return pa.table(parcels.pack(0, parcels.by_address(homes[order], take(runs, order))))
-
-    def join_up(of_some_documents: pa.Table) -> pa.Table:
-        return _stretches(_opened(of_some_documents), families)
+        return bucket if bucket["bucket"][0].as_py() < 0 else pa.table(_shared_runs(bucket))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,19 +62,18 @@ def suspect_segments(texts: DataFrame, text_bytes: int, window: int, families: i
                 yield from _cut_segments(batch.slice(first, 256), window)
 
     shared = materialize(
-        texts.select("doc_id", "bytes")
-        .mapInArrow(deal, parcels.SCHEMA)
-        .groupBy("address")
-        .applyInArrow(match, parcels.SCHEMA)
-        .groupBy("address")
-        .applyInArrow(join_up, f"doc_id bigint, stretches array<{_STRETCH}>")
+        texts.select("tag", "bytes")
+        .mapInArrow(deal, _BUNDLES)
+        .groupBy("bucket")
+        .applyInArrow(match, _BUNDLES)
+        .groupBy("load")
+        .applyInArrow(_stretches, f"tag bigint, stretches array<{_STRETCH}>")
     )
-    return texts.join(shared, "doc_id").mapInArrow(cut, SEGMENTS)
+    return texts.join(shared, "tag").mapInArrow(cut, SEGMENTS)
 
 
-def minimizers(text: bytes, window: int) -> np.ndarray:
-    """The minimizer of each window of the text, over pieces of about two thirds its length."""
-    words = _words_per_piece(window)
+def minimizers(text: bytes, window: int, words: int) -> np.ndarray:
+    """The minimizer of each window of the text, over pieces of so many 8-byte `words`."""
     at_each_byte = np.ndarray(len(text) - 7, "<u8", text, strides=1)
     mixed = scramble(at_each_byte)
     hashes = mixed[8 * (words - 1) :].copy()
@@ -88,32 +88,14 @@ def minimizers(text: bytes, window: int) -> np.ndarray:
     return hashes
 
 
-def _words_per_piece(window: int) -> int:
-    return max(window // 12, 1)
-
-
-def _minimizer_runs(batches: Iterator[pa.RecordBatch], window: int, bits: int) -> Iterator[Arrays]:
-    """Runs of windows with one minimizer: its `hash`, the `doc_id`, their `start` and `count`."""
-    held, held_count = [], 0
-    for batch in batches:
-        doc_ids = batch["doc_id"].to_numpy()
-        for first_row, texts in text_runs(batch["bytes"], 8 * CHUNK):
-            for runs in _runs_of_texts(texts, doc_ids[first_row:], window, bits):
-                held.append(runs)
-                held_count += len(runs["hash"])
-                if held_count >= MINIMIZERS_PER_BUCKET:
-                    yield concatenate(held)
-                    held, held_count = [], 0
-    if held_count:
-        yield concatenate(held)
-
+def minimizer_runs(texts: list[bytes], window: int, words: int) -> Iterator[Arrays]:
+    """Runs of windows with one minimizer, in order and without gaps.
 
-def _runs_of_texts(
-    texts: list[bytes], doc_ids: np.ndarray, window: int, bits: int
-) -> Iterator[Arrays]:
-    joined, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
-    for offset in range(0, len(joined) - window + 1, CHUNK):
-        hashes = minimizers(joined[offset : offset + CHUNK + window - 1], window)
+    A run has the minimizer's `hash`, its text's index as `owner`, a `start` there and a `count`.
+    """
+    whole, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
+    for offset in range(0, len(whole) - window + 1, CHUNK):
+        hashes = minimizers(whole[offset : offset + CHUNK + window - 1], window, words)
         is_start = changes(hashes)
         is_start[bounds[(bounds >= offset) & (bounds < offset + len(hashes))] - offset] = True
         starts = np.flatnonzero(is_start) + offset
@@ -121,69 +103,107 @@ def _runs_of_texts(
         counts = np.diff(starts, append=offset + len(hashes))
         counts = np.minimum(counts, bounds[owners + 1] - window + 1 - starts)
         runs = {
-            "hash": scramble(hashes[starts - offset]) >> (64 - bits),
-            "doc_id": doc_ids[owners],
+            "hash": scramble(hashes[starts - offset]),
+            "owner": owners,
             "start": (starts - bounds[owners]).astype(np.int32),
             "count": counts.astype(np.uint16),
         }
         yield take(runs, np.flatnonzero(counts > 0))
 
 
-def _deal_to_buckets(runs: Arrays, buckets: int, bits: int) -> Iterator[tuple[int, Arrays]]:
-    """Send each run home to the bucket of its hash, unless that is frequent and plainly shared.
+def expected_runs(text_bytes: int, window: int, words: int) -> int:
+    """About how many `minimizer_runs` so much text has."""
+    return 2 * text_bytes // (window - 8 * words + 2) + 1
+
+
+def _words_per_piece(window: int) -> int:
+    return max(window // 12, 1)
+
+
+def _loads(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Arrays]:
+    """The `minimizer_runs` of all texts, a bounded number at a time, with the tag as `owner`."""
+    held, held_count, held_windows = [], 0, 0
+    for batch in batches:
+        tags = batch["tag"].to_numpy()
+        for first_row, texts in text_runs(batch["bytes"], 8 * CHUNK):
+            for runs in minimizer_runs(texts, window, _words_per_piece(window)):
+                held.append(runs | {"owner": tags[first_row:].take(runs["owner"])})
+                held_count += len(runs["hash"])
+                held_windows += int(runs["count"].sum())
+                if held_count >= MINIMIZERS_PER_BUCKET or held_windows >= _WINDOWS_PER_LOAD:
+                    yield concatenate(held)
+                    held, held_count, held_windows = [], 0, 0
+    if held_count:
+        yield concatenate(held)
+
+
+def _deal_to_buckets(load: int, runs: Arrays, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Send each run to the bucket of its hash, unless that is shared or frequent within the load.
 
-    Only one handful of such runs goes home, and the others are spread over all buckets. Two runs
-    from different documents go along with each handful, as proof that the hash is shared.
+    Such runs are suspects already, so only one of each hash goes, for other loads to meet. They
+    come straight back with the load's list of texts, by a negative bucket of their own.
     """
-    order, differs = sort_records([runs["hash"]], [])
-    firsts = np.flatnonzero(differs)
-    sizes = np.diff(firsts, append=len(order))
-    picks, salts = [order], [np.zeros(len(order), np.int64)]
-    for first, size in zip(firsts[sizes > HANDFUL], sizes[sizes > HANDFUL]):
-        holders = runs["doc_id"][order[first : first + size]]
-        if holders.min() < holders.max():
-            witnesses = order[[first + holders.argmin(), first + holders.argmax()]]
-            salts[0][first : first + size] = np.arange(size) // HANDFUL
-            salts.append(np.arange(2 * ceil(size / HANDFUL)) // 2)
-            picks.append(np.resize(witnesses, len(salts[-1])))
-    picked, stride = np.concatenate(picks), 1 + int(runs["doc_id"][0]) % buckets
-    homes = (runs["hash"][picked] // ((1 << bits) // buckets + 1)).view(np.int64)
-    addresses = (homes + stride * np.concatenate(salts)) % buckets
-    order = np.argsort(addresses, kind="stable")
-    return parcels.by_address(addresses[order], take(runs, picked[order]))
-
-
-def _shared_runs(runs: Arrays) -> Arrays:
-    """The runs whose hash another document has too."""
-    order, differs = sort_records([runs["hash"]], [])
-    hash_numbers, is_shared = np.cumsum(differs), np.zeros(len(order) + 1, bool)
-    is_shared[hash_numbers[changes(runs["doc_id"][order]) & ~differs]] = True
-    return take(runs, order[is_shared[hash_numbers]])
-
-
-def _stretches(runs: Arrays, families: int) -> pa.Table:
-    """Join each document's adjacent runs of one family into stretches of windows."""
-    doc_ids, owners = np.unique(runs["doc_id"], return_inverse=True)
-    hashes = runs["hash"].view(np.int64)
-    lanes = np.unique(owners * families + hashes % families, return_inverse=True)[1]
-    places = (lanes << 32) + runs["start"]
-    order = np.argsort(places)
-    ends = np.maximum.accumulate((places + runs["count"])[order])
-    firsts = np.flatnonzero(np.append(True, places[order][1:] > ends[:-1]))
-    anchors = np.minimum.reduceat(hashes[order], firsts)
-    fields = {
-        "start": places[order[firsts]] % (1 << 32),
-        "end": np.maximum.reduceat(ends, firsts) % (1 << 32),
-        "family": anchors % families,
-        "anchor": anchors,
-    }
-    stretches = pa.record_batch(fields).to_struct_array()
-    offsets = np.searchsorted(owners[order[firsts]], np.arange(len(doc_ids) + 1))
-    return pa.table({"doc_id": doc_ids, "stretches": pa.ListArray.from_arrays(offsets, stretches)})
-
-
-def _opened(group: pa.Table) -> Arrays:
-    return concatenate([arrays for *_, arrays in parcels.unpack(group)])
+    hashes = runs["hash"].astype(np.uint32)
+    homes = ((runs["hash"] >> 32) * buckets >> 32).astype(np.uint32)
+    places = np.cumsum(runs["count"], dtype=np.uint32) - runs["count"]
+    records = _records(_RUN, hashes, places, runs["count"])
+    opens_text = np.append(True, runs["start"][1:] == 0)
+
+    order, differs = sort_records([homes, hashes], [])
+    sizes = np.diff(np.flatnonzero(differs), append=len(order))
+    is_suspect = _is_shared(np.cumsum(opens_text, dtype=np.int32).take(order), differs)
+    is_suspect |= np.repeat(sizes > HANDFUL, sizes)
+    sent = order[differs | ~is_suspect]
+    yield _bundles(homes.take(sent), load, records.take(sent))
+
+    texts = _records(_TEXT, *(each[opens_text] for each in (runs["owner"], places, runs["start"])))
+    remains = {"runs": records.take(order[is_suspect]).tobytes(), "texts": texts.tobytes()}
+    yield pa.RecordBatch.from_pylist([{"bucket": -1 - load, "load": load, **remains}])
+
+
+def _shared_runs(bucket: pa.Table) -> pa.RecordBatch:
+    """The runs whose hash another load has too."""
+    runs, counts = joined(bucket["runs"].combine_chunks(), _RUN)
+    loads = np.repeat(bucket["load"].to_numpy(), counts)
+    order, differs = sort_records([runs["hash"].copy()], [])
+    shared = np.sort(order[_is_shared(loads.take(order), differs)])
+    return _bundles(bucket["bucket"][0].as_py(), loads.take(shared), runs.take(shared))
+
+
+def _is_shared(holders: np.ndarray, differs: np.ndarray) -> np.ndarray:
+    """For runs in the order of their hashes, whether that hash has more than one holder."""
+    hash_numbers, is_shared = np.cumsum(differs), np.zeros(len(holders) + 1, bool)
+    is_shared[hash_numbers[changes(holders) & ~differs]] = True
+    return is_shared.take(hash_numbers)
+
+
+def _stretches(load: pa.Table) -> pa.Table:
+    """Join the adjacent suspect runs of each text of a load into stretches of windows."""
+    runs, _ = joined(load["runs"].combine_chunks(), _RUN)
+    texts, _ = joined(load["texts"].drop_null().combine_chunks(), _TEXT)
+    runs = runs.take(sort_records([runs["place"].copy()], [])[0])
+    starts = runs["place"].astype(np.int64)
+    owners = np.searchsorted(texts["place"], starts, side="right") - 1
+    starts += (texts["start"] - texts["place"])[owners]
+    ends = starts + runs["count"]
+    is_first = changes(owners) | (starts > np.roll(ends, 1))
+    stretches = pa.record_batch({"start": starts[is_first], "end": ends[np.roll(is_first, -1)]})
+    owners, firsts = np.unique(owners[is_first], return_index=True)
+    lists = pa.ListArray.from_arrays(np.append(firsts, len(stretches)), stretches.to_struct_array())
+    return pa.table({"tag": texts["tag"][owners], "stretches": lists})
+
+
+def _records(kind: np.dtype, *fields: np.ndarray) -> np.ndarray:
+    return np.asarray(np.rec.fromarrays(fields, kind))
+
+
+def _bundles(bucket: np.ndarray | int, load: np.ndarray | int, runs: np.ndarray) -> pa.RecordBatch:
+    """A row for each pair of a bucket and a load, whose runs must lie together."""
+    buckets, loads = np.broadcast_arrays(np.int64(bucket), np.int64(load))
+    firsts = np.flatnonzero(changes(buckets) | changes(loads))
+    bundled = byte_strings(runs, np.diff(firsts, append=len(runs)))
+    columns = [buckets[firsts], loads[firsts], bundled, pa.nulls(len(firsts), pa.binary())]
+    return pa.record_batch(columns, ["bucket", "load", "runs", "texts"])
 
 
 def _cut_segments(texts: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
@@ -192,13 +212,13 @@ def _cut_segments(texts: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch
     rows = np.repeat(np.arange(len(texts)), stretches.value_lengths().to_numpy()).tolist()
     fields = (field.to_numpy().tolist() for field in stretches.flatten().flatten())
     segments = [
-        (row, *labels, cut, contents[row][cut : min(cut + WINDOWS_PER_SEGMENT, end) + window - 1])
-        for row, start, end, *labels in zip(rows, *fields)
-        # Different texts with one id get each other's stretches, which may lie beyond their ends.
+        (row, cut, contents[row][cut : min(cut + WINDOWS_PER_SEGMENT, end) + window - 1])
+        for row, start, end in zip(rows, *fields)
+        # Different texts with one tag get each other's stretches, which may lie beyond their ends.
         for cut in range(start, min(end, len(contents[row]) - window + 1), WINDOWS_PER_SEGMENT)
     ]
     if segments:
         owners, *columns = map(pa.array, zip(*segments))
-        named = dict(zip(["family", "anchor", "start", "bytes"], columns))
+        named = dict(zip(["start", "bytes"], columns))
         origins = {name: texts[name].take(owners) for name in ("doc_id", "tag")}
         yield pa.record_batch(named | origins)

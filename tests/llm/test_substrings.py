@@ -7,11 +7,13 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
+from pyspark.sql import GroupedData
 
 from millrace.llm import queries
-from millrace.llm.substrings import parcels
+from millrace.llm.substrings import parcels, screening
 from millrace.llm.substrings.dedup import without_repeated_strings
-from millrace.llm.substrings.difference_cover import Level, sort_steps
+from millrace.llm.substrings.difference_cover import Level, first_holders_within, sort_steps
 from millrace.llm.substrings.sample_sort import sample_sort
 from tests.compare import assert_rows
 from tests.llm.texts import (
@@ -89,6 +91,76 @@ def test_a_refrain_of_one_document_is_found_in_another_tasks_document(spark, set
     assert_like_brute_force(result.where("doc_id < 6"), rows[:-1], 50)
 
 
+@pytest.fixture
+def group_sizes(spark, monkeypatch):
+    """Gathers how many rows each group has that a shuffle hands to a Python function."""
+    sizes = spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+    apply_in_arrow = GroupedData.applyInArrow
+
+    def counting(groups, function, schema):
+        def counted(group):
+            sizes.add([len(group)])
+            return function(group)
+
+        return apply_in_arrow(groups, counted, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counting)
+    return sizes
+
+
+def test_shuffled_rows_grow_in_proportion_to_the_corpus(spark, group_sizes):
+    def shuffled_rows(pairs):
+        rows = [(n, f"{n} {prose(Random(n // 2), 150)}") for n in range(2 * pairs)]
+        group_sizes.value = []
+        result = without_repeated_strings(documents(spark, rows), block_bytes=4000)
+        assert_like_brute_force(result, rows, 50)
+        return sum(group_sizes.value)
+
+    assert 0 < shuffled_rows(160) < 5 * shuffled_rows(40)
+
+
+def test_a_passage_in_every_document_does_not_gather_in_one_group(spark, group_sizes):
+    random = Random(3)
+    passage = prose(random, 15)
+    rows = [(n, f"{prose(Random(n // 2), 12)} {n} {passage}") for n in range(1000)]
+    result = without_repeated_strings(documents(spark, rows), block_bytes=8000)
+    assert_like_brute_force(result, rows, 50)
+    assert max(group_sizes.value) < len(rows) / 3
+
+
+def test_the_screen_finds_repeats_across_many_loads_and_buckets(spark, monkeypatch):
+    monkeypatch.setattr(screening, "CHUNK", 300)
+    monkeypatch.setattr(screening, "MINIMIZERS_PER_BUCKET", 100)
+    random = Random(4)
+    passages = [prose(random, count) for count in (8, 9, 30, 400)]
+    rows = [(n, prose(random, 5 * n) + passages[n % 4] + prose(random, n)) for n in range(40)]
+    assert_like_brute_force(without_repeated_strings(documents(spark, rows)), rows, 50)
+
+
+@pytest.mark.parametrize("count", [0, 3])
+def test_a_corpus_without_repeats_is_left_alone(spark, count):
+    rows = [(n, prose(Random(n), 40)) for n in range(count)]
+    assert_like_brute_force(without_repeated_strings(documents(spark, rows)), rows, 50)
+
+
+@pytest.mark.parametrize("width", [8, 9, 16, 17, 21, 50, 61, 200])
+def test_a_family_sorted_in_one_task_has_the_holders_of_a_plain_scan(width):
+    random = Random(width)
+    for count in (1, 2, 60):
+        lengths = [width + random.choice([0, 1, 2, 30]) for _ in range(count)]
+        texts = [bytes(random.choices(b"\0a\xff", [width, 1, 1], k=length)) for length in lengths]
+        ids = [random.randrange(-9, 9) for _ in texts]
+        windows = [
+            (doc_id, text[at : at + width])
+            for doc_id, text in zip(ids, texts)
+            for at in range(len(text) - width + 1)
+        ]
+        first = {window: doc_id for doc_id, window in sorted(windows, reverse=True)}
+        block = {"text": np.frombuffer(b"".join(texts), np.uint8), "lengths": np.array(lengths)}
+        found = first_holders_within(block | {"doc_ids": np.array(ids)}, width)
+        assert found.tolist() == [first[window] for _, window in windows]
+
+
 def test_odd_rows(spark, settings):
     rows = [*odd_rows(), (907, "x" * 150_000), (908, odd_rows()[7][1][5:]), (None, "x" * 99)]
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
